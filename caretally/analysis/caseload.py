@@ -1,11 +1,13 @@
 """Caseloads: what each worker carried, and what each centre can expect."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.columns import CENTRE, ENROLLMENT, MONTH, PARTICIPANT, STATUS, STATUS_START, WORKER
+from caretally.functions.periods import month_start
 from caretally.operators import day_sets
 from caretally.tables.history import ACTIVE, RANKED_STATUSES, order_in_enrollment, status_rank
 from caretally.tables.report_tables import ReportTables
@@ -46,14 +48,14 @@ def projection(tables: ReportTables) -> DataFrame:
     The model is a Markov chain with intake. Enrollments move between statuses in the shares
     seen between the last twelve month ends, and new ones arrive at that year's average rate.
     """
-    timelines = _month_end_states(tables.history, tables.options.report_date)
+    now = _per_state(lambda state: _sum_of_moves_into(state, lambda move: move.latest))
     outlook = F.aggregate(
         F.sequence(F.lit(1), F.lit(MONTHS_AHEAD)),
-        F.array("now"),
+        F.array(now),
         lambda months, _: F.array_append(months, _next_month(F.element_at(months, -1))),
     )
     return (
-        _fit_chain(timelines)
+        _count_moves(_month_end_states(tables.history, tables.options.report_date))
         .select(CENTRE, F.posexplode(outlook).alias("months_ahead", "by_state"))
         .select(CENTRE, "months_ahead", F.posexplode("by_state").alias("state", "enrollments"))
         .select(
@@ -67,53 +69,64 @@ def projection(tables: ReportTables) -> DataFrame:
 
 def _month_end_states(history: DataFrame, report_date: date) -> DataFrame:
     """Per enrollment, its first centre and its state at each month end up to the report date."""
-    # Start and rank in one number, so that a plain maximum finds the latest spell's status.
-    spells = history.where(F.isnotnull(STATUS) & (F.col(STATUS_START) <= report_date)).withColumn(
-        "moment", F.unix_date(STATUS_START) * len(STATES) + status_rank()
-    )
-    states = [
-        F.expr(
-            f"coalesce(pmod(max(moment) FILTER (WHERE {STATUS_START} <="
-            f" last_day(add_months(DATE '{report_date}', {months}))), {len(STATES)}),"
-            f" {NOT_YET_ENROLLED})"
+
+    def state_at(months_back: int) -> Column:
+        had_begun = F.col(STATUS_START) < month_start(report_date, 1 - months_back)
+        latest = F.max(F.when(had_begun, F.col("moment")))
+        return F.coalesce(F.pmod(latest, len(STATES)), F.lit(NOT_YET_ENROLLED))
+
+    return (
+        history.where(F.isnotnull(STATUS) & (F.col(STATUS_START) <= report_date))
+        # Start and rank in one number, so that a plain maximum finds the latest spell's status.
+        .withColumn("moment", F.unix_date(STATUS_START) * len(STATES) + status_rank())
+        .groupBy(ENROLLMENT)
+        .agg(
+            F.min_by(CENTRE, F.struct(*order_in_enrollment())).alias(CENTRE),
+            F.array(*map(state_at, range(MONTHS_OBSERVED, -1, -1))).alias("states"),
         )
-        for months in range(-MONTHS_OBSERVED, 1)
-    ]
-    return spells.groupBy(ENROLLMENT).agg(
-        F.min_by(CENTRE, F.struct(*order_in_enrollment())).alias(CENTRE),
-        F.array(*states).alias("states"),
     )
 
 
-def _fit_chain(timelines: DataFrame) -> DataFrame:
-    """Per centre, the enrollments in each state ``now`` and the ``moves`` seen out of each."""
-    steps = timelines.select(
-        CENTRE, "states", F.posexplode(F.slice("states", 2, MONTHS_OBSERVED)).alias("step", "to")
-    )
-    is_latest = F.col("step") == MONTHS_OBSERVED - 1
-    by_origin = steps.groupBy(CENTRE, F.get("states", "step").alias("origin")).agg(
-        F.count("*").alias("steps"),
-        F.array(*(F.count_if(F.col("to") == state) for state in STATES)).alias("arrivals"),
-        F.array(*(F.count_if(is_latest & (F.col("to") == state)) for state in STATES)).alias("now"),
-    )
-    return by_origin.groupBy(CENTRE).agg(
-        F.array(*(F.sum(F.get("now", state)).cast("double") for state in STATES)).alias("now"),
-        F.map_from_entries(F.collect_list(F.struct("origin", F.struct("steps", "arrivals")))).alias(
-            "moves"
-        ),
+def _count_moves(timelines: DataFrame) -> DataFrame:
+    """Per centre, its ``moves``: at most one for each pair of states, so at most 36.
+
+    A move has the number of monthly ``steps`` that made it, their ``share`` of all steps from its
+    origin, and how many of them were in the ``latest`` month.
+    """
+    each_step = F.posexplode(F.slice("states", 2, MONTHS_OBSERVED)).alias("step", "target")
+    share = F.col("steps") / F.sum("steps").over(Window.partitionBy(CENTRE, "origin"))
+    move = F.struct("origin", "target", "steps", "share", "latest")
+    return (
+        timelines.select(CENTRE, "states", each_step)
+        .groupBy(CENTRE, F.get("states", "step").alias("origin"), "target")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(F.col("step") == MONTHS_OBSERVED - 1).alias("latest"),
+        )
+        .withColumn("share", share)
+        .groupBy(CENTRE)
+        .agg(F.sort_array(F.collect_list(move)).alias("moves"))
     )
 
 
 def _next_month(enrollments: Column) -> Column:
-    """One step of the chain. A state that nobody was seen in keeps everyone."""
-
-    def arriving_in(state: Column) -> Column:
-        intake = F.col("moves")[NOT_YET_ENROLLED].arrivals[state] / MONTHS_OBSERVED
-        arriving = F.coalesce(intake, F.lit(0.0))
-        for origin in STATES:
-            moves = F.col("moves")[origin]
-            share = F.coalesce(moves.arrivals[state] / moves.steps, (state == origin).cast("double"))
-            arriving += enrollments[origin] * share
-        return arriving
-
-    return F.transform(F.lit(list(STATES)), arriving_in)
+    """One step of the chain. A state from which no step was seen keeps everyone."""
+
+    def flow(move: Column) -> Column:
+        intake = F.when(move.origin == NOT_YET_ENROLLED, move.steps / MONTHS_OBSERVED)
+        return intake.otherwise(enrollments[move.origin] * move.share)
+
+    def in_state(state: Column) -> Column:
+        kept = F.when(F.array_contains("moves.origin", state), 0.0).otherwise(enrollments[state])
+        return kept + _sum_of_moves_into(state, flow)
+
+    return _per_state(in_state)
+
+
+def _per_state(amount: Callable[[Column], Column]) -> Column:
+    return F.transform(F.lit(list(STATES)), amount)
+
+
+def _sum_of_moves_into(state: Column, amount: Callable[[Column], Column]) -> Column:
+    arriving = F.filter("moves", lambda move: move.target == state)
+    return F.aggregate(arriving, F.lit(0.0), lambda so_far, move: so_far + amount(move))

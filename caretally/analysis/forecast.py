@@ -40,31 +40,18 @@ def forecast_visits(tables: ReportTables) -> DataFrame:
     """
     report_date = tables.options.report_date
     cutoff = quarter_start(report_date)
-    months = stage(_monthly_visits(tables, cutoff))
-    ahead, visits = F.col("ahead"), F.col("visits")
-
-    def learned(amount: Column, month_count: int = TRAINING_MONTHS) -> Column:
-        in_training = F.when(ahead.between(-month_count, -1), amount)
-        return F.sum(in_training).over(Window.partitionBy(CENTRE).orderBy(ahead).rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        ))
-
-    def expected(counted: Column, days: Column) -> Column:
-        return days * (learned(counted) + 1) / learned(days)
-
-    weekend_visits, weekend_days = F.col("weekend_visits"), F.col("weekend_days")
-    weekdays = F.dayofmonth(F.last_day(MONTH)) - weekend_days
-    calendar = expected(visits - weekend_visits, weekdays) + expected(weekend_visits, weekend_days)
+    months = _monthly_visits(tables, cutoff)
+    ahead, visits, expected = F.col("ahead"), F.col("visits"), F.col("expected")
     weight = F.pow(LEVEL_DECAY, -ahead)
-    level = learned(weight * visits / F.col("expected")) / learned(weight)
+    level = _training_sum(weight * visits / expected) / _training_sum(weight)
     return (
-        months.withColumn("expected", calendar * F.pow(_monthly_growth(months), ahead))
+        months.withColumn("expected", _by_calendar() * F.pow(_monthly_growth(months), ahead))
         .select(
             CENTRE,
             MONTH,
             F.when(F.col(MONTH) <= report_date, visits).alias("actual"),
-            (learned(visits, BASELINE_MONTHS) / BASELINE_MONTHS).alias("baseline"),
-            (level * F.col("expected")).alias("forecast"),
+            (_training_sum(visits, BASELINE_MONTHS) / BASELINE_MONTHS).alias("baseline"),
+            (level * expected).alias("forecast"),
         )
         .where(F.col(MONTH) >= cutoff)
     )
@@ -85,36 +72,49 @@ def report_errors(forecasts: DataFrame) -> Row:
 def _monthly_visits(tables: ReportTables, cutoff: date) -> DataFrame:
     """Visits in every training and forecast month, for the centres with a visit before the cutoff.
 
-    ``ahead`` counts months from the cutoff, so it is negative in training.
+    ``ahead`` counts months from the cutoff, so it is negative in training. A new centre is not
+    trained on the months before it opened, beyond those of the baseline.
     """
-    counts = F.struct(
-        F.count("*").alias("visits"), F.count_if(_is_weekend(ACTIVITY_DATE)).alias("weekend_visits")
-    )
-    horizon = F.sequence(F.lit(-TRAINING_MONTHS), months_left_in_fiscal_year(F.lit(cutoff)))
-    of_month = F.col("by_month")[F.col(MONTH)]
-    return (
+    counts = (
         countable(tables.visits, tables.options)
-        .dropna(subset=[CENTRE, ACTIVITY_DATE])
+        .where(F.isnotnull(CENTRE) & F.isnotnull(ACTIVITY_DATE))
         .groupBy(CENTRE, F.trunc(ACTIVITY_DATE, "month").alias(MONTH))
-        .agg(counts.alias("counts"))
-        .groupBy(CENTRE)
         .agg(
-            F.min(MONTH).alias("first_month"),
-            F.map_from_entries(F.collect_list(F.struct(MONTH, "counts"))).alias("by_month"),
+            F.count("*").alias("visits"),
+            F.count_if(_is_weekend(ACTIVITY_DATE)).alias("weekend_visits"),
         )
-        .where(F.col("first_month") < cutoff)
-        .withColumn("ahead", F.explode(horizon))
+        .transform(stage)
+    )
+    opened = F.months_between(F.min(MONTH), F.lit(cutoff)).cast("int")
+    first = F.greatest(F.least(opened, F.lit(-BASELINE_MONTHS)), F.lit(-TRAINING_MONTHS))
+    return (
+        counts.where(F.col(MONTH) < cutoff)
+        .groupBy(CENTRE)
+        .agg(F.sequence(first, months_left_in_fiscal_year(F.lit(cutoff))).alias("ahead"))
+        .withColumn("ahead", F.explode("ahead"))
         .withColumn(MONTH, F.add_months(F.lit(cutoff), "ahead"))
-        .select(
-            CENTRE,
-            MONTH,
-            "ahead",
-            *(F.coalesce(of_month[name], F.lit(0)).alias(name) for name in ("visits", "weekend_visits")),
-            F.size(F.filter(F.sequence(MONTH, F.last_day(MONTH)), _is_weekend)).alias("weekend_days"),
-        )
+        .join(counts, [CENTRE, MONTH], "left")
+        .fillna(0, ["visits", "weekend_visits"])
     )
 
 
+def _training_sum(amount: Column, months: int = TRAINING_MONTHS) -> Column:
+    """The centre's sum over its last training months. No held-out month can enter it."""
+    centre = Window.partitionBy(CENTRE).orderBy("ahead")
+    all_months = centre.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(F.when(F.col("ahead").between(-months, -1), amount)).over(all_months)
+
+
+def _by_calendar() -> Column:
+    """The month's visits at the centre's usual rates. One added visit keeps each rate above 0."""
+    weekend_days = F.size(F.filter(F.sequence(MONTH, F.last_day(MONTH)), _is_weekend))
+    weekdays = F.dayofmonth(F.last_day(MONTH)) - weekend_days
+    weekend_visits = F.col("weekend_visits")
+    weekday_rate = (_training_sum(F.col("visits") - weekend_visits) + 1) / _training_sum(weekdays)
+    weekend_rate = (_training_sum(weekend_visits) + 1) / _training_sum(weekend_days)
+    return weekdays * weekday_rate + weekend_days * weekend_rate
+
+
 def _monthly_growth(months: DataFrame) -> float:
     """The provider's growth factor per month, from the two halves of the training year."""
     half = TRAINING_MONTHS // 2

@@ -12,8 +12,10 @@ from caretally.columns import (
     MONTH,
     QUARTER_END,
     SERVICE,
+    STATISTIC,
     VALUE,
 )
+from caretally.functions.accounts import statistic_of_account
 from caretally.functions.aggregates import total
 from caretally.functions.periods import fiscal_year, quarter_end
 from caretally.operators.grains import BY_CENTRE, BY_SERVICE
@@ -79,14 +81,14 @@ def department_rollup(tables: ReportTables) -> DataFrame:
         .join(departments, [CENTRE, SERVICE], "left")
         .select(
             fiscal_year(DATE).alias(FISCAL_YEAR),
-            F.substring_index(ACCOUNT, " ", 1).alias("statistic"),
+            statistic_of_account(),
             F.coalesce(DEPARTMENT, F.lit(NO_DEPARTMENT)).alias(DEPARTMENT),
             CENTRE,
             SERVICE,
             VALUE,
         )
     )
-    whole = [FISCAL_YEAR, "statistic"]
+    whole = [FISCAL_YEAR, STATISTIC]
     department, service = [*whole, DEPARTMENT], [*whole, DEPARTMENT, CENTRE, SERVICE]
     level = (
         F.when(F.grouping(DEPARTMENT) == 1, "total")

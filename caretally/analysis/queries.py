@@ -13,14 +13,16 @@ def year_to_date_totals(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
 ) -> DataFrame:
     """The year-to-date value of every cumulative statistic on every day, as on the dashboard."""
-    return year_to_date.running_totals(ReportTables(spark, data_dir, options).with_staged_spells())
+    tables = ReportTables(spark, data_dir, options).staged(census=False)
+    return year_to_date.running_totals(tables)
 
 
 def year_to_date_individuals(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
 ) -> DataFrame:
     """The exact running count of individuals served in the fiscal year, on every day."""
-    return year_to_date.running_individuals(ReportTables(spark, data_dir, options).staged())
+    tables = ReportTables(spark, data_dir, options).staged(history=False)
+    return year_to_date.running_individuals(tables)
 
 
 def approx_individuals_served(
@@ -67,7 +69,8 @@ def department_rollup(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
 ) -> DataFrame:
     """Yearly statistics by service, with subtotals by department and overall."""
-    return indicators.department_rollup(ReportTables(spark, data_dir, options).with_staged_spells())
+    tables = ReportTables(spark, data_dir, options).staged(census=False)
+    return indicators.department_rollup(tables)
 
 
 def waitlist_ageing(

@@ -21,7 +21,8 @@ WITH RECURSIVE spells AS (
     GROUP BY centre, service_status
 ), shares AS (
     SELECT centre, a.service_status AS source, b.service_status AS target,
-           coalesce(avg((state = b.service_status)::INTEGER) FILTER (WHERE origin = a.service_status),
+           coalesce(avg((state = b.service_status)::INTEGER)
+                        FILTER (WHERE origin = a.service_status),
                     (a.service_status = b.service_status)::INTEGER) AS share
     FROM steps, (FROM status_ranks) a, (FROM status_ranks) b
     GROUP BY centre, a.service_status, b.service_status

@@ -4,7 +4,8 @@ WITH daily AS (
            funder_statistical_account_code AS account, count(DISTINCT participant_id) AS seen,
            count(DISTINCT participant_id) FILTER (WHERE date = first_seen) AS newcomers
     FROM (
-        SELECT *, min(date) OVER (PARTITION BY fiscal_year, funder_key, participant_id) AS first_seen
+        SELECT *,
+               min(date) OVER (PARTITION BY fiscal_year, funder_key, participant_id) AS first_seen
         FROM centre_records
         WHERE participant_id IS NOT NULL
     )

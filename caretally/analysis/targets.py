@@ -8,7 +8,7 @@ from caretally.columns import ACCOUNT, CENTRE, DATE, FISCAL_YEAR, MONTH, PARTICI
 from caretally.functions.periods import fiscal_year, fiscal_year_end, fiscal_year_start
 from caretally.operators import day_sets
 from caretally.operators.grains import BY_CENTRE
-from caretally.operators.joins import join_null_safe
+from caretally.operators.joins import join_null_safe, union_all
 from caretally.statistics.catalogue import daily_values, served_days
 from caretally.tables.report_tables import ReportTables
 from caretally.tables.service_list import TARGET_CATEGORY
@@ -49,12 +49,12 @@ def _volumes(tables: ReportTables) -> DataFrame:
 
     per_unit = F.when(F.col(ACCOUNT) == MEAL_ACCOUNTS["sides"], SIDES_PER_MEAL).otherwise(1)
     values = daily_values(tables, BY_CENTRE).where(F.col(DATE) <= report_date)
-    volumes = under_targets(values, DATE).select(*TARGET_KEYS, (F.col(VALUE) / per_unit).alias(VALUE))
+    volumes = under_targets(values, DATE).withColumn(VALUE, F.col(VALUE) / per_unit)
 
     served = day_sets.restrict(served_days(tables, BY_CENTRE), day_sets.days_through(report_date))
     people = under_targets(served, MONTH).select(*TARGET_KEYS, PARTICIPANT).distinct()
     return (
-        volumes.unionByName(people.select(*TARGET_KEYS, F.lit(1.0).alias(VALUE)))
+        union_all([volumes, people.withColumn(VALUE, F.lit(1.0))])
         .groupBy(*TARGET_KEYS)
         .agg(F.sum(VALUE).alias("actual"))
     )

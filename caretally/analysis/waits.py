@@ -12,7 +12,7 @@ from caretally.columns import (
     STATUS,
     STATUS_START,
 )
-from caretally.functions.periods import fiscal_year, quarter_ends_between
+from caretally.functions.periods import each_date, fiscal_year, quarter_ends_between
 from caretally.operators.overlaps import END, merge_overlaps, of_last_range
 from caretally.tables.census import FIRST_DAY, LAST_DAY
 from caretally.tables.episodes import EPISODE_END, IN_STATUS, as_ranges, days_waited
@@ -32,7 +32,7 @@ def open_waits(tables: ReportTables) -> DataFrame:
     ends = quarter_ends_between(tables.options.census_start, tables.options.report_date)
     return (
         tables.census.where(F.col(STATUS).isin(*WAITING_STATUSES))
-        .withColumn(QUARTER_END, F.explode(F.lit(ends).cast("array<date>")))
+        .withColumn(QUARTER_END, each_date(ends))
         .where(F.col(QUARTER_END).between(F.col(FIRST_DAY), F.col(LAST_DAY)))
         .groupBy(QUARTER_END, CENTRE, STATUS, PARTICIPANT)
         .agg(F.max(F.datediff(QUARTER_END, STATUS_START)).cast("double").alias("wait"))

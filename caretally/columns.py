@@ -12,6 +12,7 @@ LANGUAGE = "participant_preferred_language"
 CENTRE = "funder_service_code"
 SERVICE = "service_name"
 ACCOUNT = "funder_statistical_account_code"
+STATISTIC = "statistic"
 RECIPIENT = "sr_code"
 
 ENROLLMENT = "service_enrollment_id"

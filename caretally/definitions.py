@@ -1,7 +1,7 @@
 """What each query returns, stated in plain SQL.
 
 Every package keeps one ``sql/<name>.sql`` file per query, in DuckDB's dialect and for the default
-options. The statements go row by row and day by day, with no regard for size. They document the
+dates. The statements go row by row and day by day, with no regard for size. They document the
 rules, and the tests hold the Spark jobs to them.
 """
 
@@ -19,8 +19,13 @@ def statements() -> dict[str, str]:
 
 
 def standalone_sql(name: str) -> str:
-    """A definition together with all that it builds on, as one query over the input tables."""
-    known = statements()
+    """A definition together with all that it builds on, as one query over the input tables.
+
+    A line ``-- Uses a as b.`` in it puts definition ``a`` in the place of ``b`` throughout.
+    """
+    known = dict(statements())
+    for stand_in, replaced in re.findall(r"-- Uses (\w+) as (\w+)\.", known[name]):
+        known[replaced] = known[stand_in]
     builds_on: dict[str, list[str]] = {}
     pending = [name]
     while pending:

@@ -7,7 +7,7 @@ three groups: the statistic, the kind of recipient and a detail such as the age
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.columns import CENTRE
+from caretally.columns import ACCOUNT, CENTRE, STATISTIC
 from caretally.functions.cases import by_upper_limit, by_value
 
 # Centres that the funder's rules single out.
@@ -53,6 +53,11 @@ def account(statistic: Column | str, recipient: Column | str, detail: Column | s
     return joined(" ", statistic, recipient, detail)
 
 
+def statistic_of_account() -> Column:
+    """The first group of the row's account, as ``statistic``."""
+    return F.substring_index(ACCOUNT, " ", 1).alias(STATISTIC)
+
+
 def recipient_code(centre: Column | str = CENTRE) -> Column:
     """45 for residential and 25 for other mental health centres, 80 for the rest and for null."""
     is_residential = F.substring(centre, 6, 2) == "40"

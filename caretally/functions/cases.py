@@ -29,3 +29,8 @@ def by_phrase(text: Column, results: Mapping[str, Any]) -> Column:
 def by_upper_limit(number: Column, results: Mapping[int, Any]) -> Column:
     """The result of the first listed limit that the number does not exceed."""
     return first_case((number <= limit, result) for limit, result in results.items())
+
+
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of all conditions that hold, joined by commas; empty if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -1,5 +1,6 @@
 """Fiscal years, which run from April to March, and calendar quarters."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -34,15 +35,25 @@ def quarter_end(day: Column | str) -> Column:
     return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
 
 
+def each_date(days: Sequence[date]) -> Column:
+    """Repeats a row for each of a few dates, such as a report's quarter ends."""
+    return F.explode(F.lit(list(days)).cast("array<date>"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of the day's month, or of a later or earlier one."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
 def quarter_start(day: date, quarters_later: int = 0) -> date:
     """The first day of the day's calendar quarter, or of a later or earlier one."""
-    year, quarter = divmod(day.year * 4 + (day.month - 1) // 3 + quarters_later, 4)
-    return date(year, quarter * 3 + 1, 1)
+    return month_start(day, 3 * quarters_later - (day.month - 1) % 3)
 
 
 def quarter_ends_between(first: date, last: date) -> list[date]:

@@ -1,26 +1,26 @@
 """The daily census, advanced from one report date to the next.
 
 The census is about a hundred times larger than its spells. So the spells of each report date are
-stored beside it, the two editions are compared month by month, and days are written only for the
-months of a spell that differ. The stored days are not read for this.
+stored beside it, the two editions are compared, and days are written only for the months of a
+spell that differ. The stored days are not read for this.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import DATE, MONTH, ROW_SEQ
+from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, ROW_SEQ, STATUS
 from caretally.operators import day_sets
-from caretally.operators.joins import union_all
+from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable, deletions
 from caretally.sources.parquet import read_stored, store
 from caretally.tables.census import (
     CENSUS_COLUMNS,
+    DAYS_IN_STATUS,
     FIRST_DAY,
     LAST_DAY,
     census_spells,
     expand_to_days,
-    monthly_census,
     with_client_files,
 )
 from caretally.tables.report_tables import ReportTables
@@ -57,23 +57,50 @@ class StoredCensus:
         return read_stored(self._editions.spark, self._editions.path, str(edition))
 
 
+def control_totals(census: DataFrame) -> DataFrame:
+    """Per date, centre and status: the census rows, their distinct people and their days in status.
+
+    People are counted from day sets, so that the census is not shuffled day by day.
+    """
+    keys = [CENTRE, STATUS]
+    sums = census.groupBy(DATE, *keys).agg(
+        F.count("*").alias("row_count"), F.sum(DAYS_IN_STATUS).alias("duration_total")
+    )
+    people = day_sets.unite(day_sets.from_dates(census, DATE), [*keys, PARTICIPANT])
+    headcounts = day_sets.count_per_date(people, keys, individuals=DAYS)
+    return join_null_safe(sums, headcounts, [DATE, *keys]).select(
+        DATE, *keys, "row_count", "individuals", "duration_total"
+    )
+
+
 def _keyed_days(spells: DataFrame) -> DataFrame:
-    month = F.trunc(DATE, "month").alias(MONTH)
-    return expand_to_days(spells).select(ROW_SEQ, month, *CENSUS_COLUMNS)
-
-
-def _corrections(old_spells: DataFrame, new_spells: DataFrame) -> DataFrame:
-    """Deletions for the spell months that differ in any way, and their new days."""
-    old, new = (monthly_census(rows).drop(FIRST_DAY, LAST_DAY) for rows in (old_spells, new_spells))
-    changed = (
-        union_all([old.withColumn("copies", F.lit(-1)), new.withColumn("copies", F.lit(1))])
-        .groupBy(*new.columns)
-        .agg(F.sum("copies").alias("copies"))
-        .where("copies != 0")
-        .select(*SPELL_MONTH)
-        .distinct()
+    return expand_to_days(spells).select(*SPELL_MONTH, *CENSUS_COLUMNS)
+
+
+def _corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Deletions for the months in which a spell differs between editions, and their new days."""
+    changed = _changed_periods(old, new)
+    rewritten = (
+        new.join(changed, ROW_SEQ)
+        .where(F.col(LAST_DAY) >= F.col("since"))
+        .withColumn(FIRST_DAY, F.greatest(FIRST_DAY, "since"))
     )
-    rewritten = new.join(changed, SPELL_MONTH, "left_semi").withColumns(
-        {FIRST_DAY: day_sets.earliest_date(), LAST_DAY: day_sets.latest_date()}
+    outdated = day_sets.from_ranges(changed, "since", "until").select(*SPELL_MONTH)
+    return union_all([_keyed_days(rewritten), deletions(outdated)])
+
+
+def _changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per spell that differs, the month ``since`` which and the day ``until`` which it does.
+
+    If only its last day moved, that is the stretch between the two last days. Any other change,
+    to the spell or to its person's files, affects all of its days.
+    """
+    editions = union_all([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
+    since = F.when(F.sum("sign") == 0, F.date_add(F.min(LAST_DAY), 1)).otherwise(F.col(FIRST_DAY))
+    return (
+        editions.groupBy(*new.drop(LAST_DAY).columns)
+        .agg(since.alias("since"), F.max(LAST_DAY).alias("until"))
+        .where(F.col("since") <= F.col("until"))
+        .groupBy(ROW_SEQ)
+        .agg(F.trunc(F.min("since"), "month").alias("since"), F.max("until").alias("until"))
     )
-    return union_all([_keyed_days(rewritten), deletions(changed)])

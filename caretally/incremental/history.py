@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ENROLLMENT, STATUS, STATUS_END
+from caretally.columns import ENROLLMENT, ENTERED_AT, STATUS, STATUS_END
 from caretally.operators.hot_keys import find_hot_keys
-from caretally.operators.joins import join_null_safe, union_all
+from caretally.operators.joins import union_all
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
-from caretally.sources.keyed_table import KeyedTable, deletions
+from caretally.sources.keyed_table import DELETED, KeyedTable, deletions
+from caretally.sources.parquet import stage
 from caretally.tables.history import NOT_ADMITTED, close_spells, status_changes
 
 
@@ -28,12 +29,12 @@ class StoredHistory:
         if self._spells.has_applied(number):
             return
         changes = status_changes(services)
-        refused = changes.where(F.col(STATUS) == NOT_ADMITTED).select(ENROLLMENT).distinct()
         if self._spells.last_batch() is not None:
-            touched = changes.select(ENROLLMENT).distinct()
-            stored = join_null_safe(self._spells.read(), touched, [ENROLLMENT], "left_semi")
-            new = join_null_safe(changes, self._spells.deleted_keys(), [ENROLLMENT], "left_anti")
-            changes = union_all([stored.drop(STATUS_END), new])
+            # Only a refusal deletes an enrollment, so a stored deletion stands for one.
+            status = F.when(F.col(DELETED), NOT_ADMITTED).otherwise(F.col(STATUS))
+            stored = self._spells.look_up(changes).withColumn(STATUS, status)
+            changes = stage(stored.drop(STATUS_END, DELETED).unionByName(changes.drop(ENTERED_AT)))
+        refused = changes.where(F.col(STATUS) == NOT_ADMITTED).select(ENROLLMENT).distinct()
         hot_enrollments = find_hot_keys(changes, ENROLLMENT)[ENROLLMENT]
         spells = close_spells(changes, self._options.open_end, hot_enrollments)
         self._spells.upsert(number, union_all([spells, deletions(refused)]))

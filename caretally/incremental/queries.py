@@ -8,17 +8,14 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caretally.columns import CENTRE, DATE, PARTICIPANT, STATUS
 from caretally.functions.periods import quarter_start
-from caretally.incremental.census import StoredCensus
+from caretally.incremental.census import StoredCensus, control_totals
 from caretally.incremental.deliveries import deliveries, entered_before
 from caretally.incremental.history import StoredHistory
 from caretally.incremental.visit_counts import StoredVisitCounts
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
-from caretally.tables.census import DAYS_IN_STATUS
 from caretally.tables.report_tables import ReportTables
 
 
@@ -35,7 +32,7 @@ def upsert_visit_counts(
     """
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "visit_counts"
-    counts = StoredVisitCounts(folder, tables.codes, options)
+    counts = StoredVisitCounts(folder, tables.centres, options)
     for number, delivery in enumerate(deliveries(tables.activities, _or_default(cutoffs, options))):
         counts.apply(number, delivery)
     return counts.read()
@@ -71,22 +68,13 @@ def roll_census_forward(
     rows entered by then. Returns control totals per date, centre and status.
     """
     census = StoredCensus(Folder.for_output(spark, output_dir) / "daily_census")
+    tables = ReportTables(spark, data_dir, options)
     quarter_began = quarter_start(options.report_date)
-    earlier = ReportTables(
-        spark, data_dir, replace(options, report_date=quarter_began - timedelta(days=1))
-    )
-    earlier.services = earlier.services.where(entered_before(quarter_began))
-    census.advance(earlier)
-    census.advance(ReportTables(spark, data_dir, options))
-    return (
-        census.read()
-        .groupBy(DATE, CENTRE, STATUS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(PARTICIPANT).alias("individuals"),
-            F.sum(DAYS_IN_STATUS).alias("duration_total"),
-        )
-    )
+    earlier = replace(options, report_date=quarter_began - timedelta(days=1))
+    known_then = tables.services.where(entered_before(quarter_began))
+    census.advance(tables.under(earlier, services=known_then))
+    census.advance(tables)
+    return control_totals(census.read())
 
 
 def _or_default(cutoffs: Sequence[date] | None, options: ReportOptions) -> Sequence[date]:

@@ -23,6 +23,7 @@ from caretally.statistics.contact_counts import (
 )
 from caretally.statistics.rules import AMOUNT, RULE
 from caretally.tables.contacts import completed_contacts, countable
+from caretally.tables.funding import Centres
 
 DELIVERY = "delivery"
 
@@ -30,8 +31,8 @@ DELIVERY = "delivery"
 class StoredVisitCounts:
     """Mental health visits, attendance days, group sessions and their staff, in a folder."""
 
-    def __init__(self, folder: Folder, codes: DataFrame, options: ReportOptions = DEFAULTS) -> None:
-        self._codes = codes
+    def __init__(self, folder: Folder, centres: Centres, options: ReportOptions = DEFAULTS) -> None:
+        self._centres = centres
         self._options = options
         self._rules = once_a_day_rules()
         self._candidates = folder / "candidates"
@@ -55,7 +56,7 @@ class StoredVisitCounts:
     def _add_candidates(self, number: int, activities: DataFrame) -> DataFrame:
         """Store the delivery's candidates and return those of all deliveries."""
         contacts = countable(completed_contacts(activities), self._options)
-        new = book_candidates(contacts, self._rules, self._codes).select(
+        new = book_candidates(contacts, self._rules, self._centres).select(
             DATE, CENTRE, SERVICE, RULE, UNIT, PREFERENCE, ACCOUNT, AMOUNT
         )
         with self._candidates.publishing() as draft:

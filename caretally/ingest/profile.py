@@ -10,18 +10,27 @@ from caretally.operators.joins import union_all
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the rows, the filled values and the exact number of distinct ones."""
-    return union_all(_profile(name, rows) for name, rows in tables.items())
-
-
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(column).alias("filled_count"),
-            F.count_distinct(column).alias("distinct_count"),
-        )
-        for column in rows.columns
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    occurrences = union_all(
+        _count_values(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
+    )
+    return occurrences.groupBy("table_name", "column_name").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("filled"), F.col("count")).otherwise(0)).alias("filled_count"),
+        F.count_if("filled").alias("distinct_count"),
+    )
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    """One row per column and distinct value, with how often it occurs and whether it is filled.
+
+    Columns of one type are stacked and counted together, which is far cheaper than one distinct
+    count per column. Each column also gets a row that counts nothing, in case the table is empty.
+    """
+    names = rows.sparkSession.tvf.explode(F.lit(rows.columns))
+    parts = [names.select(F.col("col").alias("column_name"), F.lit(0).alias("count"))]
+    for sql_type in sorted({sql_type for _, sql_type in rows.dtypes}):
+        columns = [name for name, its_type in rows.dtypes if its_type == sql_type]
+        stacked = rows.unpivot([], columns, "column_name", "value")
+        counts = stacked.groupBy("column_name", "value").count()
+        parts.append(counts.select("column_name", "count", F.isnotnull("value").alias("filled")))
+    return union_all(parts)

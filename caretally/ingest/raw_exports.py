@@ -1,7 +1,7 @@
 """Turns a client management system's raw exports into the four standard-format tables.
 
 The statistics match text exactly, so a padded centre or a status in lower case is silently left
-out of them. Standardizing repairs what can be repaired without guessing, and keeps every row.
+out of them. Standardizing repairs what can be repaired without guessing, and loses no row.
 Each stored row names the columns that were corrected and those that could not be read.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caretally.columns import (
     ACTIVITY_TYPE,
     CENTRE,
+    ENROLLMENT,
     ENTERED_AT,
     LANGUAGE,
     NEED,
@@ -24,11 +25,12 @@ from caretally.columns import (
     STATUS,
 )
 from caretally.functions.accounts import NEED_CODES
+from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.csv_files import READ_OPTIONS
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import publish_tables
-from caretally.sources.schemas import CENTRE_MAPPING, EXPORTS, TableSchema
+from caretally.sources.schemas import CENTRE_MAPPING, EXPORTS, PARTICIPANTS, SERVICES, TableSchema
 from caretally.tables.contacts import COMPLETED, GROUP, INDIVIDUAL, UNREGISTERED, VISIT_TYPES
 from caretally.tables.history import KNOWN_STATUSES
 from caretally.tables.people import FRENCH
@@ -36,6 +38,8 @@ from caretally.tables.people import FRENCH
 CORRECTED = "corrected_columns"
 UNREADABLE = "unreadable_columns"
 
+ID_COLUMNS = {PARTICIPANTS.name: PARTICIPANT, SERVICES.name: ENROLLMENT}
+
 PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 
 # The words that the statistics look for, in the spelling that they expect.
@@ -73,12 +77,19 @@ STANDARD_NAMES = RawLayout(synonyms={LANGUAGE: {"Français": FRENCH}})
 def standardize_exports(
     spark: SparkSession, raw_dir: str, output: Folder, layout: RawLayout = STANDARD_NAMES
 ) -> dict[str, DataFrame]:
-    """Store the four exports in the standard format, in place of earlier ones, and return them."""
+    """Store the four exports in the standard format, in place of earlier ones, and return them.
+
+    A client file or status row without its id is of no use to the report. Such rows are stored,
+    and returned, as ``<table>_rejected``.
+    """
     raw = {schema.name: _read_raw(spark, raw_dir, schema, layout) for schema in EXPORTS}
     spellings = _service_spellings(raw[CENTRE_MAPPING.name])
     standard = {
         schema.name: _standardize(raw[schema.name], schema, layout, spellings) for schema in EXPORTS
     }
+    for name, id_column in ID_COLUMNS.items():
+        standard[f"{name}_rejected"] = standard[name].where(F.isnull(id_column))
+        standard[name] = standard[name].where(F.isnotnull(id_column))
     return publish_tables(standard, output)
 
 
@@ -94,7 +105,7 @@ def summarize_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     def rows_listing_it_in(names: str) -> Column:
-        return F.sum(F.when(F.array_contains(names, F.col("column_name")), F.col("count")).otherwise(0))
+        return F.sum(F.when(F.find_in_set("column_name", names) > 0, F.col("count")).otherwise(0))
 
     return (
         union_all(summarize(table, rows) for table, rows in tables.items())
@@ -129,22 +140,27 @@ def _read_raw(
 def _standardize(
     raw: DataFrame, schema: TableSchema, layout: RawLayout, spellings: DataFrame
 ) -> DataFrame:
+    """Repair the text columns, parse those that came in another type, and note what happened."""
     raw_types = dict(raw.dtypes)
     texts = [name for name, sql_type in schema.types.items() if sql_type == "string"]
-    parsed = [name for name in schema.types if name not in texts and raw_types[name] != schema.types[name]]
-
-    rows = raw.withColumn("raw", F.struct(*(F.col(name).cast("string").alias(name) for name in texts + parsed)))
-    rows = rows.withColumns({name: _trimmed(f"raw.{name}") for name in texts})
-    rows = rows.withColumns({name: _respelled(name, layout) for name in texts})
-    rows = rows.withColumns({name: _parsed(name, schema.types[name], layout) for name in parsed})
+    mistyped = {
+        name: sql_type
+        for name, sql_type in schema.types.items()
+        if sql_type not in ("string", raw_types[name])
+    }
+    rows = (
+        raw.withColumns({f"raw_{name}": F.col(name).cast("string") for name in [*texts, *mistyped]})
+        .withColumns({name: _trimmed(f"raw_{name}") for name in texts})
+        .withColumns({name: _respelled(name, layout) for name in texts})
+        .withColumns({name: _parsed(name, sql_type, layout) for name, sql_type in mistyped.items()})
+    )
     if SERVICE in texts:
         rows = _with_service_spelling(rows, spellings)
 
-    corrected = {name: ~F.col(name).eqNullSafe(F.col(f"raw.{name}")) for name in texts}
-    unreadable = {name: F.isnull(name) & _trimmed(f"raw.{name}").isNotNull() for name in parsed}
-    return rows.select(
-        *schema.types, _names_of(corrected).alias(CORRECTED), _names_of(unreadable).alias(UNREADABLE)
-    )
+    corrected = {name: ~F.col(name).eqNullSafe(F.col(f"raw_{name}")) for name in texts}
+    unreadable = {name: F.isnull(name) & _trimmed(f"raw_{name}").isNotNull() for name in mistyped}
+    notes = {CORRECTED: names_that_hold(corrected), UNREADABLE: names_that_hold(unreadable)}
+    return rows.withColumns(notes).select(*schema.types, *notes)
 
 
 def _trimmed(column: str) -> Column:
@@ -155,7 +171,8 @@ def _respelled(column: str, layout: RawLayout) -> Column:
     """A centre regrouped, or a known word in its standard spelling. Other text stays."""
     if column == CENTRE:
         return _regrouped_centre()
-    words = {word: word for word in VOCABULARY.get(column, ())} | dict(layout.synonyms.get(column, {}))
+    words = {word: word for word in VOCABULARY.get(column, ())}
+    words.update(layout.synonyms.get(column, {}))
     if not words:
         return F.col(column)
     by_lower_case = {spelling.lower(): word for spelling, word in words.items()}
@@ -171,7 +188,8 @@ def _regrouped_centre() -> Column:
 
 
 def _parsed(column: str, sql_type: str, layout: RawLayout) -> Column:
-    text = _trimmed(f"raw.{column}")
+    """The column in its standard type; null where it cannot be read as such."""
+    text = _trimmed(f"raw_{column}")
     patterns = layout.date_formats if sql_type in ("date", "timestamp") else ()
     attempts = [F.try_to_timestamp(text, F.lit(pattern)).cast(sql_type) for pattern in patterns]
     return F.coalesce(*attempts, F.col(column).try_cast(sql_type))
@@ -184,10 +202,6 @@ def _service_spellings(mapping: DataFrame) -> DataFrame:
 
 
 def _with_service_spelling(rows: DataFrame, spellings: DataFrame) -> DataFrame:
-    rows = join_null_safe(rows.withColumn("lower_name", F.lower(SERVICE)), spellings, ["lower_name"], "left")
+    keyed = rows.withColumn("lower_name", F.lower(SERVICE))
+    rows = join_null_safe(keyed, spellings, ["lower_name"], "left")
     return rows.withColumn(SERVICE, F.coalesce("spelling", SERVICE))
-
-
-def _names_of(tests: Mapping[str, Column]) -> Column:
-    names = F.array(*(F.when(test, name) for name, test in tests.items()))
-    return F.array_compact(names.cast("array<string>"))

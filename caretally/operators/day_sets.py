@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import DATE, DAYS, MONTH, VALUE
+from caretally.columns import DATE, DAYS, MONTH
 from caretally.operators.joins import union_all
 
 LONGEST_MONTH = 31
@@ -122,7 +122,7 @@ def to_dates(sets: DataFrame) -> DataFrame:
         sets.withColumn("offset", F.expr(f"explode(sequence(0, {LONGEST_MONTH - 1}))"))
         .where(f"getbit({DAYS}, offset) = 1")
         .withColumn(DATE, F.date_add(MONTH, "offset"))
-        .drop(MONTH, DAYS, "offset")
+        .drop(DAYS, "offset")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.columns import CENTRE, GRAIN, SERVICE
 from caretally.functions.accounts import ORGANIZATION_CENTRE
+from caretally.functions.cases import by_value
 
 BY_ORGANIZATION = "organization"
 BY_CENTRE = "centre"
@@ -23,11 +24,16 @@ Grains = Sequence[str]
 
 def at_grains(rows: DataFrame, grains: Grains) -> DataFrame:
     """Repeat each row per grain without the finer keys, so that one shuffle serves all grains."""
-    grain = F.col(GRAIN)
+    no_service = F.lit(None).cast("string")
+    keys = {
+        BY_ORGANIZATION: (F.lit(ORGANIZATION_CENTRE), no_service),
+        BY_CENTRE: (F.col(CENTRE), no_service),
+        BY_SERVICE: (F.col(CENTRE), F.col(SERVICE)),
+    }
     each_grain = F.explode(F.lit(list(grains))) if len(grains) > 1 else F.lit(grains[0])
-    service = F.col(SERVICE) if BY_SERVICE in grains else F.lit(None).cast("string")
-    keys = {SERVICE: F.when(grain == BY_SERVICE, service)}
-    if BY_ORGANIZATION in grains:
-        whole = F.when(grain == BY_ORGANIZATION, ORGANIZATION_CENTRE)
-        keys[CENTRE] = whole.otherwise(F.col(CENTRE))
-    return rows.withColumn(GRAIN, each_grain).withColumns(keys)
+    return rows.withColumn(GRAIN, each_grain).withColumns(
+        {
+            column: by_value(F.col(GRAIN), {grain: keys[grain][position] for grain in grains})
+            for position, column in enumerate((CENTRE, SERVICE))
+        }
+    )

@@ -51,5 +51,15 @@ class ReportOptions:
         """The end given to spells that are still running: the day after the report date."""
         return self.report_date + timedelta(days=1)
 
+    @property
+    def served_needs_enrollment(self) -> bool:
+        """Whether a person has to be enrolled on a day to count as served on it."""
+        return self.fc_455_version != "verB"
+
+    @property
+    def served_needs_visit(self) -> bool:
+        """Whether a person has to be visited on a day to count as served on it."""
+        return self.fc_455_version != "verC"
+
 
 DEFAULTS = ReportOptions()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.operators.grains import BY_CENTRE, BY_SERVICE
 from caretally.options import DEFAULTS, ReportOptions
-from caretally.plans.prepare import PreparedTables, store_tables, summarize_stored
+from caretally.plans.prepare import open_prepared, store_tables, summarize_stored
 from caretally.plans.report import CENSUS_FILES, SERVICE_LIST, VISIT_FILES, summarize, write_report
 from caretally.plans.submission import write_submission
 from caretally.sources.folders import Folder
@@ -26,7 +26,7 @@ def full_report_run(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Turn the four exports and the code table into the five report files."""
-    tables = ReportTables(spark, data_dir, options).staged()
+    tables = ReportTables(spark, data_dir, options).checked().staged()
     return summarize(write_report(tables, Folder.for_output(spark, output_dir)))
 
 
@@ -54,7 +54,8 @@ def census_files_enrollment_based(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write both census files for a provider that records no visits: enrolled means served."""
-    tables = ReportTables(spark, data_dir, replace(options, fc_455_version="verC")).staged()
+    by_enrollment = replace(options, fc_455_version="verC")
+    tables = ReportTables(spark, data_dir, by_enrollment).staged(history=False)
     output = Folder.for_output(spark, output_dir)
     return summarize(write_report(tables, output, CENSUS_FILES.values()))
 
@@ -78,7 +79,7 @@ def report_from_prepared_tables(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the five report files from the output folder of ``prepare_reporting_tables``."""
-    tables = PreparedTables(spark, data_dir, options).staged()
+    tables = open_prepared(spark, data_dir, options).staged(history=False)
     return summarize(write_report(tables, Folder.for_output(spark, output_dir)))
 
 
@@ -94,7 +95,7 @@ def census_counts_by_centre(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write resident days, waiting counts and individuals served, by centre."""
-    tables = ReportTables(spark, data_dir, options).staged()
+    tables = ReportTables(spark, data_dir, options).staged(history=False)
     return _write_file(tables, CENSUS_FILES[BY_CENTRE], output_dir)
 
 
@@ -105,7 +106,7 @@ def census_counts_by_service(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write resident days, waiting counts and individuals served, by service."""
-    tables = ReportTables(spark, data_dir, options).staged()
+    tables = ReportTables(spark, data_dir, options).staged(history=False)
     return _write_file(tables, CENSUS_FILES[BY_SERVICE], output_dir)
 
 
@@ -116,7 +117,7 @@ def visit_counts_by_centre(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write visits, hours, meals, groups, waits, admissions and discharges, by centre."""
-    tables = ReportTables(spark, data_dir, options).with_staged_spells()
+    tables = ReportTables(spark, data_dir, options).staged(census=False)
     return _write_file(tables, VISIT_FILES[BY_CENTRE], output_dir)
 
 
@@ -127,7 +128,7 @@ def visit_counts_by_service(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write visits, hours, meals, groups, waits, admissions and discharges, by service."""
-    tables = ReportTables(spark, data_dir, options).with_staged_spells()
+    tables = ReportTables(spark, data_dir, options).staged(census=False)
     return _write_file(tables, VISIT_FILES[BY_SERVICE], output_dir)
 
 

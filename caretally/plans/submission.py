@@ -27,7 +27,7 @@ def submission_figures(tables: ReportTables, quarter_ends: Sequence[date]) -> Da
     counted once in the fiscal year. For that a person adds 1 in their first month, which turns
     every quarter's distinct count into a running sum.
     """
-    kind = F.when(account_starts_with(["406"]), SNAPSHOT).otherwise(CUMULATIVE)
+    kind = F.when(account_starts_with("406"), SNAPSHOT).otherwise(CUMULATIVE)
     values = daily_values(tables, BY_CENTRE).select(DATE, CENTRE, ACCOUNT, kind.alias(KIND), VALUE)
     newcomers = (
         served_days(tables, BY_CENTRE)
@@ -40,7 +40,7 @@ def submission_figures(tables: ReportTables, quarter_ends: Sequence[date]) -> Da
     in_period = day.between(periods.fiscal_year_start(periods.fiscal_year(end)), end)
     return (
         values.unionByName(newcomers)
-        .withColumn(QUARTER_END, F.explode(F.lit(list(quarter_ends)).cast("array<date>")))
+        .withColumn(QUARTER_END, periods.each_date(quarter_ends))
         .where(F.when(F.col(KIND) == SNAPSHOT, day == end).otherwise(in_period))
         .groupBy(QUARTER_END, CENTRE, ACCOUNT, KIND)
         .agg(F.sum(VALUE).alias(VALUE))

@@ -1,18 +1,38 @@
 """Checks of the statistics against each other and against the funder's code table."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+from operator import eq, le
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.columns import ACCOUNT, CENTRE, DATE, DAYS, FISCAL_YEAR, MONTH, PARTICIPANT, VALUE
-from caretally.functions.accounts import MENTAL_HEALTH, MISSING, SUPPORT, sector
-from caretally.functions.periods import fiscal_year
+from caretally.columns import (
+    ACCOUNT,
+    CENTRE,
+    DATE,
+    DAYS,
+    FISCAL_YEAR,
+    MONTH,
+    PARTICIPANT,
+    QUARTER_END,
+    STATISTIC,
+    VALUE,
+)
+from caretally.functions.accounts import (
+    MENTAL_HEALTH,
+    MISSING,
+    SUPPORT,
+    sector,
+    statistic_of_account,
+)
+from caretally.functions.periods import each_date, fiscal_year, quarter_end, quarter_ends_between
 from caretally.operators import day_sets
 from caretally.operators.grains import BY_CENTRE
 from caretally.operators.joins import union_all
 from caretally.statistics import individuals
 from caretally.statistics.catalogue import daily_values, served_days
 from caretally.statistics.episode_counts import organization_admissions
-from caretally.tables.funding import in_reporting_centres
 from caretally.tables.history import ACTIVE
 from caretally.tables.report_tables import ReportTables
 
@@ -26,8 +46,13 @@ def edit_checks(tables: ReportTables) -> DataFrame:
     ``admissions_cover_served``: a sector serves no more people than it admitted.
     ``needs_add_up``: a centre's people by special need add up to the people it visited.
     """
-    enrolled, visited = tables.counting("verA"), tables.counting("verB")
     options, centre = tables.options, F.col(CENTRE)
+    visited = tables.under(replace(options, fc_455_version="verB")).staged()
+    enrolled = tables.under(
+        replace(options, fc_455_version="verA"),
+        census=visited.census,
+        visit_days=visited.visit_days,
+    )
     account_sector = F.when(F.substring(ACCOUNT, 5, 2) == SUPPORT, SUPPORT).otherwise(MENTAL_HEALTH)
 
     def people(served: DataFrame, scope: Column, *apart: str) -> DataFrame:
@@ -40,27 +65,19 @@ def edit_checks(tables: ReportTables) -> DataFrame:
     in_centre = people(individuals.served(enrolled, [BY_CENTRE]), centre)
     in_sector = people(individuals.organization_served(enrolled), account_sector)
     admitted = (
-        organization_admissions(tables)
+        organization_admissions(visited)
         .where(F.col(DATE).between(options.census_start, options.report_date))
         .groupBy(fiscal_year(DATE).alias(FISCAL_YEAR), account_sector.alias(SCOPE))
         .agg(F.sum(VALUE).cast("bigint").alias(VALUE))
     )
-    seen = in_reporting_centres(individuals.served(visited, [BY_CENTRE]), tables.codes, "955")
-    by_need = individuals.needs_served(visited, [BY_CENTRE])
-    with_listed_need = by_need.where(~F.col(ACCOUNT).endswith(MISSING))
-
-    left, right = F.col("left_value"), F.col("right_value")
+    reports_needs, has_code = visited.centres.reporting("955"), ~F.col(ACCOUNT).endswith(MISSING)
+    seen = people(individuals.served(visited, [BY_CENTRE]).where(reports_needs), centre)
+    needs = people(individuals.needs_served(visited, [BY_CENTRE]).where(has_code), centre, ACCOUNT)
     return union_all(
         [
-            _check("centre_within_organization", in_centre, in_sector, left <= right, sector(SCOPE)),
-            _check("admissions_cover_served", in_sector, admitted, left <= right, F.col(SCOPE)),
-            _check(
-                "needs_add_up",
-                people(seen, centre),
-                people(with_listed_need, centre, ACCOUNT),
-                left == right,
-                F.col(SCOPE),
-            ),
+            _check("centre_within_organization", in_centre, le, in_sector, scope_of=sector),
+            _check("admissions_cover_served", in_sector, le, admitted),
+            _check("needs_add_up", seen, eq, needs),
         ]
     )
 
@@ -91,6 +108,52 @@ def unlisted_accounts(tables: ReportTables) -> DataFrame:
     )
 
 
+def unreported_statistics(tables: ReportTables) -> DataFrame:
+    """Per quarter, the statistics that a centre is listed for but has no record of in it.
+
+    ``last_reported`` is the latest earlier quarter of the census period that has one. It tells
+    a statistic that went silent, which often means a gap in an export, from one never kept.
+    """
+    options = tables.options
+    people = served_days(tables, BY_CENTRE).withColumnRenamed(MONTH, DATE)
+    reported = (
+        union_all([daily_values(tables, BY_CENTRE), people])
+        .select(quarter_end(DATE).alias(QUARTER_END), CENTRE, statistic_of_account())
+        .distinct()
+        .withColumn("reported", F.col(QUARTER_END))
+    )
+    ends = quarter_ends_between(options.census_start, options.report_date)
+    over_time = Window.partitionBy(CENTRE, STATISTIC).orderBy(QUARTER_END)
+    return (
+        tables.codes.select(each_date(ends).alias(QUARTER_END), CENTRE, statistic_of_account())
+        .distinct()
+        .join(reported, [QUARTER_END, CENTRE, STATISTIC], "left")
+        .withColumn("last_reported", F.max("reported").over(over_time))
+        .where("reported IS NULL")
+        .drop("reported")
+    )
+
+
+def individuals_overcount(tables: ReportTables) -> DataFrame:
+    """How far the accounts of a statistic of individuals, added up, overstate its people.
+
+    Someone who changes age band between quarters, has two needs or is served in both sectors
+    appears under several accounts in one fiscal year.
+    """
+    options = tables.options
+    return (
+        day_sets.between(served_days(tables, BY_CENTRE), options.census_start, options.report_date)
+        .groupBy(fiscal_year(MONTH).alias(FISCAL_YEAR), CENTRE, statistic_of_account(), PARTICIPANT)
+        .agg(F.count_distinct(ACCOUNT).alias("accounts"))
+        .groupBy(FISCAL_YEAR, CENTRE, STATISTIC)
+        .agg(
+            F.count("*").alias("individuals"),
+            F.sum("accounts").alias("sum_of_accounts"),
+            F.count_if(F.col("accounts") > 1).alias("counted_more_than_once"),
+        )
+    )
+
+
 def compare_counting_rules(tables: ReportTables) -> DataFrame:
     """Per fiscal year and centre, the individuals served under each ``fc_455_version``.
 
@@ -100,7 +163,7 @@ def compare_counting_rules(tables: ReportTables) -> DataFrame:
 
     def reported(sets: DataFrame) -> DataFrame:
         in_period = day_sets.between(sets, options.census_start, options.report_date)
-        return in_reporting_centres(in_period, tables.codes, "455")
+        return in_period.where(tables.centres.reporting("455"))
 
     months = day_sets.align(
         reported(tables.census_days(ACTIVE)), reported(tables.visit_days), [PARTICIPANT, CENTRE]
@@ -122,21 +185,19 @@ def compare_counting_rules(tables: ReportTables) -> DataFrame:
 
 
 def _check(
-    rule: str, left: DataFrame, right: DataFrame, holds: Column, right_scope: Column
+    rule: str,
+    left: DataFrame,
+    holds: Callable[[Column, Column], Column],
+    right: DataFrame,
+    scope_of: Callable[[str], Column] = F.col,
 ) -> DataFrame:
-    """Compare each left figure with the right one of its year and ``right_scope``, or with 0."""
-    left = left.select(
-        FISCAL_YEAR, SCOPE, F.col(VALUE).alias("left_value"), right_scope.alias("right_scope")
-    )
+    """Compare each left figure with that year's right one in the matching scope, or with 0."""
+    keys = [FISCAL_YEAR, "right_scope"]
+    left = left.withColumn("right_scope", scope_of(SCOPE)).withColumnRenamed(VALUE, "left_value")
+    right = right.withColumnsRenamed({SCOPE: "right_scope", VALUE: "right_value"})
+    passed = holds(F.col("left_value"), F.col("right_value")).alias("passed")
     return (
-        left.join(right.withColumnRenamed(SCOPE, "right_scope"), [FISCAL_YEAR, "right_scope"], "left")
-        .withColumn("right_value", F.coalesce(VALUE, F.lit(0)))
-        .select(
-            FISCAL_YEAR,
-            F.lit(rule).alias("rule"),
-            SCOPE,
-            "left_value",
-            "right_value",
-            holds.alias("passed"),
-        )
+        left.join(right, keys, "left")
+        .fillna(0, "right_value")
+        .select(FISCAL_YEAR, F.lit(rule).alias("rule"), SCOPE, "left_value", "right_value", passed)
     )

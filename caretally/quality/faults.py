@@ -1,6 +1,8 @@
 """Rows of the exports that the statistics would lose, misfile or count twice."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from caretally.columns import (
     STATUS_START,
     UNITS,
 )
+from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.tables.contacts import UNREGISTERED
 from caretally.tables.history import KNOWN_STATUSES
@@ -27,26 +30,30 @@ RULES = "rules"
 
 def faulty_rows(tables: ReportTables) -> dict[str, DataFrame]:
     """For each export, the rows that break a rule, whole and with those ``rules`` as an array."""
-    participants = _mark_repeats(tables.participants, [PARTICIPANT])
-    services, activities = _mark(tables.services, tables), _mark(tables.activities, tables)
-    has_no_file = F.isnull("has_file")
-    shared = {"unknown_centre": F.isnull("has_code"), "repeated_row": F.isnull("is_first")}
+    has_no_file, is_repeat = F.isnull("has_file"), F.isnull("is_first")
+    shared = {"unknown_centre": F.isnull("has_code"), "repeated_row": is_repeat}
+    in_participants = _broken_rules(
+        _mark_first(tables.participants, [PARTICIPANT]), repeated_id=is_repeat
+    )
+    in_services = _broken_rules(
+        _mark(tables.services, tables),
+        missing_date=F.isnull(STATUS_START),
+        unknown_status=F.isnull(STATUS) | ~F.col(STATUS).isin(*KNOWN_STATUSES),
+        unknown_participant=has_no_file,
+        **shared,
+    )
+    in_activities = _broken_rules(
+        _mark(tables.activities, tables),
+        missing_date=F.isnull(ACTIVITY_DATE),
+        negative_number=F.least(MINUTES, UNITS, STAFF) < 0,
+        unknown_participant=has_no_file & ~F.col(PARTICIPANT).eqNullSafe(UNREGISTERED),
+        **shared,
+    )
+    # The rows' other columns are fetched last, which keeps them out of the checks' joins.
     return {
-        "participants": _breaking(participants, repeated_id=F.isnull("is_first")),
-        "services": _breaking(
-            services,
-            missing_date=F.isnull(STATUS_START),
-            unknown_status=F.isnull(STATUS) | ~F.col(STATUS).isin(*KNOWN_STATUSES),
-            unknown_participant=has_no_file,
-            **shared,
-        ),
-        "activities": _breaking(
-            activities,
-            missing_date=F.isnull(ACTIVITY_DATE),
-            negative_number=F.least(MINUTES, UNITS, STAFF) < 0,
-            unknown_participant=has_no_file & ~F.col(PARTICIPANT).eqNullSafe(UNREGISTERED),
-            **shared,
-        ),
+        "participants": tables.participants.join(in_participants, ROW_SEQ),
+        "services": tables.services.join(in_services, ROW_SEQ),
+        "activities": tables.activities.join(in_activities, ROW_SEQ),
     }
 
 
@@ -60,12 +67,12 @@ def list_faults(faulty: dict[str, DataFrame]) -> DataFrame:
 
 def _mark(rows: DataFrame, tables: ReportTables) -> DataFrame:
     content = [name for name in rows.columns if name not in (ROW_SEQ, ENTERED_AT)]
-    rows = _mark_repeats(rows, content)
+    rows = _mark_first(rows, content)
     rows = _mark_found(rows, tables.participants, PARTICIPANT, "has_file")
     return _mark_found(rows, tables.codes, CENTRE, "has_code")
 
 
-def _mark_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _mark_first(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Flag the first row of each identity. Joining back on its position cannot be skewed."""
     firsts = rows.groupBy(*identity).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
     return rows.join(firsts.select(ROW_SEQ, F.lit(True).alias("is_first")), ROW_SEQ, "left")
@@ -76,10 +83,6 @@ def _mark_found(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataF
     return join_null_safe(rows, keys, [key], "left")
 
 
-def _breaking(rows: DataFrame, **rules: Column) -> DataFrame:
-    broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    return (
-        rows.where(F.greatest(F.lit(False), *rules.values()))
-        .withColumn(RULES, broken)
-        .drop("is_first", "has_file", "has_code")
-    )
+def _broken_rules(rows: DataFrame, **rules: Column) -> DataFrame:
+    broken = F.split(names_that_hold(rules), ",")
+    return rows.where(reduce(or_, rules.values())).select(ROW_SEQ, broken.alias(RULES))

@@ -24,8 +24,7 @@ def submission_edit_checks(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test the funder's consistency rules between statistics, and write the failures as CSV."""
-    tables = ReportTables(spark, data_dir, options).with_staged_spells()
-    checks = stage(consistency.edit_checks(tables))
+    checks = stage(consistency.edit_checks(ReportTables(spark, data_dir, options)))
     with Folder.for_output(spark, output_dir).publishing() as draft:
         write_csv(checks.where("NOT passed"), (draft / "failed_edit_checks").path)
     return checks
@@ -38,6 +37,21 @@ def unlisted_accounts(
     return consistency.unlisted_accounts(ReportTables(spark, data_dir, options).staged())
 
 
+def unreported_statistics(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """The statistics that a centre is listed for but has nothing to report under in a quarter."""
+    return consistency.unreported_statistics(ReportTables(spark, data_dir, options).staged())
+
+
+def individuals_overcount(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """How many people appear under several accounts of one statistic in a fiscal year."""
+    tables = ReportTables(spark, data_dir, options).staged(history=False)
+    return consistency.individuals_overcount(tables)
+
+
 def counting_rule_comparison(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
 ) -> DataFrame:

@@ -12,7 +12,12 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = {**DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+WRITE_OPTIONS = {
+    **DIALECT,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # A file whose fields may hold line breaks cannot be split among the tasks that read it.
+    "maxRecordsPerFile": "1000000",
+}
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Spark reads a quoted empty text as null unless some other text stands for null.

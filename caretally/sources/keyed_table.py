@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.joins import join_null_safe
+from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.folders import Folder
 
 BATCH = "batch"
@@ -56,36 +56,51 @@ class KeyedTable:
             return
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
         _publish(rows.withColumn(DELETED, deleted), self._changes, batch)
-        if len(self._layers()[1]) >= self.snapshot_every:
+        if len(self._layers()) > self.snapshot_every:
             _publish(self._current(), self._snapshots, batch)
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
         return self._current().where(~F.col(DELETED)).drop(DELETED)
 
-    def deleted_keys(self) -> DataFrame:
-        """The keys for which their last batch holds a deletion."""
-        return self._current().where(DELETED).select(*self.keys)
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys. A key that was deleted shows as a row marked ``deleted``."""
+        rows, changed = self._history()
+        wanted = (
+            union_all([keys.select(*self.keys, F.lit(True).alias("wanted")), changed])
+            .groupBy(*self.keys)
+            .agg(F.max("last_batch").alias("last_batch"), F.bool_or("wanted").alias("wanted"))
+            .where("wanted")
+        )
+        return _latest_only(join_null_safe(rows, wanted.drop("wanted"), self.keys))
 
-    def _layers(self) -> tuple[str, list[str]]:
-        """The path of the last complete copy of the table, and those of the batches after it."""
+    def _current(self) -> DataFrame:
+        rows, changed = self._history()
+        return _latest_only(join_null_safe(rows, changed, self.keys, "left"))
+
+    def _history(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of all layers, and the ``last_batch`` of each key changed since the first."""
+        layers, reader = self._layers(), self.folder.spark.read
+        reader = reader.schema(reader.parquet(layers[max(layers)]).schema)
+        rows = union_all(
+            reader.parquet(path).withColumn(BATCH, F.lit(batch)) for batch, path in layers.items()
+        )
+        later = rows.where(F.col(BATCH) > min(layers))
+        return rows, later.groupBy(*self.keys).agg(F.max(BATCH).alias("last_batch"))
+
+    def _layers(self) -> dict[int, str]:
+        """By batch, the paths of the last complete copy of the table and of the changes since."""
         batches, snapshots = _numbers(self._changes), _numbers(self._snapshots)
         if not batches:
             raise FileNotFoundError(f"{self.folder.path} holds no finished batch")
-        folder, base = (self._snapshots, snapshots[-1]) if snapshots else (self._changes, batches[0])
-        return _path(folder, base), [_path(self._changes, n) for n in batches if n > base]
+        if not snapshots:
+            return {batch: _path(self._changes, batch) for batch in batches}
+        later = {batch: _path(self._changes, batch) for batch in batches if batch > snapshots[-1]}
+        return {snapshots[-1]: _path(self._snapshots, snapshots[-1]), **later}
 
-    def _current(self) -> DataFrame:
-        spark = self.folder.spark
-        base_path, later_paths = self._layers()
-        base = spark.read.parquet(base_path)
-        if not later_paths:
-            return base
-        later = spark.read.option("basePath", self._changes.path).parquet(*later_paths)
-        latest = later.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        untouched = join_null_safe(base, latest, self.keys, "left_anti")
-        touched = join_null_safe(later, latest, [*self.keys, BATCH], "left_semi")
-        return untouched.unionByName(touched.drop(BATCH))
+
+def _latest_only(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(BATCH) == F.coalesce("last_batch", BATCH)).drop(BATCH, "last_batch")
 
 
 def _path(folder: Folder, batch: int) -> str:

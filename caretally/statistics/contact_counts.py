@@ -49,6 +49,7 @@ from caretally.tables.contacts import (
     is_individual,
     is_registered,
 )
+from caretally.tables.funding import Centres
 from caretally.tables.report_tables import ReportTables
 
 UNIT = "unit"
@@ -250,15 +251,15 @@ def count_contacts(
     contacts = countable(tables.contacts, tables.options)
     counts = []
     if additive := [rule for rule in rules if not isinstance(rule, OnceADayRule)]:
-        counts.append(add_up(at_grains(book_contacts(contacts, additive, tables.codes), grains)))
+        counts.append(add_up(at_grains(book_contacts(contacts, additive, tables.centres), grains)))
     if once_a_day := [rule for rule in rules if isinstance(rule, OnceADayRule)]:
-        counts.append(count_best(book_candidates(contacts, once_a_day, tables.codes), grains))
+        counts.append(count_best(book_candidates(contacts, once_a_day, tables.centres), grains))
     return union_all(counts)
 
 
-def book_contacts(contacts: DataFrame, rules: Sequence[Rule], codes: DataFrame) -> DataFrame:
+def book_contacts(contacts: DataFrame, rules: Sequence[Rule], centres: Centres) -> DataFrame:
     """One row per contact and rule that takes it, with its date, account and amount."""
-    return match_rules(contacts, rules, codes).withColumns(
+    return match_rules(contacts, rules, centres).withColumns(
         {
             DATE: F.col(ACTIVITY_DATE),
             ACCOUNT: per_rule(rule.account for rule in rules),
@@ -268,7 +269,7 @@ def book_contacts(contacts: DataFrame, rules: Sequence[Rule], codes: DataFrame)
 
 
 def book_candidates(
-    contacts: DataFrame, rules: Sequence[OnceADayRule], codes: DataFrame
+    contacts: DataFrame, rules: Sequence[OnceADayRule], centres: Centres
 ) -> DataFrame:
     """Book contacts with the ``unit`` they compete for and their ``preference``, lowest first.
 
@@ -276,7 +277,7 @@ def book_candidates(
     the export settles ties.
     """
     mode = by_value(F.col(ACTIVITY_TYPE), {IN_PERSON: 1, VIRTUAL: 2}).otherwise(3)
-    return book_contacts(contacts, rules, codes).withColumns(
+    return book_contacts(contacts, rules, centres).withColumns(
         {
             UNIT: per_rule(rule.unit for rule in rules),
             PREFERENCE: F.struct(mode.alias("mode"), ROW_SEQ),

@@ -136,7 +136,7 @@ def count_episodes(
 
 def book_episodes(tables: ReportTables, *rules: EpisodeRule, grains: Grains) -> DataFrame:
     """One row per rule, grain and episode, with its date, account and amount."""
-    spells = match_rules(_with_reason_code(tables.history), rules, tables.codes)
+    spells = match_rules(_with_reason_code(tables.history), rules, tables.centres)
     starts, ends = zip(*(rule.span for rule in rules), strict=True)
     span = per_rule(map(F.col, starts)), per_rule(map(F.col, ends))
     return merge_overlaps(

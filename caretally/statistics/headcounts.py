@@ -8,8 +8,7 @@ from caretally.functions.accounts import account, recipient_code
 from caretally.operators import day_sets
 from caretally.operators.grains import BY_SERVICE, CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
 from caretally.statistics.rules import STATISTIC_KEYS
-from caretally.tables.census import days_after_start, split_by_age_band
-from caretally.tables.funding import in_reporting_centres
+from caretally.tables.census import days_after_start, split_at_birthday
 from caretally.tables.history import ACTIVE, AWAITING_ASSESSMENT, ON_WAITLIST
 from caretally.tables.report_tables import ReportTables
 
@@ -49,11 +48,11 @@ def first_service_by_enrollment(
 
 
 def _reported_days(tables: ReportTables, status: str, prefix: str, grains: Grains) -> DataFrame:
-    return at_grains(in_reporting_centres(tables.census_days(status), tables.codes, prefix), grains)
+    return at_grains(tables.census_days(status).where(tables.centres.reporting(prefix)), grains)
 
 
 def _count_by_age(people: DataFrame, statistic: str) -> DataFrame:
-    return _count(split_by_age_band(people), account(statistic, recipient_code(), F.col(AGE_CODE)))
+    return _count(split_at_birthday(people), account(statistic, recipient_code(), F.col(AGE_CODE)))
 
 
 def _count(people: DataFrame, credited: Column) -> DataFrame:

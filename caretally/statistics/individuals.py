@@ -24,7 +24,6 @@ from caretally.columns import (
     MONTH,
     NEED,
     PARTICIPANT,
-    SERVICE,
 )
 from caretally.functions.accounts import (
     MENTAL_HEALTH,
@@ -49,28 +48,27 @@ from caretally.operators.grains import (
 )
 from caretally.operators.joins import join_null_safe
 from caretally.statistics.rules import STATISTIC_KEYS
-from caretally.tables.census import split_by_age_band
+from caretally.tables.census import split_at_birthday
 from caretally.tables.contacts import DIRECT_CARE
-from caretally.tables.funding import in_reporting_centres
 from caretally.tables.history import ACTIVE
 from caretally.tables.people import FRENCH, SPEAKS_FRENCH, oldest_band_in_quarter
 from caretally.tables.report_tables import ReportTables
 
 SECTOR = "sector"
+PERSON_IN_SCOPE = (PARTICIPANT, *SCOPE)
 
 
 def served(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFrame:
     """455: individuals served by a centre or service, under their oldest band of the quarter."""
-    keys = [PARTICIPANT, *SCOPE]
-    if _by_visits_alone(tables):
-        visited = in_reporting_centres(tables.visit_days, tables.codes, "455")
-        days = day_sets.unite(at_grains(visited, grains), [*keys, AGE_CODE])
+    reported = tables.centres.reporting("455")
+    if tables.options.served_needs_enrollment:
+        enrolled = tables.census_days(ACTIVE)
+        days = split_at_birthday(_served_in_scope(tables, enrolled, reported, grains))
     else:
-        enrolled = at_grains(_enrolled(tables, "455"), grains)
-        days = split_by_age_band(
-            _served_while(tables, enrolled, keys, lambda visited: at_grains(visited, grains))
-        )
-    return _credit(days, account("455", recipient_code(), oldest_band_in_quarter(keys, MONTH)))
+        visited = at_grains(tables.visit_days.where(reported), grains)
+        days = day_sets.unite(visited, [*PERSON_IN_SCOPE, AGE_CODE])
+    band = oldest_band_in_quarter(PERSON_IN_SCOPE, MONTH)
+    return _credit(days, account("455", recipient_code(), band))
 
 
 def organization_served(tables: ReportTables) -> DataFrame:
@@ -80,19 +78,14 @@ def organization_served(tables: ReportTables) -> DataFrame:
     only support services' visits are read, and their people are reported under both sectors.
     """
     keys = [PARTICIPANT, SECTOR]
-    if _by_visits_alone(tables):
+    if tables.options.served_needs_enrollment:
+        enrolled = tables.census_days(ACTIVE).withColumn(SECTOR, sector())
+        days = split_at_birthday(_served_while(tables, enrolled, keys, _in_both_sectors))
+    else:
         visited = tables.visit_days.where(sector() == SUPPORT)
         days = _in_both_sectors(day_sets.unite(visited, [PARTICIPANT, AGE_CODE]))
-    else:
-        enrolled = tables.census_days(ACTIVE).withColumn(SECTOR, sector())
-        days = split_by_age_band(_served_while(tables, enrolled, keys, _in_both_sectors))
-    whole_organization = {
-        GRAIN: F.lit(BY_ORGANIZATION),
-        CENTRE: F.lit(ORGANIZATION_CENTRE),
-        SERVICE: F.lit(None).cast("string"),
-    }
     age = joined("", "5", F.substring(oldest_band_in_quarter(keys, MONTH), 1, 1))
-    return _credit(days.withColumns(whole_organization), account("855", F.col(SECTOR), age))
+    return _credit(at_grains(days, [BY_ORGANIZATION]), account("855", F.col(SECTOR), age))
 
 
 def french_served(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFrame:
@@ -101,37 +94,35 @@ def french_served(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFram
     When counting by visits alone, the language is the one noted on the visit, and a service
     counts only direct care.
     """
-    keys, grain = [PARTICIPANT, *SCOPE], F.col(GRAIN)
-    if _by_visits_alone(tables):
-        in_french = tables.visit_days.where(F.col(LANGUAGE) == FRENCH)
-        visited = at_grains(in_reporting_centres(in_french, tables.codes, "950"), grains)
-        days = day_sets.unite(visited.where((grain != BY_SERVICE) | F.col(DIRECT_CARE)), keys)
+    reported, grain = tables.centres.reporting("950"), F.col(GRAIN)
+    if tables.options.served_needs_enrollment:
+        enrolled = tables.census_days(ACTIVE).where(SPEAKS_FRENCH)
+        days = _served_in_scope(tables, enrolled, reported, grains)
     else:
-        enrolled = at_grains(_enrolled(tables, "950").where(SPEAKS_FRENCH), grains)
-        days = _served_while(tables, enrolled, keys, lambda visited: at_grains(visited, grains))
+        visited = at_grains(tables.visit_days.where(reported & (F.col(LANGUAGE) == FRENCH)), grains)
+        counted = visited.where((grain != BY_SERVICE) | F.col(DIRECT_CARE))
+        days = day_sets.unite(counted, PERSON_IN_SCOPE)
     return _credit(days, F.when(grain == BY_ORGANIZATION, "950 10 80").otherwise("950 80 10"))
 
 
 def needs_served(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFrame:
     """955: individuals served, once for each special need noted for them.
 
-    When counting by visits alone, the need is the one noted on the visit, and it is reported by
-    centre and service. Otherwise needs come from the client files and are reported by
-    organization and service, both under the organization's centre. Other grains are skipped.
+    Needs come from the client files and are reported by organization and by service, both under
+    the organization's centre. When counting by visits alone, the need is the one noted on the
+    visit, and it is reported by centre and by service. The remaining grain is skipped.
     """
-    keys = [PARTICIPANT, *SCOPE]
-    if _by_visits_alone(tables):
-        grains = [grain for grain in grains if grain != BY_ORGANIZATION]
-        with_need = tables.visit_days.where(F.isnotnull(NEED))
-        visited = at_grains(in_reporting_centres(with_need, tables.codes, "955"), grains)
-        days = day_sets.unite(visited, [*keys, NEED])
-    else:
+    reported = tables.centres.reporting("955")
+    if tables.options.served_needs_enrollment:
         grains = [grain for grain in grains if grain != BY_CENTRE]
-        enrolled = at_grains(_enrolled(tables, "955"), grains)
-        days = _served_while(tables, enrolled, keys, lambda visited: at_grains(visited, grains))
+        days = _served_in_scope(tables, tables.census_days(ACTIVE), reported, grains)
         needs = tables.participants.select(PARTICIPANT, NEED).distinct()
         days = join_null_safe(days, needs, [PARTICIPANT])
         days = days.withColumn(CENTRE, F.lit(ORGANIZATION_CENTRE))
+    else:
+        grains = [grain for grain in grains if grain != BY_ORGANIZATION]
+        visited = at_grains(tables.visit_days.where(reported & F.isnotnull(NEED)), grains)
+        days = day_sets.unite(visited, [*PERSON_IN_SCOPE, NEED])
     return _credit(days, account("955", recipient_code(), need_code(F.col(NEED))))
 
 
@@ -140,12 +131,19 @@ def person_rows(served_days: DataFrame) -> DataFrame:
     return day_sets.to_dates(served_days).select(*STATISTIC_KEYS, PARTICIPANT)
 
 
-def _by_visits_alone(tables: ReportTables) -> bool:
-    return tables.options.fc_455_version == "verB"
+def _served_in_scope(
+    tables: ReportTables, enrolled: DataFrame, reported: Column, grains: Grains
+) -> DataFrame:
+    """The served days of the people enrolled in the ``reported`` centres, at each grain.
+
+    At the organization's grain a visit in any centre confirms a day.
+    """
 
+    def key_visits(visits: DataFrame) -> DataFrame:
+        return at_grains(visits if BY_ORGANIZATION in grains else visits.where(reported), grains)
 
-def _enrolled(tables: ReportTables, prefix: str) -> DataFrame:
-    return in_reporting_centres(tables.census_days(ACTIVE), tables.codes, prefix)
+    enrolled = at_grains(enrolled.where(reported), grains)
+    return _served_while(tables, enrolled, PERSON_IN_SCOPE, key_visits)
 
 
 def _served_while(
@@ -154,15 +152,13 @@ def _served_while(
     keys: Sequence[str],
     key_visits: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The enrolled days of each key: all of them, or under verA those with a visit of that key.
+    """The enrolled days of each key, or only those with a visit if the options ask for one.
 
-    ``key_visits`` gives the visits their keys. Under verC the activities are not read at all.
+    ``key_visits`` gives the visits their keys. If visits do not matter, they are not read.
     """
-    if tables.options.fc_455_version == "verC":
+    if not tables.options.served_needs_visit:
         return day_sets.unite(enrolled, [*keys, BIRTH_DATE])
-    in_census = F.last_day(MONTH) >= F.lit(tables.options.census_start)
-    visited = key_visits(tables.visit_days.where(in_census))
-    return day_sets.intersect(enrolled, visited, keys, carry=[BIRTH_DATE])
+    return day_sets.intersect(enrolled, key_visits(tables.visit_days), keys, carry=[BIRTH_DATE])
 
 
 def _in_both_sectors(rows: DataFrame) -> DataFrame:

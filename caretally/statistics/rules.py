@@ -6,8 +6,6 @@ report costs one scan and one shuffle per family of rules instead of one per sta
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +13,7 @@ from pyspark.sql import functions as F
 from caretally.columns import ACCOUNT, CENTRE, DATE, GRAIN, SERVICE, VALUE
 from caretally.functions.aggregates import total
 from caretally.functions.cases import by_value
-from caretally.operators.joins import join_null_safe
-from caretally.tables.funding import account_starts_with
+from caretally.tables.funding import Centres
 
 RULE = "rule"
 AMOUNT = "amount"
@@ -43,25 +40,17 @@ class Rule:
     amount: Column
 
 
-def match_rules(rows: DataFrame, rules: Sequence[Rule], codes: DataFrame) -> DataFrame:
+def match_rules(rows: DataFrame, rules: Sequence[Rule], centres: Centres) -> DataFrame:
     """Repeat each row for every rule that takes it, with that rule's position as ``rule``."""
-    listings = {
-        f"listed_{number}": F.bool_or(account_starts_with(rule.listed_as))
-        for number, rule in enumerate(rules)
-        if rule.listed_as
-    }
-    if listings:
-        centres = codes.groupBy(CENTRE).agg(*(flag.alias(name) for name, flag in listings.items()))
-        rows = join_null_safe(rows, centres, [CENTRE], "left")
     applies = [
-        F.col(f"listed_{number}") & rule.takes if rule.listed_as else rule.takes
-        for number, rule in enumerate(rules)
+        centres.reporting(*rule.listed_as) & rule.takes if rule.listed_as else rule.takes
+        for rule in rules
     ]
     if len(rules) == 1:
         return rows.where(applies[0]).withColumn(RULE, F.lit(0))
     return (
-        rows.where(reduce(or_, applies))
-        .select("*", F.posexplode(F.array(*applies)).alias(RULE, "applies"))
+        rows.withColumn("verdicts", F.array(*applies))
+        .select("*", F.posexplode("verdicts").alias(RULE, "applies"))
         .where("applies")
     )
 

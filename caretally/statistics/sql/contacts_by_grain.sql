@@ -5,8 +5,9 @@ SELECT c.* REPLACE (CASE WHEN grain = 'service' THEN service_name END AS service
        coalesce(left(participant_funder_age_group_code, 1), 'NA') AS age_digit,
        CASE activity_type WHEN 'Face-to-face' THEN 1 WHEN 'Face-to-face Virtual' THEN 2 ELSE 3 END
            AS preference,
-       CASE WHEN sr_code <> '80' OR funder_service_code = '72 5 70 10' THEN '65' ELSE '60' END
-           AS unregistered_code
+       CASE WHEN sr_code <> '80' THEN '65'
+            WHEN funder_service_code = '72 5 70 10' THEN (SELECT referral_desk FROM counting_rules)
+            ELSE '60' END AS unregistered_code
 FROM (
     SELECT * FROM countable_visits
     UNION ALL

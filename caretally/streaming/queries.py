@@ -1,7 +1,8 @@
 """Streaming jobs over a data folder whose tables grow as files are added to them.
 
 Each call takes in the files that have arrived since the last call on the same ``output_dir``,
-and returns the stored register. The options must stay the same between those calls.
+and returns the stored register. Only one table is streamed. The others, and the options, must stay
+the same between those calls; after a change to them, start a new register in another folder.
 """
 
 from functools import partial

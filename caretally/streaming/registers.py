@@ -38,7 +38,6 @@ from caretally.sources.parquet import stage
 from caretally.statistics import contact_counts
 from caretally.statistics.rules import AMOUNT
 from caretally.tables.contacts import countable, is_group, is_registered
-from caretally.tables.funding import in_reporting_centres
 from caretally.tables.history import ACTIVE, NOT_ADMITTED, order_in_enrollment, status_changes
 from caretally.tables.report_tables import ReportTables
 
@@ -54,15 +53,18 @@ ATTENDANCE_SALTS = 256
 
 def activity_counts(contacts: DataFrame, tables: ReportTables) -> DataFrame:
     """The additive contact statistics per date, centre and account."""
-    rules = contact_counts.additive_rules(tables.options)
-    booked = contact_counts.book_contacts(countable(contacts, tables.options), rules, tables.codes)
+    booked = contact_counts.book_contacts(
+        countable(contacts, tables.options),
+        contact_counts.additive_rules(tables.options),
+        tables.centres,
+    )
     return booked.groupBy(*COUNT_KEYS).agg(total(AMOUNT).alias(VALUE))
 
 
 def attendance_days(contacts: DataFrame, tables: ReportTables) -> DataFrame:
     """Each person's best contact in a centre on a day, and how many contacts competed."""
     candidates = contact_counts.book_candidates(
-        countable(contacts, tables.options), [contact_counts.attendance_days()], tables.codes
+        countable(contacts, tables.options), [contact_counts.attendance_days()], tables.centres
     )
     best = F.min_by(F.struct(ROW_SEQ, ACTIVITY_TYPE, ACCOUNT), contact_counts.PREFERENCE)
     return (
@@ -110,7 +112,7 @@ def visited_years(contacts: DataFrame, tables: ReportTables) -> DataFrame:
 
 def enrolled_years(tables: ReportTables) -> DataFrame:
     """The days on which each person was enrolled in a centre, staged once for all batches."""
-    enrolled = in_reporting_centres(tables.census_days(ACTIVE), tables.codes, "455")
+    enrolled = tables.census_days(ACTIVE).where(tables.centres.reporting("455"))
     return stage(_year_of_sets(enrolled, "enrolled"))
 
 
@@ -155,7 +157,8 @@ def _year_of_sets(sets: DataFrame, name: str) -> DataFrame:
     """One row per person, centre and fiscal year, with an array of its twelve months' sets."""
     months = ", ".join(f"bit_or({DAYS}) FILTER (WHERE to_go = {n})" for n in reversed(range(12)))
     return (
-        sets.withColumns({FISCAL_YEAR: fiscal_year(MONTH), "to_go": months_left_in_fiscal_year(MONTH)})
+        sets.withColumn(FISCAL_YEAR, fiscal_year(MONTH))
+        .withColumn("to_go", months_left_in_fiscal_year(MONTH))
         .groupBy(*SERVED_KEYS)
         .agg(F.expr(f"array({months})").alias(name))
     )

@@ -29,10 +29,10 @@ from caretally.columns import (
 )
 from caretally.functions import ages
 from caretally.operators import day_sets
-from caretally.operators.joins import join_null_safe
+from caretally.operators.partitioning import spread
 from caretally.options import ReportOptions
 from caretally.tables.history import ACTIVE, INACTIVE
-from caretally.tables.people import AGE, AGE_SORT, with_person, with_whole_year_age
+from caretally.tables.people import AGE, AGE_SORT, with_person
 
 log = logging.getLogger(__name__)
 
@@ -85,34 +85,27 @@ def days_after_start() -> Column:
     return day_sets.days_from(F.date_add(STATUS_START, 1))
 
 
-def split_by_age_band(sets: DataFrame) -> DataFrame:
-    """Give day sets the person's age band, splitting a month in which the band changes."""
-    birthday, days, age = F.col("birthday"), F.col(DAYS), F.col("age")
-    day_of_birthday = birthday - F.month(MONTH) * 100
-    changes_band = day_of_birthday.between(1, day_sets.LONGEST_MONTH) & (age - 1).isin(
-        *ages.AGE_BANDS
-    )
-    younger = F.when(changes_band, days.bitwiseAND(day_sets.leading_days(day_of_birthday - 1)))
-    parts = f"array({DAYS} ^ younger, younger)"
+def split_at_birthday(sets: DataFrame) -> DataFrame:
+    """Give day sets the person's age and age band. The month of a birthday becomes two rows."""
+    # Outside the month of the birthday, this counts either no day or all days as before it.
+    days_before = ages.birthday(BIRTH_DATE) - (F.month(MONTH) * 100 + 1)
+    younger = F.col(DAYS).bitwiseAND(day_sets.leading_days(days_before))
+    age_reached = F.year(MONTH) - F.year(BIRTH_DATE)
     return (
-        sets.withColumns(
-            {
-                "age": ages.whole_years(BIRTH_DATE, F.last_day(MONTH)),
-                "birthday": ages.birthday(BIRTH_DATE),
-            }
+        sets.withColumns({"younger": younger, "whole": F.col(DAYS), "age_reached": age_reached})
+        .selectExpr(
+            f"* EXCEPT ({DAYS}, younger, whole, age_reached)",
+            f"stack(2, younger, age_reached - 1, whole ^ younger, age_reached) AS ({DAYS}, {AGE})",
         )
-        .withColumn("younger", younger.otherwise(0))
-        .selectExpr("*", f"posexplode({parts}) AS (years_less, part)")
-        .where("part != 0")
-        .withColumns({DAYS: F.col("part"), AGE_CODE: ages.age_band(age - F.col("years_less"))})
-        .drop("age", "birthday", "younger", "years_less", "part")
+        .where(f"{DAYS} != 0")
+        .withColumn(AGE_CODE, ages.age_band(F.col(AGE)))
     )
 
 
 def with_client_files(spells: DataFrame, participants: DataFrame) -> DataFrame:
     """One row per spell and file of its person, with that file's need and language."""
     files = with_person(participants.select(PARTICIPANT, NEED, LANGUAGE), participants)
-    return join_null_safe(spells, files, [PARTICIPANT]).select(
+    return spells.join(files, PARTICIPANT).select(
         ROW_SEQ, *SPELL_COLUMNS, FIRST_DAY, LAST_DAY, BIRTH_DATE, NEED, LANGUAGE
     )
 
@@ -124,19 +117,14 @@ def daily_census(history: DataFrame, participants: DataFrame, options: ReportOpt
 
 
 def expand_to_days(spells: DataFrame) -> DataFrame:
-    """Expand the rows of ``with_client_files`` into days, with time in status and age.
+    """Turn rows of ``with_client_files`` into days, with the time in status and the person's age.
 
-    The spells are dealt out evenly first: the expansion multiplies them about a hundredfold,
-    which adaptive execution cannot foresee. The days themselves are never shuffled.
+    Ages are worked out once per month, and the days themselves are never shuffled.
     """
-    tasks = int(spells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = (
-        spells.repartition(tasks, ROW_SEQ)
-        .withColumn(DATE, F.expr(f"explode(sequence(0, datediff({LAST_DAY}, {FIRST_DAY})))"))
-        .withColumn(DATE, F.date_add(FIRST_DAY, DATE))
-        .withColumn(DAYS_IN_STATUS, F.datediff(DATE, STATUS_START).cast("double"))
-    )
-    return with_whole_year_age(days, DATE)
+    months = split_at_birthday(monthly_census(spread(spells)))
+    aged = months.withColumn(AGE_SORT, ages.sort_band(F.col(AGE)))
+    days_in_status = F.datediff(DATE, STATUS_START).cast("double")
+    return day_sets.to_dates(aged).withColumn(DAYS_IN_STATUS, days_in_status)
 
 
 def _reaches_census(options: ReportOptions) -> Column:

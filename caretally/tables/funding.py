@@ -1,6 +1,7 @@
 """Which services the funder pays for, and which statistics each centre reports."""
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ EXCLUDED_MARK = "--99"
 # A centre's second character names its fund.
 REPORTED_FUNDS = ("2", "3")
 
+MOST_LITERAL_CODES = 50_000
+
 
 def is_funded() -> Column:
     """The row's centre is in a reported fund, or its service is reported whatever the fund."""
@@ -26,12 +29,26 @@ def is_reportable() -> Column:
     return ~F.col("service_id").contains(EXCLUDED_MARK) & is_funded()
 
 
-def account_starts_with(prefixes: Sequence[str]) -> Column:
+def account_starts_with(*prefixes: str) -> Column:
     """The row's account starts with one of the prefixes, such as ``450`` or ``406 99``."""
-    return F.col(ACCOUNT).rlike(f"^(?:{'|'.join(prefixes)})")
+    return reduce(or_, (F.col(ACCOUNT).startswith(prefix) for prefix in prefixes))
+
+
+class Centres:
+    """Which centres report which statistic, according to the funder's code table.
+
+    That table has a few thousand rows whatever the provider's size. Up to a checked limit the
+    centres become a literal list, which reaches the scan; beyond it, Spark joins the table.
+    """
 
+    def __init__(self, codes: DataFrame) -> None:
+        self._codes = codes
+        self._listed = codes.select(CENTRE, ACCOUNT).dropna().take(MOST_LITERAL_CODES + 1)
 
-def in_reporting_centres(rows: DataFrame, codes: DataFrame, *prefixes: str) -> DataFrame:
-    """Keep the rows whose centre has an account with one of the prefixes in the code table."""
-    centres = codes.where(account_starts_with(prefixes)).select(CENTRE)
-    return rows.join(centres, CENTRE, "left_semi")
+    def reporting(self, *prefixes: str) -> Column:
+        """The row's centre has an account with one of the prefixes."""
+        if len(self._listed) > MOST_LITERAL_CODES:
+            listed = self._codes.where(account_starts_with(*prefixes))
+            return F.col(CENTRE).isin(listed.select(CENTRE))
+        centres = {centre for centre, account in self._listed if account.startswith(prefixes)}
+        return F.col(CENTRE).isin(sorted(centres))

@@ -1,8 +1,6 @@
 """One provider's inputs and the tables derived from them, each defined when first used."""
 
-from copy import copy
-from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 from operator import call
 from typing import Self
 
@@ -19,6 +17,8 @@ from caretally.columns import (
     PARTICIPANT,
     SERVICE,
     STATUS,
+    STATUS_START,
+    WORKER,
 )
 from caretally.concurrency import run_each
 from caretally.operators import day_sets
@@ -26,23 +26,36 @@ from caretally.operators.hot_keys import HotKeys, find_hot_keys
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources import schemas
 from caretally.sources.parquet import read_table, stage
-from caretally.tables.census import census_spells, monthly_census
+from caretally.tables.census import FIRST_DAY, LAST_DAY, census_spells, monthly_census
 from caretally.tables.contacts import DIRECT_CARE, completed_contacts, is_direct_care, is_registered
+from caretally.tables.funding import Centres
 from caretally.tables.history import close_spells, last_spells, status_changes
 from caretally.tables.people import with_person
 from caretally.tables.service_list import list_services
 
 
+
 class ReportTables:
     """The inputs in a data folder, and what the statistics derive from them under some options.
 
-    An input is opened, and its columns checked, only when something needs it.
+    An input is opened, and its columns checked, only when something needs it. A DataFrame given
+    under the name of a property stands in for that table, such as ``services=spark.table(...)``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        options: ReportOptions = DEFAULTS,
+        **given: DataFrame,
+    ) -> None:
+        if unknown := [name for name in given if not hasattr(ReportTables, name)]:
+            raise TypeError(f"no such tables: {', '.join(unknown)}")
         self.spark = spark
         self.data_dir = data_dir
         self.options = options
+        self._given = given
+        vars(self).update(given)
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -74,6 +87,11 @@ class ReportTables:
         """The yearly volumes agreed with the funder."""
         return read_table(self.spark, self.data_dir, schemas.FUNDING_TARGETS)
 
+    @cached_property
+    def centres(self) -> Centres:
+        """Which centres report which statistic."""
+        return Centres(self.codes)
+
     @cached_property
     def service_list(self) -> DataFrame:
         """Every service with its centre's accounts."""
@@ -94,7 +112,10 @@ class ReportTables:
     @cached_property
     def census(self) -> DataFrame:
         """The census spells of people who have a file."""
-        return with_person(census_spells(self.history, self.options), self.participants)
+        spells = census_spells(self.history, self.options).select(
+            PARTICIPANT, CENTRE, SERVICE, WORKER, STATUS, STATUS_START, FIRST_DAY, LAST_DAY
+        )
+        return with_person(spells, self.participants)
 
     @cached_property
     def contacts(self) -> DataFrame:
@@ -108,8 +129,10 @@ class ReportTables:
 
     @cached_property
     def visit_days(self) -> DataFrame:
-        """Registered visits as day sets."""
+        """The registered visits that can make a person count as served, as day sets."""
         visits = self.visits.withColumn(DIRECT_CARE, is_direct_care())
+        if self.options.served_needs_enrollment:
+            visits = visits.where(F.col(ACTIVITY_DATE) >= self.options.census_start)
         return day_sets.from_dates(visits, ACTIVITY_DATE)
 
     def spells_in(self, *statuses: str) -> DataFrame:
@@ -120,28 +143,36 @@ class ReportTables:
         """The census spells in the given statuses, as day sets."""
         return monthly_census(self.census.where(F.col(STATUS).isin(*statuses)))
 
-    def counting(self, fc_455_version: str) -> Self:
-        """These tables under another rule for individuals served; staged spells are shared."""
-        other = copy(self)
-        other.options = replace(self.options, fc_455_version=fc_455_version)
-        vars(other).pop("visit_days", None)
-        return other
+    def under(self, options: ReportOptions, **given: DataFrame) -> "ReportTables":
+        """Tables derived afresh from the same inputs, under other options."""
+        return ReportTables(self.spark, self.data_dir, options, **(self._given | given))
 
-    def staged(self) -> Self:
-        """Derive the spells and the visit days once, for a job that computes many statistics."""
-        run_each(self.spark, call, [self.with_staged_spells, self.with_staged_visit_days])
+    def checked(self) -> Self:
+        """Open all inputs of a report, so that a missing column fails before any work is done."""
+        inputs = ("participants", "services", "activities", "mapping", "centres")
+        run_each(self.spark, partial(getattr, self), inputs)
         return self
 
-    def with_staged_spells(self) -> Self:
-        """Derive the history once, however many statistics read it."""
-        self.history = stage(self.history)
-        return self
+    def staged(self, *, history: bool = True, census: bool = True) -> Self:
+        """Compute shared tables once, for a job that reads them in many statistics.
+
+        ``history`` is shared by the cumulative statistics. ``census`` covers what headcounts
+        and individuals served share: the census spells and, where they count, the visited days.
+        """
+
+        def stage_spells() -> None:
+            if history:
+                self.history = stage(self.history)
+            if census:
+                self.census = stage(self.census)
+
+        def stage_visit_days() -> None:
+            keys = [PARTICIPANT, CENTRE, SERVICE]
+            if not self.options.served_needs_enrollment:
+                # Without a census to ask, what is known of a person is what the visit notes.
+                keys += [AGE_CODE, NEED, LANGUAGE, DIRECT_CARE]
+            if census and self.options.served_needs_visit:
+                self.visit_days = stage(day_sets.unite(self.visit_days, keys))
 
-    def with_staged_visit_days(self) -> Self:
-        """Reduce the visits once to the day sets that the rule for individuals served needs."""
-        keys = [PARTICIPANT, CENTRE, SERVICE]
-        if self.options.fc_455_version == "verB":
-            keys += [AGE_CODE, NEED, LANGUAGE, DIRECT_CARE]
-        if self.options.fc_455_version != "verC":
-            self.visit_days = stage(day_sets.unite(self.visit_days, keys))
+        run_each(self.spark, call, [stage_spells, stage_visit_days])
         return self

@@ -9,4 +9,4 @@ SELECT v.*, sr_code,
             ELSE '05' END AS duration_code
 FROM registered_visits v JOIN recipient_codes ON centre IS NOT DISTINCT FROM funder_service_code
 WHERE activity_duration > 5 OR coalesce(activity_duration, 0) = 0
-   OR funder_service_code = '72 5 82 14'
+   OR funder_service_code = '72 5 82 14' OR (SELECT short_visits_count FROM counting_rules)

@@ -105,8 +105,9 @@ def awkward_tables(seed):
     def enrollment(name, length):
         shared = {"participant_id": someone(), **service()}
         for _ in range(length):
+            stray = {"participant_id": someone(), **service()}
             yield {
-                **(shared if chance.random() < 0.85 else {"participant_id": someone(), **service()}),
+                **(shared if chance.random() < 0.85 else stray),
                 "service_enrollment_id": name,
                 "service_status": pick(STATUSES if length < 10 else STATUSES[:-1]),
                 "service_status_start_date": some_day(),
@@ -164,6 +165,8 @@ def awkward_tables(seed):
         for centre in [*CENTRES, "82 9 90", ""]
         for account in chance.sample(ACCOUNTS, 22)
     ]
+    departments = ["Care", "Ärzte", "", None]
+    mapping = [{**service(), "service_department": pick(departments)} for _ in range(40)]
     targets = [
         {
             "fiscal_year": pick([2023, 2024, 2025, 2026, None]),
@@ -186,8 +189,6 @@ def awkward_tables(seed):
         "services": export([row for name, n in lengths.items() for row in enrollment(name, n)]),
         "activities": export([activity() for _ in range(5000)]),
         "statistical_codes": export(codes),
-        "functional_centre_mapping": export(
-            [{**service(), "service_department": pick(["Care", "Ärzte", "", None])} for _ in range(40)]
-        ),
+        "functional_centre_mapping": export(mapping),
         "funding_targets": export(targets),
     }

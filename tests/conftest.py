@@ -30,6 +30,12 @@ def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """A provider that is large enough for estimates and limits to come into play."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Exports in which every kind of odd row is common."""

@@ -1,5 +1,7 @@
 """Builds small input tables and compares results. All rows built here are made up for tests."""
 
+import csv
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -120,6 +122,28 @@ def defined(name, data_dir):
     return run_sql(standalone_sql(name), data_dir)
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def read_csv_records(folder):
+    """All records of a folder of CSV parts, as read by a parser other than Spark's."""
+    records = []
+    for part in Path(folder).glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def values(rows: DataFrame, *columns):
     """The given columns of all rows as tuples, sorted with nulls first."""
     tuples = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]
