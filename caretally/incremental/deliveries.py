@@ -1,6 +1,10 @@
-"""Cuts an export into deliveries by the time at which its rows were entered."""
+"""Cuts a growing export into deliveries by the time at which its rows were entered.
 
-from collections.abc import Sequence
+A delivery's number is the instant before which its rows were entered, in microseconds since 1970.
+The number of the last finished delivery therefore also says where the next one begins.
+"""
+
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
 from itertools import pairwise
 
@@ -10,12 +14,23 @@ from pyspark.sql import functions as F
 from caretally.columns import ENTERED_AT
 
 
-def entered_before(day: date) -> Column:
-    """The row was entered before that day began in UTC."""
-    return F.col(ENTERED_AT) < datetime.combine(day, time.min, UTC)
+def start_of(day: date) -> int:
+    """The instant at which a day begins in UTC."""
+    return int(datetime.combine(day, time.min, UTC).timestamp()) * 1_000_000
+
+
+def entered_before(instant: int) -> Column:
+    """The row was entered before that instant."""
+    return F.col(ENTERED_AT) < F.timestamp_micros(F.lit(instant))
 
 
-def deliveries(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """The rows entered before the first cutoff, those between each two, and the rest."""
-    delivered_by = [F.lit(False), *map(entered_before, sorted(cutoffs)), F.lit(True)]
-    return [rows.where(now & ~earlier) for earlier, now in pairwise(delivered_by)]
+def pending_deliveries(
+    rows: DataFrame, cutoffs: Sequence[date], finished: int | None
+) -> Iterator[tuple[int, DataFrame]]:
+    """The numbered deliveries after the ``finished`` one: up to each cutoff, then the rest."""
+    newest = rows.agg(F.unix_micros(F.max(ENTERED_AT))).first()[0] or 0
+    ends = {start_of(day) for day in cutoffs if start_of(day) <= newest} | {newest + 1}
+    pending = sorted(end for end in ends if finished is None or end > finished)
+    for since, until in pairwise([finished, *pending]):
+        delivered = rows.where(entered_before(until))
+        yield until, delivered if since is None else delivered.where(~entered_before(since))

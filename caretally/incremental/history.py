@@ -10,7 +10,7 @@ from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import DELETED, KeyedTable, deletions
 from caretally.sources.parquet import stage
-from caretally.tables.history import NOT_ADMITTED, close_spells, status_changes
+from caretally.tables.history import NOT_ADMITTED, close_spells, end_open_spells, status_changes
 
 
 class StoredHistory:
@@ -20,6 +20,10 @@ class StoredHistory:
         self._options = options
         self._spells = KeyedTable(folder, [ENROLLMENT])
 
+    def last_delivery(self) -> int | None:
+        """The number of the last finished delivery, if there is one."""
+        return self._spells.last_batch()
+
     def apply(self, number: int, services: DataFrame) -> None:
         """Merge a numbered delivery of status rows, unless it has been merged before.
 
@@ -36,9 +40,12 @@ class StoredHistory:
             changes = stage(stored.drop(STATUS_END, DELETED).unionByName(changes.drop(ENTERED_AT)))
         refused = changes.where(F.col(STATUS) == NOT_ADMITTED).select(ENROLLMENT).distinct()
         hot_enrollments = find_hot_keys(changes, ENROLLMENT)[ENROLLMENT]
-        spells = close_spells(changes, self._options.open_end, hot_enrollments)
+        spells = close_spells(changes, hot_enrollments)
         self._spells.upsert(number, union_all([spells, deletions(refused)]))
 
     def read(self) -> DataFrame:
-        """The history of all deliveries so far."""
-        return self._spells.read()
+        """The history of all deliveries so far.
+
+        Open spells are stored without an end, so that a new report date rewrites none of them.
+        """
+        return end_open_spells(self._spells.read(), self._options.open_end)

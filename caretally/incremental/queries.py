@@ -1,6 +1,7 @@
 """Jobs that bring a stored table up to date with a data folder, quarter by quarter.
 
-Run again on the same ``output_dir``, a job goes on after the last step that it finished.
+Run again on the same ``output_dir``, a job goes on after the last step that it finished, and takes
+in the rows that have been entered since.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretally.functions.periods import quarter_start
 from caretally.incremental.census import StoredCensus, control_totals
-from caretally.incremental.deliveries import deliveries, entered_before
+from caretally.incremental.deliveries import entered_before, pending_deliveries, start_of
 from caretally.incremental.history import StoredHistory
 from caretally.incremental.visit_counts import StoredVisitCounts
 from caretally.options import DEFAULTS, ReportOptions
@@ -33,9 +34,7 @@ def upsert_visit_counts(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "visit_counts"
     counts = StoredVisitCounts(folder, tables.centres, options)
-    for number, delivery in enumerate(deliveries(tables.activities, _or_default(cutoffs, options))):
-        counts.apply(number, delivery)
-    return counts.read()
+    return _deliver(tables.activities, counts, options, cutoffs)
 
 
 def merge_service_history(
@@ -51,9 +50,7 @@ def merge_service_history(
     """
     services = ReportTables(spark, data_dir, options).services
     history = StoredHistory(Folder.for_output(spark, output_dir) / "service_history", options)
-    for number, delivery in enumerate(deliveries(services, _or_default(cutoffs, options))):
-        history.apply(number, delivery)
-    return history.read()
+    return _deliver(services, history, options, cutoffs)
 
 
 def roll_census_forward(
@@ -70,14 +67,22 @@ def roll_census_forward(
     census = StoredCensus(Folder.for_output(spark, output_dir) / "daily_census")
     tables = ReportTables(spark, data_dir, options)
     quarter_began = quarter_start(options.report_date)
-    earlier = replace(options, report_date=quarter_began - timedelta(days=1))
-    known_then = tables.services.where(entered_before(quarter_began))
-    census.advance(tables.under(earlier, services=known_then))
+    if options.census_start < quarter_began:
+        earlier = replace(options, report_date=quarter_began - timedelta(days=1))
+        known_then = tables.services.where(entered_before(start_of(quarter_began)))
+        census.advance(tables.under(earlier, services=known_then))
     census.advance(tables)
     return control_totals(census.read())
 
 
-def _or_default(cutoffs: Sequence[date] | None, options: ReportOptions) -> Sequence[date]:
+def _deliver(
+    export: DataFrame,
+    stored: StoredHistory | StoredVisitCounts,
+    options: ReportOptions,
+    cutoffs: Sequence[date] | None,
+) -> DataFrame:
     if cutoffs is None:
-        return [quarter_start(options.report_date, -1), quarter_start(options.report_date)]
-    return cutoffs
+        cutoffs = [quarter_start(options.report_date, -1), quarter_start(options.report_date)]
+    for number, delivery in pending_deliveries(export, cutoffs, stored.last_delivery()):
+        stored.apply(number, delivery)
+    return stored.read()

@@ -38,6 +38,10 @@ class StoredVisitCounts:
         self._candidates = folder / "candidates"
         self._counts = KeyedTable(folder / "counts", [DATE])
 
+    def last_delivery(self) -> int | None:
+        """The number of the last finished delivery, if there is one."""
+        return self._counts.last_batch()
+
     def apply(self, number: int, activities: DataFrame) -> None:
         """Take in a numbered delivery of activities, unless it has been taken in before."""
         if self._counts.has_applied(number):

@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A report generates more classes than the default cache holds, and would compile them anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The plan is described again after every stage, which takes long in the default format.
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression doubles the time to build a plan.
@@ -22,3 +22,18 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     """Start or join a session. Master, memory and partition counts are left to spark-submit."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def local_session(app_name: str, cores: int, memory: str) -> SparkSession:
+    """A session on this machine that is fit to run many jobs, one after another."""
+    return build_session(
+        app_name,
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": memory,
+            # Once generated classes fill the default code cache, the JVM stops compiling them.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        },
+    )

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from caretally.sources.schemas import TableSchema
 
+# A Unicode noncharacter: it is reserved for internal use, so no exchanged text holds it.
+UNUSED_CHARACTER = chr(0xFDD0)
+
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,11 +21,14 @@ WRITE_OPTIONS = {
     # A file whose fields may hold line breaks cannot be split among the tasks that read it.
     "maxRecordsPerFile": "1000000",
 }
-READ_OPTIONS = {**DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-
-# Spark reads a quoted empty text as null unless some other text stands for null.
-# This is a Unicode noncharacter, which is reserved for such use.
-UNUSED_TEXT = chr(0xFDD0)
+READ_OPTIONS = {
+    **DIALECT,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    # By default this role falls to the NUL character, which is then dropped from quoted text.
+    "charToEscapeQuoteEscaping": UNUSED_CHARACTER,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,7 +38,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote, telling empty texts from nulls."""
-    return spark.read.options(**READ_OPTIONS, nullValue=UNUSED_TEXT).schema(schema).csv(path)
+    # Spark reads a quoted empty text as null unless some other text stands for null.
+    return spark.read.options(**READ_OPTIONS, nullValue=UNUSED_CHARACTER).schema(schema).csv(path)
 
 
 def read_csv_table(spark: SparkSession, csv_dir: str, schema: TableSchema) -> DataFrame:

@@ -82,14 +82,15 @@ def status_changes(services: DataFrame) -> DataFrame:
     )
 
 
-def close_spells(changes: DataFrame, open_end: date, hot_enrollments: HotKeys) -> DataFrame:
+def close_spells(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
     """End each status change where its enrollment's next begins, and drop refused enrollments."""
-    return (
-        hot_enrollments.route(changes, usual=_look_ahead, hot=_look_ahead_by_day)
-        .where("refusals = 0")
-        .withColumn(STATUS_END, F.coalesce("next_start", F.lit(open_end)))
-        .select(*HISTORY_COLUMNS)
-    )
+    spells = hot_enrollments.route(changes, usual=_look_ahead, hot=_look_ahead_by_day)
+    return spells.where("refusals = 0").select(*HISTORY_COLUMNS)
+
+
+def end_open_spells(spells: DataFrame, open_end: date) -> DataFrame:
+    """Give an end to the spells that no dated status follows."""
+    return spells.withColumn(STATUS_END, F.coalesce(STATUS_END, F.lit(open_end)))
 
 
 def last_spells(history: DataFrame, count: int = DEBUG_SPELLS) -> DataFrame:
@@ -103,7 +104,7 @@ def _look_ahead(changes: DataFrame) -> DataFrame:
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return changes.withColumns(
         {
-            "next_start": F.lead(STATUS_START).over(in_order),
+            STATUS_END: F.lead(STATUS_START).over(in_order),
             "refusals": F.count_if(F.col(STATUS) == NOT_ADMITTED).over(whole),
         }
     )
@@ -115,7 +116,5 @@ def _look_ahead_by_day(changes: DataFrame) -> DataFrame:
     last_rows = changes.groupBy(*keys).agg(F.max(ROW_SEQ).alias(ROW_SEQ))
     ahead = _look_ahead(last_rows).withColumnRenamed(ROW_SEQ, "last_row")
     is_last = F.col(ROW_SEQ) == F.col("last_row")
-    next_start = F.when(is_last, F.col("next_start")).otherwise(F.col(STATUS_START))
-    return (
-        join_null_safe(changes, ahead, keys).withColumn("next_start", next_start).drop("last_row")
-    )
+    end = F.when(is_last, F.col(STATUS_END)).otherwise(F.col(STATUS_START))
+    return join_null_safe(changes, ahead, keys).withColumn(STATUS_END, end).drop("last_row")

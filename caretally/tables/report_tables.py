@@ -29,7 +29,7 @@ from caretally.sources.parquet import read_table, stage
 from caretally.tables.census import FIRST_DAY, LAST_DAY, census_spells, monthly_census
 from caretally.tables.contacts import DIRECT_CARE, completed_contacts, is_direct_care, is_registered
 from caretally.tables.funding import Centres
-from caretally.tables.history import close_spells, last_spells, status_changes
+from caretally.tables.history import close_spells, end_open_spells, last_spells, status_changes
 from caretally.tables.people import with_person
 from caretally.tables.service_list import list_services
 
@@ -105,8 +105,8 @@ class ReportTables:
     @cached_property
     def history(self) -> DataFrame:
         """The reportable spells."""
-        hot_enrollments = self.hot_service_keys[ENROLLMENT]
-        spells = close_spells(status_changes(self.services), self.options.open_end, hot_enrollments)
+        spells = close_spells(status_changes(self.services), self.hot_service_keys[ENROLLMENT])
+        spells = end_open_spells(spells, self.options.open_end)
         return last_spells(spells) if self.options.debug else spells
 
     @cached_property

@@ -3,23 +3,14 @@ import os
 import pytest
 
 from caretally.operators import hot_keys
-from caretally.session import build_session
+from caretally.session import local_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session(
-        "caretally-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark():
+    session = local_session("caretally-tests", cores=8, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

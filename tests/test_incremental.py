@@ -1,12 +1,14 @@
 """Stored tables equal a full rebuild after every delivery, whatever stops in between."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
-from caretally.columns import ACCOUNT, DATE, ENROLLMENT
+from caretally.columns import ACCOUNT, DATE, ENROLLMENT, STATUS_END
 from caretally.incremental.census import StoredCensus
 from caretally.incremental.history import StoredHistory
+from caretally.incremental.queries import merge_service_history
 from caretally.incremental.visit_counts import StoredVisitCounts
 from caretally.options import DEFAULTS
 from caretally.sources.folders import Folder
@@ -15,6 +17,7 @@ from caretally.tables.report_tables import ReportTables
 from tests.awkward_data import awkward_tables
 from tests.support import (
     CLINIC_CENTRE,
+    LONG_AGO,
     as_table,
     assert_same_rows,
     contact,
@@ -62,6 +65,23 @@ def test_refusal_keeps_later_rows_out_and_other_enrollments_are_not_rewritten(sp
     assert values(written, "batch") == [(0,)]
 
 
+def test_later_run_takes_in_new_rows_and_moves_open_ends(spark, tmp_path):
+    data = write_tables(tmp_path, services=[status("Active", "2019-01-01", e) for e in "AB"])
+    merge_service_history(spark, data, output_dir=data)
+    just_after = LONG_AGO + timedelta(microseconds=1)
+    discharge = status("Inactive", "2019-06-01", "A", row_seq=3, entered_at=just_after)
+    deliver(data, "services", [discharge])
+
+    for _ in range(2):
+        options = replace(DEFAULTS, report_date=day("2026-03-31"))
+        history = merge_service_history(spark, data, options, output_dir=data)
+    assert values(history, ENROLLMENT, STATUS_END) == [
+        ("A", day("2019-06-01")),
+        ("A", day("2026-04-01")),
+        ("B", day("2026-04-01")),
+    ]
+
+
 def test_visit_counts_are_right_after_each_interrupted_delivery(spark, tmp_path, monkeypatch):
     tables = awkward_tables(seed=3)
     delivered = write_tables(tmp_path / "data", statistical_codes=tables["statistical_codes"])

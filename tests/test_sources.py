@@ -1,6 +1,7 @@
 """Schemas, CSV files, publishing and the table that takes upserts."""
 
 import tempfile
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from caretally.sources.parquet import stage
 from tests.support import day, read_csv_records, values
 
 # Deliberately troublesome text, made up for the test.
-TEXTS = [' a, "b" ', "x\ny", "x\r\ny", "x\ry", "\\", '\\"', '"', "#", "\t", "NA", "普通话 🙂", "", None]
+TEXTS = [None, "", "NA", "普通话 🙂", *map("".join, product(' \t\r\n",\\#\0a', repeat=3))]
 
 
 def test_inputs_take_their_declared_types_and_optional_columns(spark):
