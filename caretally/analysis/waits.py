@@ -3,19 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import (
-    AGE_CODE,
-    CENTRE,
-    FISCAL_YEAR,
-    PARTICIPANT,
-    QUARTER_END,
-    STATUS,
-    STATUS_START,
-)
+from caretally.columns import CENTRE, FISCAL_YEAR, PARTICIPANT, QUARTER_END, STATUS, STATUS_START
 from caretally.functions.periods import each_date, fiscal_year, quarter_ends_between
-from caretally.operators.overlaps import END, merge_overlaps, of_last_range
+from caretally.operators.overlaps import END, of_last_range
 from caretally.tables.census import FIRST_DAY, LAST_DAY
-from caretally.tables.episodes import EPISODE_END, IN_STATUS, as_ranges, days_waited
+from caretally.tables.episodes import EPISODE_END, IN_STATUS, days_waited, merge_spells
 from caretally.tables.history import WAITING_STATUSES
 from caretally.tables.report_tables import ReportTables
 
@@ -48,13 +40,9 @@ def open_waits(tables: ReportTables) -> DataFrame:
 
 def finished_waits(tables: ReportTables) -> DataFrame:
     """The number, approximate median and 90th percentile, and longest of the waits that ended."""
-    episodes = merge_overlaps(
-        as_ranges(tables.spells_in(*WAITING_STATUSES), IN_STATUS, tables.options.open_end),
-        [PARTICIPANT, CENTRE, STATUS],
-        {EPISODE_END: of_last_range(END), "wait": days_waited()},
-        tables.hot_service_keys[PARTICIPANT],
-        split_by=[AGE_CODE],
-    )
+    measures = {EPISODE_END: of_last_range(END), "wait": days_waited()}
+    spells = tables.spells_in(*WAITING_STATUSES)
+    episodes = merge_spells(tables, spells, IN_STATUS, [CENTRE, STATUS], measures)
     percentiles = F.percentile_approx("wait", [0.5, 0.9], PERCENTILE_ACCURACY)
     return (
         episodes.where(F.isnotnull("wait") & (F.col(EPISODE_END) <= tables.options.report_date))

@@ -33,11 +33,11 @@ def with_nearest_events(
         "next": F.expr("lead(event) IGNORE NULLS").over(timeline),
     }
 
-    def interleave(probes: DataFrame) -> DataFrame:
-        return union_all([probes, marks]).withColumns(nearest).where("event IS NULL").drop("event")
+    def interleave(probes: DataFrame, among: DataFrame = marks) -> DataFrame:
+        return union_all([probes, among]).withColumns(nearest).where("event IS NULL").drop("event")
 
     def interleave_days(probes: DataFrame) -> DataFrame:
-        days = interleave(probes.select(*keys, day).distinct())
+        days = interleave(probes.select(*keys, day).distinct(), marks.where(hot_keys.is_hot()))
         return join_null_safe(probes, days, [*keys, day])
 
     return hot_keys.route(rows, usual=interleave, hot=interleave_days)

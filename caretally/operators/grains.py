@@ -24,6 +24,8 @@ Grains = Sequence[str]
 
 def at_grains(rows: DataFrame, grains: Grains) -> DataFrame:
     """Repeat each row per grain without the finer keys, so that one shuffle serves all grains."""
+    if not grains or not set(grains) <= set(ALL_GRAINS):
+        raise ValueError(f"grains must be some of {ALL_GRAINS}, not {grains!r}")
     no_service = F.lit(None).cast("string")
     keys = {
         BY_ORGANIZATION: (F.lit(ORGANIZATION_CENTRE), no_service),

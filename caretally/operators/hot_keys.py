@@ -8,13 +8,14 @@ only the running time which keys are found here.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.operators.partitioning import shuffle_partitions
+
+# Fewer rows than this are quickly sorted, whatever their share of the table.
 HOT_KEY_ROWS = 20_000
 PROBE_FRACTION = 0.01
-# A key that is not among this many largest holds less than that share of the rows.
-MOST_HOT_KEYS = 10_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -26,29 +27,44 @@ class HotKeys:
     column: str
     values: tuple[str | None, ...] = ()
 
+    def __bool__(self) -> bool:
+        return bool(self.values)
+
+    def is_hot(self) -> Column:
+        """The row has one of these keys."""
+        key = F.col(self.column)
+        is_named = key.isNotNull() & key.isin([value for value in self.values if value is not None])
+        return is_named | key.isNull() if None in self.values else is_named
+
     def route(self, rows: DataFrame, usual: Plan, hot: Plan) -> DataFrame:
         """Run the rows of these keys through ``hot`` and all other rows through ``usual``."""
-        if not self.values:
+        if not self:
             return usual(rows)
-        key = F.col(self.column)
-        named = [value for value in self.values if value is not None]
-        is_hot = F.when(key.isNull(), None in self.values).otherwise(key.isin(named))
+        is_hot = self.is_hot()
         return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
-    """Estimate the hot keys of each text column, in one job that reads only those columns."""
+    """Estimate the hot keys of each text column, in one job that reads only those columns.
+
+    A key is hot if it would fill more than an average shuffle partition on its own. A column
+    therefore has fewer hot keys than there are partitions, which bounds what is fetched here.
+    """
+    partitions = shuffle_partitions(rows)
     largest = (
         rows.select(*columns)
         .sample(PROBE_FRACTION, seed=0)
-        .unpivot([], list(columns), "column", "key")
+        # A column with one value throughout yields the total, as the largest count of all.
+        .withColumn("all_rows", F.lit(""))
+        .unpivot([], ["all_rows", *columns], "column", "key")
         .groupBy("column", "key")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MOST_HOT_KEYS * len(columns))
+        .agg(F.count("*").alias("rows"))
+        .where(f"rows >= {HOT_KEY_ROWS * PROBE_FRACTION}")
+        .orderBy(F.desc("rows"))
+        .take(1 + partitions * len(columns))
     )
+    hot = [found for found in largest if found.rows * partitions > largest[0].rows]
     return {
-        column: HotKeys(column, tuple(row.key for row in largest if row.column == column))
+        column: HotKeys(column, tuple(found.key for found in hot if found.column == column))
         for column in columns
     }

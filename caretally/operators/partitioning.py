@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
 
     Adaptive execution would size the partitions by the rows as they are now. Without keys
     the rows are dealt in turn; keys that are close to unique save the sort that this takes.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

@@ -79,7 +79,7 @@ def report_from_prepared_tables(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the five report files from the output folder of ``prepare_reporting_tables``."""
-    tables = open_prepared(spark, data_dir, options).staged(history=False)
+    tables = open_prepared(spark, data_dir, options).staged()
     return summarize(write_report(tables, Folder.for_output(spark, output_dir)))
 
 

@@ -68,7 +68,7 @@ def first_visit_after_admission(tables: ReportTables) -> DataFrame:
         .groupBy(*keys, ACTIVITY_DATE)
         .agg(F.min(ROW_SEQ).alias(ROW_SEQ))
     )
-    hot_keys = tables.hot_service_keys[PARTICIPANT]
+    hot_keys = tables.hot_keys[PARTICIPANT]
     visit = F.when(F.col("next")[ACTIVITY_DATE] <= F.col("last_end"), F.col("next"))
     return with_nearest_events(admissions, visit_days, keys, ACTIVITY_DATE, hot_keys).select(
         ENROLLMENT,

@@ -31,22 +31,15 @@ from caretally.functions.accounts import (
 )
 from caretally.functions.aggregates import total
 from caretally.operators.grains import CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
-from caretally.operators.overlaps import (
-    END,
-    START,
-    TIEBREAK,
-    merge_overlaps,
-    of_first_range,
-    of_last_range,
-)
+from caretally.operators.overlaps import END, START, TIEBREAK, of_first_range, of_last_range
 from caretally.statistics.rules import AMOUNT, RULE, Rule, add_up, match_rules, per_rule
 from caretally.tables.episodes import (
     DECISION_TO_DISCHARGE,
     DECISION_TO_END,
     IN_STATUS,
     Span,
-    as_ranges,
     days_waited,
+    merge_spells,
 )
 from caretally.tables.history import ACTIVE, AWAITING_ASSESSMENT, INACTIVE, ON_WAITLIST
 from caretally.tables.people import oldest_band_in_quarter
@@ -136,20 +129,16 @@ def count_episodes(
 
 def book_episodes(tables: ReportTables, *rules: EpisodeRule, grains: Grains) -> DataFrame:
     """One row per rule, grain and episode, with its date, account and amount."""
-    spells = match_rules(_with_reason_code(tables.history), rules, tables.centres)
     starts, ends = zip(*(rule.span for rule in rules), strict=True)
-    span = per_rule(map(F.col, starts)), per_rule(map(F.col, ends))
-    return merge_overlaps(
-        at_grains(as_ranges(spells, span, tables.options.open_end), grains),
-        [PARTICIPANT, RULE, *SCOPE],
-        {
-            DATE: per_rule(rule.date for rule in rules),
-            ACCOUNT: per_rule(rule.account for rule in rules),
-            AMOUNT: per_rule(rule.amount for rule in rules),
-        },
-        tables.hot_service_keys[PARTICIPANT],
-        split_by=[AGE_CODE],
-    )
+    span = {START: per_rule(map(F.col, starts)), END: per_rule(map(F.col, ends))}
+    spells = match_rules(_with_reason_code(tables.history_by_person()), rules, tables.centres)
+    entry = {
+        DATE: per_rule(rule.date for rule in rules),
+        ACCOUNT: per_rule(rule.account for rule in rules),
+        AMOUNT: per_rule(rule.amount for rule in rules),
+    }
+    spells = at_grains(spells.withColumns(span), grains)
+    return merge_spells(tables, spells, (START, END), [RULE, *SCOPE], entry)
 
 
 def first_service_by_visit(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFrame:
@@ -221,13 +210,7 @@ def _organization_episodes(
     tables: ReportTables, status: str, span: Span, **measures: Column
 ) -> DataFrame:
     spells = _with_reason_code(tables.spells_in(status)).withColumn(RECIPIENT, recipient_code())
-    return merge_overlaps(
-        as_ranges(spells, span, tables.options.open_end),
-        [PARTICIPANT, RECIPIENT],
-        measures,
-        tables.hot_service_keys[PARTICIPANT],
-        split_by=[AGE_CODE],
-    )
+    return merge_spells(tables, spells, span, [RECIPIENT], measures)
 
 
 def _add_up_for_organization(entries: DataFrame, credited: Column) -> DataFrame:

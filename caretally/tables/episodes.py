@@ -6,8 +6,7 @@ discharge, and the first of them gives the date and the reason. An episode whose
 several supplied age codes has one row for each.
 """
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from caretally.functions.aggregates import min_unless_missing
 from caretally.operators.grains import ALL_GRAINS, BY_ORGANIZATION, Grains, at_grains
 from caretally.operators.overlaps import (
     END,
+    ISLAND,
     POSITION,
     START,
     TIEBREAK,
@@ -47,20 +47,37 @@ EPISODE_START = "merged_start_date"
 EPISODE_END = "merged_end_date"
 
 # The columns between which a spell runs, for the purpose of merging.
-Span = tuple[Column | str, Column | str]
+Span = tuple[str, str]
 IN_STATUS: Span = (STATUS_START, STATUS_END)
 DECISION_TO_END: Span = (DECISION_DATE, STATUS_END)
 DECISION_TO_DISCHARGE: Span = (DECISION_DATE, STATUS_START)
 
 
-def as_ranges(spells: DataFrame, span: Span, open_end: date) -> DataFrame:
-    """Add the columns by which spells of one status are merged; ties follow history order."""
+def merge_spells(
+    tables: ReportTables,
+    spells: DataFrame,
+    span: Span,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    *,
+    numbered: bool = False,
+) -> DataFrame:
+    """One row per person, key, episode and supplied age code, with the given aggregates.
+
+    The spells of a key must share their status. Those that start together keep history order.
+    """
     start, end = span
-    history_order = F.struct(
-        ENROLLMENT, F.isnull(STATUS_START).alias("undated"), STATUS_START, ROW_SEQ
+    undated = F.isnull(STATUS_START).alias("undated")
+    ranges = spells.withColumns(
+        {
+            START: F.col(start),
+            END: F.coalesce(end, F.lit(tables.options.open_end)),
+            TIEBREAK: F.struct(ENROLLMENT, undated, STATUS_START, ROW_SEQ),
+        }
     )
-    return spells.withColumns(
-        {START: F.to_date(start), END: F.coalesce(end, F.lit(open_end)), TIEBREAK: history_order}
+    hot_people = tables.hot_keys[PARTICIPANT]
+    return merge_overlaps(
+        ranges, [PARTICIPANT, *keys], measures, hot_people, split_by=[AGE_CODE], numbered=numbered
     )
 
 
@@ -125,25 +142,29 @@ def _listed_episodes(
         "all_service_status_reasons": REASON,
     }
     listed = F.struct(*(F.col(source).alias(name) for name, source in lists.items()))
-    ranges = as_ranges(spells, span, tables.options.open_end).withColumns(
-        {RECIPIENT: recipient_code(), "listed": listed}
-    )
+    spells = at_grains(spells.withColumns({RECIPIENT: recipient_code(), "listed": listed}), grains)
     measures = {
         EPISODE_START: dates[0],
         EPISODE_END: dates[1],
         "spells": F.sort_array(F.collect_list(F.struct(POSITION, "listed"))).listed,
         **details,
     }
-    episodes = merge_overlaps(
-        at_grains(ranges, grains),
-        [STATUS, GRAIN, PARTICIPANT, RECIPIENT, CENTRE, SERVICE],
-        measures,
-        tables.hot_service_keys[PARTICIPANT],
-        split_by=[AGE_CODE],
-        numbered=True,
-    ).withColumn(CENTRE, F.when(F.col(GRAIN) != BY_ORGANIZATION, F.col(CENTRE)))
+    keys = [STATUS, GRAIN, RECIPIENT, CENTRE, SERVICE]
     texts = [
         F.array_join(F.col(f"spells.{name}").cast("array<string>"), ", ", MISSING).alias(name)
         for name in lists
     ]
-    return episodes.select(*episodes.drop("spells", *details).columns, *texts, *details)
+    return merge_spells(tables, spells, span, keys, measures, numbered=True).select(
+        STATUS,
+        GRAIN,
+        PARTICIPANT,
+        RECIPIENT,
+        F.when(F.col(GRAIN) != BY_ORGANIZATION, F.col(CENTRE)).alias(CENTRE),
+        SERVICE,
+        AGE_CODE,
+        ISLAND,
+        EPISODE_START,
+        EPISODE_END,
+        *texts,
+        *details,
+    )

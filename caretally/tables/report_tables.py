@@ -34,7 +34,6 @@ from caretally.tables.people import with_person
 from caretally.tables.service_list import list_services
 
 
-
 class ReportTables:
     """The inputs in a data folder, and what the statistics derive from them under some options.
 
@@ -55,6 +54,7 @@ class ReportTables:
         self.data_dir = data_dir
         self.options = options
         self._given = given
+        self._settled = set(given)
         vars(self).update(given)
 
     @cached_property
@@ -98,14 +98,15 @@ class ReportTables:
         return list_services(self.mapping, self.codes)
 
     @cached_property
-    def hot_service_keys(self) -> dict[str, HotKeys]:
-        """The enrollments and the participants that have very many status rows."""
-        return find_hot_keys(self.services, ENROLLMENT, PARTICIPANT)
+    def hot_keys(self) -> dict[str, HotKeys]:
+        """The enrollments and the participants that have very many spells."""
+        spells = self.history if "history" in self._given else self.services
+        return find_hot_keys(spells, ENROLLMENT, PARTICIPANT)
 
     @cached_property
     def history(self) -> DataFrame:
         """The reportable spells."""
-        spells = close_spells(status_changes(self.services), self.hot_service_keys[ENROLLMENT])
+        spells = close_spells(status_changes(self.services), self.hot_keys[ENROLLMENT])
         spells = end_open_spells(spells, self.options.open_end)
         return last_spells(spells) if self.options.debug else spells
 
@@ -135,9 +136,18 @@ class ReportTables:
             visits = visits.where(F.col(ACTIVITY_DATE) >= self.options.census_start)
         return day_sets.from_dates(visits, ACTIVITY_DATE)
 
+    def history_by_person(self) -> DataFrame:
+        """The history, for operators that go through each person's spells in order.
+
+        If there are hot participants, such an operator reads it several times, so it is staged.
+        """
+        if self.hot_keys[PARTICIPANT]:
+            self._stage("history", self.history)
+        return self.history
+
     def spells_in(self, *statuses: str) -> DataFrame:
-        """The history's spells in the given statuses."""
-        return self.history.where(F.col(STATUS).isin(*statuses))
+        """The rows of ``history_by_person`` in the given statuses."""
+        return self.history_by_person().where(F.col(STATUS).isin(*statuses))
 
     def census_days(self, *statuses: str) -> DataFrame:
         """The census spells in the given statuses, as day sets."""
@@ -162,9 +172,9 @@ class ReportTables:
 
         def stage_spells() -> None:
             if history:
-                self.history = stage(self.history)
+                self._stage("history", self.history)
             if census:
-                self.census = stage(self.census)
+                self._stage("census", self.census)
 
         def stage_visit_days() -> None:
             keys = [PARTICIPANT, CENTRE, SERVICE]
@@ -172,7 +182,13 @@ class ReportTables:
                 # Without a census to ask, what is known of a person is what the visit notes.
                 keys += [AGE_CODE, NEED, LANGUAGE, DIRECT_CARE]
             if census and self.options.served_needs_visit:
-                self.visit_days = stage(day_sets.unite(self.visit_days, keys))
+                self._stage("visit_days", day_sets.unite(self.visit_days, keys))
 
         run_each(self.spark, call, [stage_spells, stage_visit_days])
         return self
+
+    def _stage(self, name: str, rows: DataFrame) -> None:
+        """Serve a table from a stored copy from now on, unless it is given or staged already."""
+        if name not in self._settled:
+            setattr(self, name, stage(rows))
+            self._settled.add(name)

@@ -38,3 +38,4 @@ def low_hot_key_threshold(monkeypatch):
     """Treat a few dozen rows as a hot key, so that small tables take the plans for hot keys."""
     monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 60)
     monkeypatch.setattr(hot_keys, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "shuffle_partitions", lambda _: 1000)

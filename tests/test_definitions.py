@@ -2,8 +2,10 @@
 
 import pytest
 
+from caretally.columns import ENROLLMENT, PARTICIPANT
 from caretally.definitions import statements
 from caretally.jobs import all_jobs
+from caretally.tables.report_tables import ReportTables
 from tests.support import assert_same_rows, defined
 
 JOBS = all_jobs()
@@ -29,6 +31,13 @@ def test_query_matches_its_definition(spark, awkward_dir, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.usefixtures("low_hot_key_threshold")
+def test_awkward_exports_have_hot_keys(spark, awkward_dir):
+    found = ReportTables(spark, awkward_dir).hot_keys
+    assert "E-HOT" in found[ENROLLMENT].values
+    assert "WALK-IN" in found[PARTICIPANT].values
+
+
 @pytest.mark.usefixtures("low_hot_key_threshold")
 @pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
 def test_splitting_hot_keys_changes_no_row(spark, awkward_dir, name):

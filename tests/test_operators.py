@@ -132,7 +132,8 @@ def test_keys_with_a_third_of_the_rows_are_found_hot(spark):
     rows = spark.range(300_000).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'shared' WHEN 1 THEN NULL ELSE string(id % 500) END AS person",
         "string(id) AS enrollment",
+        "string(id % 12) AS centre",
     )
-    found = find_hot_keys(rows, "person", "enrollment")
+    found = find_hot_keys(rows, "person", "enrollment", "centre")
     assert set(found["person"].values) == {"shared", None}
-    assert found["enrollment"].values == ()
+    assert not found["enrollment"] and not found["centre"]
