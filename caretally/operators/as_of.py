@@ -38,6 +38,6 @@ def with_nearest_events(
 
     def interleave_days(probes: DataFrame) -> DataFrame:
         days = interleave(probes.select(*keys, day).distinct(), marks.where(hot_keys.is_hot()))
-        return join_null_safe(probes, days, [*keys, day])
+        return join_null_safe(probes, days, [*keys, day], "left")
 
     return hot_keys.route(rows, usual=interleave, hot=interleave_days)

@@ -96,7 +96,7 @@ def _label_by_day(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     alone = F.col("opens") & (first_cover.isNull() | (tiebreak < first_cover))
     has_number = F.col(START).isNotNull() | (F.col("opens") & (tiebreak == first_cover))
     label = F.struct(ISLAND, (~alone).alias("shared"), F.when(alone, tiebreak).alias("own"))
-    return join_null_safe(ranges, days, [*keys, START]).withColumns(
+    return join_null_safe(ranges, days, [*keys, START], "left").withColumns(
         {ISLAND: F.when(has_number, label), POSITION: F.struct(START, TIEBREAK)}
     )
 

@@ -19,8 +19,10 @@ from caretally.columns import (
     STATUS_START,
     UNITS,
 )
+from caretally.concurrency import run_each
 from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
+from caretally.sources.parquet import stage
 from caretally.tables.contacts import UNREGISTERED
 from caretally.tables.history import KNOWN_STATUSES
 from caretally.tables.report_tables import ReportTables
@@ -29,31 +31,16 @@ RULES = "rules"
 
 
 def faulty_rows(tables: ReportTables) -> dict[str, DataFrame]:
-    """For each export, the rows that break a rule, whole and with those ``rules`` as an array."""
-    has_no_file, is_repeat = F.isnull("has_file"), F.isnull("is_first")
-    shared = {"unknown_centre": F.isnull("has_code"), "repeated_row": is_repeat}
-    in_participants = _broken_rules(
-        _mark_first(tables.participants, [PARTICIPANT]), repeated_id=is_repeat
-    )
-    in_services = _broken_rules(
-        _mark(tables.services, tables),
-        missing_date=F.isnull(STATUS_START),
-        unknown_status=F.isnull(STATUS) | ~F.col(STATUS).isin(*KNOWN_STATUSES),
-        unknown_participant=has_no_file,
-        **shared,
-    )
-    in_activities = _broken_rules(
-        _mark(tables.activities, tables),
-        missing_date=F.isnull(ACTIVITY_DATE),
-        negative_number=F.least(MINUTES, UNITS, STAFF) < 0,
-        unknown_participant=has_no_file & ~F.col(PARTICIPANT).eqNullSafe(UNREGISTERED),
-        **shared,
-    )
-    # The rows' other columns are fetched last, which keeps them out of the checks' joins.
+    """For each export, the rows that break a rule, whole and with those ``rules`` as an array.
+
+    The findings are staged and the rows' other columns fetched last. That keeps long texts out of
+    the checks' joins, and out of every join if the findings turn out to be few.
+    """
+    findings = _findings(tables)
+    staged = run_each(tables.spark, stage, findings.values())
     return {
-        "participants": tables.participants.join(in_participants, ROW_SEQ),
-        "services": tables.services.join(in_services, ROW_SEQ),
-        "activities": tables.activities.join(in_activities, ROW_SEQ),
+        name: getattr(tables, name).join(found, ROW_SEQ)
+        for name, found in zip(findings, staged, strict=True)
     }
 
 
@@ -65,6 +52,30 @@ def list_faults(faulty: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _findings(tables: ReportTables) -> dict[str, DataFrame]:
+    has_no_file, is_repeat = F.isnull("has_file"), F.isnull("is_first")
+    shared = {"unknown_centre": F.isnull("has_code"), "repeated_row": is_repeat}
+    return {
+        "participants": _broken_rules(
+            _mark_first(tables.participants, [PARTICIPANT]), repeated_id=is_repeat
+        ),
+        "services": _broken_rules(
+            _mark(tables.services, tables),
+            missing_date=F.isnull(STATUS_START),
+            unknown_status=F.isnull(STATUS) | ~F.col(STATUS).isin(*KNOWN_STATUSES),
+            unknown_participant=has_no_file,
+            **shared,
+        ),
+        "activities": _broken_rules(
+            _mark(tables.activities, tables),
+            missing_date=F.isnull(ACTIVITY_DATE),
+            negative_number=F.least(MINUTES, UNITS, STAFF) < 0,
+            unknown_participant=has_no_file & ~F.col(PARTICIPANT).eqNullSafe(UNREGISTERED),
+            **shared,
+        ),
+    }
+
+
 def _mark(rows: DataFrame, tables: ReportTables) -> DataFrame:
     content = [name for name in rows.columns if name not in (ROW_SEQ, ENTERED_AT)]
     rows = _mark_first(rows, content)
@@ -75,7 +86,9 @@ def _mark(rows: DataFrame, tables: ReportTables) -> DataFrame:
 def _mark_first(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Flag the first row of each identity. Joining back on its position cannot be skewed."""
     firsts = rows.groupBy(*identity).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
-    return rows.join(firsts.select(ROW_SEQ, F.lit(True).alias("is_first")), ROW_SEQ, "left")
+    flags = firsts.select(ROW_SEQ, F.lit(True).alias("is_first"))
+    # There is a flag for nearly every row, but they are so narrow that Spark takes them for few.
+    return rows.join(flags.hint("merge"), ROW_SEQ, "left")
 
 
 def _mark_found(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:

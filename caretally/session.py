@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A report generates more classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The plan is described again after every stage, which takes long in the default format.
-    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +29,8 @@ def local_session(app_name: str, cores: int, memory: str) -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
+            # By default a table of a few megabytes is read by only one or two of the cores.
+            "spark.sql.files.openCostInBytes": "512KB",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": memory,
             # Once generated classes fill the default code cache, the JVM stops compiling them.

@@ -117,4 +117,4 @@ def _look_ahead_by_day(changes: DataFrame) -> DataFrame:
     ahead = _look_ahead(last_rows).withColumnRenamed(ROW_SEQ, "last_row")
     is_last = F.col(ROW_SEQ) == F.col("last_row")
     end = F.when(is_last, F.col(STATUS_END)).otherwise(F.col(STATUS_START))
-    return join_null_safe(changes, ahead, keys).withColumn(STATUS_END, end).drop("last_row")
+    return join_null_safe(changes, ahead, keys, "left").withColumn(STATUS_END, end).drop("last_row")

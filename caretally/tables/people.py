@@ -25,7 +25,10 @@ def with_person(rows: DataFrame, participants: DataFrame) -> DataFrame:
         F.min_by(BIRTH_DATE, ROW_SEQ).alias(BIRTH_DATE),
         F.bool_or(F.col(LANGUAGE) == FRENCH).alias(SPEAKS_FRENCH),
     )
-    return join_null_safe(rows.where(F.isnotnull(PARTICIPANT)), people, [PARTICIPANT])
+    people = people.withColumn("file_id", F.col(PARTICIPANT))
+    # In an outer join only the people can be broadcast, however small Spark guesses the rows are.
+    joined = join_null_safe(rows.where(F.isnotnull(PARTICIPANT)), people, [PARTICIPANT], "left")
+    return joined.where(F.col("file_id").eqNullSafe(F.col(PARTICIPANT))).drop("file_id")
 
 
 def with_whole_year_age(rows: DataFrame, on: str, leap_day_rule: str = "feb28") -> DataFrame:

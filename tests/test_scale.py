@@ -53,6 +53,13 @@ def test_enrollment_based_counts_do_not_read_activities(spark, sample_dir, plan_
     assert "activities.parquet" not in plan_of(JOBS["served_enrolled"](spark, sample_dir))
 
 
+def test_activities_are_never_the_broadcast_side(spark, large_dir, plan_of):
+    aged = JOBS["whole_year_ages"](spark, large_dir).agg(F.max("participant_age"))
+    aged.collect()
+    plan = plan_of(aged)
+    assert "LeftOuter" in plan and "BuildLeft" not in plan
+
+
 def test_join_with_client_files_splits_a_hot_person(spark, sample_dir, plan_of):
     participants = ReportTables(spark, sample_dir).participants
     who = F.when(F.col("id") % 3 == 0, "WALK-IN").otherwise(F.col("id").cast("string"))
