@@ -32,6 +32,7 @@ class StoredVisitCounts:
     """Mental health visits, attendance days, group sessions and their staff, in a folder."""
 
     def __init__(self, folder: Folder, centres: Centres, options: ReportOptions = DEFAULTS) -> None:
+        folder.pin(options, "fc_450_version")
         self._centres = centres
         self._options = options
         self._rules = once_a_day_rules()

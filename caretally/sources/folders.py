@@ -14,6 +14,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from caretally.options import ReportOptions
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,6 +50,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def pin(self, options: ReportOptions, *names: str) -> None:
+        """Record the named options for a table that grows over many runs, or check that they hold.
+
+        Going on under other values would silently mix rows that were counted by different rules.
+        """
+        record = self / "options"
+        current = ",".join(f"{name}={getattr(options, name)}" for name in names)
+        if others := [earlier for earlier in record.names() if earlier != current]:
+            raise ValueError(f"{self.path} was built with {others[0]}, not {current}")
+        (record / current).create()
+
     @contextmanager
     def publishing(self) -> Iterator["Folder"]:
         """Yield a draft folder whose entries replace their namesakes here if the block succeeds.

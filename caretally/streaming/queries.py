@@ -1,8 +1,8 @@
 """Streaming jobs over a data folder whose tables grow as files are added to them.
 
 Each call takes in the files that have arrived since the last call on the same ``output_dir``,
-and returns the stored register. Only one table is streamed. The others, and the options, must stay
-the same between those calls; after a change to them, start a new register in another folder.
+and returns the stored register. Only one table is streamed. After a change to the others, or to
+the options that a register depends on, start a new register in another folder.
 """
 
 from functools import partial
@@ -28,6 +28,7 @@ def stream_activity_counts(
     """Keep the additive daily statistics of each centre current as activities arrive."""
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "activity_counts"
+    folder.pin(options, "fc_450_version", "ir_version")
     updates = registers.activity_counts(_arriving_contacts(tables), tables)
     return catch_up(updates, KeyedTable(folder, registers.COUNT_KEYS))
 
@@ -41,6 +42,7 @@ def stream_attendance_days(
     """Keep one attendance record per person, centre and day; a better contact replaces it."""
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "attendance_days"
+    folder.pin(options, "fc_450_version")
     updates = registers.attendance_days(_arriving_contacts(tables), tables)
     return catch_up(updates, KeyedTable(folder, registers.ATTENDANCE_KEYS))
 
@@ -54,6 +56,7 @@ def stream_group_sessions(
     """Assemble a register of group sessions from attendance rows that arrive one by one."""
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "group_sessions"
+    folder.pin(options, "fc_450_version")
     updates = registers.group_sessions(_arriving_contacts(tables), tables)
     return catch_up(updates, KeyedTable(folder, registers.SESSION_KEYS))
 
@@ -67,6 +70,7 @@ def stream_individuals_served(
     """Match arriving visits with known enrollments, into each year's register of people served."""
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "individuals_served"
+    folder.pin(options, "census_start", "report_date", "debug")
     updates = registers.visited_years(_arriving_contacts(tables), tables)
     match = partial(registers.individuals_served, enrolled=registers.enrolled_years(tables))
     return catch_up(updates, KeyedTable(folder, registers.SERVED_KEYS), match)
@@ -81,6 +85,7 @@ def stream_enrollment_status(
     """Keep each enrollment's current status and time in it as status rows arrive in any order."""
     services = read_arrivals(spark, data_dir, schemas.SERVICES)
     folder = Folder.for_output(spark, output_dir) / "enrollment_status"
+    folder.pin(options, "report_date")
     updates = registers.enrollment_status(services, options.report_date)
     return catch_up(updates, KeyedTable(folder, registers.STATUS_KEYS))
 

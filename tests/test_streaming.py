@@ -4,10 +4,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretally.jobs import all_jobs
+from caretally.options import ReportOptions
 from caretally.sources.keyed_table import KeyedTable
 from caretally.streaming import runner
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, defined, deliver, write_tables
+from tests.support import (
+    SUPPORT_CENTRE,
+    assert_same_rows,
+    contact,
+    defined,
+    deliver,
+    listed,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -37,3 +46,17 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeyp
     assert_same_rows(STREAMS[name](spark, data, output_dir=output), defined(name, data))
     assert len(list(tmp_path.glob("out/*/changes/batch=*"))) == 3
     assert all(spark.conf.get(setting, None) is None for setting in runner.STATE_SETTINGS)
+
+
+def test_register_cannot_go_on_under_other_rules(spark, tmp_path):
+    data = write_tables(tmp_path, activities=[contact("2025-01-01")])
+    STREAMS["stream_activity_counts"](spark, data, output_dir=data)
+    with pytest.raises(ValueError, match="built with fc_450_version=verA"):
+        STREAMS["stream_activity_counts"](spark, data, ReportOptions(fc_450_version="verB"), data)
+
+
+def test_visits_without_any_enrollment_serve_nobody(spark, tmp_path):
+    data = write_tables(tmp_path, statistical_codes=listed(SUPPORT_CENTRE, "455"))
+    for position in (1, 2):
+        deliver(data, "activities", [contact("2025-01-01", row_seq=position)])
+        assert STREAMS["stream_individuals_served"](spark, data, output_dir=data).isEmpty()
