@@ -7,6 +7,8 @@ Each stored row names the columns that were corrected and those that could not b
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,14 @@ from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.csv_files import READ_OPTIONS
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import publish_tables
-from caretally.sources.schemas import CENTRE_MAPPING, EXPORTS, PARTICIPANTS, SERVICES, TableSchema
+from caretally.sources.schemas import (
+    ACTIVITIES,
+    CENTRE_MAPPING,
+    EXPORTS,
+    PARTICIPANTS,
+    SERVICES,
+    TableSchema,
+)
 from caretally.tables.contacts import COMPLETED, GROUP, INDIVIDUAL, UNREGISTERED, VISIT_TYPES
 from caretally.tables.history import KNOWN_STATUSES
 from caretally.tables.people import FRENCH
@@ -38,7 +47,12 @@ from caretally.tables.people import FRENCH
 CORRECTED = "corrected_columns"
 UNREADABLE = "unreadable_columns"
 
-ID_COLUMNS = {PARTICIPANTS.name: PARTICIPANT, SERVICES.name: ENROLLMENT}
+# The columns without which the jobs cannot place a row.
+IDENTIFYING_COLUMNS = {
+    PARTICIPANTS.name: (ROW_SEQ, PARTICIPANT),
+    SERVICES.name: (ROW_SEQ, ENROLLMENT, ENTERED_AT),
+    ACTIVITIES.name: (ROW_SEQ, ENTERED_AT),
+}
 
 PADDING = " \t\r\n\N{NO-BREAK SPACE}"
 
@@ -71,6 +85,7 @@ class RawLayout:
     date_formats: tuple[str, ...] = ()
 
 
+# The default layout: exports that have the standard names, but were typed in by hand.
 STANDARD_NAMES = RawLayout(synonyms={LANGUAGE: {"Français": FRENCH}})
 
 
@@ -79,17 +94,17 @@ def standardize_exports(
 ) -> dict[str, DataFrame]:
     """Store the four exports in the standard format, in place of earlier ones, and return them.
 
-    A client file or status row without its id is of no use to the report. Such rows are stored,
-    and returned, as ``<table>_rejected``.
+    Rows that lack an identifying value are stored, and returned, as ``<table>_rejected``.
     """
     raw = {schema.name: _read_raw(spark, raw_dir, schema, layout) for schema in EXPORTS}
     spellings = _service_spellings(raw[CENTRE_MAPPING.name])
     standard = {
         schema.name: _standardize(raw[schema.name], schema, layout, spellings) for schema in EXPORTS
     }
-    for name, id_column in ID_COLUMNS.items():
-        standard[f"{name}_rejected"] = standard[name].where(F.isnull(id_column))
-        standard[name] = standard[name].where(F.isnotnull(id_column))
+    for name, columns in IDENTIFYING_COLUMNS.items():
+        incomplete = reduce(or_, map(F.isnull, columns))
+        standard[f"{name}_rejected"] = standard[name].where(incomplete)
+        standard[name] = standard[name].where(~incomplete)
     return publish_tables(standard, output)
 
 
