@@ -19,9 +19,7 @@ from caretally.tables.census import (
     DAYS_IN_STATUS,
     FIRST_DAY,
     LAST_DAY,
-    census_spells,
     expand_to_days,
-    with_client_files,
 )
 from caretally.tables.report_tables import ReportTables
 
@@ -41,8 +39,7 @@ class StoredCensus:
         if self._days.has_applied(edition):
             return
         with self._editions.publishing() as draft:
-            spells = census_spells(tables.history, tables.options)
-            store(with_client_files(spells, tables.participants), draft.path, str(edition))
+            store(tables.census_by_file, draft.path, str(edition))
         spells = self._spells(edition)
         if previous is None:
             self._days.upsert(edition, _keyed_days(spells))

@@ -1,8 +1,8 @@
 """Finds the keys that are too large for one task, such as a file shared by all walk-ins.
 
-A window sorts all rows of a key in one task. Operators that need one therefore have a second
-plan, which first reduces a key to one row per day. Both plans give the same rows, so it affects
-only the running time which keys are found here.
+A window or a join brings all rows of a key to one task. Operators with a window therefore have a
+second plan, which first reduces a key to one row per day, and joins salt the key. The rows come
+out the same either way, so it affects only the running time which keys are found here.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.columns import ROW_SEQ
+from caretally.operators.joins import join_null_safe
 from caretally.operators.partitioning import shuffle_partitions
 
 # Fewer rows than this are quickly sorted, whatever their share of the table.
@@ -43,6 +45,15 @@ class HotKeys:
         is_hot = self.is_hot()
         return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
+    def join(self, rows: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+        """Join on the column. A hot key's rows are spread by position and its matches repeated."""
+        if not self:
+            return join_null_safe(rows, matches, [self.column], how)
+        salts = F.when(self.is_hot(), shuffle_partitions(rows)).otherwise(1)
+        salted = rows.withColumn("salt", F.pmod(F.hash(ROW_SEQ), salts))
+        repeated = matches.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_null_safe(salted, repeated, [self.column, "salt"], how).drop("salt")
+
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     """Estimate the hot keys of each text column, in one job that reads only those columns.

@@ -21,7 +21,8 @@ from caretally.columns import (
 )
 from caretally.concurrency import run_each
 from caretally.functions.cases import names_that_hold
-from caretally.operators.joins import join_null_safe, union_all
+from caretally.operators.hot_keys import HotKeys, find_hot_keys
+from caretally.operators.joins import union_all
 from caretally.sources.parquet import stage
 from caretally.tables.contacts import UNREGISTERED
 from caretally.tables.history import KNOWN_STATUSES
@@ -78,9 +79,10 @@ def _findings(tables: ReportTables) -> dict[str, DataFrame]:
 
 def _mark(rows: DataFrame, tables: ReportTables) -> DataFrame:
     content = [name for name in rows.columns if name not in (ROW_SEQ, ENTERED_AT)]
+    hot_keys = find_hot_keys(rows, PARTICIPANT, CENTRE)
     rows = _mark_first(rows, content)
-    rows = _mark_found(rows, tables.participants, PARTICIPANT, "has_file")
-    return _mark_found(rows, tables.codes, CENTRE, "has_code")
+    rows = _mark_found(rows, tables.participants, hot_keys[PARTICIPANT], "has_file")
+    return _mark_found(rows, tables.codes, hot_keys[CENTRE], "has_code")
 
 
 def _mark_first(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -91,9 +93,9 @@ def _mark_first(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows.join(flags.hint("merge"), ROW_SEQ, "left")
 
 
-def _mark_found(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    keys = known.select(key).dropna().distinct().withColumn(flag, F.lit(True))
-    return join_null_safe(rows, keys, [key], "left")
+def _mark_found(rows: DataFrame, known: DataFrame, by: HotKeys, flag: str) -> DataFrame:
+    keys = known.select(by.column).dropna().distinct().withColumn(flag, F.lit(True))
+    return by.join(rows, keys, "left")
 
 
 def _broken_rules(rows: DataFrame, **rules: Column) -> DataFrame:

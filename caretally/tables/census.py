@@ -29,6 +29,7 @@ from caretally.columns import (
 )
 from caretally.functions import ages
 from caretally.operators import day_sets
+from caretally.operators.hot_keys import HotKeys
 from caretally.operators.partitioning import spread
 from caretally.options import ReportOptions
 from caretally.tables.history import ACTIVE, INACTIVE
@@ -102,17 +103,16 @@ def split_at_birthday(sets: DataFrame) -> DataFrame:
     )
 
 
-def with_client_files(spells: DataFrame, participants: DataFrame) -> DataFrame:
-    """One row per spell and file of its person, with that file's need and language."""
-    files = with_person(participants.select(PARTICIPANT, NEED, LANGUAGE), participants)
-    return spells.join(files, PARTICIPANT).select(
+def with_client_files(spells: DataFrame, participants: DataFrame, hot_people: HotKeys) -> DataFrame:
+    """One row per census spell and file of its person, with that file's need and language."""
+    files = with_person(participants.drop(BIRTH_DATE), participants, hot_people).drop(ROW_SEQ)
+    return hot_people.join(spells, files, "inner").select(
         ROW_SEQ, *SPELL_COLUMNS, FIRST_DAY, LAST_DAY, BIRTH_DATE, NEED, LANGUAGE
     )
 
 
-def daily_census(history: DataFrame, participants: DataFrame, options: ReportOptions) -> DataFrame:
-    """One row per census spell, client file and day."""
-    spells = with_client_files(census_spells(history, options), participants)
+def daily_census(spells: DataFrame) -> DataFrame:
+    """One row for each row of ``with_client_files`` and each of its days."""
     return expand_to_days(spells).select(*CENSUS_COLUMNS)
 
 

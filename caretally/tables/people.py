@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caretally.columns import AGE_CODE, BIRTH_DATE, LANGUAGE, PARTICIPANT, ROW_SEQ
 from caretally.functions import ages
 from caretally.functions.aggregates import min_unless_missing
-from caretally.operators.joins import join_null_safe
+from caretally.operators.hot_keys import HotKeys
 
 FRENCH = "French"
 SPEAKS_FRENCH = "speaks_french"
@@ -16,7 +16,7 @@ AGE = "participant_age"
 AGE_SORT = "participant_age_group_sort"
 
 
-def with_person(rows: DataFrame, participants: DataFrame) -> DataFrame:
+def with_person(rows: DataFrame, participants: DataFrame, hot_people: HotKeys) -> DataFrame:
     """Keep the rows of people who have a file, and add their birth date and ``speaks_french``.
 
     Of several files with one id, the first gives the birth date and any can give French.
@@ -27,7 +27,7 @@ def with_person(rows: DataFrame, participants: DataFrame) -> DataFrame:
     )
     people = people.withColumn("file_id", F.col(PARTICIPANT))
     # In an outer join only the people can be broadcast, however small Spark guesses the rows are.
-    joined = join_null_safe(rows.where(F.isnotnull(PARTICIPANT)), people, [PARTICIPANT], "left")
+    joined = hot_people.join(rows.where(F.isnotnull(PARTICIPANT)), people, "left")
     return joined.where(F.col("file_id").eqNullSafe(F.col(PARTICIPANT))).drop("file_id")
 
 

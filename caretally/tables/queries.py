@@ -16,6 +16,7 @@ from caretally.columns import (
 )
 from caretally.functions.accounts import duration_code, recipient_code
 from caretally.functions.ages import whole_years
+from caretally.operators.hot_keys import find_hot_keys
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.tables import census, episodes
 from caretally.tables.contacts import countable, is_registered
@@ -72,13 +73,14 @@ def daily_census(
     """
     tables = ReportTables(spark, data_dir, options)
     census.report_undated_spells(tables.history, options)
-    return census.daily_census(tables.history, tables.participants, options)
+    return census.daily_census(tables.census_by_file)
 
 
 def whole_year_ages(spark: SparkSession, data_dir: str, leap_day_rule: str = "feb28") -> DataFrame:
     """Each activity with the person's age and bands, and the age under the 1 March rule."""
     tables = ReportTables(spark, data_dir)
-    activities = with_person(tables.activities, tables.participants)
+    hot_people = find_hot_keys(tables.activities, PARTICIPANT)[PARTICIPANT]
+    activities = with_person(tables.activities, tables.participants, hot_people)
     return with_whole_year_age(activities, ACTIVITY_DATE, leap_day_rule).select(
         ROW_SEQ,
         PARTICIPANT,
@@ -93,8 +95,9 @@ def whole_year_ages(spark: SparkSession, data_dir: str, leap_day_rule: str = "fe
 def fractional_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status row with the person's age at its start and the band for the exact age."""
     tables = ReportTables(spark, data_dir)
-    changes = with_exact_age(with_person(tables.services, tables.participants), STATUS_START)
-    return changes.select(ROW_SEQ, PARTICIPANT, STATUS_START, AGE, AGE_CODE)
+    changes = with_person(tables.services, tables.participants, tables.hot_keys[PARTICIPANT])
+    aged = with_exact_age(changes, STATUS_START)
+    return aged.select(ROW_SEQ, PARTICIPANT, STATUS_START, AGE, AGE_CODE)
 
 
 def merged_episodes(

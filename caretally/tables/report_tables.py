@@ -15,6 +15,7 @@ from caretally.columns import (
     LANGUAGE,
     NEED,
     PARTICIPANT,
+    ROW_SEQ,
     SERVICE,
     STATUS,
     STATUS_START,
@@ -26,7 +27,13 @@ from caretally.operators.hot_keys import HotKeys, find_hot_keys
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources import schemas
 from caretally.sources.parquet import read_table, stage
-from caretally.tables.census import FIRST_DAY, LAST_DAY, census_spells, monthly_census
+from caretally.tables.census import (
+    FIRST_DAY,
+    LAST_DAY,
+    census_spells,
+    monthly_census,
+    with_client_files,
+)
 from caretally.tables.contacts import DIRECT_CARE, completed_contacts, is_direct_care, is_registered
 from caretally.tables.funding import Centres
 from caretally.tables.history import close_spells, end_open_spells, last_spells, status_changes
@@ -114,9 +121,15 @@ class ReportTables:
     def census(self) -> DataFrame:
         """The census spells of people who have a file."""
         spells = census_spells(self.history, self.options).select(
-            PARTICIPANT, CENTRE, SERVICE, WORKER, STATUS, STATUS_START, FIRST_DAY, LAST_DAY
+            ROW_SEQ, PARTICIPANT, CENTRE, SERVICE, WORKER, STATUS, STATUS_START, FIRST_DAY, LAST_DAY
         )
-        return with_person(spells, self.participants)
+        return with_person(spells, self.participants, self.hot_keys[PARTICIPANT]).drop(ROW_SEQ)
+
+    @cached_property
+    def census_by_file(self) -> DataFrame:
+        """The census spells once for each file of their person, as the daily census has them."""
+        spells = census_spells(self.history, self.options)
+        return with_client_files(spells, self.participants, self.hot_keys[PARTICIPANT])
 
     @cached_property
     def contacts(self) -> DataFrame:

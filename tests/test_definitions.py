@@ -13,6 +13,9 @@ JOBS = all_jobs()
 # One query for each way in which the operators that split hot keys are used.
 SPLITTING_HOT_KEYS = [
     "service_history",
+    "daily_census",
+    "whole_year_ages",
+    "input_faults",
     "merged_episodes",
     "discharge_episodes",
     "waiting_episodes",

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from caretally.jobs import all_jobs
 from caretally.operators.grains import CENTRE_AND_SERVICE
+from caretally.operators.hot_keys import HotKeys
 from caretally.statistics.catalogue import cumulative_counts
 from caretally.tables import funding
 from caretally.tables.people import with_person
 from caretally.tables.report_tables import ReportTables
-from tests.support import assert_same_rows, defined, session_settings
+from tests.support import assert_same_rows, defined, session_settings, values
 
 JOBS = all_jobs()
 
@@ -60,7 +61,23 @@ def test_activities_are_never_the_broadcast_side(spark, large_dir, plan_of):
     assert "LeftOuter" in plan and "BuildLeft" not in plan
 
 
-def test_join_with_client_files_splits_a_hot_person(spark, sample_dir, plan_of):
+def test_known_hot_person_is_spread_over_many_tasks(spark):
+    who = F.when(F.col("id") % 3 == 0, "0").otherwise(F.col("id").cast("string"))
+    rows = spark.range(60_000).select(F.col("id").alias("row_seq"), who.alias("person"))
+    people = spark.range(60_000).selectExpr("string(id) AS person", "id AS found")
+    unassisted = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with session_settings(spark, unassisted):
+        joined = HotKeys("person", ("0",)).join(rows, people, "left")
+        per_task = dict(values(joined.groupBy(F.spark_partition_id()).agg(F.count("found"))))
+    assert sum(per_task.values()) == 60_000
+    assert max(per_task.values()) < 6_000
+
+
+def test_undetected_hot_person_is_still_split_adaptively(spark, sample_dir, plan_of):
     participants = ReportTables(spark, sample_dir).participants
     who = F.when(F.col("id") % 3 == 0, "WALK-IN").otherwise(F.col("id").cast("string"))
     rows = spark.range(60_000, numPartitions=8).select(who.alias("participant_id"), F.uuid())
@@ -71,7 +88,7 @@ def test_join_with_client_files_splits_a_hot_person(spark, sample_dir, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
     }
     with session_settings(spark, too_large_to_broadcast):
-        joined = with_person(rows, participants)
+        joined = with_person(rows, participants, HotKeys("participant_id"))
         joined.collect()
     assert "skew=true" in plan_of(joined)
 
