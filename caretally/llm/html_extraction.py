@@ -15,7 +15,7 @@ from caretally.llm.page_features import N_FEATURES, evidence_of
 from caretally.llm.starter_pages import LABEL, starter_pages
 from caretally.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Evidence, TreeModel
 
-STARTER_PAGES = 1_500
+STARTER_PAGES = 2_000
 _PAGES_PER_STEP = 50
 
 
@@ -70,8 +70,8 @@ def starter_extractor() -> TreeModel:
 def labelled_states(forest: Forest, evidence: Evidence) -> np.ndarray:
     """The state of every node, as the labels in the markup give it.
 
-    A node without content is boilerplate. The innermost element that holds all of the page's
-    content is content itself, like the rest within it, and the elements around it are the frame.
+    A node without any content is boilerplate. Of the others, those within an element that is
+    labelled as content or holds nothing else are content, and the rest are the frame.
     """
     is_labelled = np.zeros(len(forest.tags) + 1, bool)
     for node, (parent, attributes) in enumerate(zip(forest.parents, forest.attributes)):
@@ -79,8 +79,8 @@ def labelled_states(forest: Forest, evidence: Evidence) -> np.ndarray:
         is_labelled[node] = is_labelled[parent] if label is None else label == "content"
     trees, is_text = evidence.trees, evidence.text_shares > 0
     held = trees.subtree_sums(is_labelled[:-1] & is_text)
-    holds_all = (held == held[trees.levels[0]][trees.tree_of]) & ~is_text
-    return np.select([held == 0, trees.subtree_sums(holds_all) > 1], [BOILERPLATE, FRAME], CONTENT)
+    is_within = trees.path_sums(is_labelled[:-1] | (held == trees.subtree_sums(is_text))) > 0
+    return np.select([held == 0, is_within], [BOILERPLATE, CONTENT], FRAME)
 
 
 def _fit(pages: list[str]) -> TreeModel:

@@ -9,7 +9,8 @@ from caretally.llm.tree_model import Evidence, Trees
 
 # Tags that play the same part. Any other tag counts as a box.
 _KINDS = {
-    "box": "div section center",
+    "box": "div center",
+    "section": "section",
     "page": f"{ROOT} body",
     "text": TEXT,
     "article": "article",
@@ -54,8 +55,8 @@ _SHORT_TEXT = 200
 
 _NO_HINT, _CONTENT, _PERIPHERY, _ARTICLE_HEAD, _HIDDEN = range(5)
 _NO_LANDMARK, _ITSELF, _ABOVE, _INSIDE, _NEXT_BEFORE, _NEXT_AFTER, _BEFORE, _AFTER = range(8)
-_VALUES_PER_FEATURE = 128
-_FEATURES_PER_NODE = 13
+_VALUES_PER_FEATURE = 8 * len(_KINDS)
+_FEATURES_PER_NODE = 19
 N_FEATURES = _FEATURES_PER_NODE * _VALUES_PER_FEATURE
 
 
@@ -80,20 +81,31 @@ def evidence_of(forest: Forest) -> Evidence:
     own_prose = (own_chars - own_linked) * standing
     own = own_chars, own_linked, own_prose, own_chars > 0, own_chars * has_cue, is_kind("control")
     chars, linked, prose, runs, cued, controls = trees.subtree_sums(np.column_stack(own)).T
+    nested = np.column_stack([is_kind("box", "section", "article"), is_kind("article")])
+    boxes, articles = trees.subtree_sums(nested).T.astype(int)
 
     title_scores = np.select([is_kind("title"), is_kind("heading")], [1, 0.1]) * standing
     title = _best_of_page(trees, title_scores * (chars > linked))
     to_title = _relation(trees, title)
     is_prose = is_kind("text", "title", "heading", "paragraph", "list", "item")
-    holders = _holders(trees, is_prose, runs)
+    holders = _holders(trees, is_prose | is_kind("section") & (hint == _NO_HINT), runs)
     held = np.bincount(holders, own_prose, len(kind))
     near_title = np.isin(to_title, (_ABOVE, _NEXT_AFTER))
-    to_core = _relation(trees, _best_of_page(trees, held * np.where(near_title, 5, 1)))
+    core = _best_of_page(trees, held * np.where(near_title, 8, 1))
+    to_core = _relation(trees, core)
+    holds_both = np.isin(to_core, (_ITSELF, _ABOVE)) & np.isin(to_title, (_ABOVE, _NO_LANDMARK))
+    story = _best_of_page(trees, holds_both * (trees.depths + 1))
+    to_story = _relation(trees, story)
 
     size = np.digitize(chars, [1, 20, 50, 120, 300, 1000])
     links = np.digitize(linked / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
     parts = np.digitize(runs, [1, 2, 3, 6])
     declared = np.select([declared_above > 0, trees.subtree_sums(is_declared)[root] > 0], [2, 1])
+    cues = np.digitize(cued / np.maximum(chars, 1), [0.01, 0.3])
+    share = np.digitize(prose / np.maximum(prose[root], 1e-30), [0.001, 0.02, 0.1, 0.3, 0.6, 0.9])
+    core_standing = np.minimum(marks_above[core], 2).astype(int) * 2 + (declared_above[core] > 0)
+    # The mix of text in an element around the core says nothing about that element.
+    mix = np.where(to_core == _ABOVE, 0, 1 + is_prose)
     features = [
         kind,
         hint,
@@ -101,13 +113,19 @@ def evidence_of(forest: Forest) -> Evidence:
         kind * 8 + to_core,
         kind * 8 + to_title,
         to_core * 8 + to_title,
-        links,
-        kind * 8 + links,
-        size * 8 + parts,
-        np.digitize(prose / np.maximum(prose[root], 1e-30), [0.001, 0.02, 0.1, 0.3, 0.6, 0.9]),
-        np.digitize(cued / np.maximum(chars, 1), [0.01, 0.3]) * 2 + is_kind("box", "margin"),
-        (controls > 0) * 8 + to_core,
+        core_standing * 8 + to_core,
         declared * 8 + to_core,
+        (controls > 0) * 8 + to_core,
+        marks * 8 + to_core,
+        np.where(mix, 1 + to_story + 8 * np.digitize(boxes, [2, 3, 5]) + 32 * (articles > 0), 0),
+        to_story * 8 + to_core + 64 * (chars == chars[story]),
+        to_story * 8 + np.digitize(chars[core] / np.maximum(chars, 1), [0.3, 0.6, 0.8, 0.95, 1]),
+        np.where(mix, np.digitize(boxes, [1, 2, 3, 5]) * 8 + np.minimum(articles, 2) + 1, 0),
+        share * 8 + to_core,
+        ((chars == chars[trees.parents]) & (trees.depths > 0)) * 2 + marks,
+        np.where(mix, mix * 8 + links, 0),
+        np.where(mix, mix * 8 + cues, 0),
+        np.where(mix, mix * 40 + size * 5 + parts, 0),
     ]
     numbered = np.column_stack(features) + _VALUES_PER_FEATURE * np.arange(_FEATURES_PER_NODE)
     return Evidence(trees, numbered, own_chars / np.maximum(chars[root], 1))

@@ -37,12 +37,18 @@ class _Composer:
     def __init__(self, random: Random) -> None:
         self._random = random
         self._style = random.choice(["semantic", "named", "mixed", "bare"])
+        self._is_terse = self._style != "bare" and self._chance(0.1)
 
     def page(self) -> str:
+        if self._chance(0.06):
+            fragment = self._prose() if self._chance(0.3) else self._repeat(self._remark, 1, 3)
+            return self._content("body", self._nested(fragment))
         before = self._some(self._notice, self._header, self._menu, self._advert, chance=0.55)
-        after = self._some(self._comments, self._related, self._form, self._advert, chance=0.35)
+        after = self._some(self._comments, chance=0.5)
+        after += self._some(self._related, self._form, self._advert, chance=0.3)
         last = self._some(self._footer, chance=0.8) + self._some(self._notice, chance=0.2)
-        columns = [self._article(), self._some(self._sidebar, self._menu, chance=0.4)]
+        article = self._article() if self._style == "bare" or self._chance(0.9) else ""
+        columns = [article, self._some(self._sidebar, self._menu, chance=0.4)]
         if self._chance(0.5):
             trail = self._some(self._menu, chance=0.2)
             columns[0] = self._part("column", trail + columns[0] + after)
@@ -68,23 +74,30 @@ class _Composer:
         blocks.insert(0, self._content(tag, self._prose()) if self._chance(0.97) else "")
         if self._chance(0.2):
             group = self._random.choice(["section", "div"])
-            blocks = [f"<{group}>{''.join(blocks[at::3])}</{group}>" for at in range(3)]
+            parts = (self._heading() + "".join(blocks[at::3]) for at in range(min(3, len(blocks))))
+            blocks = [self._content(group, part) for part in parts]
         for insert in (self._advert, self._related, self._form, self._sidebar, self._hidden):
             if self._chance(0.05 if self._style == "bare" else 0.2):
                 blocks.insert(self._random.randint(0, len(blocks)), self._aside(insert()))
         if self._style != "bare":
-            ends = [self._footer, self._comments, self._notice]
+            ends = [self._footer, lambda: self._comments(may_be_unmarked=False), self._notice]
             blocks += [self._aside(end()) for end in ends if self._chance(0.15)]
         body = "".join(blocks)
         layout = self._random.random()
         if layout < 0.07:
             return title + body
         if layout < 0.17:
-            return title + self._part("article", body)
-        if layout < 0.37:
-            return self._part("article", title + self._part("article", body, tag="div"))
+            return title + self._story(body)
+        if layout < 0.35:
+            return self._story(title + self._story(body, tag="div"))
+        if layout < 0.41 and self._style == "named":
+            return self._story(title + self._block(tag)) + self._advert() + self._story(body)
         loose = self._prose() if self._chance(0.15) else ""
-        return self._labelled(self._part("article", title + loose + body), "content")
+        is_main = self._style == "semantic" and self._chance(0.3)
+        return self._story(title + loose + body, "main" if is_main else None)
+
+    def _story(self, inner: str, tag: str | None = None) -> str:
+        return self._labelled(self._part("article", inner, tag), "content")
 
     def _block(self, paragraph_tag: str) -> str:
         others = ["h2", "h3", "ul", "blockquote", "pre", "table", "figure"]
@@ -98,8 +111,12 @@ class _Composer:
             inner = self._repeat(lambda: row.format(self._words(1, 4), self._words(1, 9)), 1, 4)
         elif tag == "figure":
             inner = f"<img><figcaption>{self._words(3, 15)}</figcaption>"
+        elif tag == "blockquote":
+            inner = f"<p>{self._prose()}</p>"
+        elif tag == "div" and self._chance(0.4):
+            inner = self._prose() + self._block(tag)
         else:
-            inner = f"<p>{self._prose()}</p>" if tag == "blockquote" else self._prose()
+            inner = self._prose() + self._some(self._inline_insert, chance=0.06)
         return self._content(tag, inner)
 
     def _menu(self) -> str:
@@ -147,17 +164,24 @@ class _Composer:
         tag = self._random.choice(["div", "p"])
         return f"<{tag} hidden>{self._prose()}</{tag}>"
 
-    def _comments(self) -> str:
-        byline = self._random.choice(["<div>{}</div>", "<p><a href>{}</a></p>", "<b>{}</b> says:"])
+    def _inline_insert(self) -> str:
+        tag = self._random.choice(["button", "span hidden", "span class=ad"])
+        return self._aside(f"<{tag}>{self._words(1, 8)}</{tag}>") + self._words(1, 30)
+
+    def _comments(self, may_be_unmarked: bool = True) -> str:
+        bylines = ["<div>{}</div>", "<p><a href>{}</a></p>", "<b>{}</b> says:", "<b>{}</b>", ""]
+        byline, shortest = self._random.choice(bylines), self._random.choice([3, 50])
         tag = self._random.choice([None, None, "li"])
 
         def comment() -> str:
-            inner = byline.format(self._words(1, 3)) + f"<p>{self._prose(120)}</p>"
+            inner = byline.format(self._words(1, 3)) + f"<p>{self._words(shortest, 200)}</p>"
             return self._part("comment", inner, tag)
 
         entries = self._repeat(comment, 1, 7)
         entries = f"<ol>{entries}</ol>" if tag else entries
         reply_form = self._some(self._form, chance=0.3)
+        if self._style == "semantic" and may_be_unmarked and self._chance(0.4):
+            return f"<section>{self._heading()}{entries}{reply_form}</section>"
         return self._part("comments", self._heading() + entries + reply_form)
 
     def _part(self, name: str, inner: str, tag: str | None = None) -> str:
@@ -192,18 +216,20 @@ class _Composer:
         return f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.6) else ""
 
     def _remark(self) -> str:
-        return f"<p>{self._words(4, 60)}</p>"
+        return f"<p>{self._words(4, 100)}</p>"
 
     def _prose(self, most_words: int = 300) -> str:
         link = f" <a href>{self._words(1, 6)}</a> {self._words(1, 9)}" if self._chance(0.2) else ""
-        cue = " subscribe" if self._chance(0.03) else ""
+        cue = " subscribe" if self._chance(0.05) else ""
+        if self._is_terse:
+            return self._words(1, 6) + cue
         return self._words(1 if self._chance(0.2) else 12, most_words) + link + cue
 
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(["xxxxx"] * int(fewest * (most / fewest) ** self._random.random() + 0.5))
 
     def _nested(self, inner: str) -> str:
-        depth = self._random.choice([0, 0, 0, 1, 2])
+        depth = self._random.choice([0, 0, 0, 1, 2, 4])
         return "<div>" * depth + inner + "</div>" * depth
 
     def _some(self, *makers: Callable[[], str], chance: float) -> str:

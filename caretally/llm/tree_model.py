@@ -70,17 +70,18 @@ class TreeModel:
         cls,
         batches: list[tuple[Evidence, np.ndarray]],
         n_features: int,
-        epochs: int = 8,
-        step: float = 0.5,
-        decay: float = 0.005,
+        epochs: int = 4,
+        step: float = 0.2,
+        decay: float = 0.02,
     ) -> "TreeModel":
-        """Maximize the likelihood of the given states by AdaGrad, with weight decay."""
+        """Maximize the likelihood of the given states by RMSProp, with weight decay."""
         model = cls(np.zeros((n_features, 4, 3)))
-        squares = np.ones_like(model.weights)
-        for evidence, states in batches * epochs:
+        squares = np.zeros_like(model.weights)
+        steps = np.linspace(step, 0, len(batches) * epochs, endpoint=False)
+        for size, (evidence, states) in zip(steps, batches * epochs):
             gradient = model._gradient(evidence, states) - decay * model.weights
-            squares += gradient**2
-            model = cls(model.weights + step * gradient / np.sqrt(squares))
+            squares = 0.8 * squares + 0.2 * gradient**2
+            model = cls(model.weights + size * gradient / np.sqrt(squares + 1))
         return model
 
     def potentials(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
