@@ -8,9 +8,10 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -65,21 +66,33 @@ class Folder:
     def publishing(self) -> Iterator["Folder"]:
         """Yield a draft folder whose entries replace their namesakes here if the block succeeds.
 
-        Readers never see a half-written entry, and a job that fails leaves the earlier ones in
-        place. This relies on the file system renaming a folder atomically.
+        A finished draft moves to ``_ready``, and from there its entries are swapped in one by one.
+        If a rename fails, those before it are undone. If the job is killed instead, the rest stays
+        in ``_ready`` and ``settle`` finishes the swap. So whenever ``_ready`` is empty, the entries
+        are all old or all new. This relies on the file system renaming a folder atomically.
         """
+        self.settle()
         run = _fresh_name()
         draft = (self / f"_drafts/{run}").create()
         try:
             yield draft
-            for name in draft.names():
-                if (self / name).exists():
-                    (self / name)._move_to((self / f"_superseded/{run}").create() / name)
-                (draft / name)._move_to(self / name)
-                log.info("Published %s/%s", self.path, name)
+            ready = (self / "_ready").create() / run
+            _move_all_or_none(chain([(draft, ready)], self._swap(run)))
+            draft = ready
         finally:
             draft._file_system.delete(draft._hadoop_path, True)
 
+    def is_settled(self) -> bool:
+        """Whether no swap of entries is under way or was cut short."""
+        return not any((self / f"_ready/{run}").names() for run in (self / "_ready").names())
+
+    def settle(self) -> "Folder":
+        """Finish the swap that a killed job began, if there is one."""
+        for run in (self / "_ready").names():
+            for source, target in self._swap(run):
+                source._move_to(target)
+        return self
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Folder":
         """A new folder in the cluster's checkpoint folder, removed when the application ends."""
@@ -90,13 +103,35 @@ class Folder:
     @classmethod
     def for_output(cls, spark: SparkSession, path: str | None) -> "Folder":
         """The folder that a job was given, or scratch space for a trial run without one."""
-        return cls.scratch(spark) if path is None else cls(spark, path)
+        return cls.scratch(spark) if path is None else cls(spark, path).settle()
+
+    def _swap(self, run: str) -> Iterator[tuple["Folder", "Folder"]]:
+        """The renames that are left before a ready draft is in place."""
+        ready = self / f"_ready/{run}"
+        for name in ready.names():
+            entry = self / name
+            if entry.exists():
+                yield entry, (self / f"_superseded/{run}").create() / name
+            yield ready / name, entry
+            log.info("Published %s", entry.path)
 
     def _move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+def _move_all_or_none(moves: Iterable[tuple[Folder, Folder]]) -> None:
+    done = []
+    try:
+        for source, target in moves:
+            source._move_to(target)
+            done.append((source, target))
+    except Exception:
+        for source, target in reversed(done):
+            target._move_to(source)
+        raise
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
