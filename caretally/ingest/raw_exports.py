@@ -31,7 +31,8 @@ from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.csv_files import READ_OPTIONS
 from caretally.sources.folders import Folder
-from caretally.sources.parquet import publish_tables
+from caretally.sources.parquet import publish_tables, stage
+from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import (
     ACTIVITIES,
     CENTRE_MAPPING,
@@ -139,17 +140,21 @@ def _read_raw(
     """An export under the standard column names. Without them, rows get a position and a time."""
     path = f"{raw_dir}/{layout.files.get(schema.name, f'{schema.name}.parquet')}"
     is_csv = path.endswith(".csv")
-    raw = spark.read.options(**READ_OPTIONS).csv(path) if is_csv else spark.read.parquet(path)
+    if is_csv:
+        raw = spark.read.options(**READ_OPTIONS).csv(path)
+    else:
+        raw = spark.read.parquet(path, mergeSchema=True)
     raw = raw.withColumnsRenamed(dict(layout.columns.get(schema.name, {})))
-    stand_ins = {
-        ROW_SEQ: F.monotonically_increasing_id(),
-        ENTERED_AT: F.col("_metadata.file_modification_time"),
-        **{name: F.lit(None).cast(schema.types[name]) for name in schema.optional},
-    }
-    absent = [name for name in stand_ins if name in schema.types and name not in raw.columns]
-    raw = raw.withColumns({name: stand_ins[name] for name in absent})
     schema.require_columns(raw.columns)
-    return raw.select(*schema.types)
+    absent = [name for name in schema.optional if name not in raw.columns]
+    raw = raw.withColumns({name: F.lit(None).cast(schema.types[name]) for name in absent})
+    if ENTERED_AT in absent:
+        raw = raw.withColumn(ENTERED_AT, F.col("_metadata.file_modification_time"))
+    if ROW_SEQ in absent:
+        raw = with_export_position(raw, is_csv=is_csv)
+    raw = raw.select(*schema.types)
+    # Kept and rejected rows are written apart, and a CSV file should be parsed only once.
+    return stage(raw) if is_csv else raw
 
 
 def _standardize(

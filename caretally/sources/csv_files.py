@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from caretally.sources.schemas import TableSchema
+from caretally.columns import ROW_SEQ
+from caretally.sources.positions import with_export_position
+from caretally.sources.schemas import TableSchema, quoted
 
 # A Unicode noncharacter: it is reserved for internal use, so no exchanged text holds it.
 UNUSED_CHARACTER = chr(0xFDD0)
@@ -49,5 +51,8 @@ def read_csv_table(spark: SparkSession, csv_dir: str, schema: TableSchema) -> Da
     """
     path = f"{csv_dir}/{schema.name}.csv"
     header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    in_file_order = ", ".join(f"`{name}` {schema.types.get(name, 'string')}" for name in header)
-    return schema.conform(spark.read.options(**READ_OPTIONS).schema(in_file_order).csv(path))
+    in_file_order = [f"{quoted(name)} {schema.types.get(name, 'string')}" for name in header]
+    rows = spark.read.options(**READ_OPTIONS).schema(", ".join(in_file_order)).csv(path)
+    if ROW_SEQ in schema.types and ROW_SEQ not in header:
+        rows = with_export_position(rows, is_csv=True)
+    return schema.conform(rows)

@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretally.columns import ROW_SEQ
 from caretally.concurrency import run_each
 from caretally.sources.folders import Folder
+from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import TableSchema
 
 
@@ -15,8 +18,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Read an input in its declared schema, failing if it lacks a required column."""
-    return schema.conform(read_stored(spark, data_dir, schema.name))
+    """Read an input in its declared schema, failing if it lacks a required column.
+
+    Every declared column is asked of every file, so an optional one is null only in the files that
+    lack it. Without ``row_seq``, rows are numbered by their place in the export.
+    """
+    path = table_path(data_dir, schema.name)
+    found = spark.read.option("mergeSchema", schema.keeps_extras).parquet(path).schema
+    schema.require_columns(found.names)
+    present = {name.lower() for name in found.names}
+    absent = [f"{name} {kind}" for name, kind in schema.types.items() if name not in present]
+    rows = spark.read.schema(", ".join([found.toDDL(), *absent])).parquet(path)
+    if ROW_SEQ in schema.types and ROW_SEQ not in present:
+        rows = with_export_position(rows)
+    elif ROW_SEQ in schema.types:
+        lacking = F.raise_error(f"{schema.name} has {ROW_SEQ} in only some of its rows")
+        rows = rows.withColumn(ROW_SEQ, F.coalesce(ROW_SEQ, lacking))
+    return schema.conform(rows)
 
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,10 +1,17 @@
 """The standard format: the declared schema of every input table."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from caretally.columns import ENTERED_AT, ROW_SEQ
+
+
+def quoted(column: str) -> str:
+    """A column's name in a form that Spark takes literally, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the statistics cannot do without."""
@@ -12,17 +19,29 @@ class MissingColumnError(ValueError):
 
 @dataclass(frozen=True)
 class TableSchema:
-    """An input table's name, its columns with their SQL types, and which of them may be absent."""
+    """An input table's name, its columns with their SQL types, and which of them may be absent.
+
+    A table that ``keeps_extras`` may also have columns of the provider's own, which are kept.
+    """
 
     name: str
     types: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    keeps_extras: bool = False
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
 
+    def requiring(self, *columns: str) -> "TableSchema":
+        """The schema for a job that cannot do without these optional columns."""
+        return replace(self, optional=tuple(name for name in self.optional if name not in columns))
+
+    def extras(self, present: Collection[str]) -> list[str]:
+        """Those of some columns that are not declared and yet kept."""
+        return [name for name in present if self.keeps_extras and name.lower() not in self.types]
+
     def require_columns(self, present: Collection[str]) -> None:
         """Raise ``MissingColumnError`` unless every required column is present."""
         missing = [name for name in self.types if name not in present and name not in self.optional]
@@ -37,7 +56,8 @@ class TableSchema:
             *(
                 f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
                 for column, sql_type in self.types.items()
-            )
+            ),
+            *map(quoted, self.extras(present)),
         )
 
 
@@ -50,7 +70,7 @@ PARTICIPANTS = TableSchema(
         "participant_ohrs_special_needs": "string",
         "participant_preferred_language": "string",
     },
-    optional=("participant_ohrs_special_needs", "participant_preferred_language"),
+    optional=(ROW_SEQ, "participant_ohrs_special_needs", "participant_preferred_language"),
 )
 
 SERVICES = TableSchema(
@@ -71,7 +91,7 @@ SERVICES = TableSchema(
         "service_first_direct_activity": "date",
         "entered_at": "timestamp",
     },
-    optional=("service_worker_id", "service_first_direct_activity"),
+    optional=(ROW_SEQ, "service_worker_id", "service_first_direct_activity", ENTERED_AT),
 )
 
 ACTIVITIES = TableSchema(
@@ -98,9 +118,11 @@ ACTIVITIES = TableSchema(
         "entered_at": "timestamp",
     },
     optional=(
+        ROW_SEQ,
         "activity_assessment",
         "participant_ohrs_special_needs",
         "participant_preferred_language",
+        ENTERED_AT,
     ),
 )
 
@@ -113,6 +135,7 @@ CENTRE_MAPPING = TableSchema(
         "service_department": "string",
     },
     optional=("service_department",),
+    keeps_extras=True,
 )
 
 STATISTICAL_CODES = TableSchema(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.columns import ACCOUNT, CENTRE, SERVICE
 from caretally.functions.names import display_name, target_category
+from caretally.sources.schemas import CENTRE_MAPPING, quoted
 
 CENTRE_NAME = "funder_service_name"
 ACCOUNT_CATEGORY = "funder_statistical_account_category"
@@ -19,14 +20,21 @@ def centre_names(codes: DataFrame) -> DataFrame:
 
 
 def list_services(mapping: DataFrame, codes: DataFrame) -> DataFrame:
-    """One row per service and account of its centre. Accounts without a centre name go."""
+    """One row per service and account of its centre. Accounts without a centre name go.
+
+    The provider's own mapping columns follow as text. One that has the name of a standard column
+    gets the prefix ``mapping_``.
+    """
+    extras = CENTRE_MAPPING.extras(mapping.columns)
+    as_texts = F.array(*(F.col(quoted(name)).cast("string") for name in extras))
+    mapping = mapping.select(*CENTRE_MAPPING.types, as_texts.alias("extras"))
     accounts = codes.where(F.isnotnull(CENTRE_NAME)).withColumns(
         {
             CENTRE_NAME: display_name(CENTRE_NAME),
             TARGET_CATEGORY: target_category(F.col(ACCOUNT_CATEGORY)),
         }
     )
-    return accounts.join(mapping, CENTRE).select(
+    listed = accounts.join(mapping, CENTRE).select(
         CENTRE,
         CENTRE_NAME,
         ACCOUNT,
@@ -36,4 +44,11 @@ def list_services(mapping: DataFrame, codes: DataFrame) -> DataFrame:
         DEPARTMENT,
         TARGET_CATEGORY,
         F.concat(CENTRE, F.lit("_"), TARGET_CATEGORY).alias("funder_target_key"),
+        *(F.col("extras")[place] for place in range(len(extras))),
     )
+    names = listed.columns[: len(listed.columns) - len(extras)]
+    for name in extras:
+        while name.lower() in map(str.lower, names):
+            name = f"mapping_{name}"
+        names.append(name)
+    return listed.toDF(*names)

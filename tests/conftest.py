@@ -15,16 +15,28 @@ def spark():
     return session
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+@pytest.fixture(scope="session")
+def tiny_dir():
+    """The exports of a provider with about a hundred clients."""
+    return sample_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A small provider's exports."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """A provider that is large enough for estimates and limits to come into play."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

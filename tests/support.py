@@ -95,11 +95,12 @@ def as_table(name, rows):
     return pa.Table.from_pylist(numbered, schema=pa.schema(fields))
 
 
-def deliver(data_dir, name, rows):
-    """Add one file of rows to an input table."""
+def deliver(data_dir, name, rows, without=()):
+    """Add one file of rows to an input table, leaving out the given columns."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    table = as_table(name, rows).drop_columns(list(without))
+    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir, **tables):
@@ -109,10 +110,10 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, other_tables=()):
     """Run a statement in DuckDB over the inputs of a data folder."""
     with duckdb.connect() as database:
-        for name in INPUTS:
+        for name in [*INPUTS, *other_tables]:
             database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return database.sql(sql).to_arrow_table()
 

@@ -1,7 +1,7 @@
 """Schemas, CSV files, publishing and the table that takes upserts."""
 
 import tempfile
-from itertools import product
+from itertools import count, product
 from pathlib import Path
 
 import pytest
@@ -10,8 +10,17 @@ from caretally.sources import schemas
 from caretally.sources.csv_files import read_written_csv, write_csv
 from caretally.sources.folders import SHARED_FOLDER_SETTING, Folder
 from caretally.sources.keyed_table import KeyedTable
-from caretally.sources.parquet import stage
-from tests.support import day, read_csv_records, values
+from caretally.sources.parquet import read_table, stage
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    as_table,
+    assert_same_rows,
+    day,
+    deliver,
+    person,
+    read_csv_records,
+    values,
+)
 
 # Deliberately troublesome text, made up for the test.
 TEXTS = [None, "", "NA", "普通话 🙂", *map("".join, product(' \t\r\n",\\#\0a', repeat=3))]
@@ -27,6 +36,26 @@ def test_inputs_take_their_declared_types_and_optional_columns(spark):
     assert values(conformed) == [(1, "7", day("1980-01-02"), None, None)]
 
 
+@pytest.mark.parametrize("older_first", [True, False])
+@pytest.mark.parametrize("schema", schemas.EXPORTS, ids=lambda schema: schema.name)
+def test_optional_columns_are_null_only_in_files_without_them(spark, tmp_path, schema, older_first):
+    rows = as_table(schema.name, awkward_tables(seed=1)[schema.name]).to_pylist()
+    absent = [name for name in schema.optional if name != "row_seq"]
+    for part, without in [(rows[::2], absent), (rows[1::2], [])][:: 1 if older_first else -1]:
+        deliver(tmp_path, schema.name, part, without)
+    expected = [row | dict.fromkeys(absent) for row in rows[::2]] + rows[1::2]
+    assert_same_rows(read_table(spark, str(tmp_path), schema), as_table(schema.name, expected))
+
+
+def test_rows_without_numbers_are_numbered_by_file_and_place(spark, tmp_path):
+    folder = tmp_path / "données 100%"
+    for ids in (["c", "a"], ["z"] * 500, ["b"]):
+        deliver(folder, "participants", map(person, ids), without=["row_seq"])
+    rows = values(read_table(spark, str(folder), schemas.PARTICIPANTS), "row_seq", "participant_id")
+    assert [who for _, who in rows] == ["c", "a", *["z"] * 500, "b"]
+    assert len(dict(rows)) == len(rows)
+
+
 def test_any_text_survives_a_csv_file(spark, tmp_path):
     rows = spark.createDataFrame([(text, n) for n, text in enumerate(TEXTS)], "text string, n int")
     path = str(tmp_path / "out")
@@ -63,6 +92,34 @@ def test_failed_job_publishes_nothing(spark, tmp_path):
     assert not list(tmp_path.glob("_drafts/*"))
 
 
+@pytest.mark.parametrize("failure", [OSError, KeyboardInterrupt], ids=["refused", "killed"])
+@pytest.mark.parametrize("failing_rename", range(7))
+def test_a_stop_between_renames_leaves_one_whole_set(
+    spark, tmp_path, monkeypatch, failing_rename, failure
+):
+    def publish_set(text):
+        with Folder(spark, tmp_path).publishing() as draft:
+            for name in "abc":
+                (Path((draft / name).create().path) / "part").write_text(text)
+
+    publish_set("old")
+    renames, move = count(), Folder._move_to
+
+    def failing_move(source, target):
+        if next(renames) == failing_rename:
+            raise failure
+        move(source, target)
+
+    monkeypatch.setattr(Folder, "_move_to", failing_move)
+    with pytest.raises(failure):
+        publish_set("new")
+    is_cut_short = failure is KeyboardInterrupt and failing_rename > 0
+    assert Folder(spark, tmp_path).is_settled() != is_cut_short
+    Folder.for_output(spark, str(tmp_path))
+    found = [(tmp_path / name / "part").read_text() for name in "abc"]
+    assert found == ["new" if is_cut_short else "old"] * 3
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, tempfile.gettempdir())
     files = stage(spark.range(3)).inputFiles()
