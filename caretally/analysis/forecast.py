@@ -1,7 +1,7 @@
 """A forecast of each centre's visits for the rest of the fiscal year.
 
-The report's last quarter is held out: the model learns from the twelve months before it and is
-judged on it. A month's forecast is the product of three learned factors:
+The report's last quarter is held out: the model learns from all months before it, the older ones
+weighing less, and is judged on it. A month's forecast is the product of three learned factors:
 
 * the calendar: the centre's visits per weekday and per weekend day, times the month's days of each;
 * the level: how the centre's recent months compare with that, the latest weighing most;
@@ -23,35 +23,43 @@ from caretally.tables.report_tables import ReportTables
 
 log = logging.getLogger(__name__)
 
-TRAINING_MONTHS = 12
 BASELINE_MONTHS = 3
-# The weight of a month in the level, relative to the month after it.
+# The weight of a month in each factor, relative to the month after it.
 LEVEL_DECAY = 0.55
-# Visits added to both half-years of the growth rate, which keeps it near 1 for a small provider.
+GROWTH_DECAY = 0.8
+CALENDAR_DECAY = 0.9
+# Growth compares each month with the month this long before it.
+GROWTH_LAG_MONTHS = 6
+# Visits added to both sides of that comparison, which keeps it near 1 for a small provider.
 GROWTH_PRIOR_VISITS = 2_000
-# A faster change per month is a start-up or a closure, not a trend to carry forward.
 STEEPEST_GROWTH = 0.03
 
 
-def forecast_visits(tables: ReportTables) -> DataFrame:
+def forecast_visits(tables: ReportTables, steepest_growth: float = STEEPEST_GROWTH) -> DataFrame:
     """Per centre and month from the held-out quarter on: actual, baseline and forecast visits.
 
-    The baseline is the mean of the three months before that quarter.
+    The baseline is the mean of the three months before that quarter. The provider's monthly growth
+    or decline is held to ``steepest_growth``, from 0 to 0.5: a faster change is a start-up or a
+    closure, not a trend to carry forward.
     """
+    if not 0 <= steepest_growth <= 0.5:
+        raise ValueError(f"steepest_growth must be from 0 to 0.5, not {steepest_growth}")
     report_date = tables.options.report_date
     cutoff = quarter_start(report_date)
     months = _monthly_visits(tables, cutoff)
-    ahead, visits, expected = F.col("ahead"), F.col("visits"), F.col("expected")
-    weight = F.pow(LEVEL_DECAY, -ahead)
-    level = _training_sum(weight * visits / expected) / _training_sum(weight)
+    ahead, visits, usual = F.col("ahead"), F.col("visits"), F.col("usual")
+    growth = min(max(_monthly_growth(months), 1 - steepest_growth), 1 + steepest_growth)
+    total_weight = _training_sum(F.lit(1), LEVEL_DECAY)
+    level = _training_sum(visits / usual, LEVEL_DECAY * growth) / total_weight
+    recent_visits = F.when(ahead >= -BASELINE_MONTHS, visits)
     return (
-        months.withColumn("expected", _by_calendar() * F.pow(_monthly_growth(months), ahead))
+        months.withColumn("usual", _by_calendar())
         .select(
             CENTRE,
             MONTH,
             F.when(F.col(MONTH) <= report_date, visits).alias("actual"),
-            (_training_sum(visits, BASELINE_MONTHS) / BASELINE_MONTHS).alias("baseline"),
-            (level * expected).alias("forecast"),
+            (_training_sum(recent_visits, decay=1) / BASELINE_MONTHS).alias("baseline"),
+            (level * usual * F.pow(growth, ahead)).alias("forecast"),
         )
         .where(F.col(MONTH) >= cutoff)
     )
@@ -86,7 +94,7 @@ def _monthly_visits(tables: ReportTables, cutoff: date) -> DataFrame:
         .transform(stage)
     )
     opened = F.months_between(F.min(MONTH), F.lit(cutoff)).cast("int")
-    first = F.greatest(F.least(opened, F.lit(-BASELINE_MONTHS)), F.lit(-TRAINING_MONTHS))
+    first = F.least(opened, F.lit(-BASELINE_MONTHS))
     return (
         counts.where(F.col(MONTH) < cutoff)
         .groupBy(CENTRE)
@@ -98,11 +106,15 @@ def _monthly_visits(tables: ReportTables, cutoff: date) -> DataFrame:
     )
 
 
-def _training_sum(amount: Column, months: int = TRAINING_MONTHS) -> Column:
-    """The centre's sum over its last training months. No held-out month can enter it."""
+def _training_sum(amount: Column, decay: float = CALENDAR_DECAY) -> Column:
+    """The centre's weighted sum over all its training months. No held-out month can enter it."""
     centre = Window.partitionBy(CENTRE).orderBy("ahead")
     all_months = centre.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(F.when(F.col("ahead").between(-months, -1), amount)).over(all_months)
+    return F.sum(_weighted(amount, decay)).over(all_months)
+
+
+def _weighted(amount: Column, decay: float) -> Column:
+    return F.when(F.col("ahead") < 0, amount * F.pow(float(decay), -1 - F.col("ahead")))
 
 
 def _by_calendar() -> Column:
@@ -116,16 +128,14 @@ def _by_calendar() -> Column:
 
 
 def _monthly_growth(months: DataFrame) -> float:
-    """The provider's growth factor per month, from the two halves of the training year."""
-    half = TRAINING_MONTHS // 2
-    earlier, later = months.agg(
-        *(
-            total(F.when(F.col("ahead").between(first, first + half - 1), F.col("visits")))
-            for first in (-TRAINING_MONTHS, -half)
-        )
-    ).first()
-    growth = ((later + GROWTH_PRIOR_VISITS) / (earlier + GROWTH_PRIOR_VISITS)) ** (1 / half)
-    return min(max(growth, 1 - STEEPEST_GROWTH), 1 + STEEPEST_GROWTH)
+    """The provider's growth factor per month, from one row for each training month."""
+    visits = dict(months.where("ahead < 0").groupBy("ahead").sum("visits").collect())
+    earlier = later = GROWTH_PRIOR_VISITS
+    for ahead in sorted(visits)[GROWTH_LAG_MONTHS:]:
+        weight = GROWTH_DECAY ** (-1 - ahead)
+        earlier += weight * visits[ahead - GROWTH_LAG_MONTHS]
+        later += weight * visits[ahead]
+    return (later / earlier) ** (1 / GROWTH_LAG_MONTHS)
 
 
 def _is_weekend(day: Column | str) -> Column:

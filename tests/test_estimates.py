@@ -77,7 +77,9 @@ def test_forecast_rows_carry_exact_actuals_and_baselines(spark, data):
         assert 0 <= forecast < math.inf
 
 
-@pytest.mark.parametrize(("tables", "worst_ratio"), [("sample_dir", 1.25), ("large_dir", 1.0)])
+@pytest.mark.parametrize(
+    ("tables", "worst_ratio"), [("tiny_dir", 1.25), ("sample_dir", 1.25), ("large_dir", 1.0)]
+)
 def test_forecast_holds_up_on_the_held_out_quarter(spark, request, caplog, tables, worst_ratio):
     caplog.set_level(logging.INFO, "caretally")
     forecasts = analysis.year_end_forecast(spark, request.getfixturevalue(tables))
