@@ -8,7 +8,7 @@ starts; it then covers nothing, so it is alone in any island that it opens.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from caretally.operators.hot_keys import HotKeys
@@ -39,6 +39,7 @@ def merge_overlaps(
     *,
     split_by: Sequence[str] = (),
     numbered: bool = False,
+    lists: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key and island, with the given aggregates over its ranges.
 
@@ -49,21 +50,38 @@ def merge_overlaps(
         hot_keys: Keys whose ranges must not be sorted in one task.
         split_by: Columns that divide an island into several rows without affecting its extent.
         numbered: Add ``island``, which counts each key's islands from 0.
+        lists: Text columns, never null, whose values are joined by commas in the ranges' order.
+            A hot key's are joined day by day in many tasks, and only those pieces meet in one.
     """
-
-    def measure(labelled: DataFrame) -> DataFrame:
-        named = [aggregate.alias(name) for name, aggregate in measures.items()]
-        islands = labelled.groupBy(*keys, *split_by, ISLAND).agg(*named)
-        return islands if numbered else islands.drop(ISLAND)
+    group = [*keys, *split_by, ISLAND]
+    named = [aggregate.alias(name) for name, aggregate in measures.items()]
 
     def merge_sorted(rows: DataFrame) -> DataFrame:
-        return measure(_label_in_order(rows, keys))
+        return _with_lists(_label_in_order(rows, keys).groupBy(*group), lists, *named)
 
     def merge_by_day(rows: DataFrame) -> DataFrame:
         labelled = _label_by_day(rows, keys)
-        return measure(_number_labels(labelled, keys) if numbered else labelled)
+        labelled = _number_labels(labelled, keys) if numbered else labelled
+        # A struct key treats nulls as equal, and spares the finished lists another shuffle.
+        labelled = labelled.withColumn("group", F.struct(*group))
+        islands = labelled.groupBy("group", *group).agg(*named)
+        if lists:
+            days = _with_lists(labelled.groupBy("group", START), lists)
+            in_order = days.withColumn(POSITION, F.struct(F.isnull(START), START))
+            islands = _with_lists(in_order.groupBy("group"), lists).join(islands, "group", "left")
+        return islands.drop("group")
+
+    merged = hot_keys.route(ranges, usual=merge_sorted, hot=merge_by_day)
+    return merged if numbered else merged.drop(ISLAND)
+
 
-    return hot_keys.route(ranges, usual=merge_sorted, hot=merge_by_day)
+def _with_lists(groups: GroupedData, lists: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate, and join each group's texts in the order of their ``position``."""
+    if not lists:
+        return groups.agg(*measures)
+    entries = F.sort_array(F.collect_list(F.struct(POSITION, *lists))).alias("entries")
+    joined = {name: F.array_join(F.col("entries")[name], ", ") for name in lists}
+    return groups.agg(*measures, entries).withColumns(joined).drop("entries")
 
 
 def _label_in_order(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,12 +120,17 @@ def _label_by_day(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _number_labels(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace island labels by their rank; the window sees one narrow row per island."""
+    """Replace island labels by their rank among those of their day, plus those of earlier days.
+
+    One window sees a row per day, and the other the islands that open on one day.
+    """
     labelled = labelled.withColumnRenamed(ISLAND, "label")
-    numbers = (
-        labelled.where("label IS NOT NULL")
-        .select(*keys, "label")
-        .distinct()
-        .withColumn(ISLAND, F.row_number().over(Window.partitionBy(*keys).orderBy("label")) - 1)
+    labels = labelled.where("label IS NOT NULL").select(*keys, "label").distinct()
+    labels, day = labels.withColumn("opening", F.col("label")[ISLAND]), [*keys, "opening"]
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("opening"))
+    days = labels.groupBy(*day).count().select(*day, (so_far - F.col("count")).alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*day).orderBy("label")) - 1
+    numbers = join_null_safe(labels, days, day, "left").select(
+        *keys, "label", number.cast("int").alias(ISLAND)
     )
     return join_null_safe(labelled, numbers, [*keys, "label"], "left")

@@ -27,13 +27,12 @@ from caretally.columns import (
     STATUS_END,
     STATUS_START,
 )
-from caretally.functions.accounts import MISSING, reason_code, recipient_code
+from caretally.functions.accounts import joined, reason_code, recipient_code
 from caretally.functions.aggregates import min_unless_missing
 from caretally.operators.grains import ALL_GRAINS, BY_ORGANIZATION, Grains, at_grains
 from caretally.operators.overlaps import (
     END,
     ISLAND,
-    POSITION,
     START,
     TIEBREAK,
     merge_overlaps,
@@ -61,6 +60,7 @@ def merge_spells(
     measures: Mapping[str, Column],
     *,
     numbered: bool = False,
+    lists: Sequence[str] = (),
 ) -> DataFrame:
     """One row per person, key, episode and supplied age code, with the given aggregates.
 
@@ -75,9 +75,9 @@ def merge_spells(
             TIEBREAK: F.struct(ENROLLMENT, undated, STATUS_START, ROW_SEQ),
         }
     )
-    hot_people = tables.hot_keys[PARTICIPANT]
+    hot_people, keys = tables.hot_keys[PARTICIPANT], [PARTICIPANT, *keys]
     return merge_overlaps(
-        ranges, [PARTICIPANT, *keys], measures, hot_people, split_by=[AGE_CODE], numbered=numbered
+        ranges, keys, measures, hot_people, split_by=[AGE_CODE], numbered=numbered, lists=lists
     )
 
 
@@ -86,37 +86,46 @@ def days_waited() -> Column:
     return F.datediff(of_last_range(END), F.min(START)).cast("double")
 
 
-def care_episodes(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFrame:
+def care_episodes(
+    tables: ReportTables, grains: Grains = ALL_GRAINS, with_lists: bool = True
+) -> DataFrame:
     """Active spells merged into episodes of care."""
     return _listed_episodes(
         tables,
         tables.spells_in(ACTIVE),
         IN_STATUS,
         grains,
+        with_lists,
         dates=(F.min(START), of_last_range(END)),
         details={name: min_unless_missing(name) for name in (FIRST_CONTACT, ENROLLMENT)},
     ).drop(STATUS)
 
 
-def discharge_episodes(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFrame:
+def discharge_episodes(
+    tables: ReportTables, grains: Grains = ALL_GRAINS, with_lists: bool = True
+) -> DataFrame:
     """Closed enrollments intersected into one discharge date and reason."""
     return _listed_episodes(
         tables,
-        tables.spells_in(INACTIVE),
+        tables.spells_in(INACTIVE).withColumn("reason_code", reason_code(REASON)),
         DECISION_TO_DISCHARGE,
         grains,
+        with_lists,
         dates=(F.max(START), of_first_range(END)),
-        details={"reason_code": of_first_range(reason_code("listed.all_service_status_reasons"))},
+        details={"reason_code": of_first_range("reason_code")},
     ).drop(STATUS)
 
 
-def waiting_episodes(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFrame:
+def waiting_episodes(
+    tables: ReportTables, grains: Grains = ALL_GRAINS, with_lists: bool = True
+) -> DataFrame:
     """Waits for assessment and waits for service, each merged on its own, with their length."""
     return _listed_episodes(
         tables,
         tables.spells_in(*WAITING_STATUSES),
         IN_STATUS,
         grains,
+        with_lists,
         dates=(F.min(START), of_last_range(END)),
         details={"days_waited": days_waited()},
     )
@@ -127,6 +136,7 @@ def _listed_episodes(
     spells: DataFrame,
     span: Span,
     grains: Grains,
+    with_lists: bool,
     dates: tuple[Column, Column],
     details: Mapping[str, Column],
 ) -> DataFrame:
@@ -134,27 +144,19 @@ def _listed_episodes(
 
     A list is as long as its episode. Statistics do not need the lists and never build them.
     """
-    lists = {
+    sources = {
         "all_starts": span[0],
         "all_ends": span[1],
         "all_funder_service_codes": CENTRE,
         "all_service_names": SERVICE,
         "all_service_status_reasons": REASON,
     }
-    listed = F.struct(*(F.col(source).alias(name) for name, source in lists.items()))
-    spells = at_grains(spells.withColumns({RECIPIENT: recipient_code(), "listed": listed}), grains)
-    measures = {
-        EPISODE_START: dates[0],
-        EPISODE_END: dates[1],
-        "spells": F.sort_array(F.collect_list(F.struct(POSITION, "listed"))).listed,
-        **details,
-    }
+    lists = list(sources) if with_lists else []
+    texts = {name: joined("", F.col(sources[name]).cast("string")) for name in lists}
+    spells = at_grains(spells.withColumns({RECIPIENT: recipient_code(), **texts}), grains)
+    measures = {EPISODE_START: dates[0], EPISODE_END: dates[1], **details}
     keys = [STATUS, GRAIN, RECIPIENT, CENTRE, SERVICE]
-    texts = [
-        F.array_join(F.col(f"spells.{name}").cast("array<string>"), ", ", MISSING).alias(name)
-        for name in lists
-    ]
-    return merge_spells(tables, spells, span, keys, measures, numbered=True).select(
+    return merge_spells(tables, spells, span, keys, measures, numbered=True, lists=lists).select(
         STATUS,
         GRAIN,
         PARTICIPANT,
@@ -165,6 +167,6 @@ def _listed_episodes(
         ISLAND,
         EPISODE_START,
         EPISODE_END,
-        *texts,
+        *lists,
         *details,
     )
