@@ -84,10 +84,26 @@ def status_changes(services: DataFrame) -> DataFrame:
 
 def close_spells(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
     """End each status change where its enrollment's next begins, and drop refused enrollments."""
-    spells = hot_enrollments.route(changes, usual=_look_ahead, hot=_look_ahead_by_day)
+    spells = with_ends_and_refusals(changes, hot_enrollments)
     return spells.where("refusals = 0").select(*HISTORY_COLUMNS)
 
 
+def with_ends_and_refusals(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
+    """Add to each status change its end, null if open, and its enrollment's ``refusals``."""
+    return hot_enrollments.route(changes, usual=_look_ahead, hot=_look_ahead_by_day)
+
+
+def current_spells(history: DataFrame, on: date) -> DataFrame:
+    """Each enrollment's last spell among those that have started by a day."""
+    spell = F.struct(ROW_SEQ, PARTICIPANT, CENTRE, SERVICE, STATUS, STATUS_START, WORKER)
+    return (
+        history.where(F.col(STATUS_START) <= on)
+        .groupBy(ENROLLMENT)
+        .agg(F.max_by(spell, F.struct(*order_in_enrollment())).alias("latest"))
+        .select(ENROLLMENT, "latest.*")
+    )
+
+
 def end_open_spells(spells: DataFrame, open_end: date) -> DataFrame:
     """Give an end to the spells that no dated status follows."""
     return spells.withColumn(STATUS_END, F.coalesce(STATUS_END, F.lit(open_end)))

@@ -72,7 +72,7 @@ def daily_census(
     The number of spells that are skipped for lack of a start date is logged.
     """
     tables = ReportTables(spark, data_dir, options)
-    census.report_undated_spells(tables.history, options)
+    census.report_undated_spells(tables.undated_history(), options)
     return census.daily_census(tables.census_by_file)
 
 
@@ -101,21 +101,24 @@ def fractional_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_episodes(
-    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS, with_lists: bool = True
 ) -> DataFrame:
     """Each person's overlapping active spells merged, by service, centre and organization."""
-    return episodes.care_episodes(ReportTables(spark, data_dir, options))
+    tables = ReportTables(spark, data_dir, options)
+    return episodes.care_episodes(tables, with_lists=with_lists)
 
 
 def discharge_episodes(
-    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS, with_lists: bool = True
 ) -> DataFrame:
     """One discharge date and reason for each person's overlapping closed enrollments."""
-    return episodes.discharge_episodes(ReportTables(spark, data_dir, options))
+    tables = ReportTables(spark, data_dir, options)
+    return episodes.discharge_episodes(tables, with_lists=with_lists)
 
 
 def waiting_episodes(
-    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS, with_lists: bool = True
 ) -> DataFrame:
     """Each person's overlapping waits for assessment or service merged, with their length."""
-    return episodes.waiting_episodes(ReportTables(spark, data_dir, options))
+    tables = ReportTables(spark, data_dir, options)
+    return episodes.waiting_episodes(tables, with_lists=with_lists)

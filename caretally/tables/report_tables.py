@@ -1,5 +1,6 @@
 """One provider's inputs and the tables derived from them, each defined when first used."""
 
+import logging
 from functools import cached_property, partial
 from operator import call
 from typing import Self
@@ -36,10 +37,19 @@ from caretally.tables.census import (
 )
 from caretally.tables.contacts import DIRECT_CARE, completed_contacts, is_direct_care, is_registered
 from caretally.tables.funding import Centres
-from caretally.tables.history import close_spells, end_open_spells, last_spells, status_changes
+from caretally.tables.history import (
+    DEBUG_SPELLS,
+    NOT_ADMITTED,
+    close_spells,
+    end_open_spells,
+    last_spells,
+    status_changes,
+)
 from caretally.tables.people import with_person
 from caretally.tables.service_list import list_services
 
+log = logging.getLogger(__name__)
+
 
 class ReportTables:
     """The inputs in a data folder, and what the statistics derive from them under some options.
@@ -115,7 +125,10 @@ class ReportTables:
         """The reportable spells."""
         spells = close_spells(status_changes(self.services), self.hot_keys[ENROLLMENT])
         spells = end_open_spells(spells, self.options.open_end)
-        return last_spells(spells) if self.options.debug else spells
+        if not self.options.debug:
+            return spells
+        log.warning("The debug option cuts the history to %d spells: do not submit", DEBUG_SPELLS)
+        return last_spells(spells)
 
     @cached_property
     def census(self) -> DataFrame:
@@ -149,6 +162,14 @@ class ReportTables:
             visits = visits.where(F.col(ACTIVITY_DATE) >= self.options.census_start)
         return day_sets.from_dates(visits, ACTIVITY_DATE)
 
+    def undated_history(self) -> DataFrame:
+        """The spells without a start. They come last, so dated rows matter only as refusals."""
+        if self.options.debug or "history" in self._settled:
+            return self.history.where(F.isnull(STATUS_START))
+        relevant = self.services.where(F.isnull(STATUS_START) | (F.col(STATUS) == NOT_ADMITTED))
+        spells = close_spells(status_changes(relevant), self.hot_keys[ENROLLMENT])
+        return end_open_spells(spells, self.options.open_end)
+
     def history_by_person(self) -> DataFrame:
         """The history, for operators that go through each person's spells in order.
 
