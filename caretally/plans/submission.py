@@ -28,7 +28,13 @@ def submission_figures(tables: ReportTables, quarter_ends: Sequence[date]) -> Da
     every quarter's distinct count into a running sum.
     """
     kind = F.when(account_starts_with("406"), SNAPSHOT).otherwise(CUMULATIVE)
-    values = daily_values(tables, BY_CENTRE).select(DATE, CENTRE, ACCOUNT, kind.alias(KIND), VALUE)
+    first_day = periods.fiscal_year_start(periods.fiscal_year(F.lit(min(quarter_ends))))
+    # This bound reaches the scans of activities. Episodes still need the spells of all years.
+    values = (
+        daily_values(tables, BY_CENTRE)
+        .where(F.col(DATE).between(first_day, F.lit(max(quarter_ends))))
+        .select(DATE, CENTRE, ACCOUNT, kind.alias(KIND), VALUE)
+    )
     newcomers = (
         served_days(tables, BY_CENTRE)
         .groupBy(PARTICIPANT, CENTRE, ACCOUNT, periods.fiscal_year(MONTH))

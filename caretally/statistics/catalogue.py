@@ -10,24 +10,14 @@ from caretally.statistics import contact_counts, episode_counts, headcounts, ind
 from caretally.tables.report_tables import ReportTables
 
 
-def daily_headcounts(tables: ReportTables, grain: str) -> DataFrame:
-    """The residents and the people waiting on each day, by centre or by service."""
-    statistics = (
-        headcounts.resident_days,
-        headcounts.waiting_for_service,
-        headcounts.waiting_for_assessment,
-    )
-    return union_all(statistic(tables, [grain]) for statistic in statistics)
-
-
-def served_days(tables: ReportTables, grain: str) -> DataFrame:
+def served_days(tables: ReportTables, *grains: str) -> DataFrame:
     """The day sets of all individuals served. The organization's go with those by centre."""
-    parts, grains = [individuals.served(tables, [grain])], [grain]
-    if grain == BY_CENTRE:
+    parts = [individuals.served(tables, grains)]
+    if BY_CENTRE in grains:
         parts.append(individuals.organization_served(tables))
-        grains.append(BY_ORGANIZATION)
+        grains = (*grains, BY_ORGANIZATION)
     parts += [individuals.french_served(tables, grains), individuals.needs_served(tables, grains)]
-    return union_all(parts)
+    return union_all(parts).replace(BY_ORGANIZATION, BY_CENTRE, GRAIN)
 
 
 def cumulative_counts(tables: ReportTables, grains: Grains) -> DataFrame:
@@ -51,4 +41,5 @@ def cumulative_counts(tables: ReportTables, grains: Grains) -> DataFrame:
 
 def daily_values(tables: ReportTables, grain: str) -> DataFrame:
     """Every statistic that has a value rather than person rows."""
-    return cumulative_counts(tables, [grain]).unionByName(daily_headcounts(tables, grain))
+    present = headcounts.daily_headcounts(tables, [grain])
+    return cumulative_counts(tables, [grain]).unionByName(present)

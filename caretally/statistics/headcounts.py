@@ -1,10 +1,25 @@
 """Statistics that count the people in the census on each day, each person once."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ACCOUNT, AGE_CODE, BIRTH_DATE, DAYS, GRAIN, MONTH, PARTICIPANT, VALUE
+from caretally.columns import (
+    ACCOUNT,
+    AGE_CODE,
+    BIRTH_DATE,
+    DAYS,
+    GRAIN,
+    MONTH,
+    PARTICIPANT,
+    STATUS,
+    VALUE,
+)
 from caretally.functions.accounts import account, recipient_code
+from caretally.functions.cases import by_value
 from caretally.operators import day_sets
 from caretally.operators.grains import BY_SERVICE, CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
 from caretally.statistics.rules import STATISTIC_KEYS
@@ -12,25 +27,42 @@ from caretally.tables.census import days_after_start, split_at_birthday
 from caretally.tables.history import ACTIVE, AWAITING_ASSESSMENT, ON_WAITLIST
 from caretally.tables.report_tables import ReportTables
 
+# The account prefix that a centre needs in the code table to report the people in a status.
+LISTED_AS = {ACTIVE: "403", ON_WAITLIST: "406", AWAITING_ASSESSMENT: "406 99"}
+
 
 def resident_days(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFrame:
     """403: the residents present, by their age band on that day."""
-    stays = _reported_days(tables, ACTIVE, "403", grains)
-    return _count_by_age(day_sets.unite(stays, [PARTICIPANT, BIRTH_DATE, *SCOPE]), "403")
+    return daily_headcounts(tables, grains, [ACTIVE])
 
 
 def waiting_for_service(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFrame:
     """406: the people on the waitlist. By service, a wait counts from its second day."""
-    counted = F.when(F.col(GRAIN) == BY_SERVICE, days_after_start()).otherwise(F.col(DAYS))
-    waits = day_sets.restrict(_reported_days(tables, ON_WAITLIST, "406", grains), counted)
-    people = day_sets.unite(waits, [PARTICIPANT, *SCOPE])
-    return _count(people, account("406", recipient_code(), "20"))
+    return daily_headcounts(tables, grains, [ON_WAITLIST])
 
 
 def waiting_for_assessment(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFrame:
     """406 99: the people waiting for an assessment."""
-    waits = _reported_days(tables, AWAITING_ASSESSMENT, "406 99", grains)
-    return _count(day_sets.unite(waits, [PARTICIPANT, *SCOPE]), account("406", "99", "10"))
+    return daily_headcounts(tables, grains, [AWAITING_ASSESSMENT])
+
+
+def daily_headcounts(
+    tables: ReportTables, grains: Grains, statuses: Sequence[str] = tuple(LISTED_AS)
+) -> DataFrame:
+    """The residents and the people waiting on each day, from one pass over the census."""
+    status, recipient = F.col(STATUS), recipient_code()
+    reported = [(status == name) & tables.centres.reporting(LISTED_AS[name]) for name in statuses]
+    days = at_grains(tables.census_days(*statuses).where(reduce(or_, reported)), grains)
+    skips_first_day = (status == ON_WAITLIST) & (F.col(GRAIN) == BY_SERVICE)
+    counted = F.when(skips_first_day, days_after_start()).otherwise(F.col(DAYS))
+    keys = [PARTICIPANT, BIRTH_DATE, STATUS, *SCOPE]
+    people = split_at_birthday(day_sets.unite(day_sets.restrict(days, counted), keys))
+    accounts = {
+        ACTIVE: account("403", recipient, F.col(AGE_CODE)),
+        ON_WAITLIST: account("406", recipient, "20"),
+        AWAITING_ASSESSMENT: account("406", "99", "10"),
+    }
+    return _count(people, by_value(status, accounts))
 
 
 def first_service_by_enrollment(
@@ -39,20 +71,12 @@ def first_service_by_enrollment(
     """506: the people whose service begins on a day when none of theirs is already running."""
     running = F.bit_or(F.col(DAYS).bitwiseAND(days_after_start()))
     beginnings = (
-        _reported_days(tables, ACTIVE, "506", grains)
+        at_grains(tables.census_days(ACTIVE).where(tables.centres.reporting("506")), grains)
         .groupBy(PARTICIPANT, BIRTH_DATE, *SCOPE, MONTH)
         .agg(F.bit_or(DAYS).bitwiseXOR(running).alias(DAYS))
         .where(f"{DAYS} != 0")
     )
-    return _count_by_age(beginnings, "506")
-
-
-def _reported_days(tables: ReportTables, status: str, prefix: str, grains: Grains) -> DataFrame:
-    return at_grains(tables.census_days(status).where(tables.centres.reporting(prefix)), grains)
-
-
-def _count_by_age(people: DataFrame, statistic: str) -> DataFrame:
-    return _count(split_at_birthday(people), account(statistic, recipient_code(), F.col(AGE_CODE)))
+    return _count(split_at_birthday(beginnings), account("506", recipient_code(), F.col(AGE_CODE)))
 
 
 def _count(people: DataFrame, credited: Column) -> DataFrame:
