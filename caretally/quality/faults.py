@@ -1,8 +1,11 @@
-"""Rows of the exports that the statistics would lose, misfile or count twice."""
+"""Rows of the exports that the statistics would lose, misfile or count twice.
+
+The checks run on narrow rows in which a hash stands for the content. Only the rows that they single
+out are then fetched whole, so long notes stay out of every shuffle that is as large as a table.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from caretally.columns import (
 from caretally.concurrency import run_each
 from caretally.functions.cases import names_that_hold
 from caretally.operators.hot_keys import HotKeys, find_hot_keys
-from caretally.operators.joins import union_all
+from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.parquet import stage
 from caretally.tables.contacts import UNREGISTERED
 from caretally.tables.history import KNOWN_STATUSES
@@ -30,67 +33,84 @@ from caretally.tables.report_tables import ReportTables
 
 RULES = "rules"
 
-
-def faulty_rows(tables: ReportTables) -> dict[str, DataFrame]:
-    """For each export, the rows that break a rule, whole and with those ``rules`` as an array.
-
-    The findings are staged and the rows' other columns fetched last. That keeps long texts out of
-    the checks' joins, and out of every join if the findings turn out to be few.
-    """
-    findings = _findings(tables)
-    staged = run_each(tables.spark, stage, findings.values())
-    return {
-        name: getattr(tables, name).join(found, ROW_SEQ)
-        for name, found in zip(findings, staged, strict=True)
-    }
+# The 64-bit words of the bitmap that picks rows at the scan, which bounds its broadcast.
+BITMAP_WORDS = 1 << 22
 
 
-def list_faults(faulty: dict[str, DataFrame]) -> DataFrame:
-    """One row per table, faulty row and rule."""
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), ROW_SEQ, F.explode(RULES).alias("rule"))
-        for name, rows in faulty.items()
-    )
-
-
-def _findings(tables: ReportTables) -> dict[str, DataFrame]:
-    has_no_file, is_repeat = F.isnull("has_file"), F.isnull("is_first")
-    shared = {"unknown_centre": F.isnull("has_code"), "repeated_row": is_repeat}
-    return {
-        "participants": _broken_rules(
-            _mark_first(tables.participants, [PARTICIPANT]), repeated_id=is_repeat
+def faulty_rows(tables: ReportTables) -> dict[str, DataFrame]:
+    """For each export, the rows that break a rule, whole and with those ``rules`` as an array."""
+    has_no_file, has_no_code = F.isnull("has_file"), F.isnull("has_code")
+    checks = {
+        "participants": lambda: _check(
+            tables.participants, _with_hash(tables.participants, [PARTICIPANT]), [PARTICIPANT]
         ),
-        "services": _broken_rules(
-            _mark(tables.services, tables),
+        "services": lambda: _check_against_files_and_codes(
+            tables.services,
+            tables,
             missing_date=F.isnull(STATUS_START),
             unknown_status=F.isnull(STATUS) | ~F.col(STATUS).isin(*KNOWN_STATUSES),
             unknown_participant=has_no_file,
-            **shared,
+            unknown_centre=has_no_code,
         ),
-        "activities": _broken_rules(
-            _mark(tables.activities, tables),
+        "activities": lambda: _check_against_files_and_codes(
+            tables.activities,
+            tables,
             missing_date=F.isnull(ACTIVITY_DATE),
             negative_number=F.least(MINUTES, UNITS, STAFF) < 0,
             unknown_participant=has_no_file & ~F.col(PARTICIPANT).eqNullSafe(UNREGISTERED),
-            **shared,
+            unknown_centre=has_no_code,
         ),
     }
+    return dict(zip(checks, run_each(tables.spark, call, checks.values()), strict=True))
 
 
-def _mark(rows: DataFrame, tables: ReportTables) -> DataFrame:
+def list_faults(faulty: dict[str, DataFrame]) -> DataFrame:
+    """One row per table, faulty row and rule."""
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), ROW_SEQ, F.explode(RULES).alias("rule"))
+        for name, rows in faulty.items()
+    )
+
+
+def _check_against_files_and_codes(
+    rows: DataFrame, tables: ReportTables, **rules: Column
+) -> DataFrame:
     content = [name for name in rows.columns if name not in (ROW_SEQ, ENTERED_AT)]
     hot_keys = find_hot_keys(rows, PARTICIPANT, CENTRE)
-    rows = _mark_first(rows, content)
-    rows = _mark_found(rows, tables.participants, hot_keys[PARTICIPANT], "has_file")
-    return _mark_found(rows, tables.codes, hot_keys[CENTRE], "has_code")
+    marked = _mark_found(_with_hash(rows, content), tables.codes, hot_keys[CENTRE], "has_code")
+    marked = _mark_found(marked, tables.participants, hot_keys[PARTICIPANT], "has_file")
+    return _check(rows, marked, content, "repeated_row", **rules)
+
+
+def _check(
+    rows: DataFrame,
+    marked: DataFrame,
+    identity: Sequence[str],
+    repeat_rule: str = "repeated_id",
+    **rules: Column,
+) -> DataFrame:
+    """The rows that break a rule on their marks, or that repeat an earlier row's ``identity``."""
+    shared_hashes = _with_hash(rows, identity).groupBy("hash").count().where("count > 1")
+    narrow = marked.select(ROW_SEQ, "hash", names_that_hold(rules).alias(RULES))
+    findings = (
+        join_null_safe(narrow, shared_hashes, ["hash"], "left")
+        .select(ROW_SEQ, RULES, F.isnotnull("count").alias("may_repeat"))
+        .where(f"may_repeat OR {RULES} != ''")
+    )
+    suspects = stage(_fetch(rows, stage(findings)))
+    firsts = suspects.where("may_repeat").groupBy(*identity).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
+    flags = firsts.select(ROW_SEQ, F.lit(True).alias("is_first"))
+    repeats = F.when(F.col("may_repeat") & F.isnull("is_first"), repeat_rule)
+    return (
+        suspects.join(flags, ROW_SEQ, "left")
+        .withColumn(RULES, F.array_remove(F.split(F.concat_ws(",", RULES, repeats), ","), ""))
+        .where(F.size(RULES) > 0)
+        .select(*rows.columns, RULES)
+    )
 
 
-def _mark_first(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Flag the first row of each identity. Joining back on its position cannot be skewed."""
-    firsts = rows.groupBy(*identity).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
-    flags = firsts.select(ROW_SEQ, F.lit(True).alias("is_first"))
-    # There is a flag for nearly every row, but they are so narrow that Spark takes them for few.
-    return rows.join(flags.hint("merge"), ROW_SEQ, "left")
+def _with_hash(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    return rows.withColumn("hash", F.xxhash64(*identity))
 
 
 def _mark_found(rows: DataFrame, known: DataFrame, by: HotKeys, flag: str) -> DataFrame:
@@ -98,6 +118,13 @@ def _mark_found(rows: DataFrame, known: DataFrame, by: HotKeys, flag: str) -> Da
     return by.join(rows, keys, "left")
 
 
-def _broken_rules(rows: DataFrame, **rules: Column) -> DataFrame:
-    broken = F.split(names_that_hold(rules), ",")
-    return rows.where(reduce(or_, rules.values())).select(ROW_SEQ, broken.alias(RULES))
+def _fetch(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join whole rows to findings, after a bitmap of their positions has thinned the scan.
+
+    Positions beyond the bitmap wrap around, which only lets more rows through to the join.
+    """
+    word = F.pmod(F.shiftright(ROW_SEQ, 6), F.lit(BITMAP_WORDS - 1))
+    bit = F.expr(f"shiftleft(1L, int({ROW_SEQ} & 63))")
+    bitmap = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(findings, ROW_SEQ)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from caretally.jobs import all_jobs
 from caretally.operators.grains import CENTRE_AND_SERVICE
 from caretally.operators.hot_keys import HotKeys
+from caretally.plans.submission import submission_figures
+from caretally.quality import faults
+from caretally.sources.parquet import stage
 from caretally.statistics.catalogue import cumulative_counts
 from caretally.tables import funding
 from caretally.tables.people import with_person
 from caretally.tables.report_tables import ReportTables
-from tests.support import assert_same_rows, defined, session_settings, values
+from tests.support import assert_same_rows, day, defined, session_settings, values
 
 JOBS = all_jobs()
 
@@ -97,3 +100,27 @@ def test_undetected_hot_person_is_still_split_adaptively(spark, sample_dir, plan
 def test_oversized_code_table_is_joined_instead(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(funding, "MOST_LITERAL_CODES", 10)
     assert_same_rows(JOBS[name](spark, awkward_dir), defined(name, awkward_dir))
+
+
+def test_one_quarter_scans_only_the_activities_of_its_fiscal_year(spark, sample_dir, plan_of):
+    tables = ReportTables(spark, sample_dir).staged()
+    plan = plan_of(submission_figures(tables, [day("2025-09-30")]))
+    scans = re.findall(r"activities.parquet\]\nPushedFilters: (.*)", plan)
+    bounds = "OrEqual(activity_date,2025-04-01)", "OrEqual(activity_date,2025-09-30)"
+    assert scans and all(bound in pushed for pushed in scans for bound in bounds)
+
+
+def test_checks_shuffle_notes_only_of_rows_under_suspicion(spark, sample_dir, plan_of, monkeypatch):
+    staged = []
+    monkeypatch.setattr(faults, "stage", lambda rows: staged.append(rows) or stage(rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        faults.faulty_rows(ReportTables(spark, sample_dir))
+        plans = [plan for plan in map(plan_of, staged) if "activities.parquet" in plan]
+    checking, fetching = plans
+    assert not re.search(r"Exchange\nInput.*activity_assessment", checking)
+    assert re.search(r"Exchange.*\n.*BroadcastHashJoin LeftSemi", fetching)
+
+
+def test_episodes_without_lists_collect_nothing(spark, sample_dir, plan_of):
+    episodes = JOBS["merged_episodes"](spark, sample_dir, with_lists=False)
+    assert "all_starts" not in episodes.columns and "collect_list" not in plan_of(episodes)
