@@ -1,19 +1,21 @@
 """The daily census, advanced from one report date to the next.
 
-The census is about a hundred times larger than its spells. So the spells of each report date are
-stored beside it, the two editions are compared, and days are written only for the months of a
-spell that differ. The stored days are not read for this.
+The census is about a hundred times larger than its spells. So the spells of each edition are
+stored beside it. A run compares its spells with the last ones, and writes anew only the months in
+which they differ. The stored days are not read for this.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, ROW_SEQ, STATUS
+from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, STATUS
 from caretally.operators import day_sets
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.folders import Folder
-from caretally.sources.keyed_table import KeyedTable, deletions
-from caretally.sources.parquet import read_stored, store
+from caretally.sources.monthly_table import MonthlyTable
+from caretally.sources.parquet import read_stored, stage, store
 from caretally.tables.census import (
     CENSUS_COLUMNS,
     DAYS_IN_STATUS,
@@ -23,32 +25,38 @@ from caretally.tables.census import (
 )
 from caretally.tables.report_tables import ReportTables
 
-SPELL_MONTH = [ROW_SEQ, MONTH]
-
 
 class StoredCensus:
     """The daily census in a folder."""
 
     def __init__(self, folder: Folder) -> None:
         self._editions = folder / "spells"
-        self._days = KeyedTable(folder / "days", SPELL_MONTH)
+        self._days = MonthlyTable(folder / "days")
+
+    def exists(self) -> bool:
+        """Whether any census is stored."""
+        return bool(self._days.editions())
 
     def advance(self, tables: ReportTables) -> None:
-        """Bring the census to the report date of ``tables``, unless it has been there before."""
-        edition, previous = int(f"{tables.options.report_date:%Y%m%d}"), self._days.last_batch()
-        if self._days.has_applied(edition):
-            return
-        with self._editions.publishing() as draft:
-            store(tables.census_by_file, draft.path, str(edition))
-        spells = self._spells(edition)
-        if previous is None:
-            self._days.upsert(edition, _keyed_days(spells))
+        """Make the stored census that of ``tables``. If it already is, nothing is written."""
+        editions, spells = self._days.editions(), stage(tables.census_by_file)
+        if editions:
+            changed = _changed_periods(self._spells(editions[-1]), spells)
+            months = _months_of(changed, "since", "until")
+            if not months:
+                return
         else:
-            self._days.upsert(edition, _corrections(self._spells(previous), spells))
+            months = _months_of(spells, FIRST_DAY, LAST_DAY)
+        edition = max(editions, default=0) + 1
+        with self._editions.publishing() as draft:
+            store(spells, draft.path, str(edition))
+        reaching = spells.where(F.col(LAST_DAY) >= F.lit(min(months, default=None)))
+        days = expand_to_days(reaching).where(F.col(MONTH).isin(months))
+        self._days.replace(edition, months, days.select(MONTH, *CENSUS_COLUMNS))
 
     def read(self) -> DataFrame:
-        """The census as of the last report date."""
-        return self._days.read().select(*CENSUS_COLUMNS)
+        """The census as the last run left it."""
+        return self._days.read()
 
     def _spells(self, edition: int) -> DataFrame:
         return read_stored(self._editions.spark, self._editions.path, str(edition))
@@ -70,24 +78,14 @@ def control_totals(census: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_days(spells: DataFrame) -> DataFrame:
-    return expand_to_days(spells).select(*SPELL_MONTH, *CENSUS_COLUMNS)
-
-
-def _corrections(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Deletions for the months in which a spell differs between editions, and their new days."""
-    changed = _changed_periods(old, new)
-    rewritten = (
-        new.join(changed, ROW_SEQ)
-        .where(F.col(LAST_DAY) >= F.col("since"))
-        .withColumn(FIRST_DAY, F.greatest(FIRST_DAY, "since"))
-    )
-    outdated = day_sets.from_ranges(changed, "since", "until").select(*SPELL_MONTH)
-    return union_all([_keyed_days(rewritten), deletions(outdated)])
+def _months_of(periods: DataFrame, first: str, last: str) -> list[date]:
+    """The months that any of some periods touches. The calendar bounds what is fetched."""
+    months = day_sets.from_ranges(periods.select(first, last), first, last).select(MONTH)
+    return [month for (month,) in months.distinct().collect()]
 
 
 def _changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per spell that differs, the month ``since`` which and the day ``until`` which it does.
+    """For the spells that differ, the days ``since`` which and ``until`` which they do.
 
     If only its last day moved, that is the stretch between the two last days. Any other change,
     to the spell or to its person's files, affects all of its days.
@@ -98,6 +96,4 @@ def _changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
         editions.groupBy(*new.drop(LAST_DAY).columns)
         .agg(since.alias("since"), F.max(LAST_DAY).alias("until"))
         .where(F.col("since") <= F.col("until"))
-        .groupBy(ROW_SEQ)
-        .agg(F.trunc(F.min("since"), "month").alias("since"), F.max("until").alias("until"))
     )

@@ -1,36 +1,82 @@
-"""Cuts a growing export into deliveries by the time at which its rows were entered.
+"""Turns the files that have arrived for an export into numbered deliveries.
 
-A delivery's number is the instant before which its rows were entered, in microseconds since 1970.
-The number of the last finished delivery therefore also says where the next one begins.
+Progress is recorded by file, so a new or rewritten file is taken in whatever its rows' entry times
+are. The files that one run finds are an intake. It is recorded first, together with the days at
+which its rows are cut into deliveries, so that a run after a stop cuts them the same way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import UTC, date, datetime, time
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ENTERED_AT
+from caretally.columns import ENTERED_AT, ROW_SEQ
+from caretally.sources.folders import Folder
 
+INTAKE_COLUMNS = "file string, cutoffs array<date>, first_delivery bigint"
 
-def start_of(day: date) -> int:
-    """The instant at which a day begins in UTC."""
-    return int(datetime.combine(day, time.min, UTC).timestamp()) * 1_000_000
 
-
-def entered_before(instant: int) -> Column:
-    """The row was entered before that instant."""
-    return F.col(ENTERED_AT) < F.timestamp_micros(F.lit(instant))
+def entered_before(day: date) -> Column:
+    """The row was entered before that day began in UTC. Without an entry time it was not."""
+    return F.coalesce(F.col(ENTERED_AT) < datetime.combine(day, time.min, UTC), F.lit(False))
 
 
 def pending_deliveries(
-    rows: DataFrame, cutoffs: Sequence[date], finished: int | None
+    export: DataFrame, intakes: Folder, cutoffs: Sequence[date], finished: int | None
 ) -> Iterator[tuple[int, DataFrame]]:
-    """The numbered deliveries after the ``finished`` one: up to each cutoff, then the rest."""
-    newest = rows.agg(F.unix_micros(F.max(ENTERED_AT))).first()[0] or 0
-    ends = {start_of(day) for day in cutoffs if start_of(day) <= newest} | {newest + 1}
-    pending = sorted(end for end in ends if finished is None or end > finished)
-    for since, until in pairwise([finished, *pending]):
-        delivered = rows.where(entered_before(until))
-        yield until, delivered if since is None else delivered.where(~entered_before(since))
+    """The deliveries after the ``finished`` one: the rest of the last intake, then a new intake.
+
+    An intake has a delivery for the rows entered before each cutoff, and one for the others.
+    ``export`` has to be read straight from its files. One row per file is fetched here.
+    """
+    upcoming = 0 if finished is None else finished + 1
+    reader = intakes.spark.read.schema(INTAKE_COLUMNS)
+    recorded = reader.parquet(intakes.path).collect() if intakes.settle().names() else []
+    if last := max(recorded, key=lambda row: row.first_delivery, default=None):
+        files = [row.file for row in recorded if row.first_delivery == last.first_delivery]
+        for number, rows in enumerate(_cut(export, files, last.cutoffs), last.first_delivery):
+            if number >= upcoming:
+                yield number, rows
+                upcoming = number + 1
+
+    arrived = export.where(~_is_among([row.file for row in recorded])).select(_file()).distinct()
+    files = [file for (file,) in arrived.collect()]
+    if files or upcoming == 0:
+        cutoffs = sorted(set(cutoffs))
+        record = intakes.spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(files).cast("array<string>")).alias("file"),
+            F.lit(cutoffs).cast("array<date>").alias("cutoffs"),
+        )
+        with intakes.publishing() as draft:
+            record.write.parquet(f"{draft.path}/first_delivery={upcoming}")
+        yield from enumerate(_cut(export, files, cutoffs), upcoming)
+
+
+def redelivered(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored rows whose ``row_seq`` comes again in a delivery, which then replaces them.
+
+    The delivery's range of numbers reaches the scan, so for rows that were only appended to the
+    export, Parquet's statistics rule out everything stored.
+    """
+    lowest, highest = delivery.agg(F.min(ROW_SEQ), F.max(ROW_SEQ)).first()
+    in_range = stored.where(F.col(ROW_SEQ).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(delivery.select(ROW_SEQ), ROW_SEQ, "left_semi")
+
+
+def _cut(export: DataFrame, files: Collection[str], cutoffs: Sequence[date]) -> Iterator[DataFrame]:
+    rest = export.where(_is_among(files))
+    for cutoff in cutoffs:
+        yield rest.where(entered_before(cutoff))
+        rest = rest.where(~entered_before(cutoff))
+    yield rest
+
+
+def _file() -> Column:
+    """What identifies an edition of the row's file. A filter on it skips whole files."""
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified)
+
+
+def _is_among(files: Collection[str]) -> Column:
+    return _file().isin(list(files))

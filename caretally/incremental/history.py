@@ -3,22 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ENROLLMENT, ENTERED_AT, STATUS, STATUS_END
+from caretally.columns import ENROLLMENT, ENTERED_AT, ROW_SEQ, STATUS_END
+from caretally.incremental.deliveries import redelivered
 from caretally.operators.hot_keys import find_hot_keys
 from caretally.operators.joins import union_all
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
-from caretally.sources.keyed_table import DELETED, KeyedTable, deletions
+from caretally.sources.keyed_table import DELETED, BucketedTable, deletions
 from caretally.sources.parquet import stage
-from caretally.tables.history import NOT_ADMITTED, close_spells, end_open_spells, status_changes
+from caretally.tables.history import (
+    HISTORY_COLUMNS,
+    end_open_spells,
+    status_changes,
+    with_ends_and_refusals,
+)
 
 
 class StoredHistory:
-    """The spells in a folder. A refused enrollment stays deleted, whatever arrives for it later."""
+    """The spells in a folder, bucketed by enrollment.
+
+    A refused enrollment's rows stay in the files, marked as deleted. They keep its later rows out
+    too, and come back if the refusal is corrected.
+    """
 
     def __init__(self, folder: Folder, options: ReportOptions = DEFAULTS) -> None:
+        self.folder = folder
         self._options = options
-        self._spells = KeyedTable(folder, [ENROLLMENT])
+        self._spells = BucketedTable(folder, ENROLLMENT)
 
     def last_delivery(self) -> int | None:
         """The number of the last finished delivery, if there is one."""
@@ -29,19 +40,22 @@ class StoredHistory:
 
         A stored spell is its status row plus an end. The touched enrollments are therefore
         rebuilt from their stored spells and the new rows, without going back to older exports.
+        A delivered row replaces the stored row that has its ``row_seq``.
         """
         if self._spells.has_applied(number):
             return
-        changes = status_changes(services)
+        changes, cleared = status_changes(services).drop(ENTERED_AT), []
         if self._spells.last_batch() is not None:
-            # Only a refusal deletes an enrollment, so a stored deletion stands for one.
-            status = F.when(F.col(DELETED), NOT_ADMITTED).otherwise(F.col(STATUS))
-            stored = self._spells.look_up(changes).withColumn(STATUS, status)
-            changes = stage(stored.drop(STATUS_END, DELETED).unionByName(changes.drop(ENTERED_AT)))
-        refused = changes.where(F.col(STATUS) == NOT_ADMITTED).select(ENROLLMENT).distinct()
-        hot_enrollments = find_hot_keys(changes, ENROLLMENT)[ENROLLMENT]
-        spells = close_spells(changes, hot_enrollments)
-        self._spells.upsert(number, union_all([spells, deletions(refused)]))
+            corrected = redelivered(self._spells.all_versions(), services).select(ENROLLMENT)
+            touched = stage(corrected.union(changes.select(ENROLLMENT)).distinct())
+            stored = self._spells.look_up(touched).where(F.isnotnull(ROW_SEQ))
+            unchanged = stored.join(services.select(ROW_SEQ), ROW_SEQ, "left_anti")
+            changes = stage(unchanged.drop(STATUS_END, DELETED).unionByName(changes))
+            # A correction can leave an enrollment without any row.
+            cleared.append(deletions(touched))
+        ended = with_ends_and_refusals(changes, find_hot_keys(changes, ENROLLMENT)[ENROLLMENT])
+        spells = ended.select(*HISTORY_COLUMNS, (F.col("refusals") > 0).alias(DELETED))
+        self._spells.upsert(number, union_all([spells, *cleared]))
 
     def read(self) -> DataFrame:
         """The history of all deliveries so far.

@@ -1,7 +1,8 @@
 """Jobs that bring a stored table up to date with a data folder, quarter by quarter.
 
 Run again on the same ``output_dir``, a job goes on after the last step that it finished, and takes
-in the rows that have been entered since.
+in whatever has arrived or changed since. These jobs need ``row_seq``, by which a corrected row
+replaces its earlier self, and ``entered_at``.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.columns import ENTERED_AT, ROW_SEQ
 from caretally.functions.periods import quarter_start
 from caretally.incremental.census import StoredCensus, control_totals
-from caretally.incremental.deliveries import entered_before, pending_deliveries, start_of
+from caretally.incremental.deliveries import entered_before, pending_deliveries
 from caretally.incremental.history import StoredHistory
 from caretally.incremental.visit_counts import StoredVisitCounts
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
+from caretally.sources.parquet import read_table
+from caretally.sources.schemas import ACTIVITIES, SERVICES, TableSchema
 from caretally.tables.report_tables import ReportTables
 
 
@@ -34,7 +38,7 @@ def upsert_visit_counts(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "visit_counts"
     counts = StoredVisitCounts(folder, tables.centres, options)
-    return _deliver(tables.activities, counts, options, cutoffs)
+    return _deliver(_read_export(spark, data_dir, ACTIVITIES), counts, options, cutoffs)
 
 
 def merge_service_history(
@@ -48,9 +52,8 @@ def merge_service_history(
 
     Deliveries end at the ``cutoffs``, by default the starts of the report's last two quarters.
     """
-    services = ReportTables(spark, data_dir, options).services
     history = StoredHistory(Folder.for_output(spark, output_dir) / "service_history", options)
-    return _deliver(services, history, options, cutoffs)
+    return _deliver(_read_export(spark, data_dir, SERVICES), history, options, cutoffs)
 
 
 def roll_census_forward(
@@ -59,22 +62,27 @@ def roll_census_forward(
     options: ReportOptions = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Advance the stored census from the previous quarter end to the report date.
+    """Bring the stored census to the report date, with all status rows that have arrived.
 
-    If the census of the previous quarter end is not stored yet, it is built from the status
+    If no census is stored yet, that of the previous quarter end is built first, from the status
     rows entered by then. Returns control totals per date, centre and status.
     """
     census = StoredCensus(Folder.for_output(spark, output_dir) / "daily_census")
-    tables = ReportTables(spark, data_dir, options)
+    services = _read_export(spark, data_dir, SERVICES)
+    tables = ReportTables(spark, data_dir, options, services=services)
     quarter_began = quarter_start(options.report_date)
-    if options.census_start < quarter_began:
+    if not census.exists() and options.census_start < quarter_began:
         earlier = replace(options, report_date=quarter_began - timedelta(days=1))
-        known_then = tables.services.where(entered_before(start_of(quarter_began)))
+        known_then = services.where(entered_before(quarter_began))
         census.advance(tables.under(earlier, services=known_then))
     census.advance(tables)
     return control_totals(census.read())
 
 
+def _read_export(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+    return read_table(spark, data_dir, schema.requiring(ROW_SEQ, ENTERED_AT))
+
+
 def _deliver(
     export: DataFrame,
     stored: StoredHistory | StoredVisitCounts,
@@ -83,6 +91,7 @@ def _deliver(
 ) -> DataFrame:
     if cutoffs is None:
         cutoffs = [quarter_start(options.report_date, -1), quarter_start(options.report_date)]
-    for number, delivery in pending_deliveries(export, cutoffs, stored.last_delivery()):
+    intakes = stored.folder / "intakes"
+    for number, delivery in pending_deliveries(export, intakes, cutoffs, stored.last_delivery()):
         stored.apply(number, delivery)
     return stored.read()

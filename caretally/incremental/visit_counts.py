@@ -1,19 +1,20 @@
 """The statistics that count a person or a session once a day, kept current by delivery.
 
 A late contact can displace one that was already counted, so these counts cannot simply be added
-to. Each delivery's candidates are stored, and the dates that it touches are counted again from
-the candidates of all deliveries.
+to. Each delivery's candidates are stored by month, and the dates that it touches are counted again
+from the candidates of their months. A row that is delivered again first withdraws what it booked.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ACCOUNT, CENTRE, DATE, SERVICE
+from caretally.columns import ACCOUNT, CENTRE, DATE, MONTH, ROW_SEQ, SERVICE
+from caretally.incremental.deliveries import redelivered
 from caretally.operators.grains import CENTRE_AND_SERVICE
-from caretally.operators.joins import join_null_safe
+from caretally.operators.joins import join_null_safe, union_all
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
-from caretally.sources.keyed_table import KeyedTable
+from caretally.sources.keyed_table import KeyedTable, deletions
 from caretally.statistics.contact_counts import (
     PREFERENCE,
     UNIT,
@@ -33,6 +34,7 @@ class StoredVisitCounts:
 
     def __init__(self, folder: Folder, centres: Centres, options: ReportOptions = DEFAULTS) -> None:
         folder.pin(options, "fc_450_version")
+        self.folder = folder
         self._centres = centres
         self._options = options
         self._rules = once_a_day_rules()
@@ -47,23 +49,39 @@ class StoredVisitCounts:
         """Take in a numbered delivery of activities, unless it has been taken in before."""
         if self._counts.has_applied(number):
             return
-        candidates = self._add_candidates(number, activities)
-        touched = candidates.where(F.col(DELIVERY) == number).select(DATE).distinct()
+        stored = self._add_candidates(number, activities)
+        folders = (self._candidates / f"{DELIVERY}={number}").names()
+        stored = stored.where(F.col(MONTH).isin([name.partition("=")[2] for name in folders]))
+        touched = stored.where(F.col(DELIVERY) == number).select(DATE).distinct()
         # The calendar bounds the distinct dates, however large the delivery is.
-        competing = join_null_safe(candidates, F.broadcast(touched), [DATE], "left_semi")
-        recounted = count_best(competing, CENTRE_AND_SERVICE)
-        self._counts.upsert(number, recounted)
+        competing = join_null_safe(stored, F.broadcast(touched), [DATE], "left_semi")
+        recounted = count_best(_not_withdrawn(competing), CENTRE_AND_SERVICE)
+        self._counts.upsert(number, union_all([recounted, deletions(touched)]))
 
     def read(self) -> DataFrame:
         """The counts over all deliveries so far."""
         return self._counts.read()
 
     def _add_candidates(self, number: int, activities: DataFrame) -> DataFrame:
-        """Store the delivery's candidates and return those of all deliveries."""
+        """Store the delivery's candidates and withdrawals, and return those of all deliveries."""
         contacts = countable(completed_contacts(activities), self._options)
+        month = F.coalesce(F.trunc(DATE, "month").cast("string"), F.lit("undated")).alias(MONTH)
         new = book_candidates(contacts, self._rules, self._centres).select(
-            DATE, CENTRE, SERVICE, RULE, UNIT, PREFERENCE, ACCOUNT, AMOUNT
+            ROW_SEQ, DATE, CENTRE, SERVICE, RULE, UNIT, PREFERENCE, ACCOUNT, AMOUNT, month
         )
+        reader = activities.sparkSession.read.schema(f"{new.schema.toDDL()}, {DELIVERY} bigint")
+        if self.last_delivery() is not None:
+            earlier = reader.parquet(self._candidates.path).where(F.col(DELIVERY) < number)
+            withdrawals = redelivered(earlier, activities).select(ROW_SEQ, DATE, MONTH).distinct()
+            new = union_all([new, withdrawals])
         with self._candidates.publishing() as draft:
-            new.write.parquet(f"{draft.path}/{DELIVERY}={number}")
-        return activities.sparkSession.read.schema(new.schema).parquet(self._candidates.path)
+            writer = new.hint("rebalance", MONTH).write.partitionBy(MONTH)
+            writer.parquet(f"{draft.path}/{DELIVERY}={number}")
+        return reader.parquet(self._candidates.path)
+
+
+def _not_withdrawn(stored: DataFrame) -> DataFrame:
+    """The candidates that no later delivery withdrew. A withdrawal is a row without a rule."""
+    withdrawals = stored.where(F.isnull(RULE)).groupBy(ROW_SEQ).agg(F.max(DELIVERY).alias("latest"))
+    candidates = stored.where(F.isnotnull(RULE)).join(withdrawals, ROW_SEQ, "left")
+    return candidates.where(F.col(DELIVERY) >= F.coalesce("latest", DELIVERY))

@@ -1,0 +1,38 @@
+"""A Parquet table whose months are replaced whole, so that reading it takes no join."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from caretally.columns import MONTH
+from caretally.sources.folders import Folder
+
+
+class MonthlyTable:
+    """A folder per numbered edition, with the months that it changed. It appears all at once."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder.settle()
+
+    def editions(self) -> list[int]:
+        """The numbers of the finished editions in ascending order."""
+        return sorted(map(int, self._folder.names()))
+
+    def replace(self, edition: int, months: Collection[date], rows: DataFrame) -> None:
+        """Put rows with a ``month`` in the place of the given months, which may end up empty."""
+        with self._folder.publishing() as draft:
+            written = draft / str(edition)
+            rows.write.partitionBy(MONTH).parquet(written.path)
+            rows.drop(MONTH).limit(0).write.parquet((written / "columns").path)
+            for month in months:
+                (written / f"{MONTH}={month}").create()
+
+    def read(self) -> DataFrame:
+        """The rows of each month's last edition, without the ``month``."""
+        editions = [self._folder / str(number) for number in self.editions()]
+        if not editions:
+            raise FileNotFoundError(f"{self._folder.path} holds no finished edition")
+        paths = {name: f"{folder.path}/{name}" for folder in editions for name in folder.names()}
+        reader = self._folder.spark.read
+        return reader.schema(reader.parquet(paths["columns"]).schema).parquet(*paths.values())

@@ -1,21 +1,23 @@
 """Streaming jobs over a data folder whose tables grow as files are added to them.
 
 Each call takes in the files that have arrived since the last call on the same ``output_dir``,
-and returns the stored register. Only one table is streamed. After a change to the others, or to
-the options that a register depends on, start a new register in another folder.
+and returns the stored register. The report date may move from call to call. Only one table is
+streamed: after a change to the code table or the counting rules, start anew in another folder.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretally.columns import ROW_SEQ, STATUS_START, WORKER
+from caretally.incremental.history import StoredHistory
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources import schemas
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable
 from caretally.streaming import registers
-from caretally.streaming.runner import catch_up, read_arrivals
+from caretally.streaming.runner import catch_up, drain, read_arrivals
 from caretally.tables.contacts import completed_contacts
+from caretally.tables.history import current_spells
 from caretally.tables.report_tables import ReportTables
 
 
@@ -43,7 +45,7 @@ def stream_attendance_days(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "attendance_days"
     folder.pin(options, "fc_450_version")
-    updates = registers.attendance_days(_arriving_contacts(tables), tables)
+    updates = registers.attendance_days(_arriving_contacts(tables, ROW_SEQ), tables)
     return catch_up(updates, KeyedTable(folder, registers.ATTENDANCE_KEYS))
 
 
@@ -57,7 +59,7 @@ def stream_group_sessions(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "group_sessions"
     folder.pin(options, "fc_450_version")
-    updates = registers.group_sessions(_arriving_contacts(tables), tables)
+    updates = registers.group_sessions(_arriving_contacts(tables, ROW_SEQ), tables)
     return catch_up(updates, KeyedTable(folder, registers.SESSION_KEYS))
 
 
@@ -67,13 +69,19 @@ def stream_individuals_served(
     options: ReportOptions = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Match arriving visits with known enrollments, into each year's register of people served."""
+    """Match arriving visits with known enrollments, into each year's register of people served.
+
+    All visited days are kept, so a later report date or a late admission finds its visits.
+    """
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "individuals_served"
-    folder.pin(options, "census_start", "report_date", "debug")
+    folder.pin(options, "census_start")
     updates = registers.visited_years(_arriving_contacts(tables), tables)
-    match = partial(registers.individuals_served, enrolled=registers.enrolled_years(tables))
-    return catch_up(updates, KeyedTable(folder, registers.SERVED_KEYS), match)
+    visited = catch_up(updates, KeyedTable(folder, registers.SERVED_KEYS))
+    served = registers.individuals_served(visited, registers.enrolled_years(tables))
+    register = KeyedTable(folder / "register", registers.SERVED_KEYS)
+    register.upsert_differences(served)
+    return register.read()
 
 
 def stream_enrollment_status(
@@ -82,13 +90,18 @@ def stream_enrollment_status(
     options: ReportOptions = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each enrollment's current status and time in it as status rows arrive in any order."""
-    services = read_arrivals(spark, data_dir, schemas.SERVICES)
-    folder = Folder.for_output(spark, output_dir) / "enrollment_status"
-    folder.pin(options, "report_date")
-    updates = registers.enrollment_status(services, options.report_date)
-    return catch_up(updates, KeyedTable(folder, registers.STATUS_KEYS))
+    """Keep each enrollment's current status and time in it as status rows arrive in any order.
+
+    All of an enrollment's spells are kept, so a status that starts later takes over on its day.
+    """
+    services = read_arrivals(spark, data_dir, schemas.SERVICES.requiring(ROW_SEQ))
+    history = StoredHistory(Folder.for_output(spark, output_dir) / "enrollment_status", options)
+    drain(services, history.apply, history.folder)
+    days = F.datediff(F.lit(options.report_date), STATUS_START)
+    current = current_spells(history.read(), options.report_date)
+    return current.drop(WORKER).withColumn("days_in_status", days)
 
 
-def _arriving_contacts(tables: ReportTables) -> DataFrame:
-    return completed_contacts(read_arrivals(tables.spark, tables.data_dir, schemas.ACTIVITIES))
+def _arriving_contacts(tables: ReportTables, *required: str) -> DataFrame:
+    schema = schemas.ACTIVITIES.requiring(*required)
+    return completed_contacts(read_arrivals(tables.spark, tables.data_dir, schema))

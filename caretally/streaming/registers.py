@@ -3,8 +3,6 @@
 There are no watermarks, because a row that comes late must still be counted.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +13,13 @@ from caretally.columns import (
     CENTRE,
     DATE,
     DAYS,
-    ENROLLMENT,
     FISCAL_YEAR,
     MINUTES,
     MONTH,
     PARTICIPANT,
     ROW_SEQ,
-    SERVICE,
     SESSION,
     STAFF,
-    STATUS,
-    STATUS_START,
     UNITS,
     VALUE,
 )
@@ -33,19 +27,16 @@ from caretally.functions.aggregates import total
 from caretally.functions.periods import fiscal_year, fiscal_year_start, months_left_in_fiscal_year
 from caretally.operators import day_sets
 from caretally.operators.joins import union_all
-from caretally.sources.keyed_table import DELETED
-from caretally.sources.parquet import stage
 from caretally.statistics import contact_counts
 from caretally.statistics.rules import AMOUNT
 from caretally.tables.contacts import countable, is_group, is_registered
-from caretally.tables.history import ACTIVE, NOT_ADMITTED, order_in_enrollment, status_changes
+from caretally.tables.history import ACTIVE
 from caretally.tables.report_tables import ReportTables
 
 COUNT_KEYS = (DATE, CENTRE, ACCOUNT)
 ATTENDANCE_KEYS = (DATE, CENTRE, PARTICIPANT)
 SESSION_KEYS = (DATE, CENTRE, SESSION)
 SERVED_KEYS = (FISCAL_YEAR, CENTRE, PARTICIPANT)
-STATUS_KEYS = (ENROLLMENT,)
 
 # Over how many tasks the copies of one attendance are spread before they meet in one.
 ATTENDANCE_SALTS = 256
@@ -111,13 +102,13 @@ def visited_years(contacts: DataFrame, tables: ReportTables) -> DataFrame:
 
 
 def enrolled_years(tables: ReportTables) -> DataFrame:
-    """The days on which each person was enrolled in a centre, staged once for all batches."""
+    """The days on which each person was enrolled in a centre, per fiscal year."""
     enrolled = tables.census_days(ACTIVE).where(tables.centres.reporting("455"))
-    return stage(_year_of_sets(enrolled, "enrolled"))
+    return _year_of_sets(enrolled, "enrolled")
 
 
 def individuals_served(visited: DataFrame, enrolled: DataFrame) -> DataFrame:
-    """The first, last and number of days both visited and enrolled, for a batch of updated keys.
+    """The first, last and number of days on which a person was both visited and enrolled.
 
     The two sides meet only after they are reduced to one row per key, so no key can be hot.
     """
@@ -136,23 +127,6 @@ def individuals_served(visited: DataFrame, enrolled: DataFrame) -> DataFrame:
     )
 
 
-def enrollment_status(services: DataFrame, report_date: date) -> DataFrame:
-    """Each enrollment's latest spell up to the report date; a refusal deletes it for good."""
-    refused = F.col(STATUS).eqNullSafe(NOT_ADMITTED)
-    spell = F.struct(ROW_SEQ, PARTICIPANT, CENTRE, SERVICE, STATUS, STATUS_START)
-    return (
-        status_changes(services)
-        .where(refused | (F.col(STATUS_START) <= report_date))
-        .groupBy(*STATUS_KEYS)
-        .agg(
-            F.max_by(spell, F.struct(*order_in_enrollment())).alias("latest"),
-            F.bool_or(refused).alias(DELETED),
-        )
-        .select(*STATUS_KEYS, "latest.*", DELETED)
-        .withColumn("days_in_status", F.datediff(F.lit(report_date), STATUS_START))
-    )
-
-
 def _year_of_sets(sets: DataFrame, name: str) -> DataFrame:
     """One row per person, centre and fiscal year, with an array of its twelve months' sets."""
     months = ", ".join(f"bit_or({DAYS}) FILTER (WHERE to_go = {n})" for n in reversed(range(12)))

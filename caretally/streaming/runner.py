@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable
 from caretally.sources.parquet import read_stored
 from caretally.sources.schemas import TableSchema
@@ -31,28 +32,29 @@ def read_arrivals(spark: SparkSession, data_dir: str, schema: TableSchema) -> Da
     return reader.parquet(pattern)
 
 
-def catch_up(
-    updates: DataFrame,
-    table: KeyedTable,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Upsert a streaming aggregate until no new file is left, and return the stored table.
+def catch_up(updates: DataFrame, table: KeyedTable) -> DataFrame:
+    """Upsert a streaming aggregate until no new file is left, and return the stored table."""
 
-    ``finish`` turns each batch of updated aggregates into the rows to store. Progress and state
-    are kept in the table's folder, so the next call goes on from there.
-    """
-
-    def upsert(rows: DataFrame, batch: int) -> None:
+    def upsert(batch: int, rows: DataFrame) -> None:
         if table.has_applied(batch):
             # The job stopped between storing and recording the batch; only its state is missing.
             rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, finish(rows))
+            table.upsert(batch, rows)
+
+    drain(updates, upsert, table.folder)
+    return table.read()
 
+
+def drain(updates: DataFrame, apply: Callable[[int, DataFrame], None], folder: Folder) -> None:
+    """Hand numbered batches to ``apply`` until no new file is left. One may come a second time.
+
+    Progress and state are kept in the folder, so the next call goes on from there.
+    """
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", (table.folder / "progress").path)
+        .foreachBatch(lambda rows, batch: apply(batch, rows))
+        .option("checkpointLocation", (folder / "progress").path)
         .trigger(availableNow=True)
     )
     with _state_settings(updates.sparkSession):
@@ -61,7 +63,6 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-    return table.read()
 
 
 @contextmanager

@@ -3,16 +3,23 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from caretally.columns import ACCOUNT, DATE, ENROLLMENT, STATUS_END
 from caretally.incremental.census import StoredCensus
 from caretally.incremental.history import StoredHistory
-from caretally.incremental.queries import merge_service_history
+from caretally.incremental.queries import (
+    merge_service_history,
+    roll_census_forward,
+    upsert_visit_counts,
+)
 from caretally.incremental.visit_counts import StoredVisitCounts
+from caretally.ingest.queries import standardize_raw_exports
 from caretally.options import DEFAULTS
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable
+from caretally.sources.monthly_table import MonthlyTable
 from caretally.tables.report_tables import ReportTables
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -132,11 +139,98 @@ def test_census_rewrites_only_changed_months_and_survives_a_stop(spark, tmp_path
     census = StoredCensus(Folder(spark, tmp_path))
     census.advance(ReportTables(spark, data, EARLIER))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(MonthlyTable, "replace", stop)
         census.advance(ReportTables(spark, data))
     assert max(values(census.read(), DATE)) == (EARLIER.report_date,)
 
     census.advance(ReportTables(spark, data))
     assert_same_rows(census.read(), defined("daily_census", data))
-    rewritten = spark.read.parquet(f"{tmp_path}/days/changes/batch=20251231").where("NOT deleted")
-    assert min(values(rewritten, DATE)) == (day("2025-09-01"),)
+    rewritten = sorted(folder.name for folder in tmp_path.glob("days/2/month=*"))
+    assert rewritten == [f"month=2025-{month:02}-01" for month in (9, 10, 11, 12)]
+
+
+def test_census_of_the_same_date_takes_a_late_discharge_and_a_new_start(spark, tmp_path):
+    services = [status("Active", "2025-01-01")]
+    data = write_tables(tmp_path / "data", participants=[person()], services=services)
+
+    def days(options=DEFAULTS):
+        return roll_census_forward(spark, data, options, str(tmp_path)).count()
+
+    assert days() == 365
+    deliver(data, "services", [status("Inactive", "2025-02-01", row_seq=2)])
+    assert days() == days() == 31
+    assert len(list(tmp_path.glob("daily_census/days/[0-9]*"))) == 3
+    assert days(replace(DEFAULTS, census_start=day("2025-01-22"))) == 10
+    stored = StoredCensus(Folder(spark, tmp_path / "daily_census")).read()
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_taken_in_whatever_their_entry_times(spark, tmp_path):
+    codes = listed(CLINIC_CENTRE, "450")
+    data, output = write_tables(tmp_path / "data", statistical_codes=codes), str(tmp_path / "out")
+    year = timedelta(days=365)
+    future, equal, older = LONG_AGO + 32 * year, LONG_AGO, LONG_AGO - year
+    for stamps in [{1: LONG_AGO, 2: future}, {3: equal, 4: older, 5: future}]:
+        rows = {f"2025-01-0{n}": {"row_seq": n, "entered_at": at} for n, at in stamps.items()}
+        deliver(data, "services", [status("Active", on, **row) for on, row in rows.items()])
+        visits = [contact(on, centre=CLINIC_CENTRE, **row) for on, row in rows.items()]
+        deliver(data, "activities", visits)
+        for job in (merge_service_history, upsert_visit_counts):
+            assert_same_rows(job(spark, data, output_dir=output), defined(job.__name__, data))
+
+
+def test_stopped_intake_goes_on_and_a_finished_one_is_not_repeated(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", services=awkward_tables(seed=6)["services"])
+    apply = StoredHistory.apply
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StoredHistory, "apply", lambda *args: (stop if args[1] else apply)(*args))
+        merge_service_history(spark, data, output_dir=str(tmp_path))
+    for _ in range(2):
+        history = merge_service_history(spark, data, output_dir=str(tmp_path), cutoffs=[])
+        assert len(list(tmp_path.glob("service_history/changes/batch=*"))) == 3
+    assert_same_rows(history, defined("service_history", data))
+
+
+def test_a_raw_export_sent_again_doubles_nothing(spark, tmp_path):
+    raw, data = write_tables(tmp_path / "raw"), str(tmp_path / "data")
+    rows = as_table("services", [status("Active", "2025-01-01"), status("Inactive", "2025-02-01")])
+    for _ in range(2):
+        file = f"{raw}/services.parquet/part-0.parquet"
+        pq.write_table(rows.drop_columns(["row_seq", "entered_at"]), file)
+        standardize_raw_exports(spark, raw, data)
+        history = merge_service_history(spark, data, output_dir=str(tmp_path), cutoffs=[])
+    ends = [(0, day("2025-02-01")), (1, DEFAULTS.open_end)]
+    assert values(history, "row_seq", STATUS_END) == ends
+
+
+def test_corrected_rows_replace_their_earlier_selves(spark, tmp_path):
+    first, second = awkward_tables(seed=7), awkward_tables(seed=8)
+    data = write_tables(tmp_path / "data", **first)
+    for name, job in [("services", merge_service_history), ("activities", upsert_visit_counts)]:
+        job(spark, data, output_dir=str(tmp_path), cutoffs=[])
+        rows = as_table(name, first[name]).to_pylist()
+        for at in range(0, min(len(rows), len(second[name])), 2):
+            rows[at] = second[name][at] | {"row_seq": rows[at]["row_seq"]}
+        deliver(data, name, rows[::2])
+        corrected = write_tables(tmp_path / f"corrected_{name}", **first | {name: rows})
+        stored = job(spark, data, output_dir=str(tmp_path), cutoffs=[])
+        assert_same_rows(stored, defined(job.__name__, corrected))
+
+
+def test_one_day_is_recounted_from_its_own_month_alone(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", statistical_codes=listed(CLINIC_CENTRE, "450"))
+    counts = StoredVisitCounts(Folder(spark, tmp_path), ReportTables(spark, data).centres)
+    year = [contact(f"2025-{month:02}-05", centre=CLINIC_CENTRE) for month in range(1, 13)]
+    counts.apply(0, spark.createDataFrame(as_table("activities", year)))
+    upsert = KeyedTable.upsert
+
+    def upsert_with_other_months_unreadable(*args):
+        for file in tmp_path.glob("candidates/delivery=0/month=*/part-*"):
+            if file.parent.name != "month=2025-03-01":
+                file.write_text("corrupted on purpose, for the test")
+        upsert(*args)
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_with_other_months_unreadable)
+    late = contact("2025-03-05", participant="P2", centre=CLINIC_CENTRE, row_seq=13)
+    counts.apply(1, spark.createDataFrame(as_table("activities", [late])))
+    assert values(counts.read().where("value = 2"), DATE) == [(day("2025-03-05"),)] * 2

@@ -12,9 +12,11 @@ from tests.support import (
     SUPPORT_CENTRE,
     assert_same_rows,
     contact,
+    day,
     defined,
     deliver,
     listed,
+    values,
     write_tables,
 )
 
@@ -60,3 +62,25 @@ def test_visits_without_any_enrollment_serve_nobody(spark, tmp_path):
     for position in (1, 2):
         deliver(data, "activities", [contact("2025-01-01", row_seq=position)])
         assert STREAMS["stream_individuals_served"](spark, data, output_dir=data).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["stream_enrollment_status", "stream_individuals_served"])
+def test_register_moves_to_a_later_report_date_without_a_replay(spark, awkward_dir, tmp_path, name):
+    earlier = ReportOptions(report_date=day("2025-09-30"))
+    before = values(STREAMS[name](spark, awkward_dir, earlier, str(tmp_path)))
+    after = STREAMS[name](spark, awkward_dir, output_dir=str(tmp_path))
+    assert_same_rows(after, defined(name, awkward_dir))
+    assert before != values(after)
+    assert len(list(tmp_path.glob("*/progress/commits/[0-9]*"))) == 1
+
+
+def test_batch_and_stream_agree_on_a_column_that_only_newer_files_have(spark, tmp_path):
+    data = str(tmp_path)
+    deliver(data, "statistical_codes", listed(SUPPORT_CENTRE, "512"))
+    deliver(data, "activities", [contact("2025-01-01")], without=["activity_assessment"])
+    note = "Assessment Complete/Outcome"
+    deliver(data, "activities", [contact("2025-01-02", activity_assessment=note, row_seq=2)])
+    streamed = STREAMS["stream_activity_counts"](spark, data)
+    counted = all_jobs()["assessment_outcomes"](spark, data).where("grain = 'centre'")
+    expected = [(day("2025-01-02"), SUPPORT_CENTRE, "512 80 12", 1)]
+    assert values(counted, *streamed.columns) == values(streamed) == expected
