@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.analysis import caseload, forecast, indicators, targets, waits, year_to_date
+from caretally.analysis import (
+    caseload,
+    clients,
+    forecast,
+    indicators,
+    pathways,
+    targets,
+    waits,
+    year_to_date,
+)
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import publish_tables, stage
@@ -102,9 +111,58 @@ def caseload_projection(
 
 
 def year_end_forecast(
-    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    steepest_growth: float = forecast.STEEPEST_GROWTH,
 ) -> DataFrame:
     """Forecast each centre's monthly visits to the year's end, and log the held-out error."""
-    forecasts = stage(forecast.forecast_visits(ReportTables(spark, data_dir, options)))
+    tables = ReportTables(spark, data_dir, options)
+    forecasts = stage(forecast.forecast_visits(tables, steepest_growth))
     forecast.report_errors(forecasts)
     return forecasts
+
+
+def client_year_summary(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """Each person's fiscal year: days in service and waiting, visits, hours and rank by use."""
+    return clients.client_years(ReportTables(spark, data_dir, options))
+
+
+def shared_clients(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """How many individuals each pair of centres serves in common in a fiscal year."""
+    return clients.shared_clients(ReportTables(spark, data_dir, options))
+
+
+def referral_outcomes(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """Each quarter's referrals followed to admission, refusal or withdrawal."""
+    return pathways.referral_outcomes(ReportTables(spark, data_dir, options))
+
+
+def length_of_stay_curve(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """The share of each centre's stays that go on, by days since admission."""
+    return pathways.length_of_stay_curve(ReportTables(spark, data_dir, options))
+
+
+def readmissions(
+    spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
+) -> DataFrame:
+    """For every discharge: whether the person is still in care, and when they are admitted next."""
+    return pathways.readmissions(ReportTables(spark, data_dir, options))
+
+
+def idle_enrollments(
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    idle_limit: int = pathways.IDLE_DAYS,
+) -> DataFrame:
+    """The enrollments that are active but long without a visit, so that they can be closed."""
+    return pathways.idle_enrollments(ReportTables(spark, data_dir, options), idle_limit)

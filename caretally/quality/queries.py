@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.columns import ENTERED_AT
 from caretally.options import DEFAULTS, ReportOptions
-from caretally.quality import consistency, faults, visit_matching
+from caretally.quality import audit_trail, consistency, faults, visit_matching
 from caretally.sources.csv_files import write_csv
 from caretally.sources.folders import Folder
-from caretally.sources.parquet import publish_tables, stage
+from caretally.sources.parquet import publish_tables, read_table, stage
+from caretally.sources.schemas import ACTIVITIES
 from caretally.tables.report_tables import ReportTables
 
 
@@ -17,6 +19,18 @@ def input_faults(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return faults.list_faults(publish_tables(faulty, output))
 
 
+def activity_audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store what each activity adds to which reported figure, or why it counts nowhere."""
+    trail = audit_trail.trace_activities(ReportTables(spark, data_dir, options))
+    stored = publish_tables({"activity_audit_trail": trail}, Folder.for_output(spark, output_dir))
+    return stored["activity_audit_trail"]
+
+
 def submission_edit_checks(
     spark: SparkSession,
     data_dir: str,
@@ -77,4 +91,6 @@ def late_entry_restatement(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
 ) -> DataFrame:
     """How much late data entry has changed each quarter's visits and people since it closed."""
-    return visit_matching.late_entry_restatement(ReportTables(spark, data_dir, options))
+    activities = read_table(spark, data_dir, ACTIVITIES.requiring(ENTERED_AT))
+    tables = ReportTables(spark, data_dir, options, activities=activities)
+    return visit_matching.late_entry_restatement(tables)

@@ -40,16 +40,18 @@ class Rule:
     amount: Column
 
 
+def applies(rule: Rule, centres: Centres) -> Column:
+    """The rule takes the row, and the row's centre reports its statistic."""
+    return centres.reporting(*rule.listed_as) & rule.takes if rule.listed_as else rule.takes
+
+
 def match_rules(rows: DataFrame, rules: Sequence[Rule], centres: Centres) -> DataFrame:
     """Repeat each row for every rule that takes it, with that rule's position as ``rule``."""
-    applies = [
-        centres.reporting(*rule.listed_as) & rule.takes if rule.listed_as else rule.takes
-        for rule in rules
-    ]
+    verdicts = [applies(rule, centres) for rule in rules]
     if len(rules) == 1:
-        return rows.where(applies[0]).withColumn(RULE, F.lit(0))
+        return rows.where(verdicts[0]).withColumn(RULE, F.lit(0))
     return (
-        rows.withColumn("verdicts", F.array(*applies))
+        rows.withColumn("verdicts", F.array(*verdicts))
         .select("*", F.posexplode("verdicts").alias(RULE, "applies"))
         .where("applies")
     )

@@ -46,36 +46,49 @@ def is_direct_care() -> Column:
 
 
 def completed_contacts(activities: DataFrame) -> DataFrame:
-    """Registered visits and unregistered interactions together, so that one scan serves both.
+    """Registered visits and unregistered interactions together, so that one scan serves both."""
+    return with_adjusted_numbers(activities.where(is_completed() & is_reported_contact()))
+
+
+def is_completed() -> Column:
+    """The activity took place."""
+    return F.col("activity_status") == COMPLETED
+
+
+def is_reported_contact() -> Column:
+    """The activity is a reportable kind of visit, or a funded contact with someone unregistered."""
+    is_visit = is_reportable() & (
+        F.col(ACTIVITY_TYPE).isin(*VISIT_TYPES) | is_group() | (F.col(CENTRE) == MEALS_CENTRE)
+    )
+    return (is_registered() & is_visit) | (~is_registered() & is_funded())
+
+
+def with_adjusted_numbers(activities: DataFrame) -> DataFrame:
+    """Activities with the durations that count, and with NaN as null.
 
     A registered person's ride that was noted as too short is lengthened so that it counts.
     Without a centre it cannot be told whether a visit was a ride, and its duration is unknown.
     """
     centre, minutes, registered = F.col(CENTRE), F.col(MINUTES), is_registered()
-    is_visit = is_reportable() & (
-        F.col(ACTIVITY_TYPE).isin(*VISIT_TYPES) | is_group() | (centre == MEALS_CENTRE)
-    )
     is_short_ride = (centre == TRANSPORT_CENTRE) & (minutes < SHORT_VISIT_MINUTES)
     adjusted_minutes = (
         F.when(~registered, minutes)
         .when(is_short_ride, SHORT_VISIT_MINUTES + 1)
         .when(centre.isNotNull(), minutes)
     )
-    is_completed = F.col("activity_status") == COMPLETED
-    return (
-        activities.where(is_completed & ((registered & is_visit) | (~registered & is_funded())))
-        .withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in (MINUTES, UNITS, STAFF)})
-        .withColumn(MINUTES, adjusted_minutes)
-    )
+    numbers = {name: F.expr(f"nanvl({name}, NULL)") for name in (MINUTES, UNITS, STAFF)}
+    return activities.withColumns(numbers).withColumn(MINUTES, adjusted_minutes)
 
 
 def countable(contacts: DataFrame, options: ReportOptions) -> DataFrame:
-    """Leave out registered visits that are too short, unless the options count all of them.
+    """Leave out registered visits that are too short, unless the options count all of them."""
+    return contacts.where(is_countable(options))
 
-    Rides always count, and so do visits whose time was not noted.
-    """
+
+def is_countable(options: ReportOptions) -> Column:
+    """The contact is long enough. Rides always are, and so are visits whose time was not noted."""
     if options.fc_450_version == "verB":
-        return contacts
+        return F.lit(True)
     minutes = F.col(MINUTES)
     long_enough = (minutes > SHORT_VISIT_MINUTES) | (minutes == 0) | minutes.isNull()
-    return contacts.where(long_enough | (F.col(CENTRE) == TRANSPORT_CENTRE) | ~is_registered())
+    return long_enough | (F.col(CENTRE) == TRANSPORT_CENTRE) | ~is_registered()

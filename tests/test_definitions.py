@@ -24,6 +24,8 @@ SPLITTING_HOT_KEYS = [
     "visits_outside_enrollment",
     "first_visit_after_admission",
     "merge_service_history",
+    "readmissions",
+    "idle_enrollments",
 ]
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +10,8 @@ from caretally.columns import ACCOUNT, QUARTER_END, VALUE
 from caretally.options import DEFAULTS, RULE_CHOICES, ReportOptions
 from caretally.plans import report
 from caretally.plans import queries as plans
-from caretally.quality.queries import input_faults, submission_edit_checks
+from caretally.plans.prepare import open_prepared
+from caretally.quality.queries import input_faults, late_entry_restatement, submission_edit_checks
 from caretally.sources.schemas import MissingColumnError
 from caretally.tables import history
 from caretally.tables.report_tables import ReportTables
@@ -123,6 +125,38 @@ def test_report_from_prepared_tables_keeps_their_dates(spark, awkward_dir, tmp_p
     assert pq.read_table(tmp_path / "preparation.parquet")["undated_spells"][0].as_py() > 0
 
 
+def test_debug_option_is_warned_of_in_both_stages(spark, data, tmp_path, caplog):
+    plans.prepare_reporting_tables(spark, data, replace(DEFAULTS, debug=True), str(tmp_path / "a"))
+    assert "The debug option cuts the history" in caplog.text
+    open_prepared(spark, str(tmp_path / "a"))
+    assert "was prepared with the debug option" in caplog.text
+
+
+def test_later_stages_need_all_prepared_tables(spark, data, tmp_path):
+    with pytest.raises(FileNotFoundError, match="service_history, .*daily_census"):
+        plans.report_from_prepared_tables(spark, data, output_dir=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_jobs_that_need_entry_times_say_so(spark, data):
+    drop_columns(data, "activities", ["entered_at"])
+    with pytest.raises(MissingColumnError, match="activities .* entered_at"):
+        late_entry_restatement(spark, data)
+
+
+def test_own_mapping_columns_reach_the_service_list(spark, data, tmp_path):
+    path = f"{data}/functional_centre_mapping.parquet/part-0.parquet"
+    own = {"Cost `ctr.` no": [" 7, a "], "value": [5], "funder_service_name": ["ours"]}
+    mapping = pq.read_table(path)
+    pq.write_table(pa.table(dict(zip(mapping.column_names, mapping.columns)) | own), path)
+    summary = plans.full_report_run(spark, data, output_dir=str(tmp_path / "out"))
+
+    assert set(values(summary.where("output = 'service_list'"), "value_total")) == {(None,)}
+    written = read_csv_records(tmp_path / "out/service_list")[0]
+    expected = {"Cost `ctr.` no": " 7, a ", "value": "5", "mapping_funder_service_name": "ours"}
+    assert dict(list(written.items())[-3:]) == expected
+
+
 def test_debug_option_cuts_the_history_to_its_tail(spark, large_dir):
     spells = ReportTables(spark, large_dir, replace(DEFAULTS, debug=True)).history.toArrow()
     assert spells.num_rows == history.DEBUG_SPELLS
