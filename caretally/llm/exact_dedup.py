@@ -117,7 +117,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     first = match_batch(upper)
     snapshot = Snapshot.create(upper, first, Folder.scratch(docs.sparkSession).path)
     matched = stage(first.union(match_batch(lower, [snapshot])))
-    grouped = matched.withColumn("group", F.concat_ws(":", F.hex("digest"), "keep_id"))
+    keeper = F.concat_ws("", "keep_id").cast("binary")
+    grouped = matched.withColumn("group", F.concat("digest", keeper))
     sizes = stage(grouped.groupBy("group").count().where("count > 1"))
     return lookup(grouped, sizes, "group", "left").select(
         "doc_id",

@@ -17,6 +17,8 @@ from caretally.llm.hyperminhash import BUCKETS, Sketches
 # falls this many standard deviations short about as rarely.
 MISS_PROBABILITY = 1e-5
 ESTIMATE_DEVIATIONS = 5
+# In a smaller set a few hashes that share a register can spoil the estimate, so it is not asked.
+FEWEST_ESTIMATED_SHINGLES = 16
 
 TILE_KEY = ("bucket", "low_block", "high_block")
 TILE_COLUMNS = (
@@ -84,11 +86,11 @@ class _Tile:
 
     def __init__(self, rows: list[tuple], similarity: Similarity) -> None:
         _, low_block, high_block, self._band = rows[0][:4]
-        blocks, _, components, sizes, sketches = list(zip(*rows))[4:9]
+        blocks, _, components, self._sizes, sketches = list(zip(*rows))[4:9]
         self._rows, self._similarity = rows, similarity
         self._sides = np.arange(len(rows)) if low_block == high_block else np.array(blocks)
         self._components = np.array(components)
-        self._sketches = Sketches(sketches, sizes)
+        self._sketches = Sketches(sketches, self._sizes)
 
     def promising_rows(self) -> list[tuple]:
         promising = np.zeros(len(self._rows), bool)
@@ -115,7 +117,7 @@ class _Tile:
     def _partners(self, one: int) -> np.ndarray:
         apart = (self._components != self._components[one]) & (self._sides != self._sides[one])
         others = one + 1 + np.flatnonzero(apart[one + 1 :])
-        if len(others):
+        if len(others) and self._sizes[one] >= FEWEST_ESTIMATED_SHINGLES:
             others = others[self._sketches.jaccard(one, others) >= self._similarity.lowest_estimate]
         if len(others) and self._band is not None:
             # A pair meets in every band that it shares, and is dealt with in the first.
