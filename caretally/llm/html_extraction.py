@@ -71,15 +71,14 @@ def labelled_states(forest: Forest, evidence: Evidence) -> np.ndarray:
     """The state of every node, as the labels in the markup give it.
 
     A node without any content is boilerplate. Of the others, those within an element that is
-    labelled as content or holds nothing else are content, and the rest are the frame.
+    labelled as content are content, and the rest are the frame.
     """
     is_labelled = np.zeros(len(forest.tags) + 1, bool)
     for node, (parent, attributes) in enumerate(zip(forest.parents, forest.attributes)):
         label = attributes.get(LABEL)
         is_labelled[node] = is_labelled[parent] if label is None else label == "content"
-    trees, is_text = evidence.trees, evidence.text_shares > 0
-    held = trees.subtree_sums(is_labelled[:-1] & is_text)
-    is_within = trees.path_sums(is_labelled[:-1] | (held == trees.subtree_sums(is_text))) > 0
+    held = evidence.trees.subtree_sums(is_labelled[:-1] & (evidence.text_shares > 0))
+    is_within = evidence.trees.path_sums(is_labelled[:-1]) > 0
     return np.select([held == 0, is_within], [BOILERPLATE, CONTENT], FRAME)
 
 

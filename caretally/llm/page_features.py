@@ -56,79 +56,112 @@ _SHORT_TEXT = 200
 _NO_HINT, _CONTENT, _PERIPHERY, _ARTICLE_HEAD, _HIDDEN = range(5)
 _NO_LANDMARK, _ITSELF, _ABOVE, _INSIDE, _NEXT_BEFORE, _NEXT_AFTER, _BEFORE, _AFTER = range(8)
 _VALUES_PER_FEATURE = 8 * len(_KINDS)
-_FEATURES_PER_NODE = 19
+_FEATURES_PER_NODE = 20
 N_FEATURES = _FEATURES_PER_NODE * _VALUES_PER_FEATURE
 
 
 def evidence_of(forest: Forest) -> Evidence:
     """The features of every node of a forest."""
-    trees = Trees(np.array(forest.parents), np.array(forest.depths))
-    root = trees.levels[0][trees.tree_of]
-    kind = np.array([_KIND_OF_TAG.get(tag, 0) for tag in forest.tags])
-    hint = np.array([_hint(found) if found else _NO_HINT for found in forest.attributes])
-    own_chars = np.array([len(text.strip()) for text in forest.texts])
-    own_linked = np.minimum(forest.linked_chars, own_chars)
-    has_cue = [0 < len(t) < _SHORT_TEXT and bool(_CUES.search(t.lower())) for t in forest.texts]
-
-    def is_kind(*names: str) -> np.ndarray:
-        return np.isin(kind, [_KIND[name] for name in names])
-
-    # Prose counts for less with every mark of the periphery above it.
-    marks = is_kind("margin", "header", "form", "control") | np.isin(hint, (_PERIPHERY, _HIDDEN))
-    is_declared = is_kind("article", "main") | (hint == _CONTENT)
-    marks_above, declared_above = trees.path_sums(np.column_stack([marks, is_declared])).T
-    standing = 0.01 ** np.minimum(marks_above, 9) * np.where(declared_above > 0, 20, 1)
-    own_prose = (own_chars - own_linked) * standing
-    own = own_chars, own_linked, own_prose, own_chars > 0, own_chars * has_cue, is_kind("control")
-    chars, linked, prose, runs, cued, controls = trees.subtree_sums(np.column_stack(own)).T
-    nested = np.column_stack([is_kind("box", "section", "article"), is_kind("article")])
-    boxes, articles = trees.subtree_sums(nested).T.astype(int)
-
-    title_scores = np.select([is_kind("title"), is_kind("heading")], [1, 0.1]) * standing
-    title = _best_of_page(trees, title_scores * (chars > linked))
-    to_title = _relation(trees, title)
-    is_prose = is_kind("text", "title", "heading", "paragraph", "list", "item")
-    holders = _holders(trees, is_prose | is_kind("section") & (hint == _NO_HINT), runs)
-    held = np.bincount(holders, own_prose, len(kind))
-    near_title = np.isin(to_title, (_ABOVE, _NEXT_AFTER))
-    core = _best_of_page(trees, held * np.where(near_title, 8, 1))
-    to_core = _relation(trees, core)
-    holds_both = np.isin(to_core, (_ITSELF, _ABOVE)) & np.isin(to_title, (_ABOVE, _NO_LANDMARK))
-    story = _best_of_page(trees, holds_both * (trees.depths + 1))
-    to_story = _relation(trees, story)
-
-    size = np.digitize(chars, [1, 20, 50, 120, 300, 1000])
-    links = np.digitize(linked / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
-    parts = np.digitize(runs, [1, 2, 3, 6])
-    declared = np.select([declared_above > 0, trees.subtree_sums(is_declared)[root] > 0], [2, 1])
-    cues = np.digitize(cued / np.maximum(chars, 1), [0.01, 0.3])
-    share = np.digitize(prose / np.maximum(prose[root], 1e-30), [0.001, 0.02, 0.1, 0.3, 0.6, 0.9])
-    core_standing = np.minimum(marks_above[core], 2).astype(int) * 2 + (declared_above[core] > 0)
+    nodes = _Nodes(forest)
+    features = np.column_stack(_features(nodes))
+    numbered = features + _VALUES_PER_FEATURE * np.arange(_FEATURES_PER_NODE)
+    return Evidence(nodes.trees, numbered, nodes.own_chars / np.maximum(nodes.chars[nodes.root], 1))
+
+
+class _Nodes:
+    """Each node's markup, totals over the text below it, and the three landmarks of its page.
+
+    The title is the most prominent heading, the core is the box that directly holds the most
+    prose, and the story is the smallest element around both.
+    """
+
+    def __init__(self, forest: Forest) -> None:
+        self.trees = trees = Trees(np.array(forest.parents), np.array(forest.depths))
+        self.root = trees.levels[0][trees.tree_of]
+        self.kind = np.array([_KIND_OF_TAG.get(tag, 0) for tag in forest.tags])
+        self.hint = np.array([_hint(found) if found else _NO_HINT for found in forest.attributes])
+        self.is_prose = self.is_kind("text", "title", "heading", "paragraph", "list", "item")
+        self.is_marginal = self.is_kind("margin", "header", "form", "control")
+        self.is_marginal |= np.isin(self.hint, (_PERIPHERY, _HIDDEN))
+        self.is_declared = self.is_kind("article", "main") | (self.hint == _CONTENT)
+        self.margins_above = trees.path_sums(self.is_marginal)
+        self.in_declared = trees.path_sums(self.is_declared) > 0
+
+        self.own_chars = np.array([len(text.strip()) for text in forest.texts])
+        own_linked = np.minimum(forest.linked_chars, self.own_chars)
+        has_cue = [0 < len(t) < _SHORT_TEXT and bool(_CUES.search(t.lower())) for t in forest.texts]
+        # Prose counts for less within every marginal element, and for more within declared content.
+        standing = 0.01 ** np.minimum(self.margins_above, 9) * np.where(self.in_declared, 20, 1)
+        own_prose = (self.own_chars - own_linked) * standing
+        own = np.column_stack([self.own_chars, own_linked, own_prose, self.own_chars * has_cue])
+        self.chars, self.linked, self.prose, self.cued = trees.subtree_sums(own).T
+        self.runs = trees.subtree_sums(self.own_chars > 0)
+
+        prominence = np.select([self.is_kind("title"), self.is_kind("heading")], [1, 0.1])
+        title = _best_of_page(trees, prominence * standing * (self.chars > self.linked))
+        self.to_title = _relation(trees, title)
+        passes_up = self.is_prose | self.is_kind("section") & (self.hint == _NO_HINT)
+        held = np.bincount(_holders(trees, passes_up, self.runs), own_prose, len(own_prose))
+        near_title = np.isin(self.to_title, (_ABOVE, _NEXT_AFTER))
+        self.core = _best_of_page(trees, held * np.where(near_title, 8, 1))
+        self.to_core = _relation(trees, self.core)
+        around_both = np.isin(self.to_core, (_ITSELF, _ABOVE))
+        around_both &= np.isin(self.to_title, (_ABOVE, _NO_LANDMARK))
+        self.story = _best_of_page(trees, around_both * (trees.depths + 1))
+        self.to_story = _relation(trees, self.story)
+
+    def is_kind(self, *names: str) -> np.ndarray:
+        return np.isin(self.kind, [_KIND[name] for name in names])
+
+    def holds(self, chosen: np.ndarray) -> np.ndarray:
+        return self.trees.subtree_sums(chosen) > 0
+
+    def share(self, chars: np.ndarray, steps: list[float]) -> np.ndarray:
+        return np.digitize(chars / np.maximum(self.chars, 1), steps)
+
+
+def _features(nodes: _Nodes) -> list[np.ndarray]:
+    """Small numbers per node. Most pair a trait with one of the eight relations to a landmark."""
+    trees, chars, to_core, to_story = nodes.trees, nodes.chars, nodes.to_core, nodes.to_story
+    links = nodes.share(nodes.linked, [0.01, 0.2, 0.5, 0.8])
+    boxes = trees.subtree_sums(nodes.is_kind("box", "section", "article"))
+    articles = np.digitize(trees.subtree_sums(nodes.is_kind("article")), [1, 2])
+    prose_share = nodes.prose / np.maximum(nodes.prose[nodes.root], 1e-30)
+    with_core = [
+        nodes.hint,
+        nodes.kind,
+        nodes.to_title,
+        nodes.is_marginal,
+        nodes.holds(nodes.is_kind("control")),
+        (np.digitize(nodes.margins_above, [1, 2]) * 2 + nodes.in_declared)[nodes.core],
+        np.select([nodes.in_declared, nodes.holds(nodes.is_declared)[nodes.root]], [2, 1]),
+        np.digitize(prose_share, [0.001, 0.02, 0.1, 0.3, 0.6, 0.9]),
+        to_story * 2 + (chars == chars[nodes.story]),
+    ]
+    holds_menu = nodes.holds((links >= 3) & ~nodes.is_prose)
+    clutter = holds_menu * 4 + nodes.holds(nodes.is_marginal) * 2 + (nodes.cued > 0)
+    with_story = [
+        clutter * 2 + nodes.in_declared,
+        nodes.share(chars[nodes.core], [0.3, 0.6, 0.8, 0.95, 1]),
+    ]
     # The mix of text in an element around the core says nothing about that element.
-    mix = np.where(to_core == _ABOVE, 0, 1 + is_prose)
-    features = [
-        kind,
-        hint,
-        hint * 8 + to_core,
-        kind * 8 + to_core,
-        kind * 8 + to_title,
-        to_core * 8 + to_title,
-        core_standing * 8 + to_core,
-        declared * 8 + to_core,
-        (controls > 0) * 8 + to_core,
-        marks * 8 + to_core,
-        np.where(mix, 1 + to_story + 8 * np.digitize(boxes, [2, 3, 5]) + 32 * (articles > 0), 0),
-        to_story * 8 + to_core + 64 * (chars == chars[story]),
-        to_story * 8 + np.digitize(chars[core] / np.maximum(chars, 1), [0.3, 0.6, 0.8, 0.95, 1]),
-        np.where(mix, np.digitize(boxes, [1, 2, 3, 5]) * 8 + np.minimum(articles, 2) + 1, 0),
-        share * 8 + to_core,
-        ((chars == chars[trees.parents]) & (trees.depths > 0)) * 2 + marks,
-        np.where(mix, mix * 8 + links, 0),
-        np.where(mix, mix * 8 + cues, 0),
-        np.where(mix, mix * 40 + size * 5 + parts, 0),
+    unless_above_core = [
+        links,
+        nodes.share(nodes.cued, [0.01, 0.3]),
+        np.digitize(chars, [1, 20, 50, 120, 300, 1000]) * 5 + np.digitize(nodes.runs, [1, 2, 3, 6]),
+        np.digitize(boxes, [1, 2, 3, 5]) * 3 + articles,
+        (np.digitize(boxes, [2, 3, 5]) * 2 + (articles > 0)) * 8 + to_story,
+    ]
+    is_only_child = (chars == chars[trees.parents]) & (trees.depths > 0)
+    return [
+        nodes.kind,
+        nodes.hint,
+        nodes.kind * 8 + nodes.to_title,
+        is_only_child * 2 + nodes.is_marginal,
+        *(trait * 8 + to_core for trait in with_core),
+        *(trait * 8 + to_story for trait in with_story),
+        *((1 + trait * 2 + nodes.is_prose) * (to_core != _ABOVE) for trait in unless_above_core),
     ]
-    numbered = np.column_stack(features) + _VALUES_PER_FEATURE * np.arange(_FEATURES_PER_NODE)
-    return Evidence(trees, numbered, own_chars / np.maximum(chars[root], 1))
 
 
 def _hint(attributes: dict[str, str]) -> int:

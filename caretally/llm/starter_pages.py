@@ -42,7 +42,7 @@ class _Composer:
     def page(self) -> str:
         if self._chance(0.06):
             fragment = self._prose() if self._chance(0.3) else self._repeat(self._remark, 1, 3)
-            return self._content("body", self._nested(fragment))
+            return self._nested(self._content(self._random.choice(["body", "div"]), fragment))
         before = self._some(self._notice, self._header, self._menu, self._advert, chance=0.55)
         after = self._some(self._comments, chance=0.5)
         after += self._some(self._related, self._form, self._advert, chance=0.3)
@@ -60,8 +60,9 @@ class _Composer:
         if self._chance(0.06):
             before = after = last = ""
         body = self._nested(before + self._nested("".join(columns)) + after + last)
-        if self._chance(0.04):
-            body = f"<form>{body}</form>"
+        if article and self._chance(0.1):
+            misleading = self._random.choice(["form", "div class=sidebar-left"])
+            body = f"<{misleading}>{body}</{misleading}>"
         return f"<body>{body}</body>" if self._chance(0.9) else body
 
     def _article(self) -> str:
@@ -221,6 +222,8 @@ class _Composer:
     def _prose(self, most_words: int = 300) -> str:
         link = f" <a href>{self._words(1, 6)}</a> {self._words(1, 9)}" if self._chance(0.2) else ""
         cue = " subscribe" if self._chance(0.05) else ""
+        if self._style != "bare" and self._chance(0.04):
+            return f"<a href>{self._words(2, 12)}</a>"
         if self._is_terse:
             return self._words(1, 6) + cue
         return self._words(1 if self._chance(0.2) else 12, most_words) + link + cue

@@ -15,6 +15,8 @@ FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 
 # Content holds no frame, and boilerplate holds nothing but boilerplate.
 _ALLOWED = np.triu(np.ones((3, 3)))
+# A bias in the nodes' own potentials could be offset in the tables, so they are held near zero.
+_STIFFNESS = np.array([1, 1, 1, 200])[:, None]
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class TreeModel:
         squares = np.zeros_like(model.weights)
         steps = np.linspace(step, 0, len(batches) * epochs, endpoint=False)
         for size, (evidence, states) in zip(steps, batches * epochs):
-            gradient = model._gradient(evidence, states) - decay * model.weights
+            gradient = model._gradient(evidence, states) - decay * _STIFFNESS * model.weights
             squares = 0.8 * squares + 0.2 * gradient**2
             model = cls(model.weights + size * gradient / np.sqrt(squares + 1))
         return model

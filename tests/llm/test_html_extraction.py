@@ -49,6 +49,13 @@ LAYOUTS = {
     f"<p>{FIRST}</p><aside>{ASIDE}</aside><form><p>{ASIDE}</p><input></form><p>{SECOND}</p>"
     f'<p style="display: none">{ASIDE}</p><footer>{ASIDE}</footer>{COMMENT * 3}</article>',
     "all in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{ASIDE}</footer></form>",
+    "misleading wrapper": f"<div class=layout-sidebar><nav>{LINKS}</nav><article>{STORY}</article>"
+    f"<aside>{ASIDE}</aside></div>",
+    "roles": f"<div role=banner>{ASIDE}</div><div role=main>{STORY}</div>"
+    f"<div role=complementary><p>{ASIDE * 9}</p></div><div role=contentinfo>{ASIDE}</div>",
+    "split story": f"<div class=story><h1>Bridge to be mended</h1><p>{FIRST}</p></div>"
+    f"<div class=ad>{ASIDE}</div><div class=story><p>{SECOND}</p></div>",
+    "story in the body": f"<div id=nav>{LINKS}</div>{STORY}<div id=footer>{ASIDE}</div>",
     "no layout": STORY,
 }
 
@@ -64,6 +71,13 @@ def test_the_story_is_found_in_a_layout(layout):
     assert text_of(page) == STORY_TEXT
 
 
+def test_a_page_without_a_story_has_no_text_and_a_terse_one_keeps_it():
+    frame = f"<nav>{LINKS}</nav><div class=ad>{ASIDE}</div>{{}}<footer>{ASIDE}</footer>"
+    assert text_of(frame.format("")) == ""
+    assert text_of(frame.format("<article><h1>No.</h1><p>No.</article>")) == "No.\n\nNo."
+    assert text_of("just text") == "just text"
+
+
 def test_blocks_are_decoded_and_tidied():
     page = (
         f"<article>{STORY}<H2>Fish &amp; chips&#33;</H2><p>\n un<b>closed<br>tags &lt;p&gt; 1 < 2"
