@@ -11,19 +11,19 @@ from pathlib import Path
 from typing import Any
 
 from caretally.ingest.raw_exports import RawLayout
-from caretally.jobs import Job, all_jobs
+from caretally.jobs import PACKAGES, Job, all_jobs
 from caretally.options import DEFAULTS, RULE_CHOICES, ReportOptions
 from caretally.session import build_session
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import publish_tables
 
 # Arguments that only some jobs take.
-JOB_ARGUMENTS = ("quarter_ends", "cutoffs", "layout", "leap_day_rule")
+JOB_ARGUMENTS = ("quarter_ends", "cutoffs", "layout", "leap_day_rule", "idle_limit")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run a job and show its first rows. A plain query's rows are stored if a folder is given."""
-    jobs = all_jobs()
+    jobs = all_jobs(packages)
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     job = jobs[args.job]
@@ -75,6 +75,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add("--cutoffs", nargs="+", help="the days before which deliveries end", **a_date)
     add("--layout", type=_read_layout, metavar="JSON_FILE", help="the layout of raw exports")
     add("--leap-day-rule", help="when a 29 February birthday is kept: feb28 or mar01")
+    add("--idle-limit", type=int, metavar="DAYS", help="when an enrollment counts as idle")
     return parser
 
 

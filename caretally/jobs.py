@@ -1,7 +1,7 @@
 """All jobs by name. A job takes a session and a data folder, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,9 @@ PACKAGES = (
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(packages: Iterable[str] = PACKAGES) -> dict[str, Job]:
     """The public functions of each package's ``queries`` module."""
-    modules = [import_module(f"caretally.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"caretally.{package}.queries") for package in packages]
     return {
         name: job
         for module in modules
