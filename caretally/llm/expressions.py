@@ -39,3 +39,8 @@ def count_below(ascending: Column, value: Column) -> Column:
         return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
 
     return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+
+
+def with_checksum(rows: DataFrame) -> DataFrame:
+    """Replace the binary ``ids`` of each row by their CRC-32."""
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from caretally.llm.batches import cut_bytes, map_batches, offsets_of, share, slices
 from caretally.llm.bin_search import best_fit_decreasing, improve
-from caretally.llm.expressions import corpus
+from caretally.llm.expressions import corpus, with_checksum
 from caretally.llm.tokenization import ENCODING_SLICE_BYTES, library_encoder, terminated
 from caretally.operators.partitioning import spread
 from caretally.sources.parquet import stage
 
 
+def packing_plan(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1
+) -> DataFrame:
+    """The cut and placed pieces of some documents, with ``ids_crc32`` in place of their ids."""
+    return pack(with_checksum(cut_pieces(docs, tokenizer_path, capacity, end_id)), capacity)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what is longer than ``capacity`` into pieces.
 

@@ -4,23 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.llm.exact_dedup import exact_duplicates
+from caretally.llm.expressions import with_checksum
 from caretally.llm.html_extraction import extract_main_text, starter_extractor
 from caretally.llm.language import fit_languages, identify_languages
 from caretally.llm.lattice import PieceModel
 from caretally.llm.line_dedup import remove_repeated_chunks
 from caretally.llm.lm_scoring import score_documents
 from caretally.llm.near_dedup import near_duplicates
-from caretally.llm.packing import cut_pieces, pack
+from caretally.llm.packing import packing_plan
 from caretally.llm.tiles import Similarity
 from caretally.llm.token_store import TokenStore
-from caretally.llm.tokenization import decode, encode, vocabulary_path
+from caretally.llm.tokenization import (
+    BYTE_VOCABULARY,
+    PIECE_VOCABULARY,
+    WORD_VOCABULARY,
+    decode,
+    encode,
+    vocabulary_path,
+)
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import read_stored
 
-WORD_VOCABULARY = "word_bpe_49k.json"
-BYTE_VOCABULARY = "byte_bpe_50k.json"
-PIECE_VOCABULARY = "piece_bpe_32k.model"
-
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth marked ``held_out``."""
@@ -68,15 +72,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4096 tokens."""
-    return packing_plan(read_stored(spark, data_dir, "documents"), tokenizer_dir)
-
-
-def packing_plan(
-    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096
-) -> DataFrame:
-    """The placed pieces of some documents, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, vocabulary_path(WORD_VOCABULARY, tokenizer_dir), capacity, end_id=1)
-    return pack(_with_checksum(pieces), capacity)
+    docs = read_stored(spark, data_dir, "documents")
+    return packing_plan(docs, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +94,7 @@ def stored_tokens(
         vocabulary_path(BYTE_VOCABULARY, tokenizer_dir),
         end_id=2,
     )
-    return _with_checksum(stored.documents())
+    return with_checksum(stored.documents())
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +105,3 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -14,6 +14,11 @@ from caretally.llm.bpe import BytePairCodec
 from caretally.llm.chunks import ChunkEncoder, EncodeChunks
 from caretally.llm.expressions import corpus
 
+# The files that the jobs look for in the folder of vocabularies.
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
 # Texts are encoded in slices this large, within which a chunk is looked up only once.
 ENCODING_SLICE_BYTES = 8 << 20
 

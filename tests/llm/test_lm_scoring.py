@@ -11,8 +11,8 @@ from caretally.llm import lm_scoring
 from caretally.llm.definitions import WORD_COUNT_SCORES
 from caretally.llm.lattice import PieceModel
 from caretally.llm.lm_scoring import score_documents
-from caretally.llm.queries import PIECE_VOCABULARY, document_likelihoods
-from caretally.llm.tokenization import vocabulary_path
+from caretally.llm.queries import document_likelihoods
+from caretally.llm.tokenization import PIECE_VOCABULARY, vocabulary_path
 from tests.llm.corpora import as_docs, in_order, odd_rows
 from tests.support import assert_same_rows, values
 

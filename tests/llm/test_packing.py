@@ -7,9 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from caretally.llm.bin_search import best_fit_decreasing, improve
-from caretally.llm.packing import assemble, cut_pieces, pack
-from caretally.llm.queries import WORD_VOCABULARY, packed_pieces, packing_plan
-from caretally.llm.tokenization import vocabulary_path
+from caretally.llm.packing import assemble, cut_pieces, pack, packing_plan
+from caretally.llm.queries import packed_pieces
+from caretally.llm.tokenization import WORD_VOCABULARY, vocabulary_path
 from tests.llm.corpora import as_docs, in_order, odd_rows
 from tests.support import values
 
@@ -65,4 +65,4 @@ def test_sample_documents_need_no_spare_sequence(spark, sample_dir):
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert packing_plan(as_docs(spark, [])).count() == 0
+    assert packing_plan(as_docs(spark, []), vocabulary_path(WORD_VOCABULARY)).count() == 0

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from caretally.llm.queries import BYTE_VOCABULARY, stored_tokens
+from caretally.llm.queries import stored_tokens
 from caretally.llm.token_store import TokenStore
-from caretally.llm.tokenization import vocabulary_path
+from caretally.llm.tokenization import BYTE_VOCABULARY, vocabulary_path
 from caretally.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import as_docs, in_order, odd_rows
 from tests.support import values

@@ -9,8 +9,15 @@ from tokenizers import Tokenizer
 
 from caretally.llm import chunks
 from caretally.llm.bpe import BytePairCodec
-from caretally.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, token_digests
-from caretally.llm.tokenization import decode, encode, library_encoder, vocabulary_path
+from caretally.llm.queries import token_digests
+from caretally.llm.tokenization import (
+    BYTE_VOCABULARY,
+    WORD_VOCABULARY,
+    decode,
+    encode,
+    library_encoder,
+    vocabulary_path,
+)
 from tests.llm.corpora import as_docs, in_order, odd_rows
 from tests.support import values
 
