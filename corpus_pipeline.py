@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.llm.exact_dedup import drop_exact_duplicates
 from caretally.llm.language import fit_languages, keep_identified
 from caretally.llm.near_dedup import drop_near_duplicates
-from caretally.llm.queries import packing_plan
+from caretally.llm.packing import packing_plan
+from caretally.llm.tokenization import WORD_VOCABULARY, vocabulary_path
 from caretally.sources.parquet import read_stored, stage
 
 
@@ -30,7 +31,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every document in sequences of at most 4096."""
-    return packing_plan(docs)
+    return packing_plan(docs, vocabulary_path(WORD_VOCABULARY))
 
 
 STAGES = [
