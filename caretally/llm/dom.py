@@ -12,7 +12,9 @@ _RUNAWAY_DEPTH = 32
 
 # Classes of elements, after the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_RENDERED = set("script style title textarea noscript iframe template svg noembed".split())
+_NOT_RENDERED = set(
+    "audio canvas iframe noembed noscript script style svg template textarea title video".split()
+)
 _INLINE = set(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i img ins kbd label link "
     "mark meta nobr picture q rp rt ruby s samp select small source span strike strong sub sup "

@@ -135,9 +135,15 @@ class _Lattice:
         lengths = (self.last - self.first)[shortest_first]
         origins = (self.first if forward else self.last)[shortest_first]
         totals = np.zeros(self._states)
-        for step in range(1, lengths[-1] + 1):
+        shared_steps = max([len(self.arcs), *lengths[-2:-1]])
+        for step in range(1, shared_steps + 1):
             states = origins[lengths.searchsorted(step) :] + direction * step
             paths = totals.take(states - spans[:step]) + weights[:step].take(states, axis=1)
             best = paths.max(axis=0)
             totals[states] = best + np.log(np.exp(paths - best).sum(axis=0))
+        # The longest word goes on alone, in steps that cost far less.
+        reach, in_order, into = len(self.arcs), totals[::direction], weights[::-1].T[::direction]
+        origin = origins[-1] if forward else self._states - 1 - origins[-1]
+        for state in range(origin + shared_steps + 1, origin + lengths[-1] + 1):
+            in_order[state] = np.logaddexp.reduce(in_order[state - reach : state] + into[state])
         return totals

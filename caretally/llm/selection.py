@@ -1,4 +1,4 @@
-"""Applies a deduplication's verdicts to the documents themselves."""
+"""Applies a deduplication's decisions to the documents themselves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +7,13 @@ from caretally.llm.lookups import lookup
 from caretally.sources.parquet import stage
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is ``kept`` in one verdict per row.
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is ``kept`` in one decision per row.
 
     Rows that share an id, null included, stay if any of them is kept, once for each text.
     """
     exceptions = stage(
-        verdicts.groupBy("doc_id")
+        decisions.groupBy("doc_id")
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
     )

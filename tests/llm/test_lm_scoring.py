@@ -40,7 +40,7 @@ def whole_text_score(words):
 
 
 def test_probabilities_and_expected_counts_cover_every_segmentation():
-    words, counts = [b"ababa", b"a", "é?ab".encode(), b"baab"], np.array([2, 1, 1, 5])
+    words, counts = [b"ababaabab", b"a", "é?ab".encode(), b"baab"], np.array([2, 1, 1, 5])
     totals, uses = [], Counter()
     for word, count in zip(words, counts):
         paths = [(p, math.prod(map(PROBABILITY.get, p))) for p in segmentations(b" " + word)]
