@@ -55,9 +55,11 @@ def merge_overlaps(
     """
     group = [*keys, *split_by, ISLAND]
     named = [aggregate.alias(name) for name, aggregate in measures.items()]
+    columns = [*(group if numbered else group[:-1]), *measures, *lists]
 
     def merge_sorted(rows: DataFrame) -> DataFrame:
-        return _with_lists(_label_in_order(rows, keys).groupBy(*group), lists, *named)
+        islands = _label_in_order(rows, keys).groupBy(*group)
+        return _with_lists(islands, lists, *named).select(*columns)
 
     def merge_by_day(rows: DataFrame) -> DataFrame:
         labelled = _label_by_day(rows, keys)
@@ -69,10 +71,9 @@ def merge_overlaps(
             days = _with_lists(labelled.groupBy("group", START), lists)
             in_order = days.withColumn(POSITION, F.struct(F.isnull(START), START))
             islands = _with_lists(in_order.groupBy("group"), lists).join(islands, "group", "left")
-        return islands.drop("group")
+        return islands.select(*columns)
 
-    merged = hot_keys.route(ranges, usual=merge_sorted, hot=merge_by_day)
-    return merged if numbered else merged.drop(ISLAND)
+    return hot_keys.route(ranges, usual=merge_sorted, hot=merge_by_day)
 
 
 def _with_lists(groups: GroupedData, lists: Sequence[str], *measures: Column) -> DataFrame:
