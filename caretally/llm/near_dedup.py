@@ -207,7 +207,8 @@ class _Candidates:
         def by_tile(rows: DataFrame, payload: DataFrame) -> DataFrame:
             both = rows.join(payload.repartition("doc_id").distinct(), "doc_id")
             in_order = both.select(*rows.columns, *payload.drop("doc_id").columns)
-            return spread(in_order, *TILE_KEY).sortWithinPartitions(*TILE_KEY)
+            # In a fixed order, a task that has to run again finds the very same links.
+            return spread(in_order, *TILE_KEY).sortWithinPartitions(*TILE_KEY, "doc_id")
 
         screen = partial(tiles.screen, similarity=self._similarity)
         confirm = partial(tiles.confirm, similarity=self._similarity)

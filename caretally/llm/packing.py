@@ -64,7 +64,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 50_000) -> Da
     shards = max(1, math.ceil(rows.count() / pieces_per_shard))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+        shard = shard.sort_by([(key, "ascending") for key in ("length", "doc_id", "piece", "row")])
         lengths = shard["length"].to_pylist()
         if shard["length"].null_count or not 0 < lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
