@@ -68,7 +68,7 @@ class Folder:
 
         A finished draft moves to ``_ready``, and from there its entries are swapped in one by one.
         If a rename fails, those before it are undone. If the job is killed instead, the rest stays
-        in ``_ready`` and ``settle`` finishes the swap. So whenever ``_ready`` is empty, the entries
+        in ``_ready`` and ``settle`` finishes the swap. So whenever no entry waits there, they
         are all old or all new. This relies on the file system renaming a folder atomically.
         """
         self.settle()
