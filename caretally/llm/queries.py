@@ -18,7 +18,6 @@ from caretally.llm.tokenization import (
     BYTE_VOCABULARY,
     PIECE_VOCABULARY,
     WORD_VOCABULARY,
-    decode,
     encode,
     vocabulary_path,
 )
@@ -52,7 +51,7 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     path = vocabulary_path(WORD_VOCABULARY, tokenizer_dir)
-    return decode(encode(read_stored(spark, data_dir, "documents"), path), path).select(
+    return encode(read_stored(spark, data_dir, "documents"), path, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

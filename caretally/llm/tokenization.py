@@ -31,22 +31,24 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
     """Per row ``doc_id`` and the ``ids`` of its whole text, by batched merges.
 
     Nothing is added, truncated or padded; a special token written in the text becomes its id.
     A null or empty text has no ids. Repeated rows and null ids pass through like any others.
+    ``with_decoded`` adds the ``text`` that ``decode`` gives, without a second Python worker.
     """
     tokenizer = _load(tokenizer_path)
-    encoder = _chunk_encoder(tokenizer, BytePairCodec(tokenizer).encode_chunks)
-    shared = share(docs.sparkSession, encoder)
-    return derive(
-        corpus(docs),
-        "text",
-        lambda texts: [shared.value.encode(texts)],
-        "ids array<int>",
-        ENCODING_SLICE_BYTES,
-    )
+    codec = BytePairCodec(tokenizer)
+    shared = share(docs.sparkSession, (_chunk_encoder(tokenizer, codec.encode_chunks), codec))
+
+    def compute(texts: pa.Array) -> list:
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)] if with_decoded else [ids]
+
+    columns = "ids array<int>, text string" if with_decoded else "ids array<int>"
+    return derive(corpus(docs), "text", compute, columns, ENCODING_SLICE_BYTES // 2)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
