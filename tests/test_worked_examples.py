@@ -168,6 +168,7 @@ RESULTS = {
         f"left({ACCOUNT}, 3) IN ('248', '401', '455', '855')",
         [
             (CLUB, "248 80 16", 1, 1, 0, MAY[9], MAY[9]),
+            (CLUB, "248 80 NA", 2, 3, 0, MAY[2], MAY[5]),
             (ALL, "855 25 54", 1, None, 1, MAY[5], MAY[5]),
             (ALL, "855 80 52", 1, None, 1, MAY[5], MAY[5]),
         ],
