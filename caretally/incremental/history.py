@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ENROLLMENT, ENTERED_AT, ROW_SEQ, STATUS_END
+from caretally.columns import ENROLLMENT, ENTERED_AT, ROW_SEQ
 from caretally.incremental.deliveries import redelivered
 from caretally.operators.hot_keys import find_hot_keys
 from caretally.operators.joins import union_all
@@ -47,12 +47,13 @@ class StoredHistory:
         changes, cleared = status_changes(services).drop(ENTERED_AT), []
         if self._spells.last_batch() is not None:
             corrected = redelivered(self._spells.all_versions(), services).select(ENROLLMENT)
-            touched = stage(corrected.union(changes.select(ENROLLMENT)).distinct())
+            touched = corrected.union(changes.select(ENROLLMENT))
             stored = self._spells.look_up(touched).where(F.isnotnull(ROW_SEQ))
-            unchanged = stored.join(services.select(ROW_SEQ), ROW_SEQ, "left_anti")
-            changes = stage(unchanged.drop(STATUS_END, DELETED).unionByName(changes))
+            marks = services.select(ROW_SEQ, F.lit(True).alias("replaced"))
+            both = stage(union_all([changes, stored.join(marks, ROW_SEQ, "left")]))
+            changes = both.where("replaced IS NULL").select(*changes.columns)
             # A correction can leave an enrollment without any row.
-            cleared.append(deletions(touched))
+            cleared.append(deletions(both.where("replaced").select(ENROLLMENT).distinct()))
         ended = with_ends_and_refusals(changes, find_hot_keys(changes, ENROLLMENT)[ENROLLMENT])
         spells = ended.select(*HISTORY_COLUMNS, (F.col("refusals") > 0).alias(DELETED))
         self._spells.upsert(number, union_all([spells, *cleared]))
