@@ -2,12 +2,14 @@
 
 Every distinct word of the corpus is counted and scored once. The most frequent words are then
 looked up where the texts lie, and only the occurrences of the others are shuffled. No word among
-those can be a hot key.
+those can be a hot key. A long word, such as an address or a sentence in a script without spaces, is
+looked up by its digest, so that what is broadcast or shuffled for it has a bounded size.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import repeat
 
 import numpy as np
@@ -20,12 +22,11 @@ from caretally.llm.expressions import corpus
 from caretally.llm.lattice import PieceModel
 from caretally.sources.parquet import stage
 
-# At most this many words, of at most this many bytes each, are sent to every executor.
+# At most this many words, under keys of at most this many bytes, are sent to every executor.
 FREQUENT_WORDS = 300_000
-FREQUENT_WORD_BYTES = 64
+KEY_BYTES = 64
 COUNTER_WORDS = 500_000
 LATTICE_BYTES = 1 << 16
-LONG_WORD_SALTS = 64
 
 _SUMS = ("n_known", "log_count", "log_prob")
 
@@ -77,6 +78,13 @@ def _split(texts: pa.Array) -> Iterator[list[bytes]]:
     return (text.lower().split() for text in texts.cast(pa.large_binary()).to_pylist())
 
 
+def _keys(words: list[bytes]) -> list[bytes]:
+    """Each word itself or, if it is long, its digest behind a space, which no word holds."""
+    if max(map(len, words), default=0) <= KEY_BYTES:
+        return words
+    return [word if len(word) <= KEY_BYTES else b" " + sha256(word).digest() for word in words]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     seen, unlearned = Counter(), Counter()
 
@@ -124,8 +132,8 @@ def _score_words(words: DataFrame, model: PieceModel) -> DataFrame:
         derive(
             counted,
             "word",
-            lambda some: [some, shared.value.word_log_probs(some)],
-            "word binary, log_prob double",
+            lambda some: [_keys(some.to_pylist()), shared.value.word_log_probs(some)],
+            "key binary, log_prob double",
             LATTICE_BYTES,
         )
     )
@@ -133,16 +141,15 @@ def _score_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 def _sum_over_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Replace each row's text by ``n_words`` and the sums of its words' ``_SUMS``."""
-    is_short = F.length("word") <= FREQUENT_WORD_BYTES
-    top = _most_seen(words.where(is_short)).toArrow()
-    places = {word: place for place, word in enumerate(top["word"].to_pylist())}
+    top = _most_seen(words).toArrow()
+    places = {key: place for place, key in enumerate(top["key"].to_pylist())}
     values = np.column_stack([top[name].to_numpy() for name in _SUMS])
     frequent = texts.sparkSession.sparkContext.broadcast((places, values))
 
     def sum_frequent(some: pa.Array) -> list:
         place_of, value_of = frequent.value
         sizes, sums, rare = [], [], []
-        for own in _split(some):
+        for own in map(_keys, _split(some)):
             found = np.fromiter(map(place_of.get, own, repeat(-1)), np.int64, len(own))
             sizes.append(len(own))
             sums.append(value_of.take(found[found >= 0], axis=0).sum(axis=0))
@@ -153,13 +160,9 @@ def _sum_over_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     summed = derive(texts, "text", sum_frequent, columns)
     # Stored, so that the row numbers stay the same if a task has to run again.
     begun = stage(summed.withColumn("row", F.monotonically_increasing_id()))
-    # A word too long for the broadcast may still be frequent, so its occurrences are salted.
-    salts = F.when(is_short, 1).otherwise(LONG_WORD_SALTS)
-    repeated = words.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    occurrences = begun.select("row", F.explode("rare").alias("word"))
     rest = (
-        occurrences.withColumn("salt", F.pmod(F.hash("row"), salts))
-        .join(repeated, ["word", "salt"])
+        begun.select("row", F.explode("rare").alias("key"))
+        .join(words, "key")
         .groupBy("row")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
     )

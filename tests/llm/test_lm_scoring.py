@@ -13,6 +13,7 @@ from caretally.llm.lattice import PieceModel
 from caretally.llm.lm_scoring import score_documents
 from caretally.llm.queries import document_likelihoods
 from caretally.llm.tokenization import PIECE_VOCABULARY, vocabulary_path
+from caretally.sources.parquet import stage
 from tests.llm.corpora import as_docs, in_order, odd_rows
 from tests.support import assert_same_rows, values
 
@@ -91,6 +92,19 @@ def test_sample_documents_match_the_definition_and_gain_from_learning(
     assert 0.7 * before < scored["score"].filter(scored["held_out"]).to_numpy().sum() < 0
 
 
+def test_long_words_are_told_apart_under_short_keys(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", 1)
+    staged = []
+    monkeypatch.setattr(lm_scoring, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    hot, rare = b"ab" * 200, b"ab" * 199 + b"ba"
+    texts = [[hot]] * 20 + [[hot, rare, b"a"]]
+    docs = as_docs(spark, [(n, b" ".join(words).decode()) for n, words in enumerate(texts)])
+    found = values(score_documents(docs, TOY, em_steps=0), "doc_id", "score")
+    assert found == [pytest.approx((n, whole_text_score(words))) for n, words in enumerate(texts)]
+    shuffled = [key for row in staged[-1].collect() for key in row.rare]
+    assert len(shuffled) == 2 and max(map(len, shuffled)) <= lm_scoring.KEY_BYTES
+
+
 def test_nothing_to_learn_from(spark):
     assert score_documents(as_docs(spark, []), TOY).count() == 0
     scored = score_documents(as_docs(spark, [(1, "ab")]), TOY, F.lit(True))
