@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from caretally.llm.expressions import bind, corpus
 from caretally.llm.lookups import skewed_join
+from caretally.operators.partitioning import shuffle_partitions
 from caretally.sources.parquet import stage
 
 # A chunk with more copies is compared in several groups, each of which gets the first copy.
 COPIES_PER_GROUP = 100
+# One task sends out that copy. Once there are enough groups to spread evenly, they grow instead.
+GROUPS_PER_PARTITION = 16
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -130,7 +133,8 @@ def _suspects(chunks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(place).alias("first"))
         .where("copies > 1")
     )
-    n_groups = F.ceil(F.col("copies") / COPIES_PER_GROUP)
+    most_groups = GROUPS_PER_PARTITION * shuffle_partitions(chunks)
+    n_groups = F.least(F.ceil(F.col("copies") / COPIES_PER_GROUP), F.lit(most_groups))
     own_group = F.pmod(F.xxhash64("doc", "start"), n_groups)
     is_first = place.eqNullSafe(F.col("first"))
     suspect = F.struct(

@@ -65,6 +65,19 @@ def test_a_hot_passage_is_removed_wherever_it_is_shifted_to(spark, min_lines, wi
     assert all(15 <= removed <= 30 for _, _, removed in found[1:-1])
 
 
+def test_the_first_copy_goes_to_a_bounded_number_of_groups(spark):
+    chunks = spark.range(50_000).selectExpr(
+        "id AS doc_id", "id AS doc", "0 AS start", "2 AS stop", "7L AS hash"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        suspects = line_dedup._suspects(chunks).select(F.inline("suspects"))
+        groups = suspects.select(F.explode(F.sequence("first_group", "last_group")).alias("group"))
+        sizes = dict(values(groups.groupBy("group").count()))
+    assert len(sizes) == 2 * line_dedup.GROUPS_PER_PARTITION
+    assert sum(sizes.values()) == 50_000 - 1 + len(sizes)
+    assert max(sizes.values()) < 1.2 * min(sizes.values())
+
+
 def test_equal_hashes_of_different_chunks_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "chunk_hash", lambda text: F.xxhash64(text) % 2)
     rows = shifted_copies(4) + [(50, "\n".join(some_lines(50, 20)))]
