@@ -9,7 +9,7 @@ twice leaves one copy.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.llm.batches import cut_bytes, map_batches, offsets_of, share, slices
+from caretally.llm.chunks import ChunkEncoder
 from caretally.llm.expressions import corpus, whole_text
 from caretally.llm.tokenization import ENCODING_SLICE_BYTES, library_encoder, terminated
 from caretally.llm.wavelet import WaveletMatrix
@@ -61,25 +62,22 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode every text, append ``end_id``, and write a new store. An existing one is an error.
 
-        A shard holds whole documents, and no more once it has ``shard_tokens``. A null or empty
-        text is just the end id. Null ids come first, and rows that share an id follow one another
-        in the order of their texts' hashes.
+        A shard takes whole documents until it has ``shard_tokens``; only the last of a part has
+        fewer. A null or empty text is just the end id. Null ids come first, and rows that share an
+        id follow one another in the order of their texts' hashes.
         """
+        if shard_tokens < 1:
+            raise ValueError(f"shard_tokens must be positive, not {shard_tokens}")
         spark = docs.sparkSession
         encoder = share(spark, library_encoder(tokenizer_path))
 
         def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             part, written = TaskContext.get().partitionId(), 0
-            for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
-                ids, offsets = terminated(encoder.value.encode(batch["text"]), end_id)
-                firsts = np.flatnonzero(np.diff(offsets[:-1] // shard_tokens, prepend=-1))
-                for first, stop in pairwise([*firsts, len(batch)]):
-                    matrix = WaveletMatrix.build(ids[offsets[first] : offsets[stop]])
-                    doc_ids = batch["doc_id"][first:stop].to_pylist()
-                    lengths = np.diff(offsets[first : stop + 1])
-                    row = part, written, matrix.length, doc_ids, lengths, matrix.to_bytes()
-                    yield [[value] for value in row]
-                    written += matrix.length
+            for doc_ids, lengths, ids in _fill_shards(batches, encoder.value, end_id, shard_tokens):
+                matrix = WaveletMatrix.build(np.frombuffer(ids, "<u4"))
+                row = part, written, matrix.length, doc_ids, lengths, matrix.to_bytes()
+                yield [[value] for value in row]
+                written += matrix.length
 
         order = "doc_id", "tie"
         ordered = (
@@ -137,6 +135,28 @@ class TokenStore:
         return _scan(self._shards, read, "position long, doc_id long, offset long")
 
 
+def _fill_shards(
+    batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder, end_id: int, shard_tokens: int
+) -> Iterator[tuple[list, list[int], bytearray]]:
+    """The documents, their lengths and their token ids of each shard, wherever batches end."""
+    doc_ids, lengths, held, room = [], [], bytearray(), shard_tokens
+    for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
+        ids, offsets = terminated(encoder.encode(batch["text"]), end_id)
+        first = 0
+        while first < len(batch):
+            stop = min(offsets.searchsorted(offsets[first] + room), len(batch))
+            doc_ids += batch["doc_id"][first:stop].to_pylist()
+            lengths += np.diff(offsets[first : stop + 1]).tolist()
+            held += ids[offsets[first] : offsets[stop]].data
+            room -= offsets[stop] - offsets[first]
+            first = stop
+            if room <= 0:
+                yield doc_ids, lengths, held
+                doc_ids, lengths, held, room = [], [], bytearray(), shard_tokens
+    if doc_ids:
+        yield doc_ids, lengths, held
+
+
 def _scan(shards: DataFrame, read: Callable[[_Shard], list], columns: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:

@@ -9,7 +9,7 @@ from caretally.llm.token_store import TokenStore
 from caretally.llm.tokenization import BYTE_VOCABULARY, vocabulary_path
 from caretally.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import as_docs, in_order, odd_rows
-from tests.support import values
+from tests.support import session_settings, values
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,19 @@ def test_sample_documents_come_back_from_small_files(
     assert sum(file.stat().st_size for file in tmp_path.glob("shards.parquet/part-*")) < 2 * start
 
 
+def test_shards_are_filled_across_batches(spark, tmp_path, packed_ids):
+    docs, path = as_docs(spark, [(n, "a b") for n in range(25)]), vocabulary_path(BYTE_VOCABULARY)
+    one_part_in_small_batches = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    with session_settings(spark, one_part_in_small_batches):
+        stored = TokenStore.write(docs, str(tmp_path), path, end_id=2, shard_tokens=29)
+    shards = spark.read.parquet(f"{tmp_path}/shards.parquet")
+    assert values(shards, "start_in_part", "n_tokens") == [(0, 30), (30, 30), (60, 15)]
+    assert values(stored.documents()) == [(n, 3 * n, 3, packed_ids("a b")) for n in range(25)]
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     path = vocabulary_path(BYTE_VOCABULARY)
     assert TokenStore.write(as_docs(spark, []), str(tmp_path), path, 2).documents().count() == 0
