@@ -4,16 +4,17 @@ Documents that agree on a band of registers share a bucket. Buckets can be huge,
 never listed. A first pass, linear in the number of documents, compares each document within two
 small groups of likely relatives; this joins nearly all of every family. A second pass then compares
 everything that is still apart within each bucket, block against block. Both passes estimate from
-the sketches first, and move a text only if its estimate is promising.
+the sketches first, and move a text only if its estimate is promising. Of texts with the very same
+words, known by their SHA-256, only one takes part.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from caretally.llm import tiles
 from caretally.llm.batches import derive, map_batches
@@ -41,20 +42,20 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     texts = corpus(docs).withColumn("text", F.col("text").cast("binary"))
     weighed = texts.withColumn("weight", F.greatest(F.length("text"), F.lit(LEAST_TEXT_BYTES)))
-    columns = "n_shingles long, set_digest binary, sketch binary"
+    columns = "n_shingles long, digest binary, sketch binary"
     sketched = stage(derive(weighed, "text", partial(_sketch_texts, similarity), columns))
 
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = _copies(linkable)
-    distinct_sets = lookup(linkable, copies, "set_digest", "left").where(
+    distinct_texts = lookup(linkable, copies, "digest", "left").where(
         "original IS NULL OR original = doc_id"
     )
-    members = _bucket_members(distinct_sets, similarity)
-    candidates = _Candidates(members, distinct_sets, texts, similarity)
+    members = _bucket_members(distinct_texts, similarity)
+    candidates = _Candidates(members, distinct_texts, texts, similarity)
     families = connected_components(candidates.links(_family_tiles(members)))
     unsettled = candidates.without_loners(_unsettled(_labelled(members, families)))
     links = (
-        lookup(linkable, copies, "set_digest")
+        lookup(linkable, copies, "digest")
         .select("doc_id", "original")
         .union(families)
         .union(candidates.links(_bucket_tiles(unsettled)))
@@ -68,26 +69,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, near_duplicates(docs, similarity))
 
 
-def _hash_sets(similarity: Similarity, texts: pa.Array) -> Iterator:
-    width = similarity.shingle_words
-    return (shingle_hashes(text.lower().split(), width) for text in texts.to_pylist())
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    return (text.lower().split() for text in texts.to_pylist())
 
 
 def _sketch_texts(similarity: Similarity, texts: pa.Array) -> list:
-    rows = [
-        (len(hashes), xxh3_128_digest(hashes), sketch(hashes)) if len(hashes) else (0, None, None)
-        for hashes in _hash_sets(similarity, texts)
-    ]
-    return list(zip(*rows))
+    def describe(words: list[bytes]) -> tuple:
+        hashes = shingle_hashes(words, similarity.shingle_words)
+        return len(hashes), sha256(b" ".join(words)).digest(), sketch(hashes)
+
+    return list(zip(*(describe(words) if words else (0, None, None) for words in _words(texts))))
 
 
 def _list_shingles(similarity: Similarity, texts: pa.Array) -> list:
-    return [[hashes.view("int64") for hashes in _hash_sets(similarity, texts)]]
+    width = similarity.shingle_words
+    return [[shingle_hashes(words, width).view("int64") for words in _words(texts)]]
 
 
 def _copies(sketched: DataFrame) -> DataFrame:
-    """Each set that several documents have, with the smallest of their ids as ``original``."""
-    ids = sketched.groupBy("set_digest").agg(
+    """Each digest that several documents have, with the smallest of their ids as ``original``."""
+    ids = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.max("doc_id").alias("latest")
     )
     return stage(ids.where("original < latest").drop("latest"))

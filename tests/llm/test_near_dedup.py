@@ -92,6 +92,14 @@ def test_odd_rows_and_the_exact_threshold_without_broadcasts(spark, no_broadcast
     assert [n for n, _, _, kept in found if not kept] == [4, 200, 201, 301]
 
 
+def test_equal_hashes_link_only_texts_whose_full_sets_agree(spark, monkeypatch):
+    hashes = random_hashes(np.random.default_rng(0), 20)
+    monkeypatch.setattr(near_dedup, "shingle_hashes", lambda words, width: hashes)
+    rows = list(enumerate(["a b a", "c d", "b a b", "C  D", "e f"]))
+    found = near_duplicates(as_docs(spark, rows), Similarity(2))
+    assert values(found, "doc_id", "component_id") == list(enumerate([0, 1, 0, 1, 4]))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(as_docs(spark, [])).count() == 0
 
