@@ -31,7 +31,7 @@ from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.sources.csv_files import READ_OPTIONS
 from caretally.sources.folders import Folder
-from caretally.sources.parquet import publish_tables, stage
+from caretally.sources.parquet import publish_tables
 from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import (
     ACTIVITIES,
@@ -102,11 +102,10 @@ def standardize_exports(
     standard = {
         schema.name: _standardize(raw[schema.name], schema, layout, spellings) for schema in EXPORTS
     }
-    for name, columns in IDENTIFYING_COLUMNS.items():
-        incomplete = reduce(or_, map(F.isnull, columns))
-        standard[f"{name}_rejected"] = standard[name].where(incomplete)
-        standard[name] = standard[name].where(~incomplete)
-    return publish_tables(standard, output)
+    incomplete = {
+        name: reduce(or_, map(F.isnull, columns)) for name, columns in IDENTIFYING_COLUMNS.items()
+    }
+    return publish_tables(standard, output, rejecting=incomplete)
 
 
 def summarize_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -152,9 +151,7 @@ def _read_raw(
         raw = raw.withColumn(ENTERED_AT, F.col("_metadata.file_modification_time"))
     if ROW_SEQ in absent:
         raw = with_export_position(raw, is_csv=is_csv)
-    raw = raw.select(*schema.types)
-    # Kept and rejected rows are written apart, and a CSV file should be parsed only once.
-    return stage(raw) if is_csv else raw
+    return raw.select(*schema.types)
 
 
 def _standardize(

@@ -51,6 +51,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that does not exist yet."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def pin(self, options: ReportOptions, *names: str) -> None:
         """Record the named options for a table that grows over many runs, or check that they hold.
 
@@ -90,7 +95,7 @@ class Folder:
         """Finish the swap that a killed job began, if there is one."""
         for run in (self / "_ready").names():
             for source, target in self._swap(run):
-                source._move_to(target)
+                source.move_to(target)
         return self
 
     @classmethod
@@ -115,20 +120,16 @@ class Folder:
             yield ready / name, entry
             log.info("Published %s", entry.path)
 
-    def _move_to(self, target: "Folder") -> None:
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
 
 def _move_all_or_none(moves: Iterable[tuple[Folder, Folder]]) -> None:
     done = []
     try:
         for source, target in moves:
-            source._move_to(target)
+            source.move_to(target)
             done.append((source, target))
     except Exception:
         for source, target in reversed(done):
-            target._move_to(source)
+            target.move_to(source)
         raise
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.columns import ROW_SEQ
@@ -49,14 +49,28 @@ def store(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_tables(tables: Mapping[str, DataFrame], output: Folder) -> dict[str, DataFrame]:
-    """Store tables in place of their earlier editions, and return the stored copies."""
-    spark = output.spark
+def publish_tables(
+    tables: Mapping[str, DataFrame], output: Folder, rejecting: Mapping[str, Column] | None = None
+) -> dict[str, DataFrame]:
+    """Store tables in place of their earlier editions, and return the stored copies.
+
+    The rows that meet their table's condition in ``rejecting`` go to ``<name>_rejected`` instead.
+    Each table is computed only once.
+    """
+    spark, rejecting = output.spark, rejecting or {}
     with output.publishing() as draft:
-        run_each(spark, lambda name: store(tables[name], draft.path, name), tables)
+
+        def write(name: str) -> None:
+            if name in rejecting:
+                _store_apart(tables[name], rejecting[name], draft, name)
+            else:
+                store(tables[name], draft.path, name)
+
+        run_each(spark, write, tables)
+    written = {**tables, **{f"{name}_rejected": tables[name] for name in rejecting}}
     return {
         name: spark.read.schema(rows.schema).parquet(table_path(output.path, name))
-        for name, rows in tables.items()
+        for name, rows in written.items()
     }
 
 
@@ -67,3 +81,16 @@ def stage(rows: DataFrame) -> DataFrame:
     pushdown and a true size for choosing joins.
     """
     return store(rows, Folder.scratch(rows.sparkSession).path, "staged")
+
+
+def _store_apart(rows: DataFrame, is_rejected: Column, draft: Folder, name: str) -> None:
+    """Write kept and rejected rows as two partitions, and make each a table, even if empty."""
+    both = draft / f"_{name}"
+    marked = rows.withColumn("rejected", is_rejected.eqNullSafe(True))
+    marked.write.partitionBy("rejected").parquet(both.path)
+    for table, mark in {name: "false", f"{name}_rejected": "true"}.items():
+        part = both / f"rejected={mark}"
+        if part.exists():
+            part.move_to(Folder(draft.spark, table_path(draft.path, table)))
+        else:
+            store(rows.limit(0), draft.path, table)

@@ -4,12 +4,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from caretally.ingest import queries as ingest
 from caretally.ingest.raw_exports import RawLayout
 from caretally.sources import schemas
 from caretally.sources.csv_files import write_csv
-from caretally.sources.parquet import read_stored, read_table
+from caretally.sources.folders import Folder
+from caretally.sources.parquet import publish_tables, read_stored, read_table
 from caretally.tables.queries import registered_visits
 from tests.support import assert_same_rows, contact, day, status, values, write_tables
 
@@ -93,6 +95,17 @@ def test_standardizing_recovers_misspelt_rows(spark, tmp_path):
     assert ingest.standardize_raw_exports(spark, once, twice).where("corrected_count > 0").isEmpty()
 
 
+def test_kept_and_rejected_rows_are_computed_once_and_may_be_none(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: computed.add(1) or number, "long").asNondeterministic()
+    tables = {"numbers": spark.range(4, numPartitions=2).select(counted("id").alias("n"))}
+    for runs, kept in enumerate([3, 0, 4], start=1):
+        publish_tables(tables, Folder(spark, tmp_path), {"numbers": F.col("n") >= kept})
+        for name, numbers in {"numbers": range(kept), "numbers_rejected": range(kept, 4)}.items():
+            assert values(read_stored(spark, str(tmp_path), name)) == [(n,) for n in numbers]
+        assert computed.value == 4 * runs
+
+
 def test_layout_maps_another_systems_names_words_and_dates(spark, tmp_path):
     raw = write_tables(tmp_path)
     (tmp_path / "clients.csv").write_text("Client No.,Born,Lang\n7,31/01/1950,fr\n8,unknown,en\n")

@@ -103,14 +103,14 @@ def test_a_stop_between_renames_leaves_one_whole_set(
                 (Path((draft / name).create().path) / "part").write_text(text)
 
     publish_set("old")
-    renames, move = count(), Folder._move_to
+    renames, move = count(), Folder.move_to
 
     def failing_move(source, target):
         if next(renames) == failing_rename:
             raise failure
         move(source, target)
 
-    monkeypatch.setattr(Folder, "_move_to", failing_move)
+    monkeypatch.setattr(Folder, "move_to", failing_move)
     with pytest.raises(failure):
         publish_set("new")
     is_cut_short = failure is KeyboardInterrupt and failing_rename > 0
