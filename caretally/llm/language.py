@@ -1,5 +1,6 @@
 """Language identification: the language whose PPM model compresses a text best."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from caretally.llm.lookups import lookup
 from caretally.llm.ppm import MAX_ORDER, SYMBOL_BITS, ContextTree, gram_windows
 from caretally.sources.parquet import stage
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 
@@ -64,7 +67,7 @@ def fit_languages(
 
     Each language is counted on at most ``documents_per_language`` whole texts, chosen by a hash of
     their id. The model keeps the ``max_grams`` most frequent grams, so a context is as long as the
-    data support and the model's size is bounded. Without such rows it knows no language.
+    data support and the model's size is bounded. Without such rows it knows no language, and warns.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, not {order}")
@@ -95,6 +98,8 @@ def fit_languages(
     for language in sorted(counted["lang"].unique().to_pylist()):
         own = counted.filter(pc.equal(counted["lang"], language))
         trees[language] = ContextTree(own["gram"].to_numpy(), own["seen"].to_numpy())
+    if not trees:
+        log.warning("No text has a language label, so every text will be undetermined")
     return LanguageModel(order, trees)
 
 

@@ -29,6 +29,17 @@ def test_every_stage_takes_out_its_own_kind_of_document(spark):
     assert docs.where("doc_id IS NULL").count() > 1
 
 
+def test_texts_that_tie_between_two_languages_go(spark):
+    docs = as_docs(spark, [(1, "same", "aa"), (2, "same", "bb")])
+    assert corpus_pipeline.filter_by_language(spark, docs, "unused").count() == 0
+
+
+def test_a_corpus_without_labels_is_rejected_with_a_warning(spark, caplog):
+    docs = as_docs(spark, [(1, "some words", None)])
+    assert corpus_pipeline.filter_by_language(spark, docs, "unused").count() == 0
+    assert "No text has a language label" in caplog.text
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     store(as_docs(spark, []), str(tmp_path), "documents")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
