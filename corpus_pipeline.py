@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return documents with the columns that they came with.
+
+Texts are read whole, however long. Columns other than ``doc_id``, ``text`` and ``lang`` are only
+carried along, whatever their names and values. An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +18,37 @@ from caretally.sources.parquet import read_stored, stage
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages among the corpus's labels."""
+    """Keep the documents that are clearly in one of the languages among the corpus's labels.
+
+    A text goes if it is null, has no letter or ties between two languages. Repeated rows and rows
+    without a label or an id are judged like any others. With no label at all, it warns and all go.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the largest id."""
+    """Of documents with equal texts, keep the one with the largest id.
+
+    Null and empty texts are equal, a null id ranks lowest, and a repeated row stays at most once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    Exactly 80% is a link. Null and blank texts and rows without an id are linked with nothing and
+    stay. A repeated row stays at most once.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences of at most 4096."""
+    """Place the tokens of every document in sequences of at most 4096.
+
+    A longer text is cut into pieces, and a null or empty one is just its end token. Repeated rows
+    are each placed. Pieces of equal length are placed in the order of their ids, nulls last.
+    """
     return packing_plan(docs, vocabulary_path(WORD_VOCABULARY))
 
 
