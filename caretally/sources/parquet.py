@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.columns import ROW_SEQ
+from caretally.columns import MONTH, ROW_SEQ
 from caretally.concurrency import run_each
 from caretally.sources.folders import Folder
 from caretally.sources.positions import with_export_position
@@ -49,6 +49,16 @@ def store(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_by_month(rows: DataFrame, data_dir: str, name: str, day: str) -> None:
+    """Write a new table with a folder for each ``month`` of a date column, without a shuffle."""
+    path = table_path(data_dir, name)
+    dated = rows.withColumn(MONTH, F.trunc(day, "month"))
+    dated.write.partitionBy(MONTH).parquet(path)
+    if not Folder(rows.sparkSession, path).names():
+        # Even a table without rows has to tell a reader the columns.
+        dated.limit(0).write.parquet(path, mode="append")
+
+
 def publish_tables(
     tables: Mapping[str, DataFrame], output: Folder, rejecting: Mapping[str, Column] | None = None
 ) -> dict[str, DataFrame]:

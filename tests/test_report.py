@@ -125,6 +125,23 @@ def test_report_from_prepared_tables_keeps_their_dates(spark, awkward_dir, tmp_p
     assert pq.read_table(tmp_path / "preparation.parquet")["undated_spells"][0].as_py() > 0
 
 
+def test_prepared_tables_have_a_folder_per_month(spark, data, tmp_path):
+    deliver(data, "activities", [contact("2025-06-30", row_seq=2), contact(None, row_seq=3)])
+    output = tmp_path / "out"
+    plans.prepare_reporting_tables(spark, data, output_dir=str(output))
+
+    february = pq.read_table(output / "daily_census.parquet/month=2025-02-01")
+    assert sorted(when.day for when in february["date"].to_pylist()) == list(range(1, 29))
+    visits = spark.read.parquet(f"{output}/registered_visits.parquet")
+    months = [(1, day("2025-05-01")), (2, day("2025-06-01")), (3, None)]
+    assert values(visits, "row_seq", "month") == months
+    # Nobody here is unregistered, so one of the two tables of contacts is empty.
+    assert_same_rows(
+        open_prepared(spark, str(output)).contacts,
+        ReportTables(spark, data).contacts.drop("entered_at"),
+    )
+
+
 def test_debug_option_is_warned_of_in_both_stages(spark, data, tmp_path, caplog):
     plans.prepare_reporting_tables(spark, data, replace(DEFAULTS, debug=True), str(tmp_path / "a"))
     assert "The debug option cuts the history" in caplog.text
