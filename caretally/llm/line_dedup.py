@@ -1,9 +1,10 @@
 """Removes passages of several lines that repeat anywhere in a corpus, with built-in functions only.
 
 Lines are grouped into chunks by their content: a chunk ends where a rolling hash over the line
-hashes has a local minimum. A passage is therefore cut at the same lines wherever it stands, and
-only its edges depend on what surrounds it. Chunks are counted by hash, and the bytes of those that
-share one are compared before anything is removed.
+hashes has a local minimum. Near the edges of a passage those cuts depend on what surrounds it, so
+a chunk of the least length also starts at every line. A repeated passage is therefore covered from
+end to end wherever it stands. Chunks are counted by hash, and the bytes of those that share one are
+compared before anything is removed.
 """
 
 from functools import reduce
@@ -24,12 +25,14 @@ GROUPS_PER_PARTITION = 16
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Keep the first occurrence of every chunk, by ``doc_id`` and then position, and cut the rest.
+    """Cut every chunk of lines that also starts earlier, by ``doc_id`` and then position.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed_lines`` and
     the ``removed`` spans of lines, counted from 0 with ``stop`` excluded. Lines end at ``\\n``.
-    A chunk has at least ``min_lines`` lines and on average ``2 * min_lines - 1``; the rolling hash
-    covers ``window`` lines. Shorter texts and chunks of only white space always stay.
+    Spans that overlap or touch are merged. A line always stays where it first occurs.
+
+    Any ``min_lines`` lines in a row are a chunk, and so is a longer stretch between two minima of
+    the rolling hash, which covers ``window`` lines. White space alone is never a chunk.
 
     A null text becomes empty, and so does a text that loses all its chunks. Rows with the same id
     and text are one document and get the same result. Null ids come first.
@@ -76,10 +79,36 @@ def _passage(lines: Column, span: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
 
 
+def _span(start: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"))
+
+
 def _spans(lines: Column, pauses: Column, resumptions: Column) -> Column:
     """The spans from the first line to the last that stop at each pause and start again."""
     starts, stops = F.concat(F.lit([0]), resumptions), F.concat(pauses, F.array(F.size(lines)))
-    return F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
+    return F.zip_with(starts, stops, _span)
+
+
+def _sliding_spans(lines: Column, length: int) -> Column:
+    """Every span of ``length`` lines."""
+    spans = F.transform(lines, lambda _, at: _span(at, at + length))
+    return F.filter(spans, lambda span: span.stop <= F.size(lines))
+
+
+def _merged(spans: Column) -> Column:
+    """The lines of the given spans as sorted spans that neither overlap nor touch."""
+
+    # With starts and stops each sorted, a gap lies wherever a stop is before the next start.
+    def between_gaps(ends: Column) -> Column:
+        last = F.size(ends) - 1
+        opening = F.filter(ends, lambda own, at: (at == 0) | (F.get(ends, at - 1).stop < own.start))
+        closing = F.filter(
+            ends, lambda own, at: (at == last) | (own.stop < F.get(ends, at + 1).start)
+        )
+        return F.zip_with(opening.start, closing.stop, _span)
+
+    ends = F.zip_with(F.sort_array(spans.start), F.sort_array(spans.stop), _span)
+    return bind(ends, between_gaps)
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -114,13 +143,17 @@ def _chunks(lines: Column, min_lines: int, window: int) -> Column:
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = bind(hashes, lambda bound: _rolling_hashes(bound, window))
     cuts = bind(rolling, lambda bound: _cuts(bound, min_lines))
-    spans = bind(cuts, lambda bound: _spans(lines, bound, bound))
+    between_cuts = bind(cuts, lambda bound: _spans(lines, bound, bound))
+    spans = F.concat(
+        F.filter(between_cuts, lambda span: span.stop - span.start > min_lines),
+        _sliding_spans(lines, min_lines),
+    )
 
-    def is_eligible(span: Column) -> Column:
-        return (span.stop - span.start >= min_lines) & _passage(lines, span).rlike(r"\S")
+    def has_text(span: Column) -> Column:
+        return F.exists(F.sequence(span.start, span.stop - 1), lambda at: lines[at].rlike(r"\S"))
 
     return F.transform(
-        F.filter(spans, is_eligible),
+        F.filter(spans, has_text),
         lambda span: span.withField("hash", chunk_hash(_passage(lines, span))),
     )
 
@@ -149,7 +182,7 @@ def _suspects(chunks: DataFrame) -> DataFrame:
 
 
 def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per document, the sorted spans whose bytes equal those of an earlier chunk."""
+    """Per document, the merged spans of the chunks whose bytes equal those of an earlier one."""
     with_bytes = bind(
         _lines(),
         lambda lines: F.transform(
@@ -164,7 +197,7 @@ def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         .withColumn("place", F.dense_rank().over(same_bytes))
         .where("place > 1")
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed"))
+        .agg(_merged(F.collect_set(F.struct("start", "stop"))).alias("removed"))
     )
 
 

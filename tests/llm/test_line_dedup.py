@@ -1,5 +1,5 @@
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product
 from operator import xor
 from random import Random
 
@@ -30,18 +30,22 @@ def chunks_of(lines, min_lines, window):
     possible = range(min_lines, len(lines) - min_lines + 1)
     reach = min_lines - 1
     cuts = [cut for cut in possible if signed[cut - min_lines : cut + reach].argmin() == reach]
-    return [lines[start:stop] for start, stop in pairwise([0, *cuts, len(lines)])]
+    return pairwise([0, *cuts, len(lines)])
 
 
 def cleaned_one_by_one(rows, min_lines=2, window=2):
     seen = set()
     for doc_id, text in in_order(rows):
-        kept = []
-        for chunk in map(tuple, chunks_of(text.split("\n"), min_lines, window)):
-            if chunk not in seen or len(chunk) < min_lines or not "".join(chunk).strip():
-                kept += chunk
+        lines, removed = text.split("\n"), set()
+        spans = {(a, b) for a, b in chunks_of(lines, min_lines, window) if b - a >= min_lines}
+        spans |= {(at, at + min_lines) for at in range(len(lines) - min_lines + 1)}
+        for start, stop in sorted(spans):
+            chunk = tuple(lines[start:stop])
+            if chunk in seen and "".join(chunk).strip():
+                removed.update(range(start, stop))
             seen.add(chunk)
-        yield doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)
+        kept = [line for at, line in enumerate(lines) if at not in removed]
+        yield doc_id, "\n".join(kept), len(removed)
 
 
 def cleaned(result):
@@ -62,7 +66,34 @@ def test_a_hot_passage_is_removed_wherever_it_is_shifted_to(spark, min_lines, wi
     found = cleaned(remove_repeated_chunks(as_docs(spark, rows), min_lines, window))
     assert found == list(cleaned_one_by_one(rows, min_lines, window))
     assert found[0] == (*rows[0], 0)
-    assert all(15 <= removed <= 30 for _, _, removed in found[1:-1])
+    assert all(removed == 30 for _, _, removed in found[1:-1])
+
+
+def test_a_passage_of_a_few_lines_goes_whole_whatever_surrounds_it(spark):
+    random, rows, expected = Random(0), [], []
+    for length in range(2, 7):
+        passage = [prose(random, 50 // length + 1) for _ in range(length)]
+        for copy, (above, below) in enumerate([(2, 2), *product(range(4), repeat=2)]):
+            own = [prose(random, 27) for _ in range(above + below)]
+            doc_id, text = len(rows), "\n".join(own[:above] + passage + own[above:])
+            rows.append((doc_id, text))
+            cut = (doc_id, "\n".join(own), length, [(above, above + length)])
+            expected.append(cut if copy else (doc_id, text, 0, []))
+    found = remove_repeated_chunks(as_docs(spark, rows))
+    assert values(found, "doc_id", "text", "n_removed_lines", "removed") == expected
+
+
+def test_repeats_that_overlap_or_touch_become_one_span(spark):
+    texts = ["abc", "de", "abcdexab", "zzzzz", "pqpqp", "cba"]
+    found = remove_repeated_chunks(as_docs(spark, list(enumerate(map("\n".join, texts)))))
+    assert values(found, "doc_id", "text", "n_removed_lines", "removed") == [
+        (0, "a\nb\nc", 0, []),
+        (1, "d\ne", 0, []),
+        (2, "x", 7, [(0, 5), (6, 8)]),
+        (3, "z", 4, [(1, 5)]),
+        (4, "p\nq", 3, [(2, 5)]),
+        (5, "c\nb\na", 0, []),
+    ]
 
 
 def test_the_first_copy_goes_to_a_bounded_number_of_groups(spark):
