@@ -1,10 +1,10 @@
-"""Removes passages of several lines that repeat anywhere in a corpus, with built-in functions only.
+"""Removes passages of whole lines that repeat anywhere in a corpus, with built-in functions only.
 
 Lines are grouped into chunks by their content: a chunk ends where a rolling hash over the line
 hashes has a local minimum. Near the edges of a passage those cuts depend on what surrounds it, so
 a chunk of the least length also starts at every line. A repeated passage is therefore covered from
-end to end wherever it stands. Chunks are counted by hash, and the bytes of those that share one are
-compared before anything is removed.
+end to end wherever it stands. A long line is a paragraph, and so a chunk by itself. Chunks are
+counted by hash, and the bytes of those that share one are compared before anything is removed.
 """
 
 from functools import reduce
@@ -18,6 +18,8 @@ from caretally.llm.lookups import skewed_join
 from caretally.operators.partitioning import shuffle_partitions
 from caretally.sources.parquet import stage
 
+# A line with more words is a chunk by itself.
+SHORT_LINE_WORDS = 50
 # A chunk with more copies is compared in several groups, each of which gets the first copy.
 COPIES_PER_GROUP = 100
 # One task sends out that copy. Once there are enough groups to spread evenly, they grow instead.
@@ -32,7 +34,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     Spans that overlap or touch are merged. A line always stays where it first occurs.
 
     Any ``min_lines`` lines in a row are a chunk, and so is a longer stretch between two minima of
-    the rolling hash, which covers ``window`` lines. White space alone is never a chunk.
+    the rolling hash, which covers ``window`` lines. A single line is one if it has over 50 words,
+    separated by ASCII white space. White space alone is never a chunk.
 
     A null text becomes empty, and so does a text that loses all its chunks. Rows with the same id
     and text are one document and get the same result. Null ids come first.
@@ -79,6 +82,10 @@ def _passage(lines: Column, span: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
 
 
+def _is_long(line: Column) -> Column:
+    return line.rlike(rf"^\s*+(?:\S++\s++){{{SHORT_LINE_WORDS}}}\S")
+
+
 def _span(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
@@ -147,6 +154,7 @@ def _chunks(lines: Column, min_lines: int, window: int) -> Column:
     spans = F.concat(
         F.filter(between_cuts, lambda span: span.stop - span.start > min_lines),
         _sliding_spans(lines, min_lines),
+        F.filter(_sliding_spans(lines, 1), lambda span: _is_long(lines[span.start])),
     )
 
     def has_text(span: Column) -> Column:

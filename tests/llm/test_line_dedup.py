@@ -39,6 +39,7 @@ def cleaned_one_by_one(rows, min_lines=2, window=2):
         lines, removed = text.split("\n"), set()
         spans = {(a, b) for a, b in chunks_of(lines, min_lines, window) if b - a >= min_lines}
         spans |= {(at, at + min_lines) for at in range(len(lines) - min_lines + 1)}
+        spans |= {(at, at + 1) for at, line in enumerate(lines) if len(line.encode().split()) > 50}
         for start, stop in sorted(spans):
             chunk = tuple(lines[start:stop])
             if chunk in seen and "".join(chunk).strip():
@@ -83,6 +84,25 @@ def test_a_passage_of_a_few_lines_goes_whole_whatever_surrounds_it(spark):
     assert values(found, "doc_id", "text", "n_removed_lines", "removed") == expected
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_line_of_over_fifty_words_is_a_passage_by_itself(spark, min_lines):
+    fifty, longer, huge = (prose(Random(words), words) for words in (50, 51, 40_000))
+    padded, tabbed = f" {fifty.replace(' ', '  ')} \r", longer.replace(" ", "\t")
+    before_and_after = [
+        (longer, longer, 0),
+        (longer, "", 1),
+        (f"a\n{longer}\nb", "a\nb", 1),
+        (f"{longer}.", f"{longer}.", 0),
+        (f"c\n{huge}\nd\n{huge}", f"c\n{huge}\nd", 1),
+        (huge, "", 1),
+        (f"{tabbed}\n{tabbed}", tabbed, 1),
+        *[(fifty, fifty, 0), (padded, padded, 0)] * 2,
+    ]
+    rows = [(n, text) for n, (text, _, _) in enumerate(before_and_after)]
+    found = cleaned(remove_repeated_chunks(as_docs(spark, rows), min_lines))
+    assert found == [(n, *after) for n, (_, *after) in enumerate(before_and_after)]
+
+
 def test_repeats_that_overlap_or_touch_become_one_span(spark):
     texts = ["abc", "de", "abcdexab", "zzzzz", "pqpqp", "cba"]
     found = remove_repeated_chunks(as_docs(spark, list(enumerate(map("\n".join, texts)))))
