@@ -10,8 +10,11 @@ from caretally.llm.language import fit_languages, identify_languages
 from caretally.llm.lattice import PieceModel
 from caretally.llm.line_dedup import remove_repeated_chunks
 from caretally.llm.lm_scoring import score_documents
+from caretally.llm.merkle import Manifest
 from caretally.llm.near_dedup import near_duplicates
 from caretally.llm.packing import packing_plan
+from caretally.llm.page_archive import archive_pages, list_payloads
+from caretally.llm.spelling import count_words, group_variants, words_of
 from caretally.llm.tiles import Similarity
 from caretally.llm.token_store import TokenStore
 from caretally.llm.tokenization import (
@@ -102,5 +105,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
 
 
+def document_proofs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a Merkle manifest of all documents, and give each the proof that it belongs."""
+    docs = read_stored(spark, data_dir, "documents")
+    return Manifest.write(docs, Folder.for_output(spark, output_dir).path).proofs()
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, and list their payloads as they are read back."""
+    path = Folder.for_output(spark, output_dir).path
+    archive_pages(read_stored(spark, data_dir, "pages"), path)
+    return list_payloads(spark, path)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents, with the more frequent spelling that it is a variant of."""
+    return group_variants(count_words(words_of(read_stored(spark, data_dir, "documents"))))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
