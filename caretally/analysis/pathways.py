@@ -22,6 +22,7 @@ from caretally.functions.periods import quarter_end
 from caretally.operators.as_of import with_nearest_events
 from caretally.operators.hot_keys import HotKeys
 from caretally.sources.parquet import stage
+from caretally.tables.episodes import IDLE_DAYS
 from caretally.tables.funding import is_reportable
 from caretally.tables.history import (
     ACTIVE,
@@ -34,7 +35,6 @@ from caretally.tables.report_tables import ReportTables
 
 ADMISSION = "admission_date"
 DISCHARGE = "discharge_date"
-IDLE_DAYS = 90
 
 # A referral's outcome by the status that shows it. The first that it has decides.
 OUTCOMES = {"refused": NOT_ADMITTED, "admitted": ACTIVE, "withdrawn": INACTIVE}

@@ -18,7 +18,7 @@ from caretally.sources.folders import Folder
 from caretally.sources.parquet import publish_tables
 
 # Arguments that only some jobs take.
-JOB_ARGUMENTS = ("quarter_ends", "cutoffs", "layout", "leap_day_rule", "idle_limit")
+JOB_ARGUMENTS = ("quarter_ends", "cutoffs", "layout", "leap_day_rule", "idle_limit", "prepared_dir")
 
 
 def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
@@ -75,7 +75,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     add("--cutoffs", nargs="+", help="the days before which deliveries end", **a_date)
     add("--layout", type=_read_layout, metavar="JSON_FILE", help="the layout of raw exports")
     add("--leap-day-rule", help="when a 29 February birthday is kept: feb28 or mar01")
-    add("--idle-limit", type=int, metavar="DAYS", help="when an enrollment counts as idle")
+    add("--idle-limit", type=int, metavar="DAYS", help="how long care lasts without a visit")
+    add("--prepared-dir", help="the prepared tables that corrected client files go into")
     return parser
 
 

@@ -5,17 +5,15 @@ stored beside it. A run compares its spells with the last ones, and writes anew
 which they differ. The stored days are not read for this.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, STATUS
 from caretally.operators import day_sets
 from caretally.operators.joins import join_null_safe, union_all
+from caretally.sources.editions import PART, Edition, next_edition
 from caretally.sources.folders import Folder
-from caretally.sources.monthly_table import MonthlyTable
-from caretally.sources.parquet import read_stored, stage, store
+from caretally.sources.parquet import stage
 from caretally.tables.census import (
     CENSUS_COLUMNS,
     DAYS_IN_STATUS,
@@ -27,39 +25,35 @@ from caretally.tables.report_tables import ReportTables
 
 
 class StoredCensus:
-    """The daily census in a folder."""
+    """The daily census in a folder, with a part for each month."""
 
     def __init__(self, folder: Folder) -> None:
-        self._editions = folder / "spells"
-        self._days = MonthlyTable(folder / "days")
+        self._folder = folder
 
     def exists(self) -> bool:
         """Whether any census is stored."""
-        return bool(self._days.editions())
+        return "days" in Edition(self._folder)
 
     def advance(self, tables: ReportTables) -> None:
         """Make the stored census that of ``tables``. If it already is, nothing is written."""
-        editions, spells = self._days.editions(), stage(tables.census_by_file)
-        if editions:
-            changed = _changed_periods(self._spells(editions[-1]), spells)
-            months = _months_of(changed, "since", "until")
+        last, spells = Edition(self._folder), stage(tables.census_by_file)
+        if "spells" in last:
+            changed = _changed_periods(last.read("spells"), spells)
+            months = day_sets.months_touched(changed, "since", "until")
             if not months:
                 return
         else:
-            months = _months_of(spells, FIRST_DAY, LAST_DAY)
-        edition = max(editions, default=0) + 1
-        with self._editions.publishing() as draft:
-            store(spells, draft.path, str(edition))
+            months = day_sets.months_touched(spells, FIRST_DAY, LAST_DAY)
         reaching = spells.where(F.col(LAST_DAY) >= F.lit(min(months, default=None)))
         days = expand_to_days(reaching).where(F.col(MONTH).isin(months))
-        self._days.replace(edition, months, days.select(MONTH, *CENSUS_COLUMNS))
+        days = days.select(*CENSUS_COLUMNS, F.col(MONTH).cast("string").alias(PART))
+        with next_edition(self._folder) as draft:
+            draft.write("spells", spells)
+            draft.write_parts("days", days, replacing=list(map(str, months)))
 
     def read(self) -> DataFrame:
         """The census as the last run left it."""
-        return self._days.read()
-
-    def _spells(self, edition: int) -> DataFrame:
-        return read_stored(self._editions.spark, self._editions.path, str(edition))
+        return Edition(self._folder).read("days").drop(PART)
 
 
 def control_totals(census: DataFrame) -> DataFrame:
@@ -78,12 +72,6 @@ def control_totals(census: DataFrame) -> DataFrame:
     )
 
 
-def _months_of(periods: DataFrame, first: str, last: str) -> list[date]:
-    """The months that any of some periods touches. The calendar bounds what is fetched."""
-    months = day_sets.from_ranges(periods.select(first, last), first, last).select(MONTH)
-    return [month for (month,) in months.distinct().collect()]
-
-
 def _changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
     """For the spells that differ, the days ``since`` which and ``until`` which they do.
 

@@ -1,20 +1,90 @@
-"""Turns the files that have arrived for an export into numbered deliveries.
+"""Turns what has happened in an export's folder into numbered deliveries.
 
-Progress is recorded by file, so a new or rewritten file is taken in whatever its rows' entry times
-are. The files that one run finds are an intake. It is recorded first, together with the days at
-which its rows are cut into deliveries, so that a run after a stop cuts them the same way.
+A ledger lists the edition of every file that was taken in. Joining it with the folder's listing
+tells which editions have arrived and which are withdrawn, because their file was replaced or
+removed. That comparison is an intake. Every stored row notes the edition that it came from, so it
+can be taken back with it. The ledger stays a table throughout: no file name is fetched.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.columns import ENTERED_AT, ROW_SEQ
+from caretally.sources.editions import Draft, Edition, next_edition
 from caretally.sources.folders import Folder
+from caretally.sources.footers import list_files
+from caretally.sources.parquet import read_table, table_path
+from caretally.sources.schemas import TableSchema
 
-INTAKE_COLUMNS = "file string, cutoffs array<date>, first_delivery bigint"
+FILE_EDITION = "file_edition"
+OUTDATED = "outdated"
+LEDGER = "files"
+
+# What an intake says of a file's edition.
+KNOWN, ARRIVED, WITHDRAWN = "known", "arrived", "withdrawn"
+
+
+class Delivery(NamedTuple):
+    """Rows to take in, and the editions of files whose rows are to go, if there are any."""
+
+    number: int
+    rows: DataFrame
+    withdrawn: DataFrame | None = None
+
+
+class Revision(NamedTuple):
+    """The rows of a stored table that a delivery concerned, as they were and as they are."""
+
+    before: DataFrame
+    after: DataFrame
+
+
+class Intake:
+    """A ledger with the ``state`` of each file's edition. It is false if all of them are known."""
+
+    def __init__(self, ledger: DataFrame) -> None:
+        self._ledger = ledger
+        arrival = F.when(F.col("state") == ARRIVED, F.col("modified"))
+        summary = ledger.agg(F.min(arrival), F.max(arrival), F.bool_or(F.col("state") == WITHDRAWN))
+        self._since, self._until, self._withdraws = summary.first()
+
+    @classmethod
+    def survey(cls, spark: SparkSession, path: str, last: Edition, name: str = LEDGER) -> "Intake":
+        """Compare the files under a path with the ledger of that name, if there is one yet."""
+        listed = list_files(spark, path, _file_edition(), _modified().alias("modified"))
+        if name not in last:
+            return cls(listed.withColumn("state", F.lit(ARRIVED)))
+        taken = last.read(name).where(F.col("state") != WITHDRAWN)
+        both = taken.join(listed.withColumn("is_listed", F.lit(True)), listed.columns, "full")
+        state = F.when(F.isnull("state"), ARRIVED).when(F.isnull("is_listed"), WITHDRAWN)
+        return cls(both.select(*listed.columns, state.otherwise(KNOWN).alias("state")))
+
+    def __bool__(self) -> bool:
+        return self._since is not None or bool(self._withdraws)
+
+    def record(self, draft: Draft, name: str = LEDGER) -> None:
+        """Make this the ledger that the next intake is compared with."""
+        self._ledger = draft.write(name, self._ledger)
+
+    def arrived(self, export: DataFrame) -> DataFrame:
+        """Of an export read straight from its files, the new rows with their ``file_edition``.
+
+        The span of the new files' times reaches the listing, so older files are not opened.
+        """
+        recent = export.where(_modified().between(F.lit(self._since), F.lit(self._until)))
+        traced = recent.select("*", _file_edition())
+        return traced.join(self._editions(ARRIVED), FILE_EDITION, "left_semi")
+
+    def withdrawn(self) -> DataFrame | None:
+        """The ``file_edition`` of each file that was replaced or removed, or None if none was."""
+        return self._editions(WITHDRAWN) if self._withdraws else None
+
+    def _editions(self, state: str) -> DataFrame:
+        return self._ledger.where(F.col("state") == state).select(FILE_EDITION)
 
 
 def entered_before(day: date) -> Column:
@@ -23,34 +93,57 @@ def entered_before(day: date) -> Column:
 
 
 def pending_deliveries(
-    export: DataFrame, intakes: Folder, cutoffs: Sequence[date], finished: int | None
-) -> Iterator[tuple[int, DataFrame]]:
+    data_dir: str,
+    schema: TableSchema,
+    intakes: Folder,
+    cutoffs: Sequence[date],
+    finished: int | None,
+) -> Iterator[Delivery]:
     """The deliveries after the ``finished`` one: the rest of the last intake, then a new intake.
 
-    An intake has a delivery for the rows entered before each cutoff, and one for the others.
-    ``export`` has to be read straight from its files. One row per file is fetched here.
+    An intake has a delivery for the rows entered before each cutoff, and a last one for the other
+    rows and the withdrawals. It is recorded first, so that a run after a stop cuts it the same way.
     """
-    upcoming = 0 if finished is None else finished + 1
-    reader = intakes.spark.read.schema(INTAKE_COLUMNS)
-    recorded = reader.parquet(intakes.path).collect() if intakes.settle().names() else []
-    if last := max(recorded, key=lambda row: row.first_delivery, default=None):
-        files = [row.file for row in recorded if row.first_delivery == last.first_delivery]
-        for number, rows in enumerate(_cut(export, files, last.cutoffs), last.first_delivery):
-            if number >= upcoming:
-                yield number, rows
-                upcoming = number + 1
-
-    arrived = export.where(~_is_among([row.file for row in recorded])).select(_file()).distinct()
-    files = [file for (file,) in arrived.collect()]
-    if files or upcoming == 0:
-        cutoffs = sorted(set(cutoffs))
-        record = intakes.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(files).cast("array<string>")).alias("file"),
-            F.lit(cutoffs).cast("array<date>").alias("cutoffs"),
-        )
-        with intakes.publishing() as draft:
-            record.write.parquet(f"{draft.path}/first_delivery={upcoming}")
-        yield from enumerate(_cut(export, files, cutoffs), upcoming)
+    spark = intakes.spark
+
+    def cut(intake: Intake, days: Sequence[str], first: int) -> list[Delivery]:
+        # The export is opened after the survey, so that it has every file which that found.
+        rest, deliveries = intake.arrived(read_table(spark, data_dir, schema)), []
+        for number, cutoff in enumerate(map(date.fromisoformat, days), first):
+            deliveries.append(Delivery(number, rest.where(entered_before(cutoff))))
+            rest = rest.where(~entered_before(cutoff))
+        return [*deliveries, Delivery(first + len(days), rest, intake.withdrawn())]
+
+    upcoming, last = 0 if finished is None else finished + 1, Edition(intakes)
+    if last.notes:
+        first, days = last.notes["first_delivery"], last.notes["cutoffs"]
+        if upcoming <= first + len(days):
+            yield from cut(Intake(last.read(LEDGER)), days, first)[upcoming - first :]
+            upcoming = first + len(days) + 1
+
+    if intake := Intake.survey(spark, table_path(data_dir, schema.name), last):
+        days = [cutoff.isoformat() for cutoff in sorted(set(cutoffs))]
+        with next_edition(intakes) as draft:
+            intake.record(draft)
+            draft.notes = {"first_delivery": upcoming, "cutoffs": days}
+        yield from cut(intake, days, upcoming)
+
+
+def with_lineage(rows: DataFrame) -> DataFrame:
+    """Rows with a ``file_edition``. It is null if they were not traced, and never withdrawn."""
+    if FILE_EDITION in rows.columns:
+        return rows
+    return rows.withColumn(FILE_EDITION, F.lit(None).cast("bigint"))
+
+
+def mark_outdated(stored: DataFrame, delivery: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
+    """Add ``outdated``: the stored row's ``row_seq`` is delivered again, or its file withdrawn."""
+    again = delivery.select(ROW_SEQ, F.lit(True).alias(OUTDATED))
+    marked = stored.join(again, ROW_SEQ, "left").fillna(False, OUTDATED)
+    if withdrawn is not None:
+        marked = marked.join(withdrawn.withColumn(WITHDRAWN, F.lit(True)), FILE_EDITION, "left")
+        marked = marked.withColumn(OUTDATED, F.coalesce(WITHDRAWN, OUTDATED))
+    return marked.select(*stored.columns, OUTDATED)
 
 
 def redelivered(stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -64,19 +157,10 @@ def redelivered(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return in_range.join(delivery.select(ROW_SEQ), ROW_SEQ, "left_semi")
 
 
-def _cut(export: DataFrame, files: Collection[str], cutoffs: Sequence[date]) -> Iterator[DataFrame]:
-    rest = export.where(_is_among(files))
-    for cutoff in cutoffs:
-        yield rest.where(entered_before(cutoff))
-        rest = rest.where(~entered_before(cutoff))
-    yield rest
-
-
-def _file() -> Column:
-    """What identifies an edition of the row's file. A filter on it skips whole files."""
-    modified = F.unix_millis("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified)
+def _modified() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
 
 
-def _is_among(files: Collection[str]) -> Column:
-    return _file().isin(list(files))
+def _file_edition() -> Column:
+    """What identifies an edition of the row's file: a hash of its path, size and time."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", _modified()).alias(FILE_EDITION)

@@ -1,16 +1,31 @@
-"""The service history, kept current by delivery."""
+"""The service history, kept current by delivery.
+
+All spells of an enrollment lie in one part: that of the quarter in which it was closed or refused,
+or else the part of the running enrollments. New statuses concern those that are running or were
+closed lately, so a delivery replaces a few parts and the bulk of the history stays as it is.
+
+A refused enrollment's rows stay in the files, marked as such. They keep its later rows out too, and
+come back if the refusal is corrected or withdrawn.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import ENROLLMENT, ENTERED_AT, ROW_SEQ
-from caretally.incremental.deliveries import redelivered
-from caretally.operators.hot_keys import find_hot_keys
-from caretally.operators.joins import union_all
+from caretally.columns import ENROLLMENT, ENTERED_AT
+from caretally.incremental.deliveries import (
+    FILE_EDITION,
+    OUTDATED,
+    Revision,
+    mark_outdated,
+    with_lineage,
+)
+from caretally.operators.hot_keys import HotKeys, could_be_hot, find_hot_keys
+from caretally.operators.joins import join_null_safe, union_all
 from caretally.options import DEFAULTS, ReportOptions
+from caretally.sources.editions import PART, Draft, Edition, next_edition
 from caretally.sources.folders import Folder
-from caretally.sources.keyed_table import DELETED, BucketedTable, deletions
-from caretally.sources.parquet import stage
 from caretally.tables.history import (
     HISTORY_COLUMNS,
     end_open_spells,
@@ -18,49 +33,80 @@ from caretally.tables.history import (
     with_ends_and_refusals,
 )
 
+HISTORY = "service_history"
+RUNNING = "running"
 
-class StoredHistory:
-    """The spells in a folder, bucketed by enrollment.
 
-    A refused enrollment's rows stay in the files, marked as deleted. They keep its later rows out
-    too, and come back if the refusal is corrected.
-    """
+class StoredHistory:
+    """The spells in a folder, with one edition per delivery."""
 
     def __init__(self, folder: Folder, options: ReportOptions = DEFAULTS) -> None:
         self.folder = folder
         self._options = options
-        self._spells = BucketedTable(folder, ENROLLMENT)
 
     def last_delivery(self) -> int | None:
         """The number of the last finished delivery, if there is one."""
-        return self._spells.last_batch()
-
-    def apply(self, number: int, services: DataFrame) -> None:
-        """Merge a numbered delivery of status rows, unless it has been merged before.
-
-        A stored spell is its status row plus an end. The touched enrollments are therefore
-        rebuilt from their stored spells and the new rows, without going back to older exports.
-        A delivered row replaces the stored row that has its ``row_seq``.
-        """
-        if self._spells.has_applied(number):
-            return
-        changes, cleared = status_changes(services).drop(ENTERED_AT), []
-        if self._spells.last_batch() is not None:
-            corrected = redelivered(self._spells.all_versions(), services).select(ENROLLMENT)
-            touched = corrected.union(changes.select(ENROLLMENT))
-            stored = self._spells.look_up(touched).where(F.isnotnull(ROW_SEQ))
-            marks = services.select(ROW_SEQ, F.lit(True).alias("replaced"))
-            both = stage(union_all([changes, stored.join(marks, ROW_SEQ, "left")]))
-            changes = both.where("replaced IS NULL").select(*changes.columns)
-            # A correction can leave an enrollment without any row.
-            cleared.append(deletions(both.where("replaced").select(ENROLLMENT).distinct()))
-        ended = with_ends_and_refusals(changes, find_hot_keys(changes, ENROLLMENT)[ENROLLMENT])
-        spells = ended.select(*HISTORY_COLUMNS, (F.col("refusals") > 0).alias(DELETED))
-        self._spells.upsert(number, union_all([spells, *cleared]))
+        return Edition(self.folder).notes.get("delivery")
+
+    def apply(self, number: int, services: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Merge the next delivery of status rows. One that has been merged before is skipped."""
+        last = self.last_delivery()
+        if last is not None and number > last + 1:
+            raise ValueError(f"delivery {number} cannot follow {last} in {self.folder.path}")
+        if last is None or number > last:
+            with next_edition(self.folder) as draft:
+                merge_statuses(draft, services, withdrawn)
+                draft.notes["delivery"] = number
 
     def read(self) -> DataFrame:
-        """The history of all deliveries so far.
+        """The history of all deliveries so far, as a plain scan."""
+        return as_history(Edition(self.folder).read(HISTORY), self._options.open_end)
+
+
+def as_history(stored: DataFrame, open_end: date) -> DataFrame:
+    """Stored rows as spells. Open ones are stored without an end, so the report date may move."""
+    return end_open_spells(stored.where("NOT refused").select(*HISTORY_COLUMNS), open_end)
+
+
+def merge_statuses(draft: Draft, services: DataFrame, withdrawn: DataFrame | None) -> Revision:
+    """Merge status rows into a draft's history, and take back those of the ``withdrawn`` files.
+
+    A stored spell is its status row plus an end. The touched enrollments are therefore rebuilt from
+    their stored spells and the new rows, without going back to older exports. A delivered row
+    replaces the stored row that has its ``row_seq``. Of the parts without a touched enrollment,
+    only the keys are read.
+    """
+    changes = with_lineage(status_changes(services)).drop(ENTERED_AT)
+    if HISTORY not in draft:
+        spells = _rebuild(changes, find_hot_keys(changes, ENROLLMENT)[ENROLLMENT])
+        draft.write_parts(HISTORY, spells)
+        return Revision(spells.limit(0), spells)
+
+    def touched_and_others(stored: DataFrame) -> list[DataFrame]:
+        corrected = mark_outdated(stored, services, withdrawn).where(OUTDATED)
+        keys = corrected.select(ENROLLMENT).union(changes.select(ENROLLMENT)).distinct()
+        return [join_null_safe(stored, keys, [ENROLLMENT], how) for how in ("semi", "anti")]
+
+    found, _ = touched_and_others(draft.read(HISTORY))
+    sizes = union_all([found, changes]).groupBy(PART, ENROLLMENT).count()
+    # One row per part, which the calendar bounds. The delivery's own rows have no part yet.
+    largest = dict(sizes.groupBy(PART).agg(F.max("count")).collect())
+
+    before, others = touched_and_others(draft.read(HISTORY, parts=largest))
+    valid = mark_outdated(before, services, withdrawn).where(~F.col(OUTDATED))
+    rows, hot = changes.union(valid.select(*changes.columns)), HotKeys(ENROLLMENT)
+    if could_be_hot(2 * max(largest.values(), default=0)):
+        hot = find_hot_keys(rows, ENROLLMENT)[ENROLLMENT]
+    after = _rebuild(rows, hot)
+    draft.write_parts(HISTORY, after.unionByName(others), replacing=largest)
+    return Revision(before, after)
+
 
-        Open spells are stored without an end, so that a new report date rewrites none of them.
-        """
-        return end_open_spells(self._spells.read(), self._options.open_end)
+def _rebuild(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
+    quarter = F.concat(F.year("closed_on"), F.lit("Q"), F.quarter("closed_on"))
+    return with_ends_and_refusals(changes, hot_enrollments).select(
+        *HISTORY_COLUMNS,
+        FILE_EDITION,
+        (F.col("refusals") > 0).alias("refused"),
+        F.coalesce(quarter, F.lit(RUNNING)).alias(PART),
+    )

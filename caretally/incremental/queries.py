@@ -1,8 +1,8 @@
-"""Jobs that bring a stored table up to date with a data folder, quarter by quarter.
+"""Jobs that bring a stored table up to date with a data folder.
 
 Run again on the same ``output_dir``, a job goes on after the last step that it finished, and takes
-in whatever has arrived or changed since. These jobs need ``row_seq``, by which a corrected row
-replaces its earlier self, and ``entered_at``.
+in whatever has arrived or changed since. The rows of a file that was replaced or removed go with it.
+A corrected row replaces its earlier self by ``row_seq``, and deliveries are cut by ``entered_at``.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from caretally.columns import ENTERED_AT, ROW_SEQ
 from caretally.functions.periods import quarter_start
 from caretally.incremental.census import StoredCensus, control_totals
+from caretally.incremental.client_files import correct_clients
+from caretally.incremental.corrections import StoredExports
 from caretally.incremental.deliveries import entered_before, pending_deliveries
 from caretally.incremental.history import StoredHistory
 from caretally.incremental.visit_counts import StoredVisitCounts
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import read_table
-from caretally.sources.schemas import ACTIVITIES, SERVICES, TableSchema
+from caretally.sources.schemas import ACTIVITIES, PARTICIPANTS, SERVICES, TableSchema
 from caretally.tables.report_tables import ReportTables
 
 
@@ -38,7 +40,7 @@ def upsert_visit_counts(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "visit_counts"
     counts = StoredVisitCounts(folder, tables.centres, options)
-    return _deliver(_read_export(spark, data_dir, ACTIVITIES), counts, options, cutoffs)
+    return _deliver(data_dir, ACTIVITIES, counts, options, cutoffs)
 
 
 def merge_service_history(
@@ -53,7 +55,7 @@ def merge_service_history(
     Deliveries end at the ``cutoffs``, by default the starts of the report's last two quarters.
     """
     history = StoredHistory(Folder.for_output(spark, output_dir) / "service_history", options)
-    return _deliver(_read_export(spark, data_dir, SERVICES), history, options, cutoffs)
+    return _deliver(data_dir, SERVICES, history, options, cutoffs)
 
 
 def roll_census_forward(
@@ -68,7 +70,7 @@ def roll_census_forward(
     rows entered by then. Returns control totals per date, centre and status.
     """
     census = StoredCensus(Folder.for_output(spark, output_dir) / "daily_census")
-    services = _read_export(spark, data_dir, SERVICES)
+    services = read_table(spark, data_dir, SERVICES.requiring(ROW_SEQ, ENTERED_AT))
     tables = ReportTables(spark, data_dir, options, services=services)
     quarter_began = quarter_start(options.report_date)
     if not census.exists() and options.census_start < quarter_began:
@@ -79,19 +81,48 @@ def roll_census_forward(
     return control_totals(census.read())
 
 
-def _read_export(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    return read_table(spark, data_dir, schema.requiring(ROW_SEQ, ENTERED_AT))
+def apply_corrected_exports(
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Withdraw, change and restore stored spells and contacts as export files are replaced.
+
+    The first run stores the three tables. Returns the log of the last run that found changed files.
+    """
+    stored = StoredExports(Folder.for_output(spark, output_dir) / "stored_exports", options)
+    stored.follow(data_dir)
+    return stored.changes()
+
+
+def correct_client_files(
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Carry corrected client files into the prepared census and its report; list changed figures.
+
+    ``data_dir`` holds all client files as they should be. ``prepared_dir`` is the output of
+    ``prepare_reporting_tables`` and ``output_dir`` that of ``report_from_prepared_tables``. Both
+    are updated, and both default to ``data_dir``.
+    """
+    prepared, output = (Folder(spark, path or data_dir) for path in (prepared_dir, output_dir))
+    return correct_clients(read_table(spark, data_dir, PARTICIPANTS), prepared, output, options)
 
 
 def _deliver(
-    export: DataFrame,
+    data_dir: str,
+    schema: TableSchema,
     stored: StoredHistory | StoredVisitCounts,
     options: ReportOptions,
     cutoffs: Sequence[date] | None,
 ) -> DataFrame:
     if cutoffs is None:
         cutoffs = [quarter_start(options.report_date, -1), quarter_start(options.report_date)]
-    intakes = stored.folder / "intakes"
-    for number, delivery in pending_deliveries(export, intakes, cutoffs, stored.last_delivery()):
-        stored.apply(number, delivery)
+    schema, intakes = schema.requiring(ROW_SEQ, ENTERED_AT), stored.folder / "intakes"
+    for delivery in pending_deliveries(data_dir, schema, intakes, cutoffs, stored.last_delivery()):
+        stored.apply(*delivery)
     return stored.read()

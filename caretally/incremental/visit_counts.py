@@ -2,14 +2,15 @@
 
 A late contact can displace one that was already counted, so these counts cannot simply be added
 to. Each delivery's candidates are stored by month, and the dates that it touches are counted again
-from the candidates of their months. A row that is delivered again first withdraws what it booked.
+from the candidates of their months. A row that is delivered again, or whose file is replaced or
+removed, first withdraws what it booked.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.columns import ACCOUNT, CENTRE, DATE, MONTH, ROW_SEQ, SERVICE
-from caretally.incremental.deliveries import redelivered
+from caretally.incremental.deliveries import FILE_EDITION, redelivered, with_lineage
 from caretally.operators.grains import CENTRE_AND_SERVICE
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.options import DEFAULTS, ReportOptions
@@ -27,6 +28,19 @@ from caretally.tables.contacts import completed_contacts, countable
 from caretally.tables.funding import Centres
 
 DELIVERY = "delivery"
+BOOKED_IN = "booked_in"
+CANDIDATE_COLUMNS = (
+    ROW_SEQ,
+    FILE_EDITION,
+    DATE,
+    CENTRE,
+    SERVICE,
+    RULE,
+    UNIT,
+    PREFERENCE,
+    ACCOUNT,
+    AMOUNT,
+)
 
 
 class StoredVisitCounts:
@@ -45,11 +59,11 @@ class StoredVisitCounts:
         """The number of the last finished delivery, if there is one."""
         return self._counts.last_batch()
 
-    def apply(self, number: int, activities: DataFrame) -> None:
+    def apply(self, number: int, activities: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Take in a numbered delivery of activities, unless it has been taken in before."""
         if self._counts.has_applied(number):
             return
-        stored = self._add_candidates(number, activities)
+        stored = self._add_candidates(number, activities, withdrawn)
         folders = (self._candidates / f"{DELIVERY}={number}").names()
         stored = stored.where(F.col(MONTH).isin([name.partition("=")[2] for name in folders]))
         touched = stored.where(F.col(DELIVERY) == number).select(DATE).distinct()
@@ -62,18 +76,23 @@ class StoredVisitCounts:
         """The counts over all deliveries so far."""
         return self._counts.read()
 
-    def _add_candidates(self, number: int, activities: DataFrame) -> DataFrame:
+    def _add_candidates(
+        self, number: int, activities: DataFrame, withdrawn: DataFrame | None
+    ) -> DataFrame:
         """Store the delivery's candidates and withdrawals, and return those of all deliveries."""
-        contacts = countable(completed_contacts(activities), self._options)
+        contacts = countable(completed_contacts(with_lineage(activities)), self._options)
         month = F.coalesce(F.trunc(DATE, "month").cast("string"), F.lit("undated")).alias(MONTH)
         new = book_candidates(contacts, self._rules, self._centres).select(
-            ROW_SEQ, DATE, CENTRE, SERVICE, RULE, UNIT, PREFERENCE, ACCOUNT, AMOUNT, month
+            *CANDIDATE_COLUMNS, F.lit(None).cast("bigint").alias(BOOKED_IN), month
         )
         reader = activities.sparkSession.read.schema(f"{new.schema.toDDL()}, {DELIVERY} bigint")
         if self.last_delivery() is not None:
             earlier = reader.parquet(self._candidates.path).where(F.col(DELIVERY) < number)
-            withdrawals = redelivered(earlier, activities).select(ROW_SEQ, DATE, MONTH).distinct()
-            new = union_all([new, withdrawals])
+            outdated = redelivered(earlier, activities)
+            if withdrawn is not None:
+                outdated = outdated.unionByName(earlier.join(withdrawn, FILE_EDITION, "left_semi"))
+            withdrawals = outdated.select(ROW_SEQ, DATE, MONTH, F.col(DELIVERY).alias(BOOKED_IN))
+            new = union_all([new, withdrawals.distinct()])
         with self._candidates.publishing() as draft:
             writer = new.hint("rebalance", MONTH).write.partitionBy(MONTH)
             writer.parquet(f"{draft.path}/{DELIVERY}={number}")
@@ -81,7 +100,6 @@ class StoredVisitCounts:
 
 
 def _not_withdrawn(stored: DataFrame) -> DataFrame:
-    """The candidates that no later delivery withdrew. A withdrawal is a row without a rule."""
-    withdrawals = stored.where(F.isnull(RULE)).groupBy(ROW_SEQ).agg(F.max(DELIVERY).alias("latest"))
-    candidates = stored.where(F.isnotnull(RULE)).join(withdrawals, ROW_SEQ, "left")
-    return candidates.where(F.col(DELIVERY) >= F.coalesce("latest", DELIVERY))
+    """The candidates still in force. A withdrawal names a row and the delivery it was booked in."""
+    withdrawals = stored.where(F.isnull(RULE)).select(ROW_SEQ, F.col(BOOKED_IN).alias(DELIVERY))
+    return stored.where(F.isnotnull(RULE)).join(withdrawals, [ROW_SEQ, DELIVERY], "left_anti")

@@ -29,9 +29,9 @@ from caretally.columns import (
 from caretally.functions.accounts import NEED_CODES
 from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
-from caretally.sources.csv_files import READ_OPTIONS
+from caretally.sources.csv_files import options_for, with_csv_position
 from caretally.sources.folders import Folder
-from caretally.sources.parquet import publish_tables
+from caretally.sources.parquet import open_checked, publish_tables
 from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import (
     ACTIVITIES,
@@ -138,19 +138,18 @@ def _read_raw(
 ) -> DataFrame:
     """An export under the standard column names. Without them, rows get a position and a time."""
     path = f"{raw_dir}/{layout.files.get(schema.name, f'{schema.name}.parquet')}"
-    is_csv = path.endswith(".csv")
+    is_csv, renamed = path.endswith(".csv"), dict(layout.columns.get(schema.name, {}))
     if is_csv:
-        raw = spark.read.options(**READ_OPTIONS).csv(path)
+        raw = spark.read.options(**options_for(spark, path)).csv(path).withColumnsRenamed(renamed)
+        schema.require_columns(raw.columns, path)
     else:
-        raw = spark.read.parquet(path, mergeSchema=True)
-    raw = raw.withColumnsRenamed(dict(layout.columns.get(schema.name, {})))
-    schema.require_columns(raw.columns)
+        raw = open_checked(spark, path, schema, merge=True, renamed=renamed)
     absent = [name for name in schema.optional if name not in raw.columns]
     raw = raw.withColumns({name: F.lit(None).cast(schema.types[name]) for name in absent})
     if ENTERED_AT in absent:
         raw = raw.withColumn(ENTERED_AT, F.col("_metadata.file_modification_time"))
     if ROW_SEQ in absent:
-        raw = with_export_position(raw, is_csv=is_csv)
+        raw = with_csv_position(raw) if is_csv else with_export_position(raw)
     return raw.select(*schema.types)
 
 

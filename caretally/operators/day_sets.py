@@ -9,7 +9,7 @@ An unknown date is the first day of a null month.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.columns import DATE, DAYS, MONTH
@@ -74,6 +74,12 @@ def from_ranges(rows: DataFrame, first: str, last: str) -> DataFrame:
     )
 
 
+def months_touched(periods: DataFrame, first: str, last: str) -> list[date]:
+    """The months that any of some periods touches. The calendar bounds what is fetched."""
+    months = from_ranges(periods.select(first, last), first, last).select(MONTH)
+    return [month for (month,) in months.distinct().collect()]
+
+
 def restrict(sets: DataFrame, allowed: Column) -> DataFrame:
     """Keep only the ``allowed`` days of each set, and only the rows that have a day left."""
     return sets.withColumn(DAYS, F.col(DAYS).bitwiseAND(allowed)).where(f"{DAYS} != 0")
@@ -116,6 +122,21 @@ def intersect(
     return restrict(align(sets, others, keys, carry), F.col(OTHER_DAYS)).drop(OTHER_DAYS)
 
 
+def intersect_each(
+    sets: DataFrame, others: DataFrame, keys: Sequence[str], apart: Sequence[str]
+) -> DataFrame:
+    """Like ``intersect``, with a set for each value of columns that only ``sets`` has.
+
+    The window sees just one row for each of those values.
+    """
+    others = others.select(*keys, MONTH, F.col(DAYS).alias(OTHER_DAYS))
+    marks = union_all([sets.select(*keys, *apart, MONTH, DAYS), others])
+    sides = (F.bit_or(side).alias(side) for side in (DAYS, OTHER_DAYS))
+    united = marks.groupBy(*keys, *apart, MONTH).agg(*sides)
+    allowed = F.bit_or(OTHER_DAYS).over(Window.partitionBy(*keys, MONTH))
+    return restrict(united, allowed).drop(OTHER_DAYS)
+
+
 def to_dates(sets: DataFrame) -> DataFrame:
     """Replace each set by one row per ``date`` in it, without a shuffle."""
     return (

@@ -22,10 +22,16 @@ SCOPE = (GRAIN, CENTRE, SERVICE)
 Grains = Sequence[str]
 
 
-def at_grains(rows: DataFrame, grains: Grains) -> DataFrame:
-    """Repeat each row per grain without the finer keys, so that one shuffle serves all grains."""
+def checked_grains(grains: Grains) -> Grains:
+    """The given grains, unless there is none or an unknown one."""
     if not grains or not set(grains) <= set(ALL_GRAINS):
         raise ValueError(f"grains must be some of {ALL_GRAINS}, not {grains!r}")
+    return grains
+
+
+def at_grains(rows: DataFrame, grains: Grains) -> DataFrame:
+    """Repeat each row per grain without the finer keys, so that one shuffle serves all grains."""
+    grains = checked_grains(grains)
     no_service = F.lit(None).cast("string")
     keys = {
         BY_ORGANIZATION: (F.lit(ORGANIZATION_CENTRE), no_service),

@@ -55,6 +55,11 @@ class HotKeys:
         return join_null_safe(salted, repeated, [self.column, "salt"], how).drop("salt")
 
 
+def could_be_hot(rows: int) -> bool:
+    """Whether a key with that many rows is worth looking for."""
+    return rows >= HOT_KEY_ROWS
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     """Estimate the hot keys of each text column, in one job that reads only those columns.
 

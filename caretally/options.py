@@ -46,6 +46,11 @@ class ReportOptions:
                 f"census_start {self.census_start} is after report_date {self.report_date}"
             )
 
+    @property
+    def counting_rules(self) -> dict[str, str]:
+        """The choice made for each of the four rules."""
+        return {rule: getattr(self, rule) for rule in RULE_CHOICES}
+
     @property
     def open_end(self) -> date:
         """The end given to spells that are still running: the day after the report date."""

@@ -1,17 +1,33 @@
 """The checks as jobs over a data folder. None of them changes an input or stops at a finding."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.columns import ENTERED_AT
+from caretally.operators.joins import union_all
 from caretally.options import DEFAULTS, ReportOptions
-from caretally.quality import audit_trail, consistency, faults, visit_matching
+from caretally.quality import audit_trail, consistency, faults, overstatements, visit_matching
+from caretally.quality.export_files import screen_files
 from caretally.sources.csv_files import write_csv
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import publish_tables, read_table, stage
-from caretally.sources.schemas import ACTIVITIES
+from caretally.sources.schemas import ACTIVITIES, SERVICES, TableSchema
 from caretally.tables.report_tables import ReportTables
 
 
+def screen_export_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exports: Sequence[TableSchema] = (SERVICES, ACTIVITIES),
+) -> DataFrame:
+    """Check every file of the large exports for absent or empty columns, and store the findings."""
+    findings = union_all(screen_files(spark, data_dir, schema) for schema in exports)
+    stored = publish_tables({"screened_files": findings}, Folder.for_output(spark, output_dir))
+    return stored["screened_files"]
+
+
 def input_faults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the exports: store the faulty rows for review and list the rules they break."""
     output = Folder.for_output(spark, output_dir) / "input_faults"
@@ -44,6 +60,21 @@ def submission_edit_checks(
     return checks
 
 
+def overstated_figures(
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Show what the report counts against the funder's definitions, and write those items as CSV."""
+    tables = ReportTables(spark, data_dir, options).staged(census=False)
+    items = stage(overstatements.review_items(tables))
+    flagged = items.where(overstatements.FLAGGED).drop(overstatements.FLAGGED)
+    with Folder.for_output(spark, output_dir).publishing() as draft:
+        write_csv(flagged, (draft / "overstated_items").path)
+    return overstatements.overstated(items)
+
+
 def unlisted_accounts(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULTS
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """CSV as the dashboard reads it: UTF-8, a header, doubled quotes and nulls as empty fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.columns import ROW_SEQ
-from caretally.sources.positions import with_export_position
+from caretally.sources.parquet import stage
+from caretally.sources.positions import EXPORT_FILE, PLACE_IN_FILE, with_export_position
 from caretally.sources.schemas import TableSchema, quoted
 
 # A Unicode noncharacter: it is reserved for internal use, so no exchanged text holds it.
@@ -32,6 +34,9 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": UNUSED_CHARACTER,
 }
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV parts, each with a header."""
@@ -50,9 +55,44 @@ def read_csv_table(spark: SparkSession, csv_dir: str, schema: TableSchema) -> Da
     Empty fields become null. A record that does not fit the declared types fails the job.
     """
     path = f"{csv_dir}/{schema.name}.csv"
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    options = options_for(spark, path)
+    header = spark.read.options(**options).csv(path).columns
     in_file_order = [f"{quoted(name)} {schema.types.get(name, 'string')}" for name in header]
-    rows = spark.read.options(**READ_OPTIONS).schema(", ".join(in_file_order)).csv(path)
+    rows = spark.read.options(**options).schema(", ".join(in_file_order)).csv(path)
     if ROW_SEQ in schema.types and ROW_SEQ not in header:
-        rows = with_export_position(rows, is_csv=True)
+        rows = with_csv_position(rows)
     return schema.conform(rows)
+
+
+def options_for(spark: SparkSession, path: str) -> dict[str, str]:
+    """How to read an export: in blocks, by many tasks per file, if every line is a whole record.
+
+    Finding that out is itself a scan in blocks. It ends at the first line that leaves a quote open.
+    """
+    line = F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+    return {**READ_OPTIONS, "multiLine": "false"} if broken.isEmpty() else READ_OPTIONS
+
+
+def with_csv_position(rows: DataFrame) -> DataFrame:
+    """Give CSV records just read a ``row_seq``, the same however their files were cut."""
+    return with_export_position(rows, _with_place_by_block)
+
+
+def _with_place_by_block(rows: DataFrame) -> DataFrame:
+    """A record's place is that in its block, plus the records of the blocks that start earlier.
+
+    Only one count per block is shuffled. The records are stored first, so that they are parsed once
+    and keep their numbers if a task has to run again.
+    """
+    block = [EXPORT_FILE, "block_start"]
+    start, counter = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    counted = stage(rows.withColumns({"block_start": start, PLACE_IN_FILE: counter}))
+    sizes = counted.groupBy(*block).agg(F.count("*").alias("n"), F.max(PLACE_IN_FILE).alias("last"))
+    through = F.sum("n").over(Window.partitionBy(EXPORT_FILE).orderBy("block_start"))
+    shifts = stage(sizes.select(*block, (through - 1 - F.col("last")).alias("block_shift")))
+    return (
+        counted.join(shifts, block, "left")
+        .withColumn(PLACE_IN_FILE, F.col(PLACE_IN_FILE) + F.col("block_shift"))
+        .drop("block_start", "block_shift")
+    )

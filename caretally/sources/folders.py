@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from itertools import chain
 
@@ -61,6 +61,30 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def put_text(self, name: str, text: str) -> None:
+        """Add a small file that does not exist yet. Readers see all of it or nothing."""
+        hidden, target = self / f"_{_fresh_name()}", self / name
+        if target.exists():
+            raise FileExistsError(f"{target.path} was written by another job")
+        with closing(self._file_system.create(hidden._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        hidden.move_to(target)
+
+    @contextmanager
+    def tentative(self) -> Iterator["Folder"]:
+        """Yield a subfolder with a fresh name, which is removed again if the block fails."""
+        fresh = self / _fresh_name()
+        try:
+            yield fresh
+        except BaseException:
+            fresh._file_system.delete(fresh._hadoop_path, True)
+            raise
+
     def pin(self, options: ReportOptions, *names: str) -> None:
         """Record the named options for a table that grows over many runs, or check that they hold.
 

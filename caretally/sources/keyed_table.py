@@ -7,17 +7,14 @@ can stop at any point and a batch that is already there is simply skipped.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.hot_keys import find_hot_keys
 from caretally.operators.joins import join_null_safe, union_all
-from caretally.operators.partitioning import shuffle_partitions
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import stage
 
 BATCH = "batch"
-BUCKET = "bucket"
 DELETED = "deleted"
 
 
@@ -79,49 +76,23 @@ class KeyedTable:
         """The rows as of the last finished batch."""
         return self._current().where(~F.col(DELETED)).drop(DELETED)
 
-    def all_versions(self) -> DataFrame:
-        """The rows of all layers with their ``batch``, outdated ones included."""
+    def _current(self) -> DataFrame:
         layers, reader = self._layers(), self.folder.spark.read
         reader = reader.schema(reader.parquet(layers[max(layers)]).schema)
-        return union_all(
+        rows = union_all(
             reader.parquet(path).withColumn(BATCH, F.lit(batch)) for batch, path in layers.items()
         )
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys. A key that was deleted shows as a row marked ``deleted``."""
-        rows = self._versions_near(keys)
-        changed = self._changed_keys(rows)
-        wanted = (
-            union_all([keys.select(*self.keys, F.lit(True).alias("wanted")), changed])
-            .groupBy(*self.keys)
-            .agg(F.max("last_batch").alias("last_batch"), F.bool_or("wanted").alias("wanted"))
-            .where("wanted")
-        )
-        return _latest_only(self._join(rows, wanted.drop("wanted"), "inner"))
-
-    def _current(self) -> DataFrame:
-        rows = self.all_versions()
-        if len(self._layers()) == 1:
-            return rows.drop(BATCH, BUCKET)
-        return _latest_only(self._join(rows, self._changed_keys(rows), "left"))
-
-    def _changed_keys(self, rows: DataFrame) -> DataFrame:
-        """The ``last_batch`` of each key that has changed since the first layer."""
-        later = rows.where(F.col(BATCH) > min(self._layers()))
-        return later.groupBy(*self.keys).agg(F.max(BATCH).alias("last_batch"))
-
-    def _versions_near(self, keys: DataFrame) -> DataFrame:
-        return self.all_versions()
-
-    def _join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, per_key, self.keys, how)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        if len(layers) == 1:
+            return rows.drop(BATCH)
+        later = rows.where(F.col(BATCH) > min(layers))
+        changed = later.groupBy(*self.keys).agg(F.max(BATCH).alias("last_batch"))
+        versions = join_null_safe(rows, changed, self.keys, "left")
+        is_latest = F.col(BATCH) == F.coalesce("last_batch", BATCH)
+        return versions.where(is_latest).drop(BATCH, "last_batch")
 
     def _publish(self, rows: DataFrame, folder: Folder, batch: int) -> None:
         with folder.publishing() as draft:
-            self._write(rows, _path(draft, batch))
+            rows.write.parquet(_path(draft, batch))
 
     def _layers(self) -> dict[int, str]:
         """By batch, the paths of the last complete copy of the table and of the changes since."""
@@ -134,43 +105,6 @@ class KeyedTable:
         return {snapshots[-1]: _path(self._snapshots, snapshots[-1]), **later}
 
 
-class BucketedTable(KeyedTable):
-    """A keyed table of export rows, split by a hash of one text key.
-
-    A look-up reads only the buckets of its keys, and a hot key is salted in joins. There are as
-    many buckets as the session that creates the table has shuffle partitions.
-    """
-
-    def __init__(self, folder: Folder, key: str) -> None:
-        super().__init__(folder, [key])
-        self._key = key
-        self._bucket_count = folder / "buckets"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(int(self._bucket_count.names()[0])))
-
-    def _versions_near(self, keys: DataFrame) -> DataFrame:
-        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-        return self.all_versions().where(F.col(BUCKET).isin(buckets))
-
-    def _join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        return find_hot_keys(rows, self._key)[self._key].join(rows, per_key, how)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if not self._bucket_count.names():
-            (self._bucket_count / str(shuffle_partitions(rows))).create()
-        bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-        bucketed.write.partitionBy(BUCKET).parquet(path)
-        if not Folder(rows.sparkSession, path).names():
-            # Even a batch without rows has to tell a reader the columns.
-            rows.limit(0).write.parquet(f"{path}/{BUCKET}=0")
-
-
-def _latest_only(rows: DataFrame) -> DataFrame:
-    is_latest = F.col(BATCH) == F.coalesce("last_batch", BATCH)
-    return rows.where(is_latest).drop(BATCH, BUCKET, "last_batch")
-
-
 def _path(folder: Folder, batch: int) -> str:
     return f"{folder.path}/{BATCH}={batch}"
 

@@ -1,6 +1,10 @@
 """Parquet tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
+from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from caretally.columns import MONTH, ROW_SEQ
 from caretally.concurrency import run_each
 from caretally.sources.folders import Folder
+from caretally.sources.footers import FILE, PROBLEM, list_files, read_columns
 from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import TableSchema
 
@@ -18,14 +23,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Read an input in its declared schema, failing if it lacks a required column.
+    """Read an input in its declared schema, failing if any file lacks a required column.
 
     Every declared column is asked of every file, so an optional one is null only in the files that
     lack it. Without ``row_seq``, rows are numbered by their place in the export.
     """
     path = table_path(data_dir, schema.name)
-    found = spark.read.option("mergeSchema", schema.keeps_extras).parquet(path).schema
-    schema.require_columns(found.names)
+    found = open_checked(spark, path, schema, merge=schema.keeps_extras).schema
     present = {name.lower() for name in found.names}
     absent = [f"{name} {kind}" for name, kind in schema.types.items() if name not in present]
     rows = spark.read.schema(", ".join([found.toDDL(), *absent])).parquet(path)
@@ -37,6 +41,31 @@ def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataF
     return schema.conform(rows)
 
 
+def open_checked(
+    spark: SparkSession,
+    path: str,
+    schema: TableSchema,
+    *,
+    merge: bool = False,
+    renamed: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Open Parquet files as they are, once each is known to have all required columns.
+
+    ``MissingColumnError`` names the table, the columns and the first such file. ``renamed`` gives
+    the standard names of columns that the files call otherwise. With ``merge``, the result has the
+    columns of all files rather than those of one.
+    """
+    renamed = dict(renamed or {})
+    rows = spark.read.parquet(path, mergeSchema=merge).withColumnsRenamed(renamed)
+    files = rows.inputFiles()
+    if len(files) > 1:
+        in_folder_names = [name for name in schema.types if f"/{name}=" in files[0]]
+        in_files = replace(schema, optional=(*schema.optional, *in_folder_names))
+        _check_footers(spark, path, in_files, renamed)
+    schema.require_columns(rows.columns, min(files, default=path))
+    return rows
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that it was stored with."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -59,6 +88,17 @@ def store_by_month(rows: DataFrame, data_dir: str, name: str, day: str) -> None:
         dated.limit(0).write.parquet(path, mode="append")
 
 
+def replace_months(
+    rows: DataFrame, data_dir: str, name: str, day: str, months: Collection[date]
+) -> None:
+    """Put rows in the place of some months of a table stored by month. A month may end up empty."""
+    with Folder(rows.sparkSession, table_path(data_dir, name)).publishing() as draft:
+        dated = rows.withColumn(MONTH, F.trunc(day, "month"))
+        dated.write.partitionBy(MONTH).parquet(draft.path, mode="append")
+        for emptied in {f"{MONTH}={month}" for month in months}.difference(draft.names()):
+            rows.limit(0).write.parquet((draft / emptied).path)
+
+
 def publish_tables(
     tables: Mapping[str, DataFrame], output: Folder, rejecting: Mapping[str, Column] | None = None
 ) -> dict[str, DataFrame]:
@@ -93,6 +133,27 @@ def stage(rows: DataFrame) -> DataFrame:
     return store(rows, Folder.scratch(rows.sparkSession).path, "staged")
 
 
+def _check_footers(
+    spark: SparkSession, path: str, schema: TableSchema, renamed: Mapping[str, str]
+) -> None:
+    """Read all footers in one job. Only files that Arrow cannot open are left to Spark's reader."""
+    standard = {raw.lower(): name for raw, name in renamed.items()}
+
+    def require(file: str, columns: list[str] | None = None) -> None:
+        names = [name.lower() for name in columns or spark.read.parquet(file).columns]
+        schema.require_columns([standard.get(name, name) for name in names], file)
+
+    def has(column: str) -> Column:
+        spellings = [column, *(raw for raw, name in standard.items() if name == column)]
+        return F.arrays_overlap("columns", F.lit(spellings))
+
+    is_complete = reduce(and_, map(has, schema.required), F.isnull(PROBLEM))
+    doubtful = read_columns(list_files(spark, path)).where(~is_complete)
+    if first := doubtful.orderBy(F.isnotnull(PROBLEM), FILE).first():
+        require(first.file, first.columns)
+        run_each(spark, require, [file for (file,) in doubtful.select(FILE).collect()])
+
+
 def _store_apart(rows: DataFrame, is_rejected: Column, draft: Folder, name: str) -> None:
     """Write kept and rejected rows as two partitions, and make each a table, even if empty."""
     both = draft / f"_{name}"

@@ -1,6 +1,8 @@
 """Numbers the rows of an export that came without row numbers."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.columns import ROW_SEQ
@@ -8,31 +10,32 @@ from caretally.columns import ROW_SEQ
 ROWS_PER_FILE = 1 << 36
 MOST_BROADCAST_FILES = 100_000
 
-_FILE, _FILE_RANK, _PLACE = "export_file", "export_file_rank", "place_in_file"
+EXPORT_FILE, PLACE_IN_FILE = "export_file", "place_in_file"
+_FILE_RANK = "export_file_rank"
+
+
+def _with_row_index(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PLACE_IN_FILE, F.col("_metadata.row_index"))
 
 
-def with_export_position(rows: DataFrame, *, is_csv: bool = False) -> DataFrame:
+def with_export_position(
+    rows: DataFrame, with_place: Callable[[DataFrame], DataFrame] = _with_row_index
+) -> DataFrame:
     """Give rows just read a ``row_seq``, from their file's rank by name and their place in it.
 
-    The numbers do not depend on how Spark deals the files out to tasks.
+    The numbers do not depend on how Spark deals the files out to tasks. For a format other than
+    Parquet, ``with_place`` adds the ``place_in_file`` to rows that have their ``export_file``.
     """
     # A scan spells a path without a host with one slash, and a listing with three.
     paths = sorted(path.replace(":///", ":/", 1) for path in rows.inputFiles())
     ranks = rows.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias(_FILE_RANK, _FILE)
+        F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias(_FILE_RANK, EXPORT_FILE)
     )
-    placed = rows.withColumn(_FILE, F.col("_metadata.file_path"))
-    if is_csv:
-        # One task reads a CSV file from top to bottom, but perhaps after other files.
-        in_file = Window.partitionBy(_FILE).orderBy(_PLACE)
-        placed = placed.withColumn(_PLACE, F.monotonically_increasing_id())
-        placed = placed.withColumn(_PLACE, F.row_number().over(in_file) - 1)
-    else:
-        placed = placed.withColumn(_PLACE, F.col("_metadata.row_index"))
+    placed = with_place(rows.withColumn(EXPORT_FILE, F.col("_metadata.file_path")))
     strategy = "broadcast" if len(paths) <= MOST_BROADCAST_FILES else "shuffle_hash"
-    rank = F.coalesce(_FILE_RANK, F.raise_error(F.concat(F.lit("unlisted file "), _FILE)))
+    rank = F.coalesce(_FILE_RANK, F.raise_error(F.concat(F.lit("unlisted file "), EXPORT_FILE)))
     return (
-        placed.join(ranks.hint(strategy), _FILE, "left")
-        .withColumn(ROW_SEQ, rank * ROWS_PER_FILE + F.col(_PLACE))
-        .drop(_FILE, _FILE_RANK, _PLACE)
+        placed.join(ranks.hint(strategy), EXPORT_FILE, "left")
+        .withColumn(ROW_SEQ, rank * ROWS_PER_FILE + F.col(PLACE_IN_FILE))
+        .drop(EXPORT_FILE, _FILE_RANK, PLACE_IN_FILE)
     )

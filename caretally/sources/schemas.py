@@ -34,6 +34,11 @@ class TableSchema:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that every file must have."""
+        return [name for name in self.types if name not in self.optional]
+
     def requiring(self, *columns: str) -> "TableSchema":
         """The schema for a job that cannot do without these optional columns."""
         return replace(self, optional=tuple(name for name in self.optional if name not in columns))
@@ -42,11 +47,11 @@ class TableSchema:
         """Those of some columns that are not declared and yet kept."""
         return [name for name in present if self.keeps_extras and name.lower() not in self.types]
 
-    def require_columns(self, present: Collection[str]) -> None:
+    def require_columns(self, present: Collection[str], file: str | None = None) -> None:
         """Raise ``MissingColumnError`` unless every required column is present."""
-        missing = [name for name in self.types if name not in present and name not in self.optional]
-        if missing:
-            raise MissingColumnError(f"{self.name} lacks required columns: {', '.join(missing)}")
+        if missing := ", ".join(name for name in self.required if name not in present):
+            place = f" in {file}" if file else ""
+            raise MissingColumnError(f"{self.name} lacks required columns: {missing}{place}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their declared types; absent optional ones are null."""

@@ -20,18 +20,23 @@ def served_days(tables: ReportTables, *grains: str) -> DataFrame:
     return union_all(parts).replace(BY_ORGANIZATION, BY_CENTRE, GRAIN)
 
 
+def first_services(tables: ReportTables, grains: Grains) -> DataFrame:
+    """506, dated as the options say."""
+    count = {
+        "verA": headcounts.first_service_by_enrollment,
+        "verB": episode_counts.first_service_by_visit,
+    }[tables.options.fc_506_version]
+    return count(tables, grains)
+
+
 def cumulative_counts(tables: ReportTables, grains: Grains) -> DataFrame:
     """All statistics that add up over days. The organization's go with those by centre."""
     options = tables.options
     contact_rules = [*contact_counts.additive_rules(options), *contact_counts.once_a_day_rules()]
-    first_service = {
-        "verA": headcounts.first_service_by_enrollment,
-        "verB": episode_counts.first_service_by_visit,
-    }[options.fc_506_version]
     parts = [
         contact_counts.count_contacts(tables, *contact_rules, grains=grains),
         episode_counts.count_episodes(tables, *episode_counts.episode_rules(), grains=grains),
-        first_service(tables, grains),
+        first_services(tables, grains),
     ]
     if BY_CENTRE in grains:
         for statistic in (episode_counts.organization_admissions, episode_counts.files_closed):

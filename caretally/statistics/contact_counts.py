@@ -35,6 +35,7 @@ from caretally.functions.accounts import (
     sector,
 )
 from caretally.functions.cases import by_phrase, by_upper_limit, by_value
+from caretally.functions.fixed_width import as_numbers, as_text, of_best_row
 from caretally.operators.grains import CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
 from caretally.operators.joins import union_all
 from caretally.options import ReportOptions
@@ -55,6 +56,10 @@ from caretally.tables.report_tables import ReportTables
 UNIT = "unit"
 PREFERENCE = "preference"
 
+# The rank of a contact among those that compete for one count, by its type.
+MODE_RANKS = {IN_PERSON: 1, VIRTUAL: 2}
+OTHER_MODE = 3
+
 # Meal codes by a word in the name of the sub-service.
 HOT_MEAL = "12"
 FROZEN_MEAL = "14"
@@ -86,7 +91,10 @@ OUTCOME_CODES = {
 
 @dataclass(frozen=True, kw_only=True)
 class OnceADayRule(Rule):
-    """A rule under which, of a day's contacts with the same ``unit``, only the best one counts."""
+    """A rule under which, of a day's contacts with the same ``unit``, only the best one counts.
+
+    They may differ in their account, but must have the same amount.
+    """
 
     unit: Column
 
@@ -276,7 +284,7 @@ def book_candidates(
     A contact in person comes before a virtual one and that before any other; the position in
     the export settles ties.
     """
-    mode = by_value(F.col(ACTIVITY_TYPE), {IN_PERSON: 1, VIRTUAL: 2}).otherwise(3)
+    mode = by_value(F.col(ACTIVITY_TYPE), MODE_RANKS).otherwise(OTHER_MODE)
     return book_contacts(contacts, rules, centres).withColumns(
         {
             UNIT: per_rule(rule.unit for rule in rules),
@@ -286,11 +294,17 @@ def book_candidates(
 
 
 def count_best(candidates: DataFrame, grains: Grains) -> DataFrame:
-    """Add up the best candidate of each unit and day, chosen separately at each grain."""
+    """Add up the best candidate of each unit and day, chosen separately at each grain.
+
+    An account has at most twelve bytes and travels as two numbers, so nothing has to be sorted.
+    """
+    halves = dict(zip(("account_head", "account_tail"), as_numbers(ACCOUNT, 2), strict=True))
+    preference, modes = F.col(PREFERENCE), [*MODE_RANKS.values(), OTHER_MODE]
+    order = preference["mode"], modes, preference[ROW_SEQ]
     best = (
-        at_grains(candidates, grains)
-        .groupBy(DATE, UNIT, RULE, *SCOPE)
-        .agg(*(F.min_by(name, PREFERENCE).alias(name) for name in (ACCOUNT, AMOUNT)))
+        at_grains(candidates.withColumns(halves), grains)
+        .groupBy(DATE, UNIT, RULE, AMOUNT, *SCOPE)
+        .agg(as_text(*(of_best_row(half, *order) for half in halves)).alias(ACCOUNT))
     )
     return add_up(best)
 

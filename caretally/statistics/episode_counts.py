@@ -162,13 +162,19 @@ def organization_admissions(tables: ReportTables) -> DataFrame:
         .agg(F.count("*").alias(AMOUNT))
     )
     band = oldest_band_in_quarter([PARTICIPANT, RECIPIENT], DATE)
-    return _add_up_for_organization(admissions, account("501", F.col(RECIPIENT), band))
+    return _add_up_by_day(_for_organization(admissions, account("501", F.col(RECIPIENT), band)))
 
 
 def files_closed(tables: ReportTables) -> DataFrame:
-    """511: files closed. In support services all of a person's closures take one reason.
+    """511: files closed by the organization."""
+    return _add_up_by_day(book_closed_files(tables))
 
-    It is the reason of their earliest episode under their lowest supplied age code.
+
+def book_closed_files(tables: ReportTables) -> DataFrame:
+    """Per person, recipient code and date, the number of files closed and their account.
+
+    In support services all of a person's closures take one reason: that of their earliest episode
+    under their lowest supplied age code.
     """
     precedence = F.struct(
         F.isnull(AGE_CODE), AGE_CODE, F.isnull(START), START, TIEBREAK, F.col(REASON)
@@ -183,7 +189,7 @@ def files_closed(tables: ReportTables) -> DataFrame:
     by_sector = F.when(F.col(RECIPIENT) == SUPPORT, account("511", SUPPORT, reason)).otherwise(
         account("511", MENTAL_HEALTH, UNKNOWN_REASON)
     )
-    return _add_up_for_organization(closures, by_sector)
+    return _for_organization(closures, by_sector)
 
 
 def _days_waited(status: str, listed_as: tuple[str, ...]) -> EpisodeRule:
@@ -213,9 +219,9 @@ def _organization_episodes(
     return merge_spells(tables, spells, span, [RECIPIENT], measures)
 
 
-def _add_up_for_organization(entries: DataFrame, credited: Column) -> DataFrame:
-    return (
-        entries.withColumns({CENTRE: F.lit(ORGANIZATION_CENTRE), ACCOUNT: credited})
-        .groupBy(DATE, CENTRE, ACCOUNT)
-        .agg(total(AMOUNT).alias(VALUE))
-    )
+def _for_organization(entries: DataFrame, credited: Column) -> DataFrame:
+    return entries.withColumns({CENTRE: F.lit(ORGANIZATION_CENTRE), ACCOUNT: credited})
+
+
+def _add_up_by_day(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(DATE, CENTRE, ACCOUNT).agg(total(AMOUNT).alias(VALUE))

@@ -7,23 +7,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import (
-    ACCOUNT,
-    AGE_CODE,
-    BIRTH_DATE,
-    DAYS,
-    GRAIN,
-    MONTH,
-    PARTICIPANT,
-    STATUS,
-    VALUE,
-)
+from caretally.columns import ACCOUNT, AGE_CODE, DAYS, GRAIN, MONTH, PARTICIPANT, STATUS, VALUE
 from caretally.functions.accounts import account, recipient_code
 from caretally.functions.cases import by_value
 from caretally.operators import day_sets
 from caretally.operators.grains import BY_SERVICE, CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
 from caretally.statistics.rules import STATISTIC_KEYS
-from caretally.tables.census import days_after_start, split_at_birthday
+from caretally.tables.census import age_source, days_after_start, with_age_band
 from caretally.tables.history import ACTIVE, AWAITING_ASSESSMENT, ON_WAITLIST
 from caretally.tables.report_tables import ReportTables
 
@@ -55,8 +45,8 @@ def daily_headcounts(
     days = at_grains(tables.census_days(*statuses).where(reduce(or_, reported)), grains)
     skips_first_day = (status == ON_WAITLIST) & (F.col(GRAIN) == BY_SERVICE)
     counted = F.when(skips_first_day, days_after_start()).otherwise(F.col(DAYS))
-    keys = [PARTICIPANT, BIRTH_DATE, STATUS, *SCOPE]
-    people = split_at_birthday(day_sets.unite(day_sets.restrict(days, counted), keys))
+    keys = [PARTICIPANT, age_source(days), STATUS, *SCOPE]
+    people = with_age_band(day_sets.unite(day_sets.restrict(days, counted), keys))
     accounts = {
         ACTIVE: account("403", recipient, F.col(AGE_CODE)),
         ON_WAITLIST: account("406", recipient, "20"),
@@ -70,13 +60,13 @@ def first_service_by_enrollment(
 ) -> DataFrame:
     """506: the people whose service begins on a day when none of theirs is already running."""
     running = F.bit_or(F.col(DAYS).bitwiseAND(days_after_start()))
+    days = at_grains(tables.census_days(ACTIVE).where(tables.centres.reporting("506")), grains)
     beginnings = (
-        at_grains(tables.census_days(ACTIVE).where(tables.centres.reporting("506")), grains)
-        .groupBy(PARTICIPANT, BIRTH_DATE, *SCOPE, MONTH)
+        days.groupBy(PARTICIPANT, age_source(days), *SCOPE, MONTH)
         .agg(F.bit_or(DAYS).bitwiseXOR(running).alias(DAYS))
         .where(f"{DAYS} != 0")
     )
-    return _count(split_at_birthday(beginnings), account("506", recipient_code(), F.col(AGE_CODE)))
+    return _count(with_age_band(beginnings), account("506", recipient_code(), F.col(AGE_CODE)))
 
 
 def _count(people: DataFrame, credited: Column) -> DataFrame:

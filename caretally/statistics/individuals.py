@@ -48,7 +48,7 @@ from caretally.operators.grains import (
 )
 from caretally.operators.joins import join_null_safe
 from caretally.statistics.rules import STATISTIC_KEYS
-from caretally.tables.census import split_at_birthday
+from caretally.tables.census import with_age_band
 from caretally.tables.contacts import DIRECT_CARE
 from caretally.tables.history import ACTIVE
 from caretally.tables.people import FRENCH, SPEAKS_FRENCH, oldest_band_in_quarter
@@ -63,7 +63,7 @@ def served(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFra
     reported = tables.centres.reporting("455")
     if tables.options.served_needs_enrollment:
         enrolled = tables.census_days(ACTIVE)
-        days = split_at_birthday(_served_in_scope(tables, enrolled, reported, grains))
+        days = with_age_band(_served_in_scope(tables, enrolled, reported, grains, [AGE_CODE]))
     else:
         visited = at_grains(tables.visit_days.where(reported), grains)
         days = day_sets.unite(visited, [*PERSON_IN_SCOPE, AGE_CODE])
@@ -80,7 +80,7 @@ def organization_served(tables: ReportTables) -> DataFrame:
     keys = [PARTICIPANT, SECTOR]
     if tables.options.served_needs_enrollment:
         enrolled = tables.census_days(ACTIVE).withColumn(SECTOR, sector())
-        days = split_at_birthday(_served_while(tables, enrolled, keys, _in_both_sectors))
+        days = with_age_band(_served_while(tables, enrolled, keys, _in_both_sectors, [AGE_CODE]))
     else:
         visited = tables.visit_days.where(sector() == SUPPORT)
         days = _in_both_sectors(day_sets.unite(visited, [PARTICIPANT, AGE_CODE]))
@@ -115,9 +115,10 @@ def needs_served(tables: ReportTables, grains: Grains = ALL_GRAINS) -> DataFrame
     reported = tables.centres.reporting("955")
     if tables.options.served_needs_enrollment:
         grains = [grain for grain in grains if grain != BY_CENTRE]
-        days = _served_in_scope(tables, tables.census_days(ACTIVE), reported, grains)
-        needs = tables.participants.select(PARTICIPANT, NEED).distinct()
-        days = join_null_safe(days, needs, [PARTICIPANT])
+        days = _served_in_scope(tables, tables.census_days(ACTIVE), reported, grains, [NEED])
+        if NEED not in days.columns:
+            needs = tables.participants.select(PARTICIPANT, NEED).distinct()
+            days = join_null_safe(days, needs, [PARTICIPANT])
         days = days.withColumn(CENTRE, F.lit(ORGANIZATION_CENTRE))
     else:
         grains = [grain for grain in grains if grain != BY_ORGANIZATION]
@@ -132,7 +133,11 @@ def person_rows(served_days: DataFrame) -> DataFrame:
 
 
 def _served_in_scope(
-    tables: ReportTables, enrolled: DataFrame, reported: Column, grains: Grains
+    tables: ReportTables,
+    enrolled: DataFrame,
+    reported: Column,
+    grains: Grains,
+    traits: Sequence[str] = (),
 ) -> DataFrame:
     """The served days of the people enrolled in the ``reported`` centres, at each grain.
 
@@ -143,7 +148,7 @@ def _served_in_scope(
         return at_grains(visits if BY_ORGANIZATION in grains else visits.where(reported), grains)
 
     enrolled = at_grains(enrolled.where(reported), grains)
-    return _served_while(tables, enrolled, PERSON_IN_SCOPE, key_visits)
+    return _served_while(tables, enrolled, PERSON_IN_SCOPE, key_visits, traits)
 
 
 def _served_while(
@@ -151,14 +156,22 @@ def _served_while(
     enrolled: DataFrame,
     keys: Sequence[str],
     key_visits: Callable[[DataFrame], DataFrame],
+    traits: Sequence[str],
 ) -> DataFrame:
     """The enrolled days of each key, or only those with a visit if the options ask for one.
 
     ``key_visits`` gives the visits their keys. If visits do not matter, they are not read.
+    A stored census has the ``traits`` day by day, so they keep its sets apart. One made from spells
+    has the birth date instead, and the caller works them out afterwards, on fewer rows.
     """
+    apart = [trait for trait in traits if trait in enrolled.columns]
+    carry = [BIRTH_DATE] if BIRTH_DATE in enrolled.columns else []
     if not tables.options.served_needs_visit:
-        return day_sets.unite(enrolled, [*keys, BIRTH_DATE])
-    return day_sets.intersect(enrolled, key_visits(tables.visit_days), keys, carry=[BIRTH_DATE])
+        return day_sets.unite(enrolled, [*keys, *apart, *carry])
+    visited = key_visits(tables.visit_days)
+    if apart:
+        return day_sets.intersect_each(enrolled, visited, keys, apart)
+    return day_sets.intersect(enrolled, visited, keys, carry)
 
 
 def _in_both_sectors(rows: DataFrame) -> DataFrame:

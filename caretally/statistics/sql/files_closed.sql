@@ -1,14 +1,4 @@
 -- Statistic 511.
-SELECT date, '82 9 90' AS funder_service_code,
-       CASE WHEN sr_code = '80' THEN '511 80 ' || reason ELSE '511 25 90' END
-           AS funder_statistical_account_code,
-       count(*)::DOUBLE AS value
-FROM (
-    SELECT merged_end_date AS date, sr_code,
-           first_value(reason_code) OVER (
-               PARTITION BY participant_id, sr_code
-               ORDER BY participant_funder_age_group_code NULLS LAST, island NULLS LAST) AS reason
-    FROM discharge_episodes
-    WHERE grain = 'organization'
-)
+SELECT date, funder_service_code, funder_statistical_account_code, count(*)::DOUBLE AS value
+FROM file_closures
 GROUP BY ALL

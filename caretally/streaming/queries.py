@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from caretally.columns import ROW_SEQ, STATUS_START, WORKER
 from caretally.incremental.history import StoredHistory
 from caretally.options import DEFAULTS, ReportOptions
-from caretally.sources import schemas
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable
+from caretally.sources.schemas import ACTIVITIES, SERVICES
 from caretally.streaming import registers
-from caretally.streaming.runner import catch_up, drain, read_arrivals
+from caretally.streaming.runner import Arrivals
 from caretally.tables.contacts import completed_contacts
 from caretally.tables.history import current_spells
 from caretally.tables.report_tables import ReportTables
@@ -31,8 +31,9 @@ def stream_activity_counts(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "activity_counts"
     folder.pin(options, "fc_450_version", "ir_version")
-    updates = registers.activity_counts(_arriving_contacts(tables), tables)
-    return catch_up(updates, KeyedTable(folder, registers.COUNT_KEYS))
+    arrivals = Arrivals(spark, data_dir, ACTIVITIES)
+    updates = registers.activity_counts(completed_contacts(arrivals.rows), tables)
+    return arrivals.catch_up(updates, KeyedTable(folder, registers.COUNT_KEYS))
 
 
 def stream_attendance_days(
@@ -45,8 +46,9 @@ def stream_attendance_days(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "attendance_days"
     folder.pin(options, "fc_450_version")
-    updates = registers.attendance_days(_arriving_contacts(tables, ROW_SEQ), tables)
-    return catch_up(updates, KeyedTable(folder, registers.ATTENDANCE_KEYS))
+    arrivals = Arrivals(spark, data_dir, ACTIVITIES.requiring(ROW_SEQ))
+    updates = registers.attendance_days(completed_contacts(arrivals.rows), tables)
+    return arrivals.catch_up(updates, KeyedTable(folder, registers.ATTENDANCE_KEYS))
 
 
 def stream_group_sessions(
@@ -59,8 +61,9 @@ def stream_group_sessions(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "group_sessions"
     folder.pin(options, "fc_450_version")
-    updates = registers.group_sessions(_arriving_contacts(tables, ROW_SEQ), tables)
-    return catch_up(updates, KeyedTable(folder, registers.SESSION_KEYS))
+    arrivals = Arrivals(spark, data_dir, ACTIVITIES.requiring(ROW_SEQ))
+    updates = registers.group_sessions(completed_contacts(arrivals.rows), tables)
+    return arrivals.catch_up(updates, KeyedTable(folder, registers.SESSION_KEYS))
 
 
 def stream_individuals_served(
@@ -76,8 +79,9 @@ def stream_individuals_served(
     tables = ReportTables(spark, data_dir, options)
     folder = Folder.for_output(spark, output_dir) / "individuals_served"
     folder.pin(options, "census_start")
-    updates = registers.visited_years(_arriving_contacts(tables), tables)
-    visited = catch_up(updates, KeyedTable(folder, registers.SERVED_KEYS))
+    arrivals = Arrivals(spark, data_dir, ACTIVITIES)
+    updates = registers.visited_years(completed_contacts(arrivals.rows), tables)
+    visited = arrivals.catch_up(updates, KeyedTable(folder, registers.SERVED_KEYS))
     served = registers.individuals_served(visited, registers.enrolled_years(tables))
     register = KeyedTable(folder / "register", registers.SERVED_KEYS)
     register.upsert_differences(served)
@@ -94,14 +98,9 @@ def stream_enrollment_status(
 
     All of an enrollment's spells are kept, so a status that starts later takes over on its day.
     """
-    services = read_arrivals(spark, data_dir, schemas.SERVICES.requiring(ROW_SEQ))
+    arrivals = Arrivals(spark, data_dir, SERVICES.requiring(ROW_SEQ))
     history = StoredHistory(Folder.for_output(spark, output_dir) / "enrollment_status", options)
-    drain(services, history.apply, history.folder)
+    arrivals.drain(arrivals.rows, history.apply, history.folder)
     days = F.datediff(F.lit(options.report_date), STATUS_START)
     current = current_spells(history.read(), options.report_date)
     return current.drop(WORKER).withColumn("days_in_status", days)
-
-
-def _arriving_contacts(tables: ReportTables, *required: str) -> DataFrame:
-    schema = schemas.ACTIVITIES.requiring(*required)
-    return completed_contacts(read_arrivals(tables.spark, tables.data_dir, schema))

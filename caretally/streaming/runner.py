@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable
-from caretally.sources.parquet import read_stored
+from caretally.sources.parquet import open_checked, table_path
 from caretally.sources.schemas import TableSchema
 
 # Rows may be any number of months late, so state is never evicted and has to live off the heap.
@@ -23,46 +24,59 @@ STATE_SETTINGS = {
 BATCH_BYTES = 256 * 2**30
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Stream the files of an input table, in its declared schema, as they appear."""
-    schema.require_columns(read_stored(spark, data_dir, schema.name).columns)
-    # As a pattern, the path may name a single file as well as a folder.
-    pattern = f"{data_dir}/{{{schema.name}.parquet}}"
-    reader = spark.readStream.schema(schema.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(pattern)
+class Arrivals:
+    """The ``rows`` of an input table as a stream, in its declared schema, as its files appear.
 
-
-def catch_up(updates: DataFrame, table: KeyedTable) -> DataFrame:
-    """Upsert a streaming aggregate until no new file is left, and return the stored table."""
-
-    def upsert(batch: int, rows: DataFrame) -> None:
-        if table.has_applied(batch):
-            # The job stopped between storing and recording the batch; only its state is missing.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, rows)
-
-    drain(updates, upsert, table.folder)
-    return table.read()
-
-
-def drain(updates: DataFrame, apply: Callable[[int, DataFrame], None], folder: Folder) -> None:
-    """Hand numbered batches to ``apply`` until no new file is left. One may come a second time.
-
-    Progress and state are kept in the folder, so the next call goes on from there.
+    A file that lacks a required column fails the job before any of its rows is taken in.
     """
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch: apply(batch, rows))
-        .option("checkpointLocation", (folder / "progress").path)
-        .trigger(availableNow=True)
-    )
-    with _state_settings(updates.sparkSession):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(self, spark: SparkSession, data_dir: str, schema: TableSchema) -> None:
+        self._check_files = partial(open_checked, spark, table_path(data_dir, schema.name), schema)
+        self._check_files()
+        # As a pattern, the path may name a single file as well as a folder.
+        pattern = f"{data_dir}/{{{schema.name}.parquet}}"
+        reader = spark.readStream.schema(schema.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
+        self.rows = reader.parquet(pattern)
+
+    def catch_up(self, updates: DataFrame, table: KeyedTable) -> DataFrame:
+        """Upsert an aggregate of the rows until no new file is left, and return the stored table."""
+
+        def upsert(batch: int, rows: DataFrame) -> None:
+            if table.has_applied(batch):
+                # The job stopped between storing and recording the batch; its state is missing.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.upsert(batch, rows)
+
+        self.drain(updates, upsert, table.folder)
+        return table.read()
+
+    def drain(
+        self, updates: DataFrame, apply: Callable[[int, DataFrame], None], folder: Folder
+    ) -> None:
+        """Hand numbered batches to ``apply`` until no new file is left. One may come a second time.
+
+        Progress and state are kept in the folder, so the next call goes on from there.
+        """
+        # The stream settles on its files as it starts, and some may have come since the first check.
+        check_again = cache(self._check_files)
+
+        def take(rows: DataFrame, batch: int) -> None:
+            check_again()
+            apply(batch, rows)
+
+        writer = (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(take)
+            .option("checkpointLocation", (folder / "progress").path)
+            .trigger(availableNow=True)
+        )
+        with _state_settings(updates.sparkSession):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """The census: who is in which status on each day from the census start to the report date.
 
 ``daily_census`` spells it out as one row per spell and day, for analysts. The statistics read
-``monthly_census``, which holds the same days as sets.
+the same days as sets: ``monthly_census`` makes them from spells, and ``fold_days`` from stored days.
 """
 
 import logging
@@ -33,7 +33,7 @@ from caretally.operators.hot_keys import HotKeys
 from caretally.operators.partitioning import spread
 from caretally.options import ReportOptions
 from caretally.tables.history import ACTIVE, INACTIVE
-from caretally.tables.people import AGE, AGE_SORT, with_person
+from caretally.tables.people import AGE, AGE_SORT, FRENCH, SPEAKS_FRENCH, with_person
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +81,26 @@ def monthly_census(spells: DataFrame) -> DataFrame:
     return day_sets.from_ranges(spells, FIRST_DAY, LAST_DAY)
 
 
+def fold_days(census: DataFrame) -> DataFrame:
+    """A daily census as day sets that keep its own age band, need and language.
+
+    A spell's days of one month lie side by side in the files, so they combine before the shuffle.
+    """
+    days = day_sets.from_dates(census, DATE).withColumn(SPEAKS_FRENCH, F.col(LANGUAGE) == FRENCH)
+    spell = [PARTICIPANT, CENTRE, SERVICE, WORKER, STATUS, STATUS_START]
+    return day_sets.unite(days, [*spell, AGE_CODE, NEED, SPEAKS_FRENCH])
+
+
+def age_source(sets: DataFrame) -> str:
+    """The column that tells the age in census day sets: a stored band, or else the birth date."""
+    return AGE_CODE if AGE_CODE in sets.columns else BIRTH_DATE
+
+
+def with_age_band(sets: DataFrame) -> DataFrame:
+    """Day sets that have their ``age_source``, with the band that holds on their days."""
+    return sets if age_source(sets) == AGE_CODE else split_at_birthday(sets)
+
+
 def days_after_start() -> Column:
     """The days of the row's month that follow its spell's own start."""
     return day_sets.days_from(F.date_add(STATUS_START, 1))

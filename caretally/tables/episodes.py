@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.columns import (
+    ACTIVITY_DATE,
     AGE_CODE,
     CENTRE,
     DECISION_DATE,
@@ -32,6 +33,8 @@ from caretally.functions.aggregates import min_unless_missing
 from caretally.operators.grains import ALL_GRAINS, BY_ORGANIZATION, Grains, at_grains
 from caretally.operators.overlaps import (
     END,
+    EPISODE_END,
+    EPISODE_START,
     ISLAND,
     START,
     TIEBREAK,
@@ -39,11 +42,12 @@ from caretally.operators.overlaps import (
     of_first_range,
     of_last_range,
 )
+from caretally.operators.periods import merge_periods
 from caretally.tables.history import ACTIVE, INACTIVE, WAITING_STATUSES
 from caretally.tables.report_tables import ReportTables
 
-EPISODE_START = "merged_start_date"
-EPISODE_END = "merged_end_date"
+# After this many days without a visit, care is taken to have ended.
+IDLE_DAYS = 90
 
 # The columns between which a spell runs, for the purpose of merging.
 Span = tuple[str, str]
@@ -131,6 +135,19 @@ def waiting_episodes(
     )
 
 
+def contact_episodes(
+    tables: ReportTables, idle_limit: int = IDLE_DAYS, grains: Grains = ALL_GRAINS
+) -> DataFrame:
+    """Episodes of care from visits alone, each of which keeps care going for ``idle_limit`` days."""
+    if idle_limit < 0:
+        raise ValueError(f"idle_limit must not be negative, not {idle_limit}")
+    report_date = tables.options.report_date
+    visits = tables.visits.where(F.col(ACTIVITY_DATE) <= report_date)
+    periods = visits.withColumn("idle_from", F.date_add(ACTIVITY_DATE, idle_limit))
+    episodes = merge_periods(periods, ACTIVITY_DATE, "idle_from", report_date, grains)
+    return episodes.withColumnRenamed("periods", "visits")
+
+
 def _listed_episodes(
     tables: ReportTables,
     spells: DataFrame,

@@ -89,7 +89,10 @@ def close_spells(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
 
 
 def with_ends_and_refusals(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
-    """Add to each status change its end, null if open, and its enrollment's ``refusals``."""
+    """Add to each status change its end, null if open, and its enrollment's ``refusals``.
+
+    ``closed_on`` is the enrollment's last day of a discharge or a refusal, if it has one.
+    """
     return hot_enrollments.route(changes, usual=_look_ahead, hot=_look_ahead_by_day)
 
 
@@ -118,10 +121,12 @@ def last_spells(history: DataFrame, count: int = DEBUG_SPELLS) -> DataFrame:
 def _look_ahead(changes: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(ENROLLMENT).orderBy(*order_in_enrollment())
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    closing = F.when(F.col(STATUS).isin(INACTIVE, NOT_ADMITTED), F.col(STATUS_START))
     return changes.withColumns(
         {
             STATUS_END: F.lead(STATUS_START).over(in_order),
             "refusals": F.count_if(F.col(STATUS) == NOT_ADMITTED).over(whole),
+            "closed_on": F.max(closing).over(whole),
         }
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.columns import AGE_CODE, BIRTH_DATE, LANGUAGE, PARTICIPANT, ROW_SEQ
+from caretally.columns import AGE_CODE, BIRTH_DATE, LANGUAGE, NEED, PARTICIPANT, ROW_SEQ
 from caretally.functions import ages
 from caretally.functions.aggregates import min_unless_missing
 from caretally.operators.hot_keys import HotKeys
@@ -31,6 +31,13 @@ def with_person(rows: DataFrame, participants: DataFrame, hot_people: HotKeys) -
     return joined.where(F.col("file_id").eqNullSafe(F.col(PARTICIPANT))).drop("file_id")
 
 
+def file_checksums(participants: DataFrame) -> DataFrame:
+    """Per person, a ``checksum`` of all that their files contribute to the census."""
+    traits = F.xxhash64(F.to_json(F.struct(NEED, LANGUAGE))).cast("decimal(20, 0)")
+    checksum = F.xxhash64(F.min_by(BIRTH_DATE, ROW_SEQ), F.sum(traits))
+    return participants.groupBy(PARTICIPANT).agg(checksum.alias("checksum"))
+
+
 def with_whole_year_age(rows: DataFrame, on: str, leap_day_rule: str = "feb28") -> DataFrame:
     """Add the age in whole years on a date, and the funder's band and the sort band for it."""
     age = F.col(AGE)

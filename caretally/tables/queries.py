@@ -73,7 +73,7 @@ def daily_census(
     """
     tables = ReportTables(spark, data_dir, options)
     census.report_undated_spells(tables.undated_history(), options)
-    return census.daily_census(tables.census_by_file)
+    return tables.daily_census
 
 
 def whole_year_ages(spark: SparkSession, data_dir: str, leap_day_rule: str = "feb28") -> DataFrame:
@@ -122,3 +122,13 @@ def waiting_episodes(
     """Each person's overlapping waits for assessment or service merged, with their length."""
     tables = ReportTables(spark, data_dir, options)
     return episodes.waiting_episodes(tables, with_lists=with_lists)
+
+
+def contact_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    options: ReportOptions = DEFAULTS,
+    idle_limit: int = episodes.IDLE_DAYS,
+) -> DataFrame:
+    """Episodes of care found from visits alone, for providers without reliable enrollments."""
+    return episodes.contact_episodes(ReportTables(spark, data_dir, options), idle_limit)

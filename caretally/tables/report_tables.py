@@ -32,6 +32,8 @@ from caretally.tables.census import (
     FIRST_DAY,
     LAST_DAY,
     census_spells,
+    daily_census,
+    fold_days,
     monthly_census,
     with_client_files,
 )
@@ -144,6 +146,18 @@ class ReportTables:
         spells = census_spells(self.history, self.options)
         return with_client_files(spells, self.participants, self.hot_keys[PARTICIPANT])
 
+    @cached_property
+    def daily_census(self) -> DataFrame:
+        """One row per census spell, client file and day."""
+        return daily_census(self.census_by_file)
+
+    @cached_property
+    def census_sets(self) -> DataFrame:
+        """The census as day sets. If a daily census is given, no client file is read for them."""
+        if "daily_census" in self._given:
+            return fold_days(self.daily_census)
+        return monthly_census(self.census)
+
     @cached_property
     def contacts(self) -> DataFrame:
         """Registered visits and unregistered interactions."""
@@ -185,7 +199,7 @@ class ReportTables:
 
     def census_days(self, *statuses: str) -> DataFrame:
         """The census spells in the given statuses, as day sets."""
-        return monthly_census(self.census.where(F.col(STATUS).isin(*statuses)))
+        return self.census_sets.where(F.col(STATUS).isin(*statuses))
 
     def under(self, options: ReportOptions, **given: DataFrame) -> "ReportTables":
         """Tables derived afresh from the same inputs, under other options."""
@@ -208,7 +222,8 @@ class ReportTables:
             if history:
                 self._stage("history", self.history)
             if census:
-                self._stage("census", self.census)
+                shared = "census_sets" if "daily_census" in self._given else "census"
+                self._stage(shared, getattr(self, shared))
 
         def stage_visit_days() -> None:
             keys = [PARTICIPANT, CENTRE, SERVICE]

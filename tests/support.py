@@ -8,11 +8,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pandas.testing import assert_frame_equal
 from pyspark.sql import DataFrame
 
 from caretally.definitions import standalone_sql
 from caretally.sources import schemas
+from caretally.sources.editions import Edition
+from caretally.sources.folders import Folder
 
 INPUTS = {
     schema.name: schema
@@ -136,6 +139,29 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at(monkeypatch, owner, step):
+    """Expect the block to reach a step, and make the job stop there."""
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(owner, step, stop)
+        yield
+
+
+def physical_plan(rows: DataFrame):
+    """The plan by which Spark would start to compute the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def published_records(spark, output, name):
+    """All records of one file of the report that a folder holds now."""
+    (folder,) = Edition(Folder(spark, output)).paths(name)
+    return read_csv_records(folder)
+
+
 def read_csv_records(folder):
     """All records of a folder of CSV parts, as read by a parser other than Spark's."""
     records = []

@@ -5,7 +5,7 @@ import pytest
 
 from caretally.cli import main
 from caretally.jobs import all_jobs
-from tests.support import day, read_csv_records, status, write_tables
+from tests.support import day, published_records, status, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,9 +19,9 @@ def test_query_takes_the_options_and_is_stored(tmp_path, capsys):
     assert "2025-07-01" in capsys.readouterr().out
 
 
-def test_job_writes_its_own_files(sample_dir, tmp_path):
+def test_job_writes_its_own_files(spark, sample_dir, tmp_path):
     main(["service_list", sample_dir, "--output-dir", str(tmp_path)])
-    assert read_csv_records(tmp_path / "service_list")
+    assert published_records(spark, tmp_path, "service_list")
 
 
 @pytest.mark.parametrize(

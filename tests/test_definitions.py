@@ -26,6 +26,8 @@ SPLITTING_HOT_KEYS = [
     "merge_service_history",
     "readmissions",
     "idle_enrollments",
+    "contact_episodes",
+    "overstated_figures",
 ]
 
 

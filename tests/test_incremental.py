@@ -8,7 +8,7 @@ import pytest
 
 from caretally.columns import ACCOUNT, DATE, ENROLLMENT, STATUS_END
 from caretally.incremental.census import StoredCensus
-from caretally.incremental.history import StoredHistory
+from caretally.incremental.history import HISTORY, StoredHistory
 from caretally.incremental.queries import (
     merge_service_history,
     roll_census_forward,
@@ -17,9 +17,9 @@ from caretally.incremental.queries import (
 from caretally.incremental.visit_counts import StoredVisitCounts
 from caretally.ingest.queries import standardize_raw_exports
 from caretally.options import DEFAULTS
+from caretally.sources.editions import Draft, Edition
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable
-from caretally.sources.monthly_table import MonthlyTable
 from caretally.tables.report_tables import ReportTables
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -33,6 +33,8 @@ from tests.support import (
     deliver,
     listed,
     person,
+    physical_plan,
+    session_settings,
     status,
     values,
     write_tables,
@@ -56,20 +58,25 @@ def test_history_is_right_after_each_delivery(spark, tmp_path):
         assert_same_rows(history.read(), defined("service_history", delivered))
 
 
-def test_refusal_keeps_later_rows_out_and_other_enrollments_are_not_rewritten(spark, tmp_path):
+def test_refusal_keeps_later_rows_out_and_closed_enrollments_are_not_rewritten(spark, tmp_path):
     history = StoredHistory(Folder(spark, tmp_path))
     deliveries = [
-        [status("Active", "2025-01-01", "KEPT"), status("On Waitlist", "2025-01-01")],
+        [status("Inactive", "2024-12-31", "KEPT"), status("On Waitlist", "2025-01-01")],
         [status("Not Admitted", "2025-02-01", row_seq=3)],
         [status("Active", "2025-03-01", row_seq=4)],
         [status("Inactive", "2025-04-01", row_seq=5)],
     ]
+    homes = set()
     for number, rows in enumerate(deliveries):
         history.apply(number, spark.createDataFrame(as_table("services", rows)))
+        homes.update(Edition(history.folder).paths(HISTORY, ["2024Q4"]))
 
     assert values(history.read(), ENROLLMENT) == [("KEPT",)]
-    written = spark.read.parquet(f"{tmp_path}/changes").where(f"{ENROLLMENT} = 'KEPT'")
-    assert values(written, "batch") == [(0,)]
+    assert len(homes) == 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in physical_plan(history.read())
+    with pytest.raises(ValueError, match="delivery 9 cannot follow 3"):
+        history.apply(9, spark.createDataFrame(as_table("services", deliveries[0])))
 
 
 def test_later_run_takes_in_new_rows_and_moves_open_ends(spark, tmp_path):
@@ -139,14 +146,16 @@ def test_census_rewrites_only_changed_months_and_survives_a_stop(spark, tmp_path
     census = StoredCensus(Folder(spark, tmp_path))
     census.advance(ReportTables(spark, data, EARLIER))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(MonthlyTable, "replace", stop)
+        patch.setattr(Draft, "publish", stop)
         census.advance(ReportTables(spark, data))
     assert max(values(census.read(), DATE)) == (EARLIER.report_date,)
 
+    earlier = Edition(Folder(spark, tmp_path)).paths("days")
     census.advance(ReportTables(spark, data))
     assert_same_rows(census.read(), defined("daily_census", data))
-    rewritten = sorted(folder.name for folder in tmp_path.glob("days/2/month=*"))
-    assert rewritten == [f"month=2025-{month:02}-01" for month in (9, 10, 11, 12)]
+    rewritten = set(Edition(Folder(spark, tmp_path)).paths("days")).difference(earlier)
+    months = sorted(path.rpartition("=")[2] for path in rewritten)
+    assert months == [f"2025-{month:02}-01" for month in (9, 10, 11, 12)]
 
 
 def test_census_of_the_same_date_takes_a_late_discharge_and_a_new_start(spark, tmp_path):
@@ -159,10 +168,10 @@ def test_census_of_the_same_date_takes_a_late_discharge_and_a_new_start(spark, t
     assert days() == 365
     deliver(data, "services", [status("Inactive", "2025-02-01", row_seq=2)])
     assert days() == days() == 31
-    assert len(list(tmp_path.glob("daily_census/days/[0-9]*"))) == 3
+    assert Edition(Folder(spark, tmp_path / "daily_census")).number == 3
     assert days(replace(DEFAULTS, census_start=day("2025-01-22"))) == 10
     stored = StoredCensus(Folder(spark, tmp_path / "daily_census")).read()
-    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in physical_plan(stored)
 
 
 def test_rows_are_taken_in_whatever_their_entry_times(spark, tmp_path):
@@ -187,7 +196,7 @@ def test_stopped_intake_goes_on_and_a_finished_one_is_not_repeated(spark, tmp_pa
         merge_service_history(spark, data, output_dir=str(tmp_path))
     for _ in range(2):
         history = merge_service_history(spark, data, output_dir=str(tmp_path), cutoffs=[])
-        assert len(list(tmp_path.glob("service_history/changes/batch=*"))) == 3
+        assert Edition(Folder(spark, tmp_path / "service_history")).number == 3
     assert_same_rows(history, defined("service_history", data))
 
 

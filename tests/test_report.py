@@ -1,8 +1,11 @@
 """The jobs that write the report."""
 
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +15,8 @@ from caretally.plans import report
 from caretally.plans import queries as plans
 from caretally.plans.prepare import open_prepared
 from caretally.quality.queries import input_faults, late_entry_restatement, submission_edit_checks
+from caretally.sources.editions import Edition
+from caretally.sources.folders import Folder
 from caretally.sources.schemas import MissingColumnError
 from caretally.tables import history
 from caretally.tables.report_tables import ReportTables
@@ -25,6 +30,7 @@ from tests.support import (
     deliver,
     listed,
     person,
+    published_records,
     read_csv_records,
     status,
     values,
@@ -60,8 +66,10 @@ def test_rerun_replaces_the_five_files(spark, data, tmp_path):
     plans.census_files_enrollment_based(spark, data, output_dir=str(output))
     plans.full_report_run(spark, data, output_dir=str(output))
 
-    assert {path.name for path in output.glob("[a-z]*")} == set(report.ALL_FILES)
-    records = read_csv_records(output / "census_counts_by_service")
+    edition = Edition(Folder(spark, output))
+    (written,) = {Path(*edition.paths(name)).parent for name in report.ALL_FILES}
+    assert {path.name for path in written.iterdir()} == set(report.ALL_FILES)
+    records = published_records(spark, output, "census_counts_by_service")
     assert len(records) == 3
     assert min(records, key=lambda record: record[ACCOUNT]) == {
         "date": "2025-05-01",
@@ -92,7 +100,7 @@ def test_absent_optional_columns_count_as_null(spark, data, tmp_path):
     by_centre = summary.where("output LIKE '%by_centre'")
     accounts = ["450 80 40", "455 80 40", "501 80 40", "855 80 54", "955 80 NA"]
     assert values(by_centre, ACCOUNT) == [(account,) for account in accounts]
-    services = read_csv_records(tmp_path / "out/service_list")
+    services = published_records(spark, tmp_path / "out", "service_list")
     assert {record["service_department"] for record in services} == {""}
 
 
@@ -114,15 +122,35 @@ def test_census_cannot_start_after_the_report_date():
         ReportOptions(report_date=day("2024-01-01"))
 
 
-def test_report_from_prepared_tables_keeps_their_dates(spark, awkward_dir, tmp_path):
-    plans.prepare_reporting_tables(spark, awkward_dir, output_dir=str(tmp_path))
+@pytest.fixture(scope="module")
+def prepared(spark, awkward_dir, tmp_path_factory):
+    """The prepared tables of the awkward exports, with nothing left of the client files."""
+    folder = tmp_path_factory.mktemp("prepared")
+    plans.prepare_reporting_tables(spark, awkward_dir, output_dir=str(folder))
+    assert not (folder / "participants.parquet").exists()
+    shutil.rmtree(folder / "client_checksums.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("rule", "run"),
+    [("verB", "full_report_run_visit_based"), ("verC", "census_files_enrollment_based")],
+)
+def test_stored_census_serves_the_other_counting_rules(spark, awkward_dir, prepared, rule, run):
+    tables = open_prepared(spark, str(prepared), replace(DEFAULTS, fc_455_version=rule)).staged()
+    expected = defined(run, awkward_dir)
+    expected = expected.filter(pc.starts_with(expected["output"], "census"))
+    assert_same_rows(report.summarize(report.census_files(tables)), expected)
+
+
+def test_report_from_prepared_tables_keeps_their_dates(spark, awkward_dir, prepared):
     other_dates = replace(DEFAULTS, report_date=day("2030-01-01"))
 
-    summary = plans.report_from_prepared_tables(spark, str(tmp_path), other_dates)
+    summary = plans.report_from_prepared_tables(spark, str(prepared), other_dates)
     assert_same_rows(summary, defined("full_report_run", awkward_dir))
     listed_services = defined("service_list", awkward_dir).num_rows
-    assert len(read_csv_records(tmp_path / "service_list")) == listed_services
-    assert pq.read_table(tmp_path / "preparation.parquet")["undated_spells"][0].as_py() > 0
+    assert len(read_csv_records(prepared / "service_list")) == listed_services
+    assert pq.read_table(prepared / "preparation.parquet")["undated_spells"][0].as_py() > 0
 
 
 def test_prepared_tables_have_a_folder_per_month(spark, data, tmp_path):
@@ -169,7 +197,7 @@ def test_own_mapping_columns_reach_the_service_list(spark, data, tmp_path):
     summary = plans.full_report_run(spark, data, output_dir=str(tmp_path / "out"))
 
     assert set(values(summary.where("output = 'service_list'"), "value_total")) == {(None,)}
-    written = read_csv_records(tmp_path / "out/service_list")[0]
+    written = published_records(spark, tmp_path / "out", "service_list")[0]
     expected = {"Cost `ctr.` no": " 7, a ", "value": "5", "mapping_funder_service_name": "ours"}
     assert dict(list(written.items())[-3:]) == expected
 

@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from caretally.columns import ACCOUNT, CENTRE, DATE, SERVICE
 from caretally.jobs import all_jobs
 from caretally.operators.grains import CENTRE_AND_SERVICE
 from caretally.operators.hot_keys import HotKeys
@@ -12,6 +15,7 @@ from caretally.plans.submission import submission_figures
 from caretally.quality import faults
 from caretally.sources.parquet import stage
 from caretally.statistics.catalogue import cumulative_counts
+from caretally.statistics.contact_counts import count_best
 from caretally.tables import funding
 from caretally.tables.people import with_person
 from caretally.tables.report_tables import ReportTables
@@ -124,3 +128,21 @@ def test_checks_shuffle_notes_only_of_rows_under_suspicion(spark, sample_dir, pl
 def test_episodes_without_lists_collect_nothing(spark, sample_dir, plan_of):
     episodes = JOBS["merged_episodes"](spark, sample_dir, with_lists=False)
     assert "all_starts" not in episodes.columns and "collect_list" not in plan_of(episodes)
+
+
+def test_best_contacts_are_found_without_a_sort_at_any_position(spark, plan_of):
+    chance = Random(0)
+    positions = [-(2**63), -(2**62), -1, 0, 1, 2**53 + 1, 2**53 + 2, 2**63 - 1]
+    accounts = ["450 25 41", "NA 25 NA0", "483 80 🙂3", "483 80 \0" + "1", "451 25 0"]
+    rows = [
+        (str(unit), (chance.randint(1, 3), position), chance.choice(accounts))
+        for unit in range(300)
+        for position in chance.sample(positions, chance.randint(1, 8))
+    ]
+    best = Counter(min(row[1:] for row in rows if row[0] == str(unit))[1] for unit in range(300))
+    columns = f"unit string, preference struct<mode: int, row_seq: bigint>, {ACCOUNT} string"
+    same = dict.fromkeys([DATE, CENTRE, SERVICE, "rule"], F.lit("x"))
+    candidates = spark.createDataFrame(rows, columns).withColumns(same | {"amount": F.lit(1.0)})
+    counts = count_best(candidates, ["centre"])
+    assert "Sort" not in plan_of(counts) and "ObjectHash" not in plan_of(counts)
+    assert dict(values(counts, ACCOUNT, "value")) == best

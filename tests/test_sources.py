@@ -141,8 +141,6 @@ def test_batches_replace_and_delete_whole_keys(spark, tmp_path, snapshot_every):
     assert upsert(1, ("a", 99)) == [(None, 6), ("a", 4)]
     assert upsert(10, ("c", 7)) == [(None, 6), ("a", 4), ("c", 7)]
 
-    asked = spark.createDataFrame([("a",), ("a",), ("b",), ("z",)], "key string")
-    assert values(table.look_up(asked)) == [("a", 4, False), ("b", None, True)]
     assert (tmp_path / "snapshots").exists() == (snapshot_every == 2)
     with pytest.raises(ValueError, match="batch 5"):
         upsert(5, ("a", 8))

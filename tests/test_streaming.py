@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caretally.incremental.history import StoredHistory
 from caretally.jobs import all_jobs
 from caretally.options import ReportOptions
 from caretally.sources.keyed_table import KeyedTable
@@ -35,18 +36,20 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeyp
     deliver(data, arriving, rows[1::3])
     deliver(data, arriving, rows[2::3])
     monkeypatch.setattr(runner, "BATCH_BYTES", 1)
-    upsert = KeyedTable.upsert
+    stored, step = (StoredHistory, "apply") if arriving == "services" else (KeyedTable, "upsert")
+    upsert = getattr(stored, step)
 
     def stop_after_storing(table, batch, updates):
         upsert(table, batch, updates)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(KeyedTable, "upsert", stop_after_storing)
+        patch.setattr(stored, step, stop_after_storing)
         STREAMS[name](spark, data, output_dir=output)
 
     assert_same_rows(STREAMS[name](spark, data, output_dir=output), defined(name, data))
-    assert len(list(tmp_path.glob("out/*/changes/batch=*"))) == 3
+    batches = "editions/[0-9]*.json" if arriving == "services" else "changes/batch=*"
+    assert len(list(tmp_path.glob(f"out/*/{batches}"))) == 3
     assert all(spark.conf.get(setting, None) is None for setting in runner.STATE_SETTINGS)
 
 
