@@ -61,13 +61,13 @@ def fit_languages(
     labelled: DataFrame,
     order: int = 4,
     documents_per_language: int = 3_000,
-    max_grams: int = 2_000_000,
+    bytes_per_language: int = 16 << 20,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and some text.
 
     Each language is counted on at most ``documents_per_language`` whole texts, chosen by a hash of
-    their id. The model keeps the ``max_grams`` most frequent grams, so a context is as long as the
-    data support and the model's size is bounded. Without such rows it knows no language, and warns.
+    their id, and on no further text once it has ``bytes_per_language``. That sample alone bounds
+    the model, which keeps every gram of it. Without such rows it knows no language, and warns.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, not {order}")
@@ -80,7 +80,7 @@ def fit_languages(
                     distinct, counts = np.unique(grams, return_counts=True)
                     yield [pa.repeat(language, len(distinct)), distinct, counts]
 
-    sample = _sample(labelled, documents_per_language)
+    sample = _sample(labelled, documents_per_language, bytes_per_language)
     masks = [(1 << SYMBOL_BITS * length) - 1 for length in range(1, order + 2)]
     suffixes = F.array_distinct(F.array(*(F.col("gram").bitwiseAND(mask) for mask in masks)))
     counted = (
@@ -88,9 +88,6 @@ def fit_languages(
         .select("lang", F.explode(suffixes).alias("gram"), "seen")
         .groupBy("lang", "gram")
         .agg(F.sum("seen").alias("seen"))
-        # A suffix is a smaller number and no rarer than its gram, so it is never cut off first.
-        .orderBy(F.desc("seen"), "gram", "lang")
-        .limit(max_grams)
         .toArrow()
         .sort_by("gram")
     )
@@ -136,15 +133,19 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     return predict_language(whole_text())
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` texts per language. Rows are thinned first, so that few are ranked."""
-    rows = corpus(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL")
-    totals = stage(rows.groupBy("lang").agg(F.count("*").alias("total")))
+def _sample(labelled: DataFrame, size: int, enough_bytes: int) -> DataFrame:
+    """From one to ``size`` texts per language. Rows are thinned first, so that few are ranked."""
     lot = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 52)) / (1 << 52)
+    usable = labelled.where("lang IS NOT NULL AND octet_length(text) > 0")
+    rows = corpus(usable, F.col("lang").cast("string")).withColumn("lot", lot)
+    totals = rows.groupBy("lang").agg(F.count("*").alias("total"), F.min("lot").alias("lowest"))
+    in_order = Window.partitionBy("lang").orderBy("lot", "text")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.sum(F.octet_length("text")).over(before)
     return (
-        lookup(rows.withColumn("lot", lot), totals, "lang")
-        .where((F.col("lot") * F.col("total") <= 1.1 * size) & (F.col("text") != ""))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text")))
-        .where(F.col("place") <= size)
+        lookup(rows, stage(totals), "lang")
+        .where((F.col("lot") - F.col("lowest")) * F.col("total") <= 1.1 * size)
+        .withColumns({"place": F.row_number().over(in_order), "earlier": F.zeroifnull(earlier)})
+        .where((F.col("place") <= size) & (F.col("earlier") < enough_bytes))
         .select("lang", "text")
     )

@@ -54,10 +54,29 @@ def test_code_lengths_equal_a_coder_that_goes_symbol_by_symbol(model, monkeypatc
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)).T, expected)
 
 
-def test_a_pruned_model_of_a_sample_is_still_a_distribution(spark):
-    small = fit_languages(as_docs(spark, TRAINING), documents_per_language=2, max_grams=150)
-    assert sum(len(tree.grams) for tree in small.trees.values()) == 150
+def test_a_rare_language_survives_beside_millions_of_grams(spark):
+    ideographs = [chr(point) for point in range(0x4E00, 0x9FFF)]
+    rows = [(n, "".join(Random(n).choices(ideographs, k=70_000)) * 2, "zh") for n in range(6)]
+    german = as_docs(spark, [(9, "Zwölf Boxkämpfer jagen Viktor quer über den Deich.", "de")])
+    model = fit_languages(as_docs(spark, rows).union(german))
+    assert len(model.trees["zh"].grams) > 2_000_000
+    assert values(identify_languages(german, model), "lang_pred") == [("de",)]
+    assert keep_identified(german, model).count() == 1
+
+
+def test_a_language_is_learned_among_empty_texts_and_from_one_repeated_row(spark):
+    empty = spark.range(100, 400_100).selectExpr("id AS doc_id", "'' AS text", "'aa' AS lang")
+    repeated = spark.range(50_000).selectExpr("99", "'zzz'", "'cc'")
+    labelled = empty.union(repeated).union(as_docs(spark, TRAINING).select(*empty.columns))
+    assert list(fit_languages(labelled, documents_per_language=5).trees) == ["aa", "bb", "cc"]
+
+
+@pytest.mark.parametrize("bound", [{"documents_per_language": 2}, {"bytes_per_language": 1}])
+def test_the_model_of_a_bounded_sample_is_small_and_still_a_distribution(spark, bound):
+    small = fit_languages(as_docs(spark, TRAINING), **bound)
+    assert list(small.trees) == list(LETTERS)
     for tree in small.trees.values():
+        assert len(tree.grams) <= 5 * 2 * max(len(text.encode()) for _, text, _ in TRAINING)
         for context in tree.contexts:
             grams = context << ppm.SYMBOL_BITS | np.arange(1, 257)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
