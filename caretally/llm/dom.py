@@ -5,23 +5,29 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from caretally.llm.part_names import marks_an_insert
+
 TEXT = "#text"
 ROOT = "#root"
-# From this depth on, an element just like its parent is taken for a missing end tag, and merged.
-_RUNAWAY_DEPTH = 32
 
 # Classes of elements, after the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_RENDERED = set(
-    "audio canvas iframe noembed noscript script style svg template textarea title video".split()
-)
+_CODE = {"script", "style"}
+_RAW_TEXT = _CODE | set("iframe noembed noframes noscript textarea title".split())
+_NOT_RENDERED = _RAW_TEXT | set("audio canvas datalist object svg template video".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i img ins kbd label link "
     "mark meta nobr picture q rp rt ruby s samp select small source span strike strong sub sup "
     "time tt u var wbr".split()
 )
+_BLOCK = set(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
+    "pre search section summary table tbody td tfoot th thead tr ul".split()
+)
 _CONTROLS = {"button", "label", "select"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_HOLDS_A_SENTENCE = _HEADINGS | set("caption dd dt figcaption li p pre summary td th".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -31,7 +37,6 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
-    "option": {"option"},
     "p": _HEADINGS,
 } | dict.fromkeys(_HEADINGS, _HEADINGS)
 
@@ -41,10 +46,11 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in _NOT_RENDERED}
+_END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in _RAW_TEXT}
+_NAMESAKES = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])", re.I) for tag in _NOT_RENDERED}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_INLINE_INSERT = re.compile(r"\b(ads?|advert\w*|sponsor\w*|promo|share|sr-only)\b", re.I)
-_OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
+# Python refuses very long numbers. Eight digits without leading zeros are beyond Unicode already.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -52,7 +58,9 @@ class Forest:
     """The nodes of several pages in page order, one list per property. A root's parent is -1.
 
     Inline markup is dissolved into the text around it, unless it is hidden, a control or an
-    advert. The text nodes on either side of such an insert have the same block number.
+    advert. The text nodes on either side of such an insert have the same block number. An
+    unknown element breaks no block either, and is a node only outside running text. ``echoes`` are
+    the elements that are just like their parents, and ``ended`` those that had an end tag.
     """
 
     parents: list[int] = field(default_factory=list)
@@ -62,6 +70,8 @@ class Forest:
     texts: list[str] = field(default_factory=list)
     linked_chars: list[int] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
+    echoes: list[int] = field(default_factory=list)
+    ended: list[int] = field(default_factory=list)
 
     @classmethod
     def parse(cls, pages: list[str]) -> "Forest":
@@ -73,12 +83,15 @@ class Forest:
 
 
 class _TreeBuilder:
+    """Keeps the open elements as a stack of nodes, topped by a stack of tags that are not shown."""
+
     def __init__(self, forest: Forest) -> None:
         self._forest = forest
         self._open: list[int] = []
+        self._unshown: list[tuple[str, bool]] = []
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
-        self._in_link, self._linked, self._block = False, 0, 0
+        self._in_link, self._in_sentence, self._linked, self._block = False, False, 0, 0
         self._open.append(self._add(ROOT, {}))
 
     def read(self, page: str) -> None:
@@ -93,39 +106,77 @@ class _TreeBuilder:
             tag = tag.lower()
             if is_end:
                 self._end(tag)
-            elif tag not in _NOT_RENDERED:
+            elif tag in _NOT_RENDERED:
+                at = self._start_unshown(tag, attributes.endswith("/"), page, at)
+            else:
                 self._start(tag, attributes)
-            elif not attributes.endswith("/"):
-                at = _END_TAGS[tag].search(page, at).end()
         self._text(page[at:])
         self._flush()
 
     def _text(self, raw: str) -> None:
-        text = unescape(_OVERLONG_NUMBER.sub("�", raw)) if "&" in raw else raw
+        if self._unshown:
+            return
+        text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self._run.append(text)
+        self._in_sentence |= not text.isspace()
         if self._in_link:
             self._linked += len(text.strip())
 
+    def _start_unshown(self, tag: str, looks_empty: bool, page: str, at: int) -> int:
+        """Open an element whose content is no text of the page, and tell where to read on.
+
+        Raw text is skipped to its end tag. The others hold markup, so they go on the stack, with a
+        note of whether they may hold blocks. One that lacks its end tag may not.
+        """
+        namesake = _NAMESAKES[tag].search(page, at)
+        is_ended = bool(namesake and namesake[1])
+        if looks_empty and (tag == "svg" or not is_ended):
+            return at
+        if tag in _CODE or (tag in _RAW_TEXT and is_ended):
+            return _END_TAGS[tag].search(page, at).end()
+        holds_blocks = bool(namesake) if tag == "template" else is_ended and tag != "svg"
+        self._hide(tag, holds_blocks)
+        return at
+
+    def _hide(self, tag: str, holds_blocks: bool) -> None:
+        self._unshown.append((tag, holds_blocks))
+        self._open_tags[tag] += 1
+
     def _start(self, tag: str, raw_attributes: str) -> None:
-        if tag in ("html", "head"):
+        while self._unshown and tag in _BLOCK and not self._unshown[-1][1]:
+            self._close()
+        is_unknown = tag not in _INLINE and tag not in _BLOCK and tag not in _VOID
+        if tag in ("html", "head") or (is_unknown and raw_attributes.endswith("/")):
+            return
+        if self._unshown:
+            if tag not in _VOID:
+                self._hide(tag, self._unshown[-1][1] or tag == "foreignobject")
             return
         if tag == "br":
             self._run.append(" ")
             return
         self._in_link |= tag == "a" and "href" in raw_attributes.lower()
         attributes = _attributes(raw_attributes) if raw_attributes else {}
-        if tag in _INLINE and not _is_insert(tag, attributes):
-            return
+        if is_unknown:
+            attributes["is"] = tag
+        is_inline = self._is_within_sentence() if is_unknown else tag in _INLINE
+        if not is_inline or _is_insert(tag, attributes):
+            self._open_node(tag, attributes)
+
+    def _is_within_sentence(self) -> bool:
+        return self._in_sentence or self._forest.tags[self._open[-1]] in _HOLDS_A_SENTENCE
+
+    def _open_node(self, tag: str, attributes: dict[str, str]) -> None:
+        forest = self._forest
         self._flush()
-        if tag not in _INLINE:
-            self._block += 1
+        if tag in _BLOCK:
+            self._break_block()
             ended = _ENDED_BY.get(tag, ())
-            while (innermost := self._forest.tags[self._open[-1]]) == "p" or innermost in ended:
+            while (innermost := forest.tags[self._open[-1]]) == "p" or innermost in ended:
                 self._close()
-        forest, node = self._forest, self._open[-1]
-        is_same = (forest.tags[node], forest.attributes[node]) == (tag, attributes)
-        if not is_same or forest.depths[node] < _RUNAWAY_DEPTH:
-            node = self._add(tag, attributes)
+        parent, node = self._open[-1], self._add(tag, attributes)
+        if forest.tags[parent] == tag and forest.attributes[parent] == attributes:
+            forest.echoes.append(node)
         if tag not in _VOID:
             self._open.append(node)
             self._open_tags[tag] += 1
@@ -133,27 +184,41 @@ class _TreeBuilder:
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if self._open_tags[tag]:
+            while self._unshown:
+                if self._close() == tag:
+                    return
             self._flush()
-            while self._close() != tag:
-                pass
-        elif tag == "p":
+            while self._forest.tags[self._open[-1]] != tag:
+                self._close()
+            self._forest.ended.append(self._open[-1])
+            self._close()
+        elif tag == "p" and not self._unshown:
             self._flush()
-            self._block += 1
+            self._break_block()
+        elif tag in _INLINE:
+            # The inline element was dissolved, and ends what was left open in it.
+            while self._unshown and not self._unshown[-1][1]:
+                self._close()
 
     def _close(self) -> str:
-        tag = self._forest.tags[self._open.pop()]
-        self._open_tags[tag] -= 1
-        if tag not in _INLINE:
-            self._block += 1
+        if self._unshown:
+            tag, _ = self._unshown.pop()
+        elif (tag := self._forest.tags[self._open.pop()]) in _BLOCK:
+            self._break_block()
             self._in_link = False
+        self._open_tags[tag] -= 1
         return tag
 
+    def _break_block(self) -> None:
+        self._block += 1
+        self._in_sentence = False
+
     def _flush(self) -> None:
-        if self._run:
-            text = "".join(self._run)
-            if text.strip():
+        """Make the pending text a node. White space alone is kept for the text that follows."""
+        if text := "".join(self._run):
+            if not text.isspace():
                 self._add(TEXT, {}, text, self._linked)
-            self._run, self._linked = [], 0
+            self._run, self._linked = [" "] if text.isspace() else [], 0
 
     def _add(self, tag: str, attributes: dict[str, str], text: str = "", linked: int = 0) -> int:
         forest = self._forest
@@ -176,5 +241,5 @@ def _attributes(raw: str) -> dict[str, str]:
 
 
 def _is_insert(tag: str, attributes: dict[str, str]) -> bool:
-    is_advert = _INLINE_INSERT.search(attributes.get("class", ""))
-    return tag not in _VOID and (tag in _CONTROLS or "hidden" in attributes or bool(is_advert))
+    is_marked = "hidden" in attributes or ("class" in attributes and marks_an_insert(attributes))
+    return tag not in _VOID and (tag in _CONTROLS or is_marked)

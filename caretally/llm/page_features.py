@@ -5,6 +5,7 @@ import re
 import numpy as np
 
 from caretally.llm.dom import ROOT, TEXT, Forest
+from caretally.llm.part_names import CONTENT, DOUBTFUL, HIDDEN, NO_HINT, PERIPHERY, hint_of
 from caretally.llm.tree_model import Evidence, Trees
 
 # Tags that play the same part. Any other tag counts as a box.
@@ -23,28 +24,15 @@ _KINDS = {
     "table": "table thead tbody tfoot tr",
     "cell": "td th",
     "header": "header",
-    "form": "form fieldset",
+    "form": "form fieldset search",
     "margin": "nav menu aside footer dialog address",
     "control": "input button select option label",
 }
 _KIND = {name: number for number, name in enumerate(_KINDS)}
 _KIND_OF_TAG = {tag: _KIND[name] for name, tags in _KINDS.items() for tag in tags.split()}
 
-# Words in class, id and role with which authors mark the parts of a page.
-_PERIPHERY_WORDS = re.compile(
-    r"\b(?:ads?|adv|side|top|bottom|foot|head|hdr|ftr|tags?|meta|rail|cta|toc|links)\b"
-    r"|nav|menu|breadcrumb|crumbs|pagina|pager|toolbar|topbar|masthead|banner|header|footer"
-    r"|copyright|legal|colophon|contentinfo|sidebar|aside|widget|complementary|related|recommend"
-    r"|popular|trending|teaser|advert|adsense|adsby|adbox|adslot|sponsor|promo|cookie|consent|gdpr"
-    r"|notice|alert|dialog|modal|popup|overlay|disclaimer|paywall|newsletter|subscri|signup|login"
-    r"|\bsearch|\bform\b|share|sharing|social|comment(?!ary)|repl(?:y|ies)|respon(?:d|se)|disqus"
-    r"|discussion|feedback"
-)
-_CONTENT_WORDS = re.compile(r"article|content|\b(?:main|post|entry|story|text|body|prose|blog)")
-_HEAD_WORDS = re.compile(r"\bhead(?:er|line)?\b")
-# A class such as "has-sidebar" describes the layout, not the element.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+", re.I)
-_WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
+_PROMINENCE = {"h1": 1, "h2": 0.3, "h3": 0.05, "h4": 0.05, "h5": 0.05, "h6": 0.05}
+
 # Phrases of notices, adverts and footers.
 _CUES = re.compile(
     r"©|all rights reserved|cookies|privacy policy|advertisement|sponsored|subscribe|newsletter"
@@ -53,10 +41,9 @@ _CUES = re.compile(
 )
 _SHORT_TEXT = 200
 
-_NO_HINT, _CONTENT, _PERIPHERY, _ARTICLE_HEAD, _HIDDEN = range(5)
 _NO_LANDMARK, _ITSELF, _ABOVE, _INSIDE, _NEXT_BEFORE, _NEXT_AFTER, _BEFORE, _AFTER = range(8)
 _VALUES_PER_FEATURE = 8 * len(_KINDS)
-_FEATURES_PER_NODE = 20
+_FEATURES_PER_NODE = 23
 N_FEATURES = _FEATURES_PER_NODE * _VALUES_PER_FEATURE
 
 
@@ -65,7 +52,8 @@ def evidence_of(forest: Forest) -> Evidence:
     nodes = _Nodes(forest)
     features = np.column_stack(_features(nodes))
     numbered = features + _VALUES_PER_FEATURE * np.arange(_FEATURES_PER_NODE)
-    return Evidence(nodes.trees, numbered, nodes.own_chars / np.maximum(nodes.chars[nodes.root], 1))
+    text_shares = nodes.own_chars / np.maximum(nodes.chars[nodes.root], 1)
+    return Evidence(nodes.trees, numbered, text_shares, np.flatnonzero(nodes.is_redundant))
 
 
 class _Nodes:
@@ -79,15 +67,28 @@ class _Nodes:
         self.trees = trees = Trees(np.array(forest.parents), np.array(forest.depths))
         self.root = trees.levels[0][trees.tree_of]
         self.kind = np.array([_KIND_OF_TAG.get(tag, 0) for tag in forest.tags])
-        self.hint = np.array([_hint(found) if found else _NO_HINT for found in forest.attributes])
+        marked = zip(forest.tags, forest.attributes, strict=True)
+        self.hint = np.array([hint_of(tag, found) if found else NO_HINT for tag, found in marked])
+        # Whatever its name, an element around the page's main part is no menu or sidebar.
+        is_main = self.is_kind("main") | [own.get("role") == "main" for own in forest.attributes]
+        self.hint[(self.hint == PERIPHERY) & self.holds(is_main)] = NO_HINT
+        # A section around the title or the main part, or a table around a heading, is just layout.
+        is_wrapper = self.is_kind("section") & self.holds(is_main | self.is_kind("title"))
+        is_wrapper |= self.is_kind("table", "cell") & self.holds(self.is_kind("title", "heading"))
+        self.kind[is_wrapper] = _KIND["box"]
         self.is_prose = self.is_kind("text", "title", "heading", "paragraph", "list", "item")
         self.is_marginal = self.is_kind("margin", "header", "form", "control")
-        self.is_marginal |= np.isin(self.hint, (_PERIPHERY, _HIDDEN))
-        self.is_declared = self.is_kind("article", "main") | (self.hint == _CONTENT)
+        self.is_marginal |= np.isin(self.hint, (PERIPHERY, HIDDEN))
+        self.own_chars = np.array([len(text.strip()) for text in forest.texts])
+        # A doubtful name is believed if most of the text below it is marginal anyway.
+        leaning = self.own_chars * np.where(trees.path_sums(self.is_marginal) > 0, 1, -1)
+        is_confirmed = (self.hint == DOUBTFUL) & (trees.subtree_sums(leaning) > 0)
+        is_confirmed &= self.holds(self.is_marginal)
+        self.hint[is_confirmed], self.is_marginal[is_confirmed] = PERIPHERY, True
+        self.is_declared = self.is_kind("article", "main") | (self.hint == CONTENT)
         self.margins_above = trees.path_sums(self.is_marginal)
         self.in_declared = trees.path_sums(self.is_declared) > 0
 
-        self.own_chars = np.array([len(text.strip()) for text in forest.texts])
         own_linked = np.minimum(forest.linked_chars, self.own_chars)
         has_cue = [0 < len(t) < _SHORT_TEXT and bool(_CUES.search(t.lower())) for t in forest.texts]
         # Prose counts for less within every marginal element, and for more within declared content.
@@ -97,11 +98,16 @@ class _Nodes:
         self.chars, self.linked, self.prose, self.cued = trees.subtree_sums(own).T
         self.runs = trees.subtree_sums(self.own_chars > 0)
 
-        prominence = np.select([self.is_kind("title"), self.is_kind("heading")], [1, 0.1])
+        is_plain_section = self.is_kind("section") & np.isin(self.hint, (NO_HINT, DOUBTFUL))
+        self.is_redundant = _redundant(forest, trees, self.chars)
+        passes_up = self.is_prose | is_plain_section | self.is_redundant
+        holders = _holders(trees, passes_up, self.runs)
+        held = np.bincount(holders, own_prose, len(own_prose))
+        # A site's name is a heading too, but has little prose beside it.
+        beside = np.bincount(holders, self.own_chars - own_linked, len(held))[holders]
+        prominence = np.array([_PROMINENCE.get(tag, 0) for tag in forest.tags]) * beside**0.25
         title = _best_of_page(trees, prominence * standing * (self.chars > self.linked))
         self.to_title = _relation(trees, title)
-        passes_up = self.is_prose | self.is_kind("section") & (self.hint == _NO_HINT)
-        held = np.bincount(_holders(trees, passes_up, self.runs), own_prose, len(own_prose))
         near_title = np.isin(self.to_title, (_ABOVE, _NEXT_AFTER))
         self.core = _best_of_page(trees, held * np.where(near_title, 8, 1))
         self.to_core = _relation(trees, self.core)
@@ -137,6 +143,7 @@ def _features(nodes: _Nodes) -> list[np.ndarray]:
         np.select([nodes.in_declared, nodes.holds(nodes.is_declared)[nodes.root]], [2, 1]),
         np.digitize(prose_share, [0.001, 0.02, 0.1, 0.3, 0.6, 0.9]),
         to_story * 2 + (chars == chars[nodes.story]),
+        ((nodes.margins_above == 0) * (1 + nodes.to_title))[nodes.core],
     ]
     holds_menu = nodes.holds((links >= 3) & ~nodes.is_prose)
     clutter = holds_menu * 4 + nodes.holds(nodes.is_marginal) * 2 + (nodes.cued > 0)
@@ -152,29 +159,33 @@ def _features(nodes: _Nodes) -> list[np.ndarray]:
         np.digitize(boxes, [1, 2, 3, 5]) * 3 + articles,
         (np.digitize(boxes, [2, 3, 5]) * 2 + (articles > 0)) * 8 + to_story,
     ]
+    titles = nodes.holds(nodes.is_kind("title")) * 2 + nodes.holds(nodes.is_kind("heading"))
+    holds_frame = nodes.holds(nodes.is_kind("main", "title", "margin"))
     is_only_child = (chars == chars[trees.parents]) & (trees.depths > 0)
     return [
         nodes.kind,
         nodes.hint,
         nodes.kind * 8 + nodes.to_title,
         is_only_child * 2 + nodes.is_marginal,
+        (titles * 2 + nodes.is_prose) * 8 + to_story,
+        (to_core == _ABOVE) * (1 + (articles * 8 + nodes.to_title) * 2 + holds_frame),
         *(trait * 8 + to_core for trait in with_core),
         *(trait * 8 + to_story for trait in with_story),
         *((1 + trait * 2 + nodes.is_prose) * (to_core != _ABOVE) for trait in unless_above_core),
     ]
 
 
-def _hint(attributes: dict[str, str]) -> int:
-    if "hidden" in attributes:
-        return _HIDDEN
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = _WORD_BREAK.sub(" ", _LAYOUT_CLASS.sub("", names)).lower()
-    is_content = _CONTENT_WORDS.search(words)
-    if is_content and _HEAD_WORDS.search(words):
-        return _ARTICLE_HEAD
-    if _PERIPHERY_WORDS.search(words):
-        return _PERIPHERY
-    return _CONTENT if is_content else _NO_HINT
+def _redundant(forest: Forest, trees: Trees, chars: np.ndarray) -> np.ndarray:
+    """The elements that add nothing to a page's structure, however many of them are nested.
+
+    One wraps nothing but its like. Another lies within its like only for lack of end tags.
+    """
+    echoes = np.array(forest.echoes, int)
+    is_alone = chars[echoes] == chars[trees.parents[echoes]]
+    redundant = np.zeros(len(chars), bool)
+    redundant[trees.parents[echoes[is_alone]]] = True
+    redundant[np.setdiff1d(echoes[~is_alone], np.array(forest.ended, int))] = True
+    return redundant
 
 
 def _holders(trees: Trees, is_prose: np.ndarray, runs: np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ _PARTS = {
     "comments": ("section", "comments discussion"),
     "comment": ("article", "comment reply"),
 }
+# Names of an article's own sections that sound like those of other parts.
+_MISLEADING = ("id=discussion", "id=related-work", "id=social-policy", "class=market-share")
 
 
 def starter_pages(count: int, seed: int = 0) -> list[str]:
@@ -76,7 +78,11 @@ class _Composer:
         if self._chance(0.2):
             group = self._random.choice(["section", "div"])
             parts = (self._heading() + "".join(blocks[at::3]) for at in range(min(3, len(blocks))))
-            blocks = [self._content(group, part) for part in parts]
+            blocks = [self._section(group, part) for part in parts]
+        elif self._chance(0.2):
+            part = self._heading() + self._repeat(lambda: self._block(tag), 1, 3)
+            section = self._section(self._random.choice(["section"] * 3 + ["div"]), part)
+            blocks.insert(self._random.randint(1, len(blocks)), section)
         for insert in (self._advert, self._related, self._form, self._sidebar, self._hidden):
             if self._chance(0.05 if self._style == "bare" else 0.2):
                 blocks.insert(self._random.randint(0, len(blocks)), self._aside(insert()))
@@ -97,6 +103,10 @@ class _Composer:
         is_main = self._style == "semantic" and self._chance(0.3)
         return self._story(title + loose + body, "main" if is_main else None)
 
+    def _section(self, tag: str, inner: str) -> str:
+        name = self._random.choice(_MISLEADING) if self._chance(0.5) else ""
+        return self._labelled(f"<{tag} {name}>{inner}</{tag}>", "content")
+
     def _story(self, inner: str, tag: str | None = None) -> str:
         return self._labelled(self._part("article", inner, tag), "content")
 

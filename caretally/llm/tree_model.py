@@ -6,7 +6,7 @@ potential of its own, scaled by its share of the page's text, so that evidence f
 text and yet a thousand comments cannot outvote the element that declares them comments.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -54,11 +54,15 @@ class Trees:
 
 @dataclass(frozen=True)
 class Evidence:
-    """Trees with, per node, the numbers of its features and its own share of its page's text."""
+    """Trees with, per node, the numbers of its features and its own share of its page's text.
+
+    The nodes that are ``tied`` always have their parent's state.
+    """
 
     trees: Trees
     features: np.ndarray
     text_shares: np.ndarray
+    tied: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
 
 
 @dataclass(frozen=True)
@@ -93,6 +97,7 @@ class TreeModel:
         """
         scores = sum(self.weights.take(column, axis=0) for column in evidence.features.T)
         tables = np.exp(scores[:, :3]) * _ALLOWED
+        tables[evidence.tied] = np.eye(3)
         return _normalized(tables), scores[:, 3] * evidence.text_shares[:, None]
 
     def edge_marginals(self, evidence: Evidence) -> np.ndarray:
@@ -121,6 +126,7 @@ class TreeModel:
         surprise[np.arange(len(states)), np.where(parents < 0, FRAME, states[parents]), states] += 1
         tables, _ = self.potentials(evidence)
         of_table = surprise - tables * surprise.sum(axis=2, keepdims=True)
+        of_table[evidence.tied] = 0
         of_node = surprise.sum(axis=1, keepdims=True) * evidence.text_shares[:, None, None]
         per_node = np.concatenate([of_table, of_node], axis=1).reshape(len(states), -1)
         features, width = evidence.features.ravel(), evidence.features.shape[1]

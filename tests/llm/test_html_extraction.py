@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -22,6 +22,7 @@ from caretally.llm.queries import page_texts
 from caretally.llm.starter_pages import starter_pages
 from caretally.llm.tree_model import CONTENT, FRAME, STATES, Evidence, TreeModel, Trees
 from tests.llm.corpora import as_docs
+from tests.llm.site_pages import MENU, PAGES
 from tests.support import values
 
 FIRST = "The council met on Tuesday and agreed, after a long debate, to mend the old bridge. " * 3
@@ -89,6 +90,76 @@ def test_blocks_are_decoded_and_tidied():
     assert text_of(page) == "\n\n".join([STORY_TEXT, *more])
 
 
+def in_a_plain_page(before="", within=""):
+    story = STORY.replace(f"<p>{SECOND}", f"{within}<p>{SECOND}")
+    return f"<body>{before}<nav>{LINKS}</nav><article>{story}</article><footer>{ASIDE}</footer>"
+
+
+def story_with(*blocks):
+    title, first, second = STORY_TEXT.split("\n\n")
+    return "\n\n".join([title, first, *blocks, second])
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<header><svg><path d="M0"></header>',
+        "<svg><text>logo",
+        '<div><video src="a.mp4"></div>',
+        '<video src="a.mp4">',
+        "<video><source src=a><p>Your browser is too old.</p></video>",
+        "<script src=/js/>var x</script>",
+        '<script src="a.js"/>',
+        "<iframe src=a>",
+        "<svg><svg><text>inner</text></svg><svg/><text>outer</text></svg>",
+        "<svg><foreignObject><p>label</p></foreignObject><title/></svg>",
+        "<template><template><p>inner</p></template><p>outer</p></template>",
+    ],
+)
+def test_what_is_not_shown_is_left_out_and_takes_nothing_along(markup):
+    assert text_of(in_a_plain_page(before=markup)) == STORY_TEXT
+    assert text_of(in_a_plain_page(within=markup)) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "name", "scandinavia shareholders discussion related-work results response cookie-dough".split()
+)
+def test_a_section_stays_whatever_its_anchor_is_called(name):
+    section = f'<section id="{name}"><h2>Part two</h2><p>{ASIDE}</p></section>'
+    heading = f'<h2 id="{name}">Part two</h2><p>{ASIDE}</p>'
+    for markup in (section, heading):
+        assert text_of(in_a_plain_page(within=markup)) == story_with("Part two", ASIDE)
+
+
+@pytest.mark.parametrize("name", ["id=comments", "id=discussion", "class=commentlist"])
+def test_a_section_of_comments_still_goes(name):
+    page = f"<article>{STORY}<section {name}><h3>Views</h3>{COMMENT * 3}</section></article>"
+    assert text_of(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    ("markup", "block"),
+    [
+        ('<p>closed at <span class="share-price">$4</span> on Monday', "closed at $4 on Monday"),
+        ('<p>closed <span class="share-button">Share</span> on Monday', "closed on Monday"),
+        ("<p>one <x-term>two</x-term> three</p>", "one two three"),
+        ("<p><x-term>one</x-term> <o:p/><math><mi>x</mi></math></p>", "one x"),
+        ("<p>see <a href=x><svg><use href=y></a> this <svg><g/></svg>one", "see this one"),
+        (f"<p>&#{'0' * 5000}65;&#x{'0' * 200}42; &#{'9' * 5000};", "AB \ufffd"),
+    ],
+    ids=range(6),
+)
+def test_inline_markup_breaks_no_sentence(markup, block):
+    assert text_of(in_a_plain_page(within=markup)) == story_with(block)
+
+
+@pytest.mark.parametrize("depth", [3, 31, 33, 1000])
+def test_wrappers_and_missing_end_tags_count_alike_at_every_depth(depth):
+    assert text_of("<div>" * depth + in_a_plain_page() + "</div>" * depth) == STORY_TEXT
+    unended = f"<nav>{LINKS}</nav><article>{STORY}{f'<div>{ASIDE}' * depth}</article>"
+    assert text_of(unended) == "\n\n".join([STORY_TEXT, *[ASIDE] * depth])
+
+
 def test_marginals_equal_a_sum_over_all_assignments():
     random = np.random.default_rng(0)
     parents = np.array([-1, 0, 1, 1, 0, -1, 5])
@@ -112,6 +183,17 @@ def test_held_out_layouts_are_labelled_well():
     assert np.average(is_right, weights=evidence.text_shares) > 0.97
 
 
+def test_pages_of_common_sites_lose_no_block_and_nearly_all_gain_none():
+    numbers, inexact = count(), []
+    for site, layout in PAGES.items():
+        page = re.sub(r"{(keep|drop)}", lambda slot: f"{slot[1]}{next(numbers)} {ASIDE}", layout)
+        blocks = text_of(page.format(menu=MENU)).split("\n\n")
+        article = [f"{name} {ASIDE}" for name in re.findall(r"keep\d+", page)]
+        assert set(article) <= set(blocks), site
+        inexact += [site] * (blocks != article)
+    assert len(inexact) <= 1
+
+
 def test_own_labels_teach_another_notion_of_content(spark):
     page = f'<article>{STORY}</article><footer data-label="content">{ASIDE}</footer>'
     model = fit_extractor(as_docs(spark, [(1, page)] * 20 + [(2, None)], "html"))
