@@ -6,9 +6,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
-# The search ends after this many sweeps in a row that emptied no bin.
-PATIENCE = 4
-
 Bin = list[int]
 Lot = tuple[int, ...]
 
@@ -34,13 +31,12 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Trade items between underfull bins so that the sum of squared fills grows and bins empty.
 
     A bin takes one item from an emptier bin for nothing, for one or for two of its own, or two
-    items for one, always ending up fuller. Free room thus gathers in ever fewer bins.
+    items for one, always ending up fuller. Free room thus gathers in ever fewer bins. The search
+    ends only when no trade gains, or when the items could not fit into fewer bins by size.
     """
     fewest_possible = -(-sum(map(sum, bins)) // capacity)
     bins = [list(items) for items in bins]
-    idle = 0
-    while len(bins) > fewest_possible and idle < PATIENCE and _sweep(bins, capacity):
-        idle = idle + 1 if all(bins) else 0
+    while len(bins) > fewest_possible and _sweep(bins, capacity):
         bins = [items for items in bins if items]
     return bins
 

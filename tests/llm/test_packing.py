@@ -1,6 +1,8 @@
 from collections import defaultdict
-from itertools import chain
+from functools import cache
+from itertools import chain, combinations, permutations
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -41,6 +43,44 @@ def test_the_search_keeps_all_items_and_only_gains(smallest, largest):
     assert len(bins) <= (0.98 if largest <= 500 else 1) * len(start)
 
 
+@cache
+def fewest_bins(sizes, capacity, room=0):
+    """The optimum, by trying every order of putting the items into one bin after another."""
+    options = []
+    for at, size in enumerate(sizes):
+        left = room - size if size <= room else capacity - size
+        options.append((size > room) + fewest_bins(sizes[:at] + sizes[at + 1 :], capacity, left))
+    return min(options, default=0)
+
+
+def test_small_cases_reach_the_exhaustive_optimum_far_more_often_than_best_fit():
+    random, before, after = Random(0), [], []
+    for _ in range(300):
+        sizes = tuple(sorted(random.choices(range(4, 12), k=10)))
+        start, optimum = best_fit_decreasing(sizes, 24), fewest_bins(sizes, 24)
+        before.append(len(start) - optimum)
+        after.append(len(improve(start, 24)) - optimum)
+    assert set(after) <= {0, 1}
+    assert before.count(0) == 269 and after.count(0) >= 294
+
+
+def test_the_search_ends_where_no_trade_gains():
+    sizes = Random(1).choices(range(260, 480), k=400)
+    bins = improve(best_fit_decreasing(sizes, 1000), 1000)
+    assert len(bins) > -(-sum(sizes) // 1000)
+    for taker, giver in permutations(bins, 2):
+        for give, take in [(0, 1), (1, 1), (2, 1), (1, 2)] * (sum(taker) > sum(giver)):
+            for given in combinations(taker, give):
+                gains = (sum(taken) - sum(given) for taken in combinations(giver, take))
+                assert not any(0 < gain <= 1000 - sum(taker) for gain in gains)
+
+
+def test_pieces_of_equal_length_are_placed_by_id_with_nulls_last(spark):
+    pieces = spark.sql("SELECT explode(array(7L, NULL, 3L, 5L)) doc_id, 0 piece, 5L length")
+    placed = values(pack(pieces, 10), "sequence_id", "offset", "doc_id")
+    assert placed == [(0, 0, 3), (0, 5, 5), (1, 0, 7), (1, 5, None)]
+
+
 def test_odd_rows_are_cut_placed_and_assembled(spark):
     path = vocabulary_path(WORD_VOCABULARY)
     tokenizer = Tokenizer.from_file(path)
@@ -53,6 +93,8 @@ def test_odd_rows_are_cut_placed_and_assembled(spark):
             expected.append((doc_id, piece, start, len(own), own.tobytes()))
     placed = pack(cut_pieces(as_docs(spark, rows), path, 64, end_id=1), 64, pieces_per_shard=500)
     assert values(placed.drop("sequence_id", "offset")) == in_order(expected)
+    plan = packing_plan(as_docs(spark, rows), path, 64).drop("sequence_id", "offset")
+    assert values(plan) == in_order((*piece, crc32(ids)) for *piece, ids in expected)
     sequences = gapless_sequences(placed.collect(), 64)
     assert dict(values(assemble(placed), "sequence_id", "ids")) == {
         number: b"".join(piece.ids for piece in pieces) for number, pieces in sequences.items()
