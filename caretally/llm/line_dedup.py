@@ -1,10 +1,11 @@
 """Removes passages of whole lines that repeat anywhere in a corpus, with built-in functions only.
 
 Lines are grouped into chunks by their content: a chunk ends where a rolling hash over the line
-hashes has a local minimum. Near the edges of a passage those cuts depend on what surrounds it, so
-a chunk of the least length also starts at every line. A repeated passage is therefore covered from
-end to end wherever it stands. A long line is a paragraph, and so a chunk by itself. Chunks are
-counted by hash, and the bytes of those that share one are compared before anything is removed.
+hashes has a local minimum, so a passage is cut alike wherever it stands. A chunk that repeats is an
+anchor. Near the edges of a passage the cuts depend on what surrounds it, so the match is extended
+from there, line by line, as far as the rolling window repeats too. A passage of a few long lines
+may hold no whole chunk, and needs none if it has enough words. Chunks and windows are counted by
+hash, and the bytes of those that share one are compared before anything is removed.
 """
 
 from functools import reduce
@@ -13,58 +14,66 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.expressions import bind, corpus
+from caretally.llm.expressions import bind, corpus, count_below
 from caretally.llm.lookups import skewed_join
 from caretally.operators.partitioning import shuffle_partitions
 from caretally.sources.parquet import stage
 
-# A line with more words is a chunk by itself.
-SHORT_LINE_WORDS = 50
 # A chunk with more copies is compared in several groups, each of which gets the first copy.
 COPIES_PER_GROUP = 100
 # One task sends out that copy. Once there are enough groups to spread evenly, they grow instead.
 GROUPS_PER_PARTITION = 16
 
+_WHITE_SPACE = " \t\v\f\r"
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Cut every chunk of lines that also starts earlier, by ``doc_id`` and then position.
+
+def remove_repeated_chunks(
+    docs: DataFrame, min_lines: int = 2, window: int = 2, short_words: int = 50
+) -> DataFrame:
+    """Cut every passage of lines that also starts earlier, by ``doc_id`` and then position.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed_lines`` and
     the ``removed`` spans of lines, counted from 0 with ``stop`` excluded. Lines end at ``\\n``.
-    Spans that overlap or touch are merged. A line always stays where it first occurs.
+    A line always stays where it first occurs.
 
-    Any ``min_lines`` lines in a row are a chunk, and so is a longer stretch between two minima of
-    the rolling hash, which covers ``window`` lines. A single line is one if it has over 50 words,
-    separated by ASCII white space. White space alone is never a chunk.
+    A chunk has at least ``min_lines`` lines, and the rolling hash covers ``window``. A passage
+    is a stretch in which every line lies in a repeated run of ``min_lines`` lines, or repeats and
+    has over ``short_words`` words. It goes if it holds a repeated chunk or has over ``short_words``
+    words in all. Blank lines count for nothing: those around a passage stay, those within it go.
 
-    A null text becomes empty, and so does a text that loses all its chunks. Rows with the same id
-    and text are one document and get the same result. Null ids come first.
+    Texts are read whole, however long. A null text becomes empty, and so does a text that loses all
+    its lines. Rows with the same id and text are one document and get the same result. Null ids
+    come first.
     """
-    if min_lines < 2 or not 1 <= window <= 64:
-        raise ValueError("min_lines must be at least 2, and window from 1 to 64")
+    if min_lines < 2 or not 1 <= window <= 64 or short_words < 0:
+        raise ValueError("min_lines must be at least 2, window 1 to 64, and short_words at least 0")
     keyed = corpus(docs).withColumn("doc", _identity())
-    own_chunks = bind(_lines(), lambda lines: _chunks(lines, min_lines, window))
-    chunks = stage(keyed.select("doc_id", "doc", F.inline(own_chunks)))
+    spans = bind(_filled_lines(), lambda lines: _candidates(lines, min_lines, window, short_words))
+    candidates = stage(keyed.select("doc_id", "doc", F.inline(spans)))
     # Both joins below read this one shuffle of the texts.
     texts = keyed.repartition("doc")
-    removals = _confirmed_repeats(texts, _suspects(chunks))
+    repeats = _confirmed_repeats(texts, _suspects(candidates))
     no_spans = F.array().cast("array<struct<start: int, stop: int>>")
-    removed = F.coalesce("removed", no_spans)
+    removed = F.when(F.isnull("passages"), no_spans).otherwise(_removable(short_words))
     remaining = bind(_lines(), lambda lines: _without(lines, F.col("removed")))
-    return texts.join(removals.hint("shuffle_hash"), "doc", "left").select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(remaining).alias("text"),
-        F.size(_lines()).cast("long").alias("n_lines"),
-        F.aggregate(
-            removed, F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start
-        ).alias("n_removed_lines"),
-        removed.alias("removed"),
+    return (
+        texts.join(repeats.hint("shuffle_hash"), "doc", "left")
+        .withColumn("removed", removed)
+        .select(
+            "doc_id",
+            F.when(F.size("removed") == 0, F.col("text")).otherwise(remaining).alias("text"),
+            F.size(_lines()).cast("long").alias("n_lines"),
+            F.aggregate(
+                "removed", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start
+            ).alias("n_removed_lines"),
+            "removed",
+        )
     )
 
 
-def chunk_hash(text: Column) -> Column:
+def chunk_hash(line_hashes: Column) -> Column:
     """The hash by which chunks are counted."""
-    return F.xxhash64(text)
+    return F.xxhash64(line_hashes)
 
 
 def _identity() -> Column:
@@ -77,13 +86,24 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _is_filled(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) != ""
+
+
+def _filled_lines() -> Column:
+    return F.filter(_lines(), _is_filled)
+
+
+def _within(values: Column, span: Column) -> Column:
+    return F.transform(F.sequence(span.start, span.stop - 1), lambda at: values[at])
+
+
 def _passage(lines: Column, span: Column) -> Column:
-    numbers = F.sequence(span.start, span.stop - 1)
-    return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
+    return F.array_join(_within(lines, span), "\n")
 
 
-def _is_long(line: Column) -> Column:
-    return line.rlike(rf"^\s*+(?:\S++\s++){{{SHORT_LINE_WORDS}}}\S")
+def _has_more_words(text: Column, count: int) -> Column:
+    return text.rlike(rf"^\s*+(?:\S++\s++){{{count}}}\S")
 
 
 def _span(start: Column, stop: Column) -> Column:
@@ -131,8 +151,11 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
     return F.transform(hashes, rolled)
 
 
-def _cuts(rolling: Column, min_lines: int) -> Column:
-    """After how many lines a chunk ends: at each local minimum that leaves no end too short."""
+def _boundaries(rolling: Column, min_lines: int) -> Column:
+    """For each number of lines from 0, whether a chunk ends after it.
+
+    One does at both ends of the text, and at each local minimum that leaves no end too short.
+    """
 
     def is_cut(cut: Column) -> Column:
         own = F.get(rolling, cut - 1)
@@ -140,30 +163,37 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
             (own < F.get(rolling, cut - 1 - away)) & (own <= F.get(rolling, cut - 1 + away))
             for away in range(1, min_lines)
         )
-        return reduce(and_, lowest, cut.between(min_lines, F.size(rolling) - min_lines))
+        is_end = (cut == 0) | (cut == F.size(rolling))
+        return is_end | reduce(and_, lowest, cut.between(min_lines, F.size(rolling) - min_lines))
 
-    return F.filter(F.sequence(F.lit(1), F.size(rolling)), is_cut)
+    return F.transform(F.sequence(F.lit(0), F.size(rolling)), is_cut)
 
 
-def _chunks(lines: Column, min_lines: int, window: int) -> Column:
-    """``start``, ``stop`` and ``hash`` of each chunk that may be removed."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = bind(hashes, lambda bound: _rolling_hashes(bound, window))
-    cuts = bind(rolling, lambda bound: _cuts(bound, min_lines))
-    between_cuts = bind(cuts, lambda bound: _spans(lines, bound, bound))
-    spans = F.concat(
-        F.filter(between_cuts, lambda span: span.stop - span.start > min_lines),
-        _sliding_spans(lines, min_lines),
-        F.filter(_sliding_spans(lines, 1), lambda span: _is_long(lines[span.start])),
-    )
+def _candidates(lines: Column, min_lines: int, window: int, short_words: int) -> Column:
+    """``start``, ``stop``, ``is_chunk`` and ``hash`` of each chunk, window and long line."""
 
-    def has_text(span: Column) -> Column:
-        return F.exists(F.sequence(span.start, span.stop - 1), lambda at: lines[at].rlike(r"\S"))
+    def hashed_spans(hashes: Column, boundaries: Column) -> Column:
+        inner = F.filter(F.transform(lines, lambda _, at: at), lambda at: (at > 0) & boundaries[at])
+        chunks = bind(inner, lambda cuts: _spans(lines, cuts, cuts))
+        singles = _sliding_spans(lines, 1)
+        spans = F.concat(
+            # A chunk of the least length is among the windows.
+            F.filter(chunks, lambda span: span.stop - span.start > min_lines),
+            _sliding_spans(lines, min_lines),
+            F.filter(singles, lambda span: _has_more_words(lines[span.start], short_words)),
+        )
 
-    return F.transform(
-        F.filter(spans, has_text),
-        lambda span: span.withField("hash", chunk_hash(_passage(lines, span))),
-    )
+        def described(span: Column) -> Column:
+            marked = span.withField("is_chunk", boundaries[span.start] & boundaries[span.stop])
+            return marked.withField("hash", chunk_hash(_within(hashes, span)))
+
+        return F.transform(spans, described)
+
+    def cut(hashes: Column) -> Column:
+        found = bind(_rolling_hashes(hashes, window), lambda rolled: _boundaries(rolled, min_lines))
+        return bind(found, lambda boundaries: hashed_spans(hashes, boundaries))
+
+    return bind(F.transform(lines, lambda line: F.xxhash64(line)), cut)
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:
@@ -181,6 +211,7 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     suspect = F.struct(
         "start",
         "stop",
+        "is_chunk",
         "hash",
         F.when(is_first, 0).otherwise(own_group).alias("first_group"),
         F.when(is_first, n_groups - 1).otherwise(own_group).alias("last_group"),
@@ -190,9 +221,12 @@ def _suspects(chunks: DataFrame) -> DataFrame:
 
 
 def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per document, the merged spans of the chunks whose bytes equal those of an earlier one."""
+    """Per document, the spans whose bytes equal those of an earlier one, merged into ``passages``.
+
+    ``anchors`` are the sorted starts of the chunks among them.
+    """
     with_bytes = bind(
-        _lines(),
+        _filled_lines(),
         lambda lines: F.transform(
             "suspects", lambda span: span.withField("passage", _passage(lines, span))
         ),
@@ -205,10 +239,36 @@ def _confirmed_repeats(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         .withColumn("place", F.dense_rank().over(same_bytes))
         .where("place > 1")
         .groupBy("doc")
-        .agg(_merged(F.collect_set(F.struct("start", "stop"))).alias("removed"))
+        .agg(
+            _merged(F.collect_set(F.struct("start", "stop"))).alias("passages"),
+            F.sort_array(F.collect_set(F.when(F.col("is_chunk"), F.col("start")))).alias("anchors"),
+        )
     )
 
 
+def _removable(short_words: int) -> Column:
+    """The row's passages that have an anchor or are long, with blank lines counted in again."""
+
+    def has_anchor(span: Column) -> Column:
+        anchors = F.col("anchors")
+        return F.get(anchors, count_below(anchors, span.start)) < span.stop
+
+    def chosen(lines: Column, numbers: Column) -> Column:
+        def in_text(span: Column) -> Column:
+            return _span(numbers[span.start], numbers[span.stop - 1] + 1)
+
+        def goes(span: Column) -> Column:
+            return has_anchor(span) | _has_more_words(_passage(lines, in_text(span)), short_words)
+
+        return F.transform(F.filter("passages", goes), in_text)
+
+    def among(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, lambda _, at: at), lambda at: _is_filled(lines[at]))
+        return bind(filled, lambda numbers: chosen(lines, numbers))
+
+    return bind(_lines(), among)
+
+
 def _without(lines: Column, removed: Column) -> Column:
     gaps = _spans(lines, removed.start, removed.stop)
     kept = F.filter(gaps, lambda gap: gap.start < gap.stop)

@@ -1,5 +1,5 @@
 from functools import reduce
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 from operator import xor
 from random import Random
 
@@ -36,16 +36,22 @@ def chunks_of(lines, min_lines, window):
 def cleaned_one_by_one(rows, min_lines=2, window=2):
     seen = set()
     for doc_id, text in in_order(rows):
-        lines, removed = text.split("\n"), set()
-        spans = {(a, b) for a, b in chunks_of(lines, min_lines, window) if b - a >= min_lines}
-        spans |= {(at, at + min_lines) for at in range(len(lines) - min_lines + 1)}
-        spans |= {(at, at + 1) for at, line in enumerate(lines) if len(line.encode().split()) > 50}
-        for start, stop in sorted(spans):
-            chunk = tuple(lines[start:stop])
-            if chunk in seen and "".join(chunk).strip():
-                removed.update(range(start, stop))
-            seen.add(chunk)
-        kept = [line for at, line in enumerate(lines) if at not in removed]
+        whole, repeated, anchors, removed = text.split("\n"), set(), set(), set()
+        numbers = [at for at, line in enumerate(whole) if line.encode().strip()]
+        lines = [whole[at] for at in numbers]
+        words = [len(line.encode().split()) for line in lines]
+        chunks = {(a, b) for a, b in chunks_of(lines, min_lines, window) if b - a >= min_lines}
+        windows = {(at, at + min_lines) for at in range(len(lines) - min_lines + 1)}
+        long_lines = {(at, at + 1) for at, count in enumerate(words) if count > 50}
+        for start, stop in sorted(chunks | windows | long_lines):
+            if tuple(lines[start:stop]) in seen:
+                repeated.update(range(start, stop))
+                anchors.update([start] * ((start, stop) in chunks))
+            seen.add(tuple(lines[start:stop]))
+        for repeats, (*run,) in groupby(range(len(lines)), repeated.__contains__):
+            if repeats and (anchors.intersection(run) or sum(words[at] for at in run) > 50):
+                removed.update(range(numbers[run[0]], numbers[run[-1]] + 1))
+        kept = [line for at, line in enumerate(whole) if at not in removed]
         yield doc_id, "\n".join(kept), len(removed)
 
 
@@ -105,7 +111,10 @@ def test_a_line_of_over_fifty_words_is_a_passage_by_itself(spark, min_lines):
 
 def test_repeats_that_overlap_or_touch_become_one_span(spark):
     texts = ["abc", "de", "abcdexab", "zzzzz", "pqpqp", "cba"]
-    found = remove_repeated_chunks(as_docs(spark, list(enumerate(map("\n".join, texts)))))
+    docs = as_docs(spark, list(enumerate(map("\n".join, texts))))
+    # Each letter stands for a line of thirty words.
+    docs = docs.withColumn("text", F.regexp_replace("text", "(?m)$", " +" * 29))
+    found = remove_repeated_chunks(docs).withColumn("text", F.replace("text", F.lit(" +")))
     assert values(found, "doc_id", "text", "n_removed_lines", "removed") == [
         (0, "a\nb\nc", 0, []),
         (1, "d\ne", 0, []),
@@ -116,9 +125,36 @@ def test_repeats_that_overlap_or_touch_become_one_span(spark):
     ]
 
 
+def test_a_menu_of_short_lines_is_found_by_the_rolling_hash_and_extended(spark, monkeypatch):
+    menu = prose(Random(0), 20).split()
+    own = [(some_lines(n, 1 + n % 4), some_lines(100 + n, 1 + n % 3)) for n in range(12)]
+    rows = [(n, "\n".join(above + menu + below)) for n, (above, below) in enumerate(own)]
+    expected = [(n, "\n".join(above + below), 20) for n, (above, below) in enumerate(own)]
+    assert cleaned(remove_repeated_chunks(as_docs(spark, rows))) == [(*rows[0], 0), *expected[1:]]
+
+    monkeypatch.setattr(line_dedup, "_rolling_hashes", lambda h, _: F.transform(h, lambda x: x - x))
+    assert cleaned(remove_repeated_chunks(as_docs(spark, rows))) == [(*row, 0) for row in rows]
+
+
+def test_blank_lines_make_no_passage_and_paragraph_breaks_stay(spark):
+    one, two = prose(Random(1), 30), prose(Random(2), 30)
+    whole = [
+        "Poem one\n\nNotes\n\nfirst",
+        "Poem two\n\nNotes\n\nsecond",
+        "def f(x):\n \n    return x\n\n",
+        "def g(x):\n \n    return x\n\n",
+        f"{one}\n{two}",
+    ]
+    rows = list(enumerate([*whole, f"Above\n\n{one}\n\t\r\n{two}\nBelow"]))
+    found = cleaned(remove_repeated_chunks(as_docs(spark, rows)))
+    assert found == [*((*row, 0) for row in rows[:-1]), (5, "Above\n\nBelow", 3)]
+    stricter = remove_repeated_chunks(as_docs(spark, rows[:4]), short_words=1)
+    assert [count for *_, count in cleaned(stricter)] == [0, 0, 0, 1]
+
+
 def test_the_first_copy_goes_to_a_bounded_number_of_groups(spark):
     chunks = spark.range(50_000).selectExpr(
-        "id AS doc_id", "id AS doc", "0 AS start", "2 AS stop", "7L AS hash"
+        "id AS doc_id", "id AS doc", "0 AS start", "2 AS stop", "true AS is_chunk", "7L AS hash"
     )
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         suspects = line_dedup._suspects(chunks).select(F.inline("suspects"))
