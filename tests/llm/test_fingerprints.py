@@ -1,6 +1,10 @@
+import math
 import struct
 from collections import Counter
+from itertools import chain, islice
 from random import Random
+from statistics import mean, stdev
+from textwrap import wrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,10 +31,16 @@ def fingerprint_slot_by_slot(words, hasher):
         numbered = spark_hash(kmer, struct.pack("<i", seen[kmer]))
         elements.append((numbered >> 32 << 31 | at, at, kmer))
         seen[kmer] += 1
-    digits = ""
-    for slot in range(hasher.slots):
-        origin = slot * ((2**63 - 1) // hasher.slots)
-        lowest = sorted(elements, key=lambda e: (e[0] - origin) % 2**63)[: hasher.tuple_size]
+    slots, shift = hasher.slots, 63 - math.ceil(math.log2(hasher.slots**2))
+    strides = [stride for stride in range(slots) if math.gcd(stride, slots) == 1]
+    queues, digits = [[] for _ in range(slots)], ""
+    for step in range(math.ceil(3 * hasher.tuple_size * slots / len(elements)))[:slots]:
+        for element in sorted(elements, key=lambda e: e[0] % 2**shift):
+            start, choice = divmod(element[0] >> shift, slots)
+            queues[(start + step * strides[choice % len(strides)]) % slots].append(element)
+    queues = [[*queue, None] for queue in queues]
+    for slot in range(slots):
+        lowest = filter(None, islice(chain(*queues[slot:], *queues), hasher.tuple_size))
         in_text_order = sorted(lowest, key=lambda e: e[1])
         digits += f"{spark_hash(*(kmer for _, _, kmer in in_text_order)) >> 48:04x}"
     return digits
@@ -64,6 +74,23 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     assert near["reordered"] < 0.5 and near["repeated"] < 0.5
 
 
+@pytest.mark.parametrize("length", [10, 30, 300])
+def test_likeness_counts_equal_slots_and_is_steady_at_any_length(spark, length):
+    random, hasher, kept = Random(length), OrderMinHash(), length - length // 3
+    starts = [prose(random, kept) for _ in range(150)]
+    rows = [[f"{start} {prose(random, length - kept)}" for _ in range(2)] for start in starts]
+    both = spark.createDataFrame(rows).select(*map(hasher.fingerprint, map(F.col, ["_1", "_2"])))
+    both = both.toDF("one", "other")
+    found = values(both.withColumn("near", hasher.likeness(both.one, both.other)))
+
+    for one, other, near in found:
+        equal = sum(a == b for a, b in zip(wrap(one, 4), wrap(other, 4), strict=True))
+        assert near == pytest.approx(math.sqrt(equal / 128))
+    jaccard = kept / (2 * (length + 1) - kept)
+    assert mean(near for *_, near in found) == pytest.approx(jaccard, abs=0.06)
+    assert stdev(near for *_, near in found) < 0.06
+
+
 def test_odd_rows_each_get_a_fingerprint(spark):
     found = values(OrderMinHash().fingerprints(as_docs(spark, odd_rows())))
     assert [len(fingerprint) for _, fingerprint in found] == [512] * len(odd_rows())
