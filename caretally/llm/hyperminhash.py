@@ -5,10 +5,12 @@ the number of leading zeros and the next few bits: 16 bits in place of 64, for s
 
 A serialized sketch is its registers and then one bit per bucket that tells whether any hash fell
 into it. An empty bucket holds the register of another, chosen in a fixed random order, so that
-bands of registers are meaningful for small sets too.
+bands of registers are meaningful for small sets too. Last comes a bitmap in which each hash has
+flipped one bit. Two sets differ in at least as many places as their bitmaps do.
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -19,6 +21,7 @@ BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 REGISTER_BYTES = 2
+PARITY_BITS = 2048
 
 _REST_BITS = 64 - BUCKET_BITS
 _BUCKET_FLOORS = np.arange(BUCKETS, dtype=np.uint64) << _REST_BITS
@@ -55,18 +58,33 @@ def sketch(hashes: np.ndarray) -> bytes:
     mantissas = (fraction * (2 << MANTISSA_BITS)).astype(np.int32) - (1 << MANTISSA_BITS)
     registers = (_REST_BITS - bit_length) << MANTISSA_BITS | mantissas
     lenders = _LENDING_ORDER[occupied].min(axis=0) & (BUCKETS - 1)
-    return registers[lenders].astype("<u2").tobytes() + np.packbits(occupied).tobytes()
+    flips = np.bincount((hashes % PARITY_BITS).astype(np.intp), minlength=PARITY_BITS)
+    bits = np.packbits(np.concatenate([occupied, flips.astype(np.uint8) & 1]))
+    return registers[lenders].astype("<u2").tobytes() + bits.tobytes()
 
 
 class Sketches:
     """Several sketches and the sizes of their sets, for comparing one with many."""
 
     def __init__(self, serialized: Sequence[bytes], sizes: Sequence[int]) -> None:
-        layout = np.dtype([("registers", "<u2", (BUCKETS,)), ("occupied", "u1", (BUCKETS // 8,))])
+        layout = [
+            ("registers", "<u2", (BUCKETS,)),
+            ("occupied", "u1", (BUCKETS // 8,)),
+            ("parities", "<u8", (PARITY_BITS // 64,)),
+        ]
         records = np.frombuffer(b"".join(serialized), layout)
         self._registers, self._occupied = records["registers"], records["occupied"]
+        self._parities = np.ascontiguousarray(records["parities"])
         self._sizes = np.array(sizes)
 
+    def could_reach(self, one: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """False where sizes or bitmaps prove that the similarity is below the threshold."""
+        flipped = np.bitwise_count(self._parities[others] ^ self._parities[one]).sum(1, np.int64)
+        own, theirs = self._sizes[one], self._sizes[others]
+        allowed = (1 - threshold) / (1 + threshold)
+        unshared = np.maximum(flipped, np.abs(theirs - own))
+        return unshared <= np.ceil((own + theirs) * float(allowed))
+
     def first_shared_band(self, one: int, others: np.ndarray, band_width: int) -> np.ndarray:
         """The number of the first band on which each of the others agrees, if there is one."""
         equal = self._registers[others] == self._registers[one]

@@ -30,6 +30,8 @@ from caretally.sources.parquet import stage
 # A block holds about this many bytes of text, with each text counted as at least the second figure.
 BLOCK_BYTES = 1 << 20
 LEAST_TEXT_BYTES = 1 << 12
+# Without their texts, this many times as many documents fit into a block.
+SKETCH_BLOCKS = 16
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,6 +56,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     candidates = _Candidates(members, distinct_texts, texts, similarity)
     families = connected_components(candidates.links(_family_tiles(members)))
     unsettled = candidates.without_loners(_unsettled(_labelled(members, families)))
+    unsettled = candidates.without_strangers(unsettled)
     links = (
         lookup(linkable, copies, "digest")
         .select("doc_id", "original")
@@ -115,8 +118,8 @@ def _bucket_members(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(skewed_join(bands, stage(shared.drop("members")), "bucket"))
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_BYTES)
+def _blocks(weight: Column, scale: int = 1) -> Column:
+    return F.ceil(weight / (scale * BLOCK_BYTES))
 
 
 def _family_tiles(members: DataFrame) -> DataFrame:
@@ -166,15 +169,19 @@ def _is_crowded() -> Column:
     return F.col("total") > 2 * BLOCK_BYTES
 
 
-def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
+def _outer_weight() -> Column:
+    return F.col("total") - F.col("largest.weight")
+
+
+def _bucket_tiles(unsettled: DataFrame, scale: int = 1) -> DataFrame:
     """Tiles in which every two members of a bucket meet, unless both are in its largest component.
 
     A small bucket is one tile. A crowded one is cut into blocks, those of the largest component
-    last, and each of the others is paired with every block.
+    last, and each of the others is paired with every block. ``scale`` enlarges the blocks.
     """
     is_inside = _is_crowded() & (F.col("component_id") == F.col("largest.component_id"))
-    outer = F.when(_is_crowded(), _blocks(F.col("total") - F.col("largest.weight"))).otherwise(1)
-    inner = F.when(_is_crowded(), _blocks(F.col("largest.weight"))).otherwise(0)
+    outer = F.when(_is_crowded(), _blocks(_outer_weight(), scale)).otherwise(1)
+    inner = F.when(_is_crowded(), _blocks(F.col("largest.weight"), scale)).otherwise(0)
     lot = F.xxhash64("doc_id")
     block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     opposites = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
@@ -190,6 +197,13 @@ def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
     )
 
 
+def _by_tile(rows: DataFrame, payload: DataFrame) -> DataFrame:
+    both = rows.join(payload.repartition("doc_id").distinct(), "doc_id")
+    in_order = both.select(*rows.columns, *payload.drop("doc_id").columns)
+    # In a fixed order, a task that has to run again finds the very same links.
+    return spread(in_order, *TILE_KEY).sortWithinPartitions(*TILE_KEY, "doc_id")
+
+
 class _Candidates:
     """The sketches and texts of the documents that share a bucket, fetched once for both passes."""
 
@@ -204,18 +218,22 @@ class _Candidates:
 
     def links(self, tiled: DataFrame) -> DataFrame:
         """Confirmed links between the components that meet in tiles."""
+        confirm = partial(tiles.confirm, similarity=self._similarity)
+        with_texts = _by_tile(self._promising(tiled), self._texts)
+        return map_batches(with_texts, confirm, "high long, low long")
 
-        def by_tile(rows: DataFrame, payload: DataFrame) -> DataFrame:
-            both = rows.join(payload.repartition("doc_id").distinct(), "doc_id")
-            in_order = both.select(*rows.columns, *payload.drop("doc_id").columns)
-            # In a fixed order, a task that has to run again finds the very same links.
-            return spread(in_order, *TILE_KEY).sortWithinPartitions(*TILE_KEY, "doc_id")
+    def without_strangers(self, unsettled: DataFrame) -> DataFrame:
+        """Thin out the buckets of very many components, by their sketches alone and in large tiles.
 
-        screen = partial(tiles.screen, similarity=self._similarity)
-        confirm = partial(tiles.confirm, similarity=self._similarity)
-        places = tiled.repartition("doc_id").distinct()
-        promising = map_batches(by_tile(places, self._sketches), screen, TILE_COLUMNS)
-        return map_batches(by_tile(promising, self._texts), confirm, "high long, low long")
+        Only documents with a likely partner in the bucket go on to the small tiles that hold texts.
+        """
+        is_diverse = _outer_weight() > 2 * BLOCK_BYTES
+        diverse = unsettled.where(is_diverse)
+        if diverse.isEmpty():
+            return unsettled
+        likely = self._promising(_bucket_tiles(diverse, SKETCH_BLOCKS)).select("bucket", "doc_id")
+        thinned = diverse.join(stage(likely), ["bucket", "doc_id"], "left_semi")
+        return _unsettled(unsettled.where(~is_diverse).unionByName(thinned))
 
     def without_loners(self, unsettled: DataFrame) -> DataFrame:
         """Take out of crowded buckets the documents that provably have no new link there.
@@ -254,3 +272,8 @@ class _Candidates:
         )
         marked = lookup(unsettled, stage(hopeful), "doc_id", "left")
         return _unsettled(marked.where(~_is_crowded() | F.col("is_hopeful")))
+
+    def _promising(self, tiled: DataFrame) -> DataFrame:
+        screen = partial(tiles.screen, similarity=self._similarity)
+        places = tiled.repartition("doc_id").distinct()
+        return map_batches(_by_tile(places, self._sketches), screen, TILE_COLUMNS)

@@ -117,6 +117,8 @@ class _Tile:
     def _partners(self, one: int) -> np.ndarray:
         apart = (self._components != self._components[one]) & (self._sides != self._sides[one])
         others = one + 1 + np.flatnonzero(apart[one + 1 :])
+        if len(others):
+            others = others[self._sketches.could_reach(one, others, self._similarity.ratio)]
         if len(others) and self._sizes[one] >= FEWEST_ESTIMATED_SHINGLES:
             others = others[self._sketches.jaccard(one, others) >= self._similarity.lowest_estimate]
         if len(others) and self._band is not None:

@@ -83,6 +83,34 @@ def test_drifting_families_and_templates_in_crowded_buckets(spark, monkeypatch):
     assert values(found) == compared_pair_by_pair(rows, 2)
 
 
+def test_filled_in_forms_stay_apart_without_moving_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4 * near_dedup.LEAST_TEXT_BYTES)
+    random = Random(4)
+    form = prose(random, 300).split()
+    answers = [random.choices(range(20), k=30) for _ in range(300)]
+    answers += [answers[n][: 5 + n] + random.choices(range(20), k=25 - n) for n in range(20)]
+    rows = [
+        (n, " ".join(word if at % 10 else f"{at}:{own[at // 10]}" for at, word in enumerate(form)))
+        for n, own in enumerate(answers)
+    ]
+    tiled, by_tile = [], near_dedup._by_tile
+    monkeypatch.setattr(near_dedup, "_by_tile", lambda *both: tiled.append(both) or by_tile(*both))
+    found = values(near_duplicates(as_docs(spark, rows), Similarity(2)))
+    assert found == compared_pair_by_pair(rows, 2)
+    assert 5 < sum(not kept for *_, kept in found) < 20
+    assert sum(places.count() for places, payload in tiled if "text" in payload.columns) < 100
+
+
+@pytest.mark.parametrize("size", [5, 300, 20_000])
+def test_bitmaps_never_rule_out_a_pair_at_the_threshold(size):
+    random = np.random.default_rng(size)
+    for only_first in random.integers(0, size // 5 + 1, 50):
+        union = random.permutation(random_hashes(random, size))
+        sets = np.sort(union[: only_first + size * 4 // 5]), np.sort(union[only_first:])
+        pair = Sketches([sketch(own) for own in sets], [len(own) for own in sets])
+        assert pair.could_reach(0, np.array([1]), Similarity().ratio).all()
+
+
 def test_odd_rows_and_the_exact_threshold_without_broadcasts(spark, no_broadcasts):
     words = prose(Random(5), 104).split()
     rows = odd_rows() + [(200, dict(odd_rows())[100] + " more"), (201, "TWO\ttexts")]
