@@ -9,6 +9,9 @@ from sentencepiece import SentencePieceProcessor
 
 from caretally.llm.batches import flat_bytes
 
+# A longer word is scored window by window, with the same result and in bounded memory.
+WINDOW_BYTES = 1 << 16
+
 _NO_PIECE = -1
 
 
@@ -85,15 +88,23 @@ class PieceModel:
 
     def word_log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability."""
-        lattice = _Lattice(self, words)
-        return lattice.sweep(forward=True)[lattice.last]
+        found, is_long = np.zeros(len(words)), _is_long(words)
+        found[is_long] = [_LongWord(self, word).log_prob for word in words.filter(is_long)]
+        if not is_long.all():
+            lattice = _Lattice(self, words.filter(~is_long))
+            found[~is_long] = lattice.sweep(forward=True)[lattice.last]
+        return found
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over segmentations, by words with counts."""
-        lattice = _Lattice(self, words)
+        expected, is_long = np.zeros(len(self.pieces)), _is_long(words)
+        for word, count in zip(words.filter(is_long), counts[is_long], strict=True):
+            expected += count * _LongWord(self, word).expected_counts()
+        if is_long.all():
+            return expected
+        lattice, counts = _Lattice(self, words.filter(~is_long)), counts[~is_long]
         before, after = lattice.sweep(forward=True), lattice.sweep(forward=False)
         before += (np.log(counts) - before[lattice.last]).repeat(lattice.last - lattice.first + 1)
-        expected = np.zeros(len(self.pieces))
         for length, (at, pieces) in enumerate(lattice.arcs, start=1):
             uses = np.exp(before[at] + self.log_probs[pieces] + after[at + length])
             expected += np.bincount(pieces, uses, len(expected))
@@ -147,3 +158,56 @@ class _Lattice:
         for state in range(origin + shared_steps + 1, origin + lengths[-1] + 1):
             in_order[state] = np.logaddexp.reduce(in_order[state - reach : state] + into[state])
         return totals
+
+
+class _LongWord:
+    """One word's lattice, built a window at a time. Only the states at the seams are kept."""
+
+    def __init__(self, model: PieceModel, word: pa.Scalar) -> None:
+        self._model = model
+        self._reach = max(map(len, model.pieces))
+        self._data = np.insert(np.frombuffer(word.as_buffer(), np.uint8), 0, ord(" "))
+        self._entering = {}
+        seam = self._certain()
+        for start in range(0, len(self._data), WINDOW_BYTES):
+            self._entering[start] = seam
+            seam = self._forward(start, self._arcs(start)[1])[-self._reach :].copy()
+        self.log_prob = seam[0]
+
+    def expected_counts(self) -> np.ndarray:
+        """How often the word uses each piece, by going back through the windows."""
+        expected, seam, reach = np.zeros(len(self._model.pieces)), self._certain(), self._reach
+        for start in reversed(self._entering):
+            pieces, weights = self._arcs(start)
+            before, after = self._forward(start, weights), np.append(np.empty(len(weights)), seam)
+            for at in reversed(range(len(weights))):
+                after[at] = np.logaddexp.reduce(weights[at] + after[at + 1 : at + 1 + reach])
+            at, extra = np.nonzero(pieces != _NO_PIECE)
+            uses = np.exp(before[at] + weights[at, extra] + after[at + 1 + extra] - self.log_prob)
+            expected += np.bincount(pieces[at, extra], uses, len(expected))
+            seam = after[:reach]
+        return expected
+
+    def _certain(self) -> np.ndarray:
+        return np.append(0, np.full(self._reach - 1, -np.inf))
+
+    def _arcs(self, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """By byte of a window and length, the piece that starts there and its log probability."""
+        data = self._data[start : start + WINDOW_BYTES + self._reach]
+        pieces = np.full((min(len(data), WINDOW_BYTES), self._reach), _NO_PIECE, np.int32)
+        room = len(data) - np.arange(len(pieces))
+        for extra, (at, found) in enumerate(self._model.trie.matches(data, room)[: self._reach]):
+            pieces[at, extra] = found
+        return pieces, np.append(self._model.log_probs, -np.inf)[pieces]
+
+    def _forward(self, start: int, weights: np.ndarray) -> np.ndarray:
+        """The totals of a window's states, then what its arcs add to the states beyond it."""
+        totals = np.append(self._entering[start], np.full(len(weights), -np.inf))
+        for at, arcs in enumerate(weights):
+            ahead = totals[at + 1 : at + 1 + self._reach]
+            np.logaddexp(ahead, totals[at] + arcs, out=ahead)
+        return totals
+
+
+def _is_long(words: pa.Array) -> np.ndarray:
+    return np.diff(flat_bytes(words)[1]) > WINDOW_BYTES

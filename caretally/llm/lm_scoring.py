@@ -43,6 +43,7 @@ def score_documents(
     vocabulary's scores to all training words; with 0 they are used as they are.
 
     A null or empty text is just the end. Each repeated row is counted and scored, whatever its id.
+    Texts are scored whole, and a word of any length is scored exactly, a window at a time.
     With nothing to learn from, ``base_score`` is 0 and the vocabulary keeps its scores.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))

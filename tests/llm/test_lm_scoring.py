@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from caretally.llm import lm_scoring
+from caretally.llm import lattice, lm_scoring
 from caretally.llm.definitions import WORD_COUNT_SCORES
 from caretally.llm.lattice import PieceModel
 from caretally.llm.lm_scoring import score_documents
@@ -40,7 +40,9 @@ def whole_text_score(words):
     return (forward[-1] + TOY.end_log_prob) / math.log(10)
 
 
-def test_probabilities_and_expected_counts_cover_every_segmentation():
+@pytest.mark.parametrize("window", [1, 2, 4, 1000])
+def test_probabilities_and_expected_counts_cover_every_segmentation(monkeypatch, window):
+    monkeypatch.setattr(lattice, "WINDOW_BYTES", window)
     words, counts = [b"ababaabab", b"a", "é?ab".encode(), b"baab"], np.array([2, 1, 1, 5])
     totals, uses = [], Counter()
     for word, count in zip(words, counts):
