@@ -64,7 +64,8 @@ class TokenStore:
 
         A shard takes whole documents until it has ``shard_tokens``; only the last of a part has
         fewer. A null or empty text is just the end id. Null ids come first, and rows that share an
-        id follow one another in the order of their texts' hashes.
+        id follow one another in the order of their texts' hashes. A text is encoded whole, however
+        long, and its shard then grows beyond ``shard_tokens``.
         """
         if shard_tokens < 1:
             raise ValueError(f"shard_tokens must be positive, not {shard_tokens}")

@@ -1,8 +1,12 @@
+from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from caretally.sources.parquet import stage, store
-from tests.llm.corpora import as_docs, prose
+from tests.llm.corpora import as_docs, in_order, odd_rows, prose
+from tests.support import values
 
 
 def test_every_stage_takes_out_its_own_kind_of_document(spark):
@@ -29,6 +33,27 @@ def test_every_stage_takes_out_its_own_kind_of_document(spark):
     assert docs.where("doc_id IS NULL").count() > 1
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [None, 0, 1, 2, 5]),
+        ("exact_dedup", [None, 0, 3, 101]),
+        ("near_dedup", [4, 101]),
+    ],
+)
+def test_each_filter_gives_odd_rows_their_stated_result(spark, name, dropped):
+    docs = as_docs(spark, [(*row, "aa") for row in odd_rows()])
+    apply = dict(corpus_pipeline.STAGES)[name]
+    before, after = Counter(values(docs)), Counter(values(apply(spark, docs, "unused")))
+    assert after <= before
+    assert [row[0] for row in in_order((before - after).elements())] == dropped
+
+
+def test_packing_places_every_odd_row(spark):
+    placed = corpus_pipeline.pack_sequences(spark, as_docs(spark, odd_rows()), "unused")
+    assert values(placed.where("piece = 0"), "doc_id") == in_order(row[:1] for row in odd_rows())
+
+
 def test_texts_that_tie_between_two_languages_go(spark):
     docs = as_docs(spark, [(1, "same", "aa"), (2, "same", "bb")])
     assert corpus_pipeline.filter_by_language(spark, docs, "unused").count() == 0

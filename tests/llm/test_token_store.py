@@ -41,6 +41,8 @@ def test_odd_rows_come_back_and_can_be_searched(spark, tmp_path, packed_ids):
     expected = in_order((doc_id, packed_ids(text)) for doc_id, text in odd_rows())
     assert in_order((row.doc_id, row.ids) for row in read) == expected
     assert [row.doc_id for row in read] == [doc_id for doc_id, _ in expected]
+    tied = values(docs.where("doc_id = 102").selectExpr("xxhash64(text)", "text"))
+    assert [row.ids for row in read if row.doc_id == 102] == [packed_ids(text) for _, text in tied]
     assert [row.start for row in read[1:]] == [row.start + row.n_tokens for row in read[:-1]]
 
     ids = np.frombuffer(b"".join(row.ids for row in read), "<u4").tolist()
