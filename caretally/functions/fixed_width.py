@@ -14,7 +14,7 @@ _DIGITS = 15
 
 
 def as_numbers(text: Column | str, count: int) -> list[Column]:
-    """A text as ``count`` whole numbers. It fails if that leaves over 7.5 bytes for each."""
+    """A text as ``count`` whole numbers. Two hold 15 bytes, and a text that is longer fails."""
     too_long = F.raise_error(F.concat(F.lit(f"too long for {count} numbers: "), text))
     digits = F.when(2 * F.octet_length(text) > count * _DIGITS, too_long).otherwise(F.hex(text))
     pieces = (F.substring(digits, 1 + at * _DIGITS, _DIGITS) for at in range(count))
@@ -23,7 +23,8 @@ def as_numbers(text: Column | str, count: int) -> list[Column]:
 
 def as_text(*numbers: Column | str) -> Column:
     """The text that ``as_numbers`` was given."""
-    return F.unhex(F.concat(*(F.substring(F.hex(one), 2, _DIGITS) for one in numbers))).cast("string")
+    pieces = (F.substring(F.hex(number), 2, _DIGITS) for number in numbers)
+    return F.unhex(F.concat(*pieces)).cast("string")
 
 
 def of_best_row(value: str, rank: Column, ranks: Iterable[int], position: Column) -> Column:

@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date with a data folder.
 
 Run again on the same ``output_dir``, a job goes on after the last step that it finished, and takes
-in whatever has arrived or changed since. The rows of a file that was replaced or removed go with it.
+in whatever has arrived or changed since. The rows of a replaced or removed file go with it.
 A corrected row replaces its earlier self by ``row_seq``, and deliveries are cut by ``entered_at``.
 """
 

@@ -9,8 +9,8 @@ island, unless one of them is the person's first.
 Every call returns one row per ``grain``, ``participant_id``, ``sr_code``, centre, service, supplied
 age code and ``island``, with ``merged_start_date``, ``merged_end_date`` and its number of
 ``periods``. Centre and service are null where the grain has none, and so is the age code of a table
-without one. ``grain`` is ``service``, ``centre`` or ``organization``, or several of them, which then
-share one shuffle.
+without one. ``grain`` is ``service``, ``centre`` or ``organization``, or several of them, which
+then share one shuffle.
 
 Periods that start together keep the order of their enrollment, status start and ``row_seq``, as far
 as the table has those columns. Without ``row_seq``, the one that ends first comes first.
@@ -33,7 +33,13 @@ from caretally.columns import (
     STATUS_START,
 )
 from caretally.functions.accounts import recipient_code
-from caretally.operators.grains import BY_ORGANIZATION, BY_SERVICE, Grains, at_grains, checked_grains
+from caretally.operators.grains import (
+    BY_ORGANIZATION,
+    BY_SERVICE,
+    Grains,
+    at_grains,
+    checked_grains,
+)
 from caretally.operators.hot_keys import find_hot_keys
 from caretally.operators.overlaps import (
     END,

@@ -1,7 +1,7 @@
 """Screens each file of a many-file export for columns that are absent or empty.
 
 Export layouts drift. A file without a required column stops a report run, and one whose status
-column is empty passes it without adding a row. This finds all such files at once, from their footers.
+column is empty passes it without adding a row. This finds all such files by their footers.
 """
 
 from pyspark.sql import DataFrame, SparkSession

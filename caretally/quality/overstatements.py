@@ -84,7 +84,8 @@ def _pending_assessments(tables: ReportTables) -> DataFrame:
     """Days waited for an assessment are due once it has taken place."""
     rule = episode_counts.days_waited_for_assessment()
     waits = episode_counts.book_episodes(tables, rule, grains=[BY_CENTRE])
-    return _items(waits, "assessment_pending", F.col(DATE) > tables.options.report_date, PARTICIPANT)
+    is_open = F.col(DATE) > tables.options.report_date
+    return _items(waits, "assessment_pending", is_open, PARTICIPANT)
 
 
 def _groups_of_one(tables: ReportTables) -> DataFrame:

@@ -66,7 +66,7 @@ def overstated_figures(
     options: ReportOptions = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Show what the report counts against the funder's definitions, and write those items as CSV."""
+    """Show what the report counts against the funder's definitions, and write those items."""
     tables = ReportTables(spark, data_dir, options).staged(census=False)
     items = stage(overstatements.review_items(tables))
     flagged = items.where(overstatements.FLAGGED).drop(overstatements.FLAGGED)

@@ -27,7 +27,7 @@ _WHOLE = "all"
 
 
 class Edition:
-    """The tables of a folder's latest edition and the writer's ``notes``. Before the first, none."""
+    """The tables and the ``notes`` of a folder's latest edition. Before the first it is empty."""
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
@@ -83,7 +83,7 @@ class Draft(Edition):
         self._enter(name, "csv", rows, {_WHOLE: [self._relative(target.path)]})
 
     def write_parts(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Empty the parts in ``replacing``, then add each row to its ``part``. Nothing is shuffled."""
+        """Empty the parts in ``replacing``, then add each row to its ``part``."""
         target = self._workspace / name
         rows.withColumn("of", F.col(PART)).write.partitionBy("of").parquet(target.path)
         earlier = self._tables[name]["parts"] if name in self else {}

@@ -32,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def list_files(spark: SparkSession, path: str, *metadata: Column) -> DataFrame:
     """One row per ``file`` that Spark would read under a path. No file is opened for this."""
     listing = spark.read.format("binaryFile").load(path)
-    return listing.select(F.col("path").alias(FILE), *metadata).coalesce(shuffle_partitions(listing))
+    files = listing.select(F.col("path").alias(FILE), *metadata)
+    return files.coalesce(shuffle_partitions(files))
 
 
 def read_columns(files: DataFrame) -> DataFrame:

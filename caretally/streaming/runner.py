@@ -39,7 +39,7 @@ class Arrivals:
         self.rows = reader.parquet(pattern)
 
     def catch_up(self, updates: DataFrame, table: KeyedTable) -> DataFrame:
-        """Upsert an aggregate of the rows until no new file is left, and return the stored table."""
+        """Upsert an aggregate of the rows until no new file is left, and return the table."""
 
         def upsert(batch: int, rows: DataFrame) -> None:
             if table.has_applied(batch):
@@ -58,7 +58,7 @@ class Arrivals:
 
         Progress and state are kept in the folder, so the next call goes on from there.
         """
-        # The stream settles on its files as it starts, and some may have come since the first check.
+        # The stream picks its files as it starts, and some may have come since the first check.
         check_again = cache(self._check_files)
 
         def take(rows: DataFrame, batch: int) -> None:

@@ -1,7 +1,7 @@
 """The census: who is in which status on each day from the census start to the report date.
 
 ``daily_census`` spells it out as one row per spell and day, for analysts. The statistics read
-the same days as sets: ``monthly_census`` makes them from spells, and ``fold_days`` from stored days.
+the same days as sets: ``monthly_census`` makes them from spells, ``fold_days`` from stored days.
 """
 
 import logging

@@ -138,7 +138,7 @@ def waiting_episodes(
 def contact_episodes(
     tables: ReportTables, idle_limit: int = IDLE_DAYS, grains: Grains = ALL_GRAINS
 ) -> DataFrame:
-    """Episodes of care from visits alone, each of which keeps care going for ``idle_limit`` days."""
+    """Episodes of care from visits alone. Each visit keeps care going for ``idle_limit`` days."""
     if idle_limit < 0:
         raise ValueError(f"idle_limit must not be negative, not {idle_limit}")
     report_date = tables.options.report_date

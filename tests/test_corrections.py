@@ -82,8 +82,13 @@ def test_a_long_ledger_is_joined_and_no_file_name_is_fetched(spark, tmp_path, mo
     deliver(data, "services", [status("Inactive", "2025-02-01", row_seq=2)])
 
     fetched, collect = [], DataFrame.collect
+
+    def note_and_collect(rows):
+        fetched.append(collect(rows))
+        return fetched[-1]
+
     with monkeypatch.context() as patch:
-        patch.setattr(DataFrame, "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+        patch.setattr(DataFrame, "collect", note_and_collect)
         (delivery,) = pending_deliveries(data, SERVICES, intakes, [], 0)
     (summary,) = (row for rows in fetched for row in rows)
     assert not any(isinstance(value, str) for value in summary)

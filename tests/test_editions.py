@@ -25,16 +25,16 @@ def texts(edition):
     return [edition.read(name).first().text for name in ("table", "file")]
 
 
-def test_only_the_pointer_is_renamed_and_earlier_editions_stay_readable(spark, tmp_path, monkeypatch):
+def test_only_the_pointer_is_renamed_and_old_editions_stay_readable(spark, tmp_path, monkeypatch):
     folder, moved, move = Folder(spark, tmp_path), [], Folder.move_to
-    monkeypatch.setattr(Folder, "move_to", lambda old, new: move(old, new) or moved.append(new.path))
+    monkeypatch.setattr(Folder, "move_to", lambda old, new: move(old, new) or moved.append(new))
     publish(folder, "old")
     opened_earlier = Edition(folder)
     publish(folder, "new")
 
     assert texts(opened_earlier) == ["old"] * 2 and texts(Edition(folder)) == ["new"] * 2
-    assert moved == [f"{tmp_path}/editions/0000000{number}.json" for number in (1, 2)]
-    assert all(Path(path).is_file() for path in moved)
+    pointers = [tmp_path / f"editions/0000000{number}.json" for number in (1, 2)]
+    assert [Path(target.path) for target in moved] == pointers and all(map(Path.is_file, pointers))
 
 
 def test_a_stop_before_the_pointer_leaves_the_earlier_set(spark, tmp_path, monkeypatch):

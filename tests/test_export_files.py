@@ -37,7 +37,9 @@ def lacking_status(file):
     return rf"activities lacks required columns: activity_status in \S*/{file}"
 
 
-@pytest.mark.parametrize("job", [registered_visits, stream_activity_counts, standardize_raw_exports])
+@pytest.mark.parametrize(
+    "job", [registered_visits, stream_activity_counts, standardize_raw_exports]
+)
 @pytest.mark.parametrize("faulty", [0, 1], ids=["first", "last"])
 def test_any_file_without_a_required_column_fails_by_name(spark, tmp_path, job, faulty):
     data = write_tables(tmp_path, activities=[VISIT])

@@ -30,7 +30,7 @@ def stays(spark, request):
     rows = [
         ("P1", SUPPORT_CENTRE, *(n and day(f"2025-01-{n:02}") for n in span), "x") for span in spans
     ]
-    columns = "participant_id string, funder_service_code string, end date, start date, grain string"
+    columns = ["participant_id", "funder_service_code", "end", "start", "grain"]
     return spark.createDataFrame(rows, columns)
 
 

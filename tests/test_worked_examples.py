@@ -219,6 +219,35 @@ RESULTS = {
 }
 
 
+def test_a_client_of_two_centres_returns_idles_and_is_shared(spark, tmp_path):
+    stays = [
+        ("FIRST", CLUB, "2025-04-01", "2025-05-01"),
+        ("BETWEEN", HOME, "2025-05-04", "2025-06-01"),
+        ("AGAIN", CLUB, "2025-05-21", None),
+    ]
+    services = [status("Active", start, name, "Dee", centre) for name, centre, start, _ in stays]
+    services += [status("Inactive", end, name, "Dee", centre) for name, centre, _, end in stays[:2]]
+    data = write_tables(
+        tmp_path,
+        participants=[person("Dee"), person("Eli")],
+        services=[*services, status("Active", "2025-04-01", "RECENT", "Eli")],
+        activities=[
+            contact("2025-05-10", participant="Dee", centre=HOME),
+            contact("2025-10-02", participant="Dee"),
+            contact("2025-10-03", participant="Eli"),
+        ],
+        statistical_codes=listed(CLUB, "455") + listed(HOME, "455"),
+    )
+    jobs = all_jobs()
+    assert values(jobs["readmissions"](spark, data)) == [
+        ("BETWEEN", "Dee", HOME, date(2025, 6, 1), True, None, None, None, None),
+        ("FIRST", "Dee", CLUB, MAY[1], False, "BETWEEN", HOME, 3, 20),
+    ]
+    idle = [("AGAIN", "Dee", CLUB, "Club", None, MAY[21], date(2025, 10, 2), 90)]
+    assert values(jobs["idle_enrollments"](spark, data)) == idle
+    assert values(jobs["shared_clients"](spark, data)) == [(2025, HOME, CLUB, 1, 2, 1, 0.5)]
+
+
 @pytest.mark.parametrize("name", FIGURES)
 def test_statistic_has_its_figures_at_both_grains(run, name):
     expected = [(grain, *row) for grain in ("centre", "service") for row in FIGURES[name]]
