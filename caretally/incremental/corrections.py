@@ -18,8 +18,7 @@ from caretally.options import DEFAULTS, ReportOptions
 from caretally.plans.prepare import INTERACTIONS, VISITS
 from caretally.sources.editions import PART, Draft, Edition, next_edition
 from caretally.sources.folders import Folder
-from caretally.sources.parquet import read_table, table_path
-from caretally.sources.schemas import ACTIVITIES, SERVICES, TableSchema
+from caretally.sources.schemas import ACTIVITIES, SERVICES
 from caretally.tables.contacts import completed_contacts, is_registered
 
 CHANGE_LOG = "change_log"
@@ -42,21 +41,15 @@ class StoredExports:
         """
         spark, last = self.folder.spark, Edition(self.folder)
         exports = [schema.requiring(ROW_SEQ) for schema in (SERVICES, ACTIVITIES)]
-
-        def survey(schema: TableSchema) -> Intake:
-            path = table_path(data_dir, schema.name)
-            return Intake.survey(spark, path, last, f"{schema.name}_files")
-
-        surveyed = zip(exports, run_each(spark, survey, exports), strict=True)
-        changed = [(schema, intake) for schema, intake in surveyed if intake]
-        if not changed:
+        surveyed = run_each(spark, partial(Intake.survey, last, data_dir), exports)
+        if not any(surveyed):
             return
         with next_edition(self.folder) as draft:
             delivered = {}
-            for schema, intake in changed:
-                intake.record(draft, f"{schema.name}_files")
-                rows = intake.arrived(read_table(spark, data_dir, schema))
-                delivered[schema.name] = rows, intake.withdrawn()
+            for schema, intake in zip(exports, surveyed, strict=True):
+                if intake:
+                    intake.record(draft)
+                    delivered[schema.name] = intake.rows(), intake.withdrawn()
 
             def revise(name: str) -> DataFrame:
                 merge = merge_statuses if name == HISTORY else partial(_merge_contacts, name)

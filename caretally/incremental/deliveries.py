@@ -4,16 +4,22 @@ A ledger lists the edition of every file that was taken in. Joining it with the
 tells which editions have arrived and which are withdrawn, because their file was replaced or
 removed. That comparison is an intake. Every stored row notes the edition that it came from, so it
 can be taken back with it. The ledger stays a table throughout: no file name is fetched.
+
+A later file may correct single rows of an earlier one that stays. The ledger marks both
+as contested. If such a file is withdrawn, the others are read again, so that the rows it had
+replaced come back.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.columns import ENTERED_AT, ROW_SEQ
+from caretally.operators.partitioning import spread
 from caretally.sources.editions import Draft, Edition, next_edition
 from caretally.sources.folders import Folder
 from caretally.sources.footers import list_files
@@ -22,7 +28,6 @@ from caretally.sources.schemas import TableSchema
 
 FILE_EDITION = "file_edition"
 OUTDATED = "outdated"
-LEDGER = "files"
 
 # What an intake says of a file's edition.
 KNOWN, ARRIVED, WITHDRAWN = "known", "arrived", "withdrawn"
@@ -44,47 +49,87 @@ class Revision(NamedTuple):
 
 
 class Intake:
-    """A ledger with the ``state`` of each file's edition. It is false if all of them are known."""
-
-    def __init__(self, ledger: DataFrame) -> None:
-        self._ledger = ledger
-        arrival = F.when(F.col("state") == ARRIVED, F.col("modified"))
-        summary = ledger.agg(F.min(arrival), F.max(arrival), F.bool_or(F.col("state") == WITHDRAWN))
-        self._since, self._until, self._withdraws = summary.first()
+    """An export's ledger, with the ``state`` of each edition. It is false if all are known."""
+
+    def __init__(self, ledger: DataFrame, data_dir: str, schema: TableSchema) -> None:
+        self._ledger, self._data_dir, self._schema = ledger, data_dir, schema
+        arrival = F.when(_is(ARRIVED), F.col("modified"))
+        self._found = ledger.agg(
+            F.min(arrival).alias("since"),
+            F.max(arrival).alias("until"),
+            *(F.bool_or(_is(state)).alias(state) for state in (KNOWN, ARRIVED, WITHDRAWN)),
+            F.bool_or(_is(WITHDRAWN) & F.col("contested")).alias("uncovers"),
+        ).first()
 
     @classmethod
-    def survey(cls, spark: SparkSession, path: str, last: Edition, name: str = LEDGER) -> "Intake":
-        """Compare the files under a path with the ledger of that name, if there is one yet."""
-        listed = list_files(spark, path, _file_edition(), _modified().alias("modified"))
+    def survey(cls, last: Edition, data_dir: str, schema: TableSchema) -> "Intake":
+        """Compare an export's files with the ledger in an edition, if that has one yet."""
+        path, name = table_path(data_dir, schema.name), ledger_name(schema)
+        listed = list_files(last.folder.spark, path, _file_edition(), _modified().alias("modified"))
+        news = {"state": F.lit(ARRIVED), "intake": F.lit(last.number), "contested": F.lit(False)}
         if name not in last:
-            return cls(listed.withColumn("state", F.lit(ARRIVED)))
-        taken = last.read(name).where(F.col("state") != WITHDRAWN)
-        both = taken.join(listed.withColumn("is_listed", F.lit(True)), listed.columns, "full")
-        state = F.when(F.isnull("state"), ARRIVED).when(F.isnull("is_listed"), WITHDRAWN)
-        return cls(both.select(*listed.columns, state.otherwise(KNOWN).alias("state")))
+            return cls(listed.withColumns(news), data_dir, schema)
+        taken = last.read(name).where(~_is(WITHDRAWN)).withColumn("state", F.lit(KNOWN))
+        ledger = (
+            taken.join(listed.withColumn("is_listed", F.lit(True)), listed.columns, "full")
+            .withColumns({column: F.coalesce(column, value) for column, value in news.items()})
+            .withColumn("state", F.when(F.col("is_listed"), F.col("state")).otherwise(WITHDRAWN))
+        )
+        return cls(ledger.drop("is_listed"), data_dir, schema)
 
     def __bool__(self) -> bool:
-        return self._since is not None or bool(self._withdraws)
+        return bool(self._found[ARRIVED] or self._found[WITHDRAWN])
 
-    def record(self, draft: Draft, name: str = LEDGER) -> None:
+    def record(self, draft: Draft) -> None:
         """Make this the ledger that the next intake is compared with."""
-        self._ledger = draft.write(name, self._ledger)
-
-    def arrived(self, export: DataFrame) -> DataFrame:
-        """Of an export read straight from its files, the new rows with their ``file_edition``.
-
-        The span of the new files' times reaches the listing, so older files are not opened.
-        """
-        recent = export.where(_modified().between(F.lit(self._since), F.lit(self._until)))
-        traced = recent.select("*", _file_edition())
-        return traced.join(self._editions(ARRIVED), FILE_EDITION, "left_semi")
+        ledger = self._ledger
+        if self._found[KNOWN] and self._found[ARRIVED]:
+            ledger = ledger.join(self._rivals(), FILE_EDITION, "left")
+            ledger = ledger.withColumn("contested", F.coalesce("rival", "contested")).drop("rival")
+        self._ledger = draft.write(ledger_name(self._schema), ledger)
+
+    def rows(self) -> DataFrame:
+        """The rows to take in, each with its ``file_edition``."""
+        new = self._new_rows()
+        if not self._found.uncovers:
+            return new
+        files = self._ledger.where(_is(KNOWN) & F.col("contested")).select(FILE_EDITION, "intake")
+        versions = self._export.select("*", _file_edition()).join(files, FILE_EDITION)
+        latest = versions.withColumn("last", F.max("intake").over(Window.partitionBy(ROW_SEQ)))
+        in_force = latest.where("intake = last").join(new.select(ROW_SEQ), ROW_SEQ, "left_anti")
+        return new.union(in_force.select(*new.columns))
 
     def withdrawn(self) -> DataFrame | None:
         """The ``file_edition`` of each file that was replaced or removed, or None if none was."""
-        return self._editions(WITHDRAWN) if self._withdraws else None
+        return self._editions(WITHDRAWN) if self._found[WITHDRAWN] else None
+
+    @cached_property
+    def _export(self) -> DataFrame:
+        """Opened after the survey, so that it has every file which that found."""
+        unchecked = self._ledger.where(_is(ARRIVED))
+        return read_table(unchecked.sparkSession, self._data_dir, self._schema, spread(unchecked))
+
+    def _new_rows(self) -> DataFrame:
+        """The span of the new files' times reaches the listing, so older files are not opened."""
+        is_recent = _modified().between(F.lit(self._found.since), F.lit(self._found.until))
+        traced = self._export.where(is_recent).select("*", _file_edition())
+        return traced.join(self._editions(ARRIVED), FILE_EDITION, "left_semi")
+
+    def _rivals(self) -> DataFrame:
+        """The known and the new editions that share a ``row_seq``. Only that column is read."""
+        new = self._new_rows().select(ROW_SEQ, F.col(FILE_EDITION).alias("later"))
+        keys = _within_range(self._export.select(ROW_SEQ, _file_edition()), new)
+        shared = keys.join(self._editions(KNOWN), FILE_EDITION, "left_semi").join(new, ROW_SEQ)
+        both = F.explode(F.array(FILE_EDITION, "later")).alias(FILE_EDITION)
+        return shared.select(both, F.lit(True).alias("rival")).distinct()
 
     def _editions(self, state: str) -> DataFrame:
-        return self._ledger.where(F.col("state") == state).select(FILE_EDITION)
+        return self._ledger.where(_is(state)).select(FILE_EDITION)
+
+
+def ledger_name(schema: TableSchema) -> str:
+    """The name under which an export's ledger is stored."""
+    return f"{schema.name}_files"
 
 
 def entered_before(day: date) -> Column:
@@ -104,11 +149,9 @@ def pending_deliveries(
     An intake has a delivery for the rows entered before each cutoff, and a last one for the other
     rows and the withdrawals. It is recorded first, so that a run after a stop cuts it the same way.
     """
-    spark = intakes.spark
 
     def cut(intake: Intake, days: Sequence[str], first: int) -> list[Delivery]:
-        # The export is opened after the survey, so that it has every file which that found.
-        rest, deliveries = intake.arrived(read_table(spark, data_dir, schema)), []
+        rest, deliveries = intake.rows(), []
         for number, cutoff in enumerate(map(date.fromisoformat, days), first):
             deliveries.append(Delivery(number, rest.where(entered_before(cutoff))))
             rest = rest.where(~entered_before(cutoff))
@@ -118,10 +161,11 @@ def pending_deliveries(
     if last.notes:
         first, days = last.notes["first_delivery"], last.notes["cutoffs"]
         if upcoming <= first + len(days):
-            yield from cut(Intake(last.read(LEDGER)), days, first)[upcoming - first :]
+            begun = Intake(last.read(ledger_name(schema)), data_dir, schema)
+            yield from cut(begun, days, first)[upcoming - first :]
             upcoming = first + len(days) + 1
 
-    if intake := Intake.survey(spark, table_path(data_dir, schema.name), last):
+    if intake := Intake.survey(last, data_dir, schema):
         days = [cutoff.isoformat() for cutoff in sorted(set(cutoffs))]
         with next_edition(intakes) as draft:
             intake.record(draft)
@@ -147,14 +191,18 @@ def mark_outdated(stored: DataFrame, delivery: DataFrame, withdrawn: DataFrame |
 
 
 def redelivered(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The stored rows whose ``row_seq`` comes again in a delivery, which then replaces them.
+    """The stored rows whose ``row_seq`` comes again in a delivery, which then replaces them."""
+    return _within_range(stored, delivery).join(delivery.select(ROW_SEQ), ROW_SEQ, "left_semi")
 
-    The delivery's range of numbers reaches the scan, so for rows that were only appended to the
-    export, Parquet's statistics rule out everything stored.
-    """
+
+def _within_range(earlier: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Rows in a delivery's range of numbers. If it was only appended, footers rule out them all."""
     lowest, highest = delivery.agg(F.min(ROW_SEQ), F.max(ROW_SEQ)).first()
-    in_range = stored.where(F.col(ROW_SEQ).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(delivery.select(ROW_SEQ), ROW_SEQ, "left_semi")
+    return earlier.where(F.col(ROW_SEQ).between(F.lit(lowest), F.lit(highest)))
+
+
+def _is(state: str) -> Column:
+    return F.col("state") == state
 
 
 def _modified() -> Column:

@@ -22,14 +22,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, schema: TableSchema, unchecked: DataFrame | None = None
+) -> DataFrame:
     """Read an input in its declared schema, failing if any file lacks a required column.
 
     Every declared column is asked of every file, so an optional one is null only in the files that
-    lack it. Without ``row_seq``, rows are numbered by their place in the export.
+    lack it. Without ``row_seq``, rows are numbered by their place in the export. A job that has
+    read some of the files before may list the ``unchecked`` ones.
     """
     path = table_path(data_dir, schema.name)
-    found = open_checked(spark, path, schema, merge=schema.keeps_extras).schema
+    found = open_checked(spark, path, schema, merge=schema.keeps_extras, unchecked=unchecked).schema
     present = {name.lower() for name in found.names}
     absent = [f"{name} {kind}" for name, kind in schema.types.items() if name not in present]
     rows = spark.read.schema(", ".join([found.toDDL(), *absent])).parquet(path)
@@ -48,6 +51,7 @@ def open_checked(
     *,
     merge: bool = False,
     renamed: Mapping[str, str] | None = None,
+    unchecked: DataFrame | None = None,
 ) -> DataFrame:
     """Open Parquet files as they are, once each is known to have all required columns.
 
@@ -57,12 +61,14 @@ def open_checked(
     """
     renamed = dict(renamed or {})
     rows = spark.read.parquet(path, mergeSchema=merge).withColumnsRenamed(renamed)
-    files = rows.inputFiles()
+    # The listing stays in the JVM; only its length and its first entry are fetched.
+    files = rows._jdf.inputFiles()
     if len(files) > 1:
         in_folder_names = [name for name in schema.types if f"/{name}=" in files[0]]
         in_files = replace(schema, optional=(*schema.optional, *in_folder_names))
-        _check_footers(spark, path, in_files, renamed)
-    schema.require_columns(rows.columns, min(files, default=path))
+        unchecked = list_files(spark, path) if unchecked is None else unchecked
+        _check_footers(unchecked, in_files, renamed)
+    schema.require_columns(rows.columns, files[0])
     return rows
 
 
@@ -133,10 +139,9 @@ def stage(rows: DataFrame) -> DataFrame:
     return store(rows, Folder.scratch(rows.sparkSession).path, "staged")
 
 
-def _check_footers(
-    spark: SparkSession, path: str, schema: TableSchema, renamed: Mapping[str, str]
-) -> None:
+def _check_footers(files: DataFrame, schema: TableSchema, renamed: Mapping[str, str]) -> None:
     """Read all footers in one job. Only files that Arrow cannot open are left to Spark's reader."""
+    spark = files.sparkSession
     standard = {raw.lower(): name for raw, name in renamed.items()}
 
     def require(file: str, columns: list[str] | None = None) -> None:
@@ -148,7 +153,7 @@ def _check_footers(
         return F.arrays_overlap("columns", F.lit(spellings))
 
     is_complete = reduce(and_, map(has, schema.required), F.isnull(PROBLEM))
-    doubtful = read_columns(list_files(spark, path)).where(~is_complete)
+    doubtful = read_columns(files).where(~is_complete)
     if first := doubtful.orderBy(F.isnotnull(PROBLEM), FILE).first():
         require(first.file, first.columns)
         run_each(spark, require, [file for (file,) in doubtful.select(FILE).collect()])

@@ -12,7 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from caretally.columns import ACCOUNT, AGE_CODE, DATE, LANGUAGE, NEED
 from caretally.incremental import client_files
 from caretally.incremental.corrections import SOURCES, StoredExports
-from caretally.incremental.deliveries import LEDGER, pending_deliveries
+from caretally.incremental.deliveries import ledger_name, pending_deliveries
 from caretally.incremental.queries import (
     apply_corrected_exports,
     correct_client_files,
@@ -72,13 +72,30 @@ def test_rows_go_with_a_file_that_is_replaced_or_removed(spark, tmp_path, name,
     assert stored.num_rows < before
 
 
+def test_a_row_comes_back_when_the_file_that_corrected_it_goes(spark, tmp_path):
+    data = write_tables(tmp_path / "data", services=[status("Active", "2025-01-01")])
+
+    def starts():
+        history = merge_service_history(spark, data, output_dir=str(tmp_path), cutoffs=[])
+        return [str(start) for (start,) in values(history, "service_status_start_date")]
+
+    assert starts() == ["2025-01-01"]
+    deliver(data, "services", [status("Active", "2025-02-02")])
+    assert starts() == ["2025-02-02"]
+    deliver(data, "services", [status("Active", "2025-03-03", service_id="S1--99")])
+    assert starts() == []
+    Path(f"{data}/services.parquet/part-2.parquet").unlink()
+    assert starts() == ["2025-02-02"]
+
+
 def test_a_long_ledger_is_joined_and_no_file_name_is_fetched(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path / "data", services=[status("Active", "2025-01-01")])
     intakes = Folder(spark, tmp_path / "intakes")
     list(pending_deliveries(data, SERVICES, intakes, [], None))
     with next_edition(intakes) as draft:
         past = spark.range(100_000).selectExpr("concat('past-', id)", "id", "0L", "'known'")
-        draft.write(LEDGER, draft.read(LEDGER).union(past))
+        ledger = draft.read(ledger_name(SERVICES))
+        draft.write(ledger_name(SERVICES), ledger.union(past.selectExpr("*", "0", "false")))
     deliver(data, "services", [status("Inactive", "2025-02-01", row_seq=2)])
 
     fetched, collect = [], DataFrame.collect
@@ -90,8 +107,8 @@ def test_a_long_ledger_is_joined_and_no_file_name_is_fetched(spark, tmp_path, mo
     with monkeypatch.context() as patch:
         patch.setattr(DataFrame, "collect", note_and_collect)
         (delivery,) = pending_deliveries(data, SERVICES, intakes, [], 0)
-    (summary,) = (row for rows in fetched for row in rows)
-    assert not any(isinstance(value, str) for value in summary)
+    assert max(map(len, fetched)) == 1
+    assert not any(isinstance(value, str) for rows in fetched for row in rows for value in row)
     assert delivery.withdrawn.count() == 100_000
     assert len(physical_plan(delivery.rows)) < 10_000
 
