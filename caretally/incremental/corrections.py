@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caretally.columns import CENTRE, ENTERED_AT, ROW_SEQ, STATUS_END
 from caretally.concurrency import run_each
-from caretally.incremental.deliveries import FILE_EDITION, OUTDATED, Intake, Revision, mark_outdated
+from caretally.incremental.deliveries import FILE_EDITION, OUTDATED, Intake, Retraction, Revision
 from caretally.incremental.history import HISTORY, as_history, merge_statuses
 from caretally.operators.joins import union_all
 from caretally.options import DEFAULTS, ReportOptions
@@ -42,18 +42,18 @@ class StoredExports:
         spark, last = self.folder.spark, Edition(self.folder)
         exports = [schema.requiring(ROW_SEQ) for schema in (SERVICES, ACTIVITIES)]
         surveyed = run_each(spark, partial(Intake.survey, last, data_dir), exports)
-        if not any(surveyed):
+        intakes = {one.name: found for one, found in zip(exports, surveyed, strict=True) if found}
+        if not intakes:
             return
         with next_edition(self.folder) as draft:
-            delivered = {}
-            for schema, intake in zip(exports, surveyed, strict=True):
-                if intake:
-                    intake.record(draft)
-                    delivered[schema.name] = intake.rows(), intake.withdrawn()
+            run_each(spark, lambda intake: intake.record(draft), intakes.values())
+            news = run_each(spark, Intake.rows, intakes.values())
+            delivered = dict(zip(intakes, news, strict=True))
 
             def revise(name: str) -> DataFrame:
                 merge = merge_statuses if name == HISTORY else partial(_merge_contacts, name)
-                before, after = merge(draft, *delivered[SOURCES[name]])
+                source = SOURCES[name]
+                before, after = merge(draft, delivered[source], intakes[source].retraction())
                 return _differences(name, self._as_read(name, before), self._as_read(name, after))
 
             concerned = [name for name, source in SOURCES.items() if source in delivered]
@@ -76,7 +76,7 @@ class StoredExports:
 
 
 def _merge_contacts(
-    name: str, draft: Draft, activities: DataFrame, withdrawn: DataFrame | None
+    name: str, draft: Draft, activities: DataFrame, retraction: Retraction
 ) -> Revision:
     """Add new contacts to the month of their entry, and rewrite only the months that lose a row."""
     month = F.coalesce(F.date_format(ENTERED_AT, "yyyy-MM"), F.lit("undated"))
@@ -85,9 +85,9 @@ def _merge_contacts(
     if name not in draft:
         draft.write_parts(name, new)
         return Revision(new.limit(0), new)
-    outdated = mark_outdated(draft.read(name), activities, withdrawn).where(OUTDATED)
+    outdated = retraction.outdated(draft.read(name), activities)
     months = [part for (part,) in outdated.select(PART).distinct().collect()]
-    stored = mark_outdated(draft.read(name, months), activities, withdrawn)
+    stored = retraction.mark(draft.read(name, months), activities)
     kept = stored.where(~F.col(OUTDATED)).drop(OUTDATED)
     draft.write_parts(name, new.unionByName(kept), replacing=months)
     return Revision(stored.where(OUTDATED).drop(OUTDATED), new)

@@ -15,7 +15,7 @@ from datetime import UTC, date, datetime, time
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from caretally.columns import ENTERED_AT, ROW_SEQ
@@ -33,12 +33,40 @@ OUTDATED = "outdated"
 KNOWN, ARRIVED, WITHDRAWN = "known", "arrived", "withdrawn"
 
 
+class Retraction(NamedTuple):
+    """Which stored rows give way to a delivery.
+
+    Attributes:
+        by_row: Those whose ``row_seq`` it has. False if all its rows are known to be new.
+        files: Those that came from these editions of files, if there are any.
+    """
+
+    by_row: bool = True
+    files: DataFrame | None = None
+
+    def mark(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Add to stored rows whether they are ``outdated``."""
+        keys = [delivery.select(ROW_SEQ)] if self.by_row else []
+        keys += [] if self.files is None else [self.files]
+        marked = stored.withColumn(OUTDATED, F.lit(False))
+        for key in keys:
+            found = marked.join(key.withColumn("found", F.lit(True)), key.columns, "left")
+            marked = found.select(*stored.columns, F.coalesce("found", OUTDATED).alias(OUTDATED))
+        return marked
+
+    def outdated(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Just the stored rows that give way."""
+        if self.by_row and self.files is None:
+            stored = _within_range(stored, delivery)
+        return self.mark(stored, delivery).where(OUTDATED).drop(OUTDATED)
+
+
 class Delivery(NamedTuple):
-    """Rows to take in, and the editions of files whose rows are to go, if there are any."""
+    """Numbered rows to take in, and what has to go for them."""
 
     number: int
     rows: DataFrame
-    withdrawn: DataFrame | None = None
+    retraction: Retraction
 
 
 class Revision(NamedTuple):
@@ -53,13 +81,7 @@ class Intake:
 
     def __init__(self, ledger: DataFrame, data_dir: str, schema: TableSchema) -> None:
         self._ledger, self._data_dir, self._schema = ledger, data_dir, schema
-        arrival = F.when(_is(ARRIVED), F.col("modified"))
-        self._found = ledger.agg(
-            F.min(arrival).alias("since"),
-            F.max(arrival).alias("until"),
-            *(F.bool_or(_is(state)).alias(state) for state in (KNOWN, ARRIVED, WITHDRAWN)),
-            F.bool_or(_is(WITHDRAWN) & F.col("contested")).alias("uncovers"),
-        ).first()
+        self._found = _summarize(ledger)
 
     @classmethod
     def survey(cls, last: Edition, data_dir: str, schema: TableSchema) -> "Intake":
@@ -82,11 +104,14 @@ class Intake:
 
     def record(self, draft: Draft) -> None:
         """Make this the ledger that the next intake is compared with."""
-        ledger = self._ledger
+        name = ledger_name(self._schema)
         if self._found[KNOWN] and self._found[ARRIVED]:
-            ledger = ledger.join(self._rivals(), FILE_EDITION, "left")
-            ledger = ledger.withColumn("contested", F.coalesce("rival", "contested")).drop("rival")
-        self._ledger = draft.write(ledger_name(self._schema), ledger)
+            marked = self._ledger.join(self._rivals(), FILE_EDITION, "left")
+            marked = marked.withColumn("contested", F.coalesce("rival", "contested"))
+            self._ledger = draft.write(name, marked.drop("rival"))
+            self._found = _summarize(self._ledger)
+        else:
+            self._ledger = draft.write(name, self._ledger)
 
     def rows(self) -> DataFrame:
         """The rows to take in, each with its ``file_edition``."""
@@ -99,9 +124,11 @@ class Intake:
         in_force = latest.where("intake = last").join(new.select(ROW_SEQ), ROW_SEQ, "left_anti")
         return new.union(in_force.select(*new.columns))
 
-    def withdrawn(self) -> DataFrame | None:
-        """The ``file_edition`` of each file that was replaced or removed, or None if none was."""
-        return self._editions(WITHDRAWN) if self._found[WITHDRAWN] else None
+    def retraction(self) -> Retraction:
+        """What has to go for these rows. Usually files were only added, and nothing has."""
+        if self._found[WITHDRAWN]:
+            return Retraction(files=self._editions(WITHDRAWN))
+        return Retraction(by_row=self._found.corrects)
 
     @cached_property
     def _export(self) -> DataFrame:
@@ -151,11 +178,12 @@ def pending_deliveries(
     """
 
     def cut(intake: Intake, days: Sequence[str], first: int) -> list[Delivery]:
-        rest, deliveries = intake.rows(), []
+        rest, retraction, deliveries = intake.rows(), intake.retraction(), []
         for number, cutoff in enumerate(map(date.fromisoformat, days), first):
-            deliveries.append(Delivery(number, rest.where(entered_before(cutoff))))
+            rows = rest.where(entered_before(cutoff))
+            deliveries.append(Delivery(number, rows, Retraction(retraction.by_row)))
             rest = rest.where(~entered_before(cutoff))
-        return [*deliveries, Delivery(first + len(days), rest, intake.withdrawn())]
+        return [*deliveries, Delivery(first + len(days), rest, retraction)]
 
     upcoming, last = 0 if finished is None else finished + 1, Edition(intakes)
     if last.notes:
@@ -180,19 +208,16 @@ def with_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FILE_EDITION, F.lit(None).cast("bigint"))
 
 
-def mark_outdated(stored: DataFrame, delivery: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
-    """Add ``outdated``: the stored row's ``row_seq`` is delivered again, or its file withdrawn."""
-    again = delivery.select(ROW_SEQ, F.lit(True).alias(OUTDATED))
-    marked = stored.join(again, ROW_SEQ, "left").fillna(False, OUTDATED)
-    if withdrawn is not None:
-        marked = marked.join(withdrawn.withColumn(WITHDRAWN, F.lit(True)), FILE_EDITION, "left")
-        marked = marked.withColumn(OUTDATED, F.coalesce(WITHDRAWN, OUTDATED))
-    return marked.select(*stored.columns, OUTDATED)
-
-
-def redelivered(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The stored rows whose ``row_seq`` comes again in a delivery, which then replaces them."""
-    return _within_range(stored, delivery).join(delivery.select(ROW_SEQ), ROW_SEQ, "left_semi")
+def _summarize(ledger: DataFrame) -> Row:
+    """Which states occur, from when the new files are, and whether contested ones come or go."""
+    arrival = F.when(_is(ARRIVED), F.col("modified"))
+    return ledger.agg(
+        F.min(arrival).alias("since"),
+        F.max(arrival).alias("until"),
+        *(F.bool_or(_is(state)).alias(state) for state in (KNOWN, ARRIVED, WITHDRAWN)),
+        F.bool_or(_is(ARRIVED) & F.col("contested")).alias("corrects"),
+        F.bool_or(_is(WITHDRAWN) & F.col("contested")).alias("uncovers"),
+    ).first()
 
 
 def _within_range(earlier: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from caretally.columns import ENROLLMENT, ENTERED_AT
 from caretally.incremental.deliveries import (
     FILE_EDITION,
     OUTDATED,
+    Retraction,
     Revision,
-    mark_outdated,
     with_lineage,
 )
 from caretally.operators.hot_keys import HotKeys, could_be_hot, find_hot_keys
@@ -48,14 +48,14 @@ class StoredHistory:
         """The number of the last finished delivery, if there is one."""
         return Edition(self.folder).notes.get("delivery")
 
-    def apply(self, number: int, services: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    def apply(self, number: int, rows: DataFrame, retraction: Retraction = Retraction()) -> None:
         """Merge the next delivery of status rows. One that has been merged before is skipped."""
         last = self.last_delivery()
         if last is not None and number > last + 1:
             raise ValueError(f"delivery {number} cannot follow {last} in {self.folder.path}")
         if last is None or number > last:
             with next_edition(self.folder) as draft:
-                merge_statuses(draft, services, withdrawn)
+                merge_statuses(draft, rows, retraction)
                 draft.notes["delivery"] = number
 
     def read(self) -> DataFrame:
@@ -68,13 +68,12 @@ def as_history(stored: DataFrame, open_end: date) -> DataFrame:
     return end_open_spells(stored.where("NOT refused").select(*HISTORY_COLUMNS), open_end)
 
 
-def merge_statuses(draft: Draft, services: DataFrame, withdrawn: DataFrame | None) -> Revision:
-    """Merge status rows into a draft's history, and take back those of the ``withdrawn`` files.
+def merge_statuses(draft: Draft, services: DataFrame, retraction: Retraction) -> Revision:
+    """Merge status rows into a draft's history, in place of the stored rows that give way.
 
     A stored spell is its status row plus an end. The touched enrollments are therefore rebuilt from
-    their stored spells and the new rows, without going back to older exports. A delivered row
-    replaces the stored row that has its ``row_seq``. Of the parts without a touched enrollment,
-    only the keys are read.
+    their stored spells and the new rows, without going back to older exports. Of the parts without
+    a touched enrollment, only the keys are read.
     """
     changes = with_lineage(status_changes(services)).drop(ENTERED_AT)
     if HISTORY not in draft:
@@ -83,7 +82,7 @@ def merge_statuses(draft: Draft, services: DataFrame, withdrawn: DataFrame | Non
         return Revision(spells.limit(0), spells)
 
     def touched_and_others(stored: DataFrame) -> list[DataFrame]:
-        corrected = mark_outdated(stored, services, withdrawn).where(OUTDATED)
+        corrected = retraction.mark(stored, services).where(OUTDATED)
         keys = corrected.select(ENROLLMENT).union(changes.select(ENROLLMENT)).distinct()
         return [join_null_safe(stored, keys, [ENROLLMENT], how) for how in ("semi", "anti")]
 
@@ -93,7 +92,7 @@ def merge_statuses(draft: Draft, services: DataFrame, withdrawn: DataFrame | Non
     largest = dict(sizes.groupBy(PART).agg(F.max("count")).collect())
 
     before, others = touched_and_others(draft.read(HISTORY, parts=largest))
-    valid = mark_outdated(before, services, withdrawn).where(~F.col(OUTDATED))
+    valid = retraction.mark(before, services).where(~F.col(OUTDATED))
     rows, hot = changes.union(valid.select(*changes.columns)), HotKeys(ENROLLMENT)
     if could_be_hot(2 * max(largest.values(), default=0)):
         hot = find_hot_keys(rows, ENROLLMENT)[ENROLLMENT]
@@ -104,9 +103,10 @@ def merge_statuses(draft: Draft, services: DataFrame, withdrawn: DataFrame | Non
 
 def _rebuild(changes: DataFrame, hot_enrollments: HotKeys) -> DataFrame:
     quarter = F.concat(F.year("closed_on"), F.lit("Q"), F.quarter("closed_on"))
-    return with_ends_and_refusals(changes, hot_enrollments).select(
+    spells = with_ends_and_refusals(changes, hot_enrollments).select(
         *HISTORY_COLUMNS,
         FILE_EDITION,
         (F.col("refusals") > 0).alias("refused"),
         F.coalesce(quarter, F.lit(RUNNING)).alias(PART),
     )
+    return spells.hint("rebalance", PART)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.columns import ACCOUNT, CENTRE, DATE, MONTH, ROW_SEQ, SERVICE
-from caretally.incremental.deliveries import FILE_EDITION, redelivered, with_lineage
+from caretally.incremental.deliveries import FILE_EDITION, Retraction, with_lineage
 from caretally.operators.grains import CENTRE_AND_SERVICE
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.options import DEFAULTS, ReportOptions
@@ -59,11 +59,11 @@ class StoredVisitCounts:
         """The number of the last finished delivery, if there is one."""
         return self._counts.last_batch()
 
-    def apply(self, number: int, activities: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    def apply(self, number: int, rows: DataFrame, retraction: Retraction = Retraction()) -> None:
         """Take in a numbered delivery of activities, unless it has been taken in before."""
         if self._counts.has_applied(number):
             return
-        stored = self._add_candidates(number, activities, withdrawn)
+        stored = self._add_candidates(number, rows, retraction)
         folders = (self._candidates / f"{DELIVERY}={number}").names()
         stored = stored.where(F.col(MONTH).isin([name.partition("=")[2] for name in folders]))
         touched = stored.where(F.col(DELIVERY) == number).select(DATE).distinct()
@@ -77,7 +77,7 @@ class StoredVisitCounts:
         return self._counts.read()
 
     def _add_candidates(
-        self, number: int, activities: DataFrame, withdrawn: DataFrame | None
+        self, number: int, activities: DataFrame, retraction: Retraction
     ) -> DataFrame:
         """Store the delivery's candidates and withdrawals, and return those of all deliveries."""
         contacts = countable(completed_contacts(with_lineage(activities)), self._options)
@@ -88,9 +88,7 @@ class StoredVisitCounts:
         reader = activities.sparkSession.read.schema(f"{new.schema.toDDL()}, {DELIVERY} bigint")
         if self.last_delivery() is not None:
             earlier = reader.parquet(self._candidates.path).where(F.col(DELIVERY) < number)
-            outdated = redelivered(earlier, activities)
-            if withdrawn is not None:
-                outdated = outdated.unionByName(earlier.join(withdrawn, FILE_EDITION, "left_semi"))
+            outdated = retraction.outdated(earlier, activities)
             withdrawals = outdated.select(ROW_SEQ, DATE, MONTH, F.col(DELIVERY).alias(BOOKED_IN))
             new = union_all([new, withdrawals.distinct()])
         with self._candidates.publishing() as draft:

@@ -109,7 +109,7 @@ def test_a_long_ledger_is_joined_and_no_file_name_is_fetched(spark, tmp_path, mo
         (delivery,) = pending_deliveries(data, SERVICES, intakes, [], 0)
     assert max(map(len, fetched)) == 1
     assert not any(isinstance(value, str) for rows in fetched for row in rows for value in row)
-    assert delivery.withdrawn.count() == 100_000
+    assert delivery.retraction.files.count() == 100_000
     assert len(physical_plan(delivery.rows)) < 10_000
 
     Path(f"{data}/services.parquet/part-0.parquet").write_text("corrupted on purpose, for the test")
