@@ -12,6 +12,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2 << 20
+# No operator works on more at once, so a larger batch would only take memory on both sides.
+BATCH_BYTES = 7 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send batches of at most ``BATCH_BYTES``, unless it was told another size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -52,12 +61,15 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields lists of columns, which get the declared types."""
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in task(batches):
             yield pa.record_batch(list(values), schema=arrow_schema)
+        # The worker lives on, and should not hold this task's buffers through later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

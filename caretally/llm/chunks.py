@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from caretally.llm.batches import cut_bytes, flat_bytes, offsets_of
 
@@ -33,26 +34,47 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data[:-1] <= 0x20)
-        is_cut[blanks] = _IS_SPACE[data[blanks]] & _STARTS_WORD[data[blanks + 1]]
-        # A space at the end of a text is not ahead of the next text's first word.
-        is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        by_chunk = self._ids_of(cut_bytes(data, cuts))
-        offsets = by_chunk.offsets.take(np.searchsorted(cuts, text_offsets))
-        return pa.ListArray.from_arrays(offsets, by_chunk.values)
-
-    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        distinct, parts = coded.dictionary, [self._ids]
-        for start in range(known, len(distinct), CHUNKS_AT_ONCE):
-            new = distinct.slice(start, CHUNKS_AT_ONCE).cast(pa.large_string())
-            flat, counts = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
+        distinct, which, firsts = _distinct_chunks(data, text_offsets)
+        # Arrow would keep its freed tables beside all that the next steps allocate elsewhere.
+        pa.default_memory_pool().release_unused()
+        by_chunk = self._ids_of(distinct).take(which)
+        pa.default_memory_pool().release_unused()
+        return pa.ListArray.from_arrays(by_chunk.offsets.take(firsts), by_chunk.values)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The remembered chunks are looked up among these, which takes the smaller hash table."""
+        known, parts = len(self._chunks), [self._ids]
+        places = pc.index_in(self._chunks, distinct)
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = np.arange(known, known + len(new))
+        for start in range(0, len(new), CHUNKS_AT_ONCE):
+            some = new.slice(start, CHUNKS_AT_ONCE).cast(pa.large_string())
+            flat, counts = self._encode_chunks(some.to_numpy(zero_copy_only=False).tolist())
             parts.append(pa.ListArray.from_arrays(offsets_of(counts), flat.astype(np.int32)))
         ids = pa.concat_arrays(parts)
-        fitting = np.searchsorted(flat_bytes(distinct)[1], REMEMBERED_BYTES, "right") - 1
-        self._chunks, self._ids = distinct[:fitting], ids[:fitting]
-        return ids.take(coded.indices[known:])
+        room = REMEMBERED_BYTES - self._chunks.total_values_length
+        if fitting := np.searchsorted(flat_bytes(new)[1], room, "right") - 1:
+            self._chunks = pa.concat_arrays([self._chunks, new[:fitting]])
+            self._ids = ids[: known + fitting]
+        return ids.take(entries)
+
+
+def _distinct_chunks(
+    data: np.ndarray, text_offsets: np.ndarray
+) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct chunks, which of them each chunk is, and the number of each text's first."""
+    cuts = np.flatnonzero(_is_cut(data, text_offsets))
+    coded = cut_bytes(data, cuts).dictionary_encode()
+    return coded.dictionary, coded.indices, np.searchsorted(cuts, text_offsets)
+
+
+def _is_cut(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero(data[:-1] <= 0x20)
+    is_cut[blanks] = _IS_SPACE[data[blanks]] & _STARTS_WORD[data[1:][blanks]]
+    # A space at the end of a text is not ahead of the next text's first word.
+    is_cut[text_offsets - 1] = False
+    is_cut[text_offsets] = True
+    return is_cut

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.batches import flat_bytes, map_batches, share
+from caretally.llm.batches import flat_bytes, limit_batches, map_batches, share
 from caretally.llm.expressions import corpus, whole_text
 from caretally.llm.lookups import lookup
 from caretally.llm.ppm import MAX_ORDER, SYMBOL_BITS, ContextTree, gram_windows
@@ -124,6 +124,7 @@ def keep_identified(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+    limit_batches(spark)
     shared = share(spark, model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

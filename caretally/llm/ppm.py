@@ -11,7 +11,7 @@ import numpy as np
 
 SYMBOL_BITS = 9
 MAX_ORDER = 6
-WINDOW_BYTES = 2 << 20
+WINDOW_BYTES = 1 << 20
 
 _LENGTH_STEPS = 1 << (SYMBOL_BITS * np.arange(MAX_ORDER + 1))
 
