@@ -36,8 +36,10 @@ def test_every_stage_takes_out_its_own_kind_of_document(spark):
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [
-        ("language_id", [None, 0, 1, 2, 5]),
-        ("exact_dedup", [None, 0, 3, 101]),
+        # Besides the texts without a letter, a lone capital takes more than eight bits.
+        ("language_id", [None, 0, 1, 2, 4, 5]),
+        # The null text without an id stays with the other row that has none.
+        ("exact_dedup", [0, 3, 101]),
         ("near_dedup", [4, 101]),
     ],
 )
