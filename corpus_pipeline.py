@@ -20,8 +20,9 @@ from caretally.sources.parquet import read_stored, stage
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages among the corpus's labels.
 
-    A text goes if it is null, has no letter or ties between two languages. Repeated rows and rows
-    without a label or an id are judged like any others. With no label at all, it warns and all go.
+    A text goes if it is null, has no letter, ties between two languages or is compressed by none.
+    Repeated rows and rows without a label or an id are judged like any others. With no label at
+    all, it warns and all go.
     """
     return keep_identified(docs, fit_languages(docs))
 
@@ -30,6 +31,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of documents with equal texts, keep the one with the largest id.
 
     Null and empty texts are equal, a null id ranks lowest, and a repeated row stays at most once.
+    Rows that share an id, null included, are one document and all stay if one of them does.
     """
     return drop_exact_duplicates(docs)
 
