@@ -29,7 +29,7 @@ from caretally.columns import (
 from caretally.functions.accounts import NEED_CODES
 from caretally.functions.cases import names_that_hold
 from caretally.operators.joins import join_null_safe, union_all
-from caretally.sources.csv_files import options_for, with_csv_position
+from caretally.sources.csv_files import CsvExport
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import open_checked, publish_tables
 from caretally.sources.positions import with_export_position
@@ -138,9 +138,12 @@ def _read_raw(
 ) -> DataFrame:
     """An export under the standard column names. Without them, rows get a position and a time."""
     path = f"{raw_dir}/{layout.files.get(schema.name, f'{schema.name}.parquet')}"
-    is_csv, renamed = path.endswith(".csv"), dict(layout.columns.get(schema.name, {}))
-    if is_csv:
-        raw = spark.read.options(**options_for(spark, path)).csv(path).withColumnsRenamed(renamed)
+    renamed = dict(layout.columns.get(schema.name, {}))
+    if path.endswith(".csv"):
+        export, standard = CsvExport(spark, path), {k.lower(): v for k, v in renamed.items()}
+        lacking = set(schema.optional) - {standard.get(c.lower(), c) for c in export.columns}
+        raw = export.read({}, numbered=ROW_SEQ in lacking, dated=ENTERED_AT in lacking)
+        raw = raw.withColumnsRenamed(renamed)
         schema.require_columns(raw.columns, path)
     else:
         raw = open_checked(spark, path, schema, merge=True, renamed=renamed)
@@ -149,7 +152,7 @@ def _read_raw(
     if ENTERED_AT in absent:
         raw = raw.withColumn(ENTERED_AT, F.col("_metadata.file_modification_time"))
     if ROW_SEQ in absent:
-        raw = with_csv_position(raw) if is_csv else with_export_position(raw)
+        raw = with_export_position(raw)
     return raw.select(*schema.types)
 
 

@@ -1,12 +1,20 @@
 """CSV as the dashboard reads it: UTF-8, a header, doubled quotes and nulls as empty fields."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretally.columns import ROW_SEQ
+from caretally.columns import ENTERED_AT, ROW_SEQ
+from caretally.sources.csv_records import MODIFIED, RECORD, split_records
 from caretally.sources.parquet import stage
-from caretally.sources.positions import EXPORT_FILE, PLACE_IN_FILE, with_export_position
+from caretally.sources.positions import (
+    EXPORT_FILE,
+    PLACE_IN_FILE,
+    number_placed_rows,
+    with_export_position,
+)
 from caretally.sources.schemas import TableSchema, quoted
 
 # A Unicode noncharacter: it is reserved for internal use, so no exchanged text holds it.
@@ -34,6 +42,11 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": UNUSED_CHARACTER,
 }
 
+# Up to this size, a file with line breaks in its fields is cheaper to leave to one task.
+WHOLE_FILE_BYTES = 2**30
+
+_RECORD_OPTIONS = {**READ_OPTIONS, "header": "false", "multiLine": "false"}
+_PLACE = (EXPORT_FILE, PLACE_IN_FILE)
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -54,14 +67,54 @@ def read_csv_table(spark: SparkSession, csv_dir: str, schema: TableSchema) -> Da
 
     Empty fields become null. A record that does not fit the declared types fails the job.
     """
-    path = f"{csv_dir}/{schema.name}.csv"
-    options = options_for(spark, path)
-    header = spark.read.options(**options).csv(path).columns
-    in_file_order = [f"{quoted(name)} {schema.types.get(name, 'string')}" for name in header]
-    rows = spark.read.options(**options).schema(", ".join(in_file_order)).csv(path)
-    if ROW_SEQ in schema.types and ROW_SEQ not in header:
-        rows = with_csv_position(rows)
-    return schema.conform(rows)
+    export = CsvExport(spark, f"{csv_dir}/{schema.name}.csv")
+    numbered = ROW_SEQ in schema.types and ROW_SEQ not in export.columns
+    return schema.conform(export.read(schema.types, numbered=numbered))
+
+
+class CsvExport:
+    """A CSV file or a folder of them, with the ``columns`` that its header names.
+
+    However it is laid out, a large file is read by many tasks. If every line is a record, Spark
+    cuts the file anywhere. If fields hold line breaks, the records are found first. Only a file
+    with irregular quotes is left to one task. Rows and row numbers are the same in every case.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._options = options_for(spark, path)
+        self.columns = spark.read.options(**self._options).csv(path).columns
+
+    def read(
+        self, types: Mapping[str, str], *, numbered: bool = False, dated: bool = False
+    ) -> DataFrame:
+        """The rows, with text in the columns that have no other type. One that does not fit fails.
+
+        ``numbered`` adds a ``row_seq``, and ``dated`` adds the time of the file as ``entered_at``.
+        """
+        ddl = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in self.columns)
+        rows = self._spark.read.options(**self._options).schema(ddl).csv(self._path)
+        records = split_records(self._spark, self._path) if self._is_too_large_whole() else None
+        if records is None:
+            if dated:
+                rows = rows.withColumn(ENTERED_AT, F.col("_metadata.file_modification_time"))
+            return with_export_position(rows, _with_place_by_block) if numbered else rows
+
+        # As a generator, the record is parsed once, however many filters follow.
+        fields = [F.inline(F.array(F.from_csv(RECORD, ddl, _RECORD_OPTIONS)))]
+        if dated:
+            fields.append(F.col(MODIFIED).alias(ENTERED_AT))
+        if not numbered:
+            return records.select(fields)
+        return number_placed_rows(records.select(*fields, *_PLACE), rows.inputFiles())
+
+    def _is_too_large_whole(self) -> bool:
+        """Whether fields hold line breaks in an export with a large file that is not compressed."""
+        if self._options["multiLine"] == "false":
+            return False
+        is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+        is_cut = F.col("_metadata.file_block_start") > 0
+        return not self._spark.read.text(self._path).where(is_large & is_cut).isEmpty()
 
 
 def options_for(spark: SparkSession, path: str) -> dict[str, str]:
@@ -74,11 +127,6 @@ def options_for(spark: SparkSession, path: str) -> dict[str, str]:
     return {**READ_OPTIONS, "multiLine": "false"} if broken.isEmpty() else READ_OPTIONS
 
 
-def with_csv_position(rows: DataFrame) -> DataFrame:
-    """Give CSV records just read a ``row_seq``, the same however their files were cut."""
-    return with_export_position(rows, _with_place_by_block)
-
-
 def _with_place_by_block(rows: DataFrame) -> DataFrame:
     """A record's place is that in its block, plus the records of the blocks that start earlier.
 

@@ -1,6 +1,6 @@
 """Numbers the rows of an export that came without row numbers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,17 @@ def with_export_position(
     The numbers do not depend on how Spark deals the files out to tasks. For a format other than
     Parquet, ``with_place`` adds the ``place_in_file`` to rows that have their ``export_file``.
     """
+    placed = with_place(rows.withColumn(EXPORT_FILE, F.col("_metadata.file_path")))
+    return number_placed_rows(placed, rows.inputFiles())
+
+
+def number_placed_rows(placed: DataFrame, files: Iterable[str]) -> DataFrame:
+    """Turn the ``export_file`` and ``place_in_file`` of these files' rows into a ``row_seq``."""
     # A scan spells a path without a host with one slash, and a listing with three.
-    paths = sorted(path.replace(":///", ":/", 1) for path in rows.inputFiles())
-    ranks = rows.sparkSession.range(1, numPartitions=1).select(
+    paths = sorted(path.replace(":///", ":/", 1) for path in files)
+    ranks = placed.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias(_FILE_RANK, EXPORT_FILE)
     )
-    placed = with_place(rows.withColumn(EXPORT_FILE, F.col("_metadata.file_path")))
     strategy = "broadcast" if len(paths) <= MOST_BROADCAST_FILES else "shuffle_hash"
     rank = F.coalesce(_FILE_RANK, F.raise_error(F.concat(F.lit("unlisted file "), EXPORT_FILE)))
     return (
