@@ -8,9 +8,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.columns import MONTH, ROW_SEQ
 from caretally.concurrency import run_each
+from caretally.sources.absent_columns import suspect_files
 from caretally.sources.folders import Folder
 from caretally.sources.footers import FILE, PROBLEM, list_files, read_columns
 from caretally.sources.positions import with_export_position
@@ -60,14 +62,15 @@ def open_checked(
     columns of all files rather than those of one.
     """
     renamed = dict(renamed or {})
-    rows = spark.read.parquet(path, mergeSchema=merge).withColumnsRenamed(renamed)
+    stored = spark.read.parquet(path, mergeSchema=merge)
+    rows = stored.withColumnsRenamed(renamed)
     # The listing stays in the JVM; only its length and its first entry are fetched.
     files = rows._jdf.inputFiles()
     if len(files) > 1:
         in_folder_names = [name for name in schema.types if f"/{name}=" in files[0]]
         in_files = replace(schema, optional=(*schema.optional, *in_folder_names))
         unchecked = list_files(spark, path) if unchecked is None else unchecked
-        _check_footers(unchecked, in_files, renamed)
+        _check_footers(unchecked, path, stored.schema, in_files, renamed)
     schema.require_columns(rows.columns, files[0])
     return rows
 
@@ -139,14 +142,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return store(rows, Folder.scratch(rows.sparkSession).path, "staged")
 
 
-def _check_footers(files: DataFrame, schema: TableSchema, renamed: Mapping[str, str]) -> None:
-    """Read all footers in one job. Only files that Arrow cannot open are left to Spark's reader."""
+def _check_footers(
+    files: DataFrame, path: str, stored: StructType, schema: TableSchema, renamed: Mapping[str, str]
+) -> None:
+    """Read all footers in one job. If Arrow cannot open some file, one scan by Spark follows."""
     spark = files.sparkSession
     standard = {raw.lower(): name for raw, name in renamed.items()}
 
+    def standard_name(name: str) -> str:
+        return standard.get(name.lower(), name.lower())
+
     def require(file: str, columns: list[str] | None = None) -> None:
-        names = [name.lower() for name in columns or spark.read.parquet(file).columns]
-        schema.require_columns([standard.get(name, name) for name in names], file)
+        names = columns or spark.read.parquet(file).columns
+        schema.require_columns([standard_name(name) for name in names], file)
 
     def has(column: str) -> Column:
         spellings = [column, *(raw for raw, name in standard.items() if name == column)]
@@ -156,7 +164,9 @@ def _check_footers(files: DataFrame, schema: TableSchema, renamed: Mapping[str,
     doubtful = read_columns(files).where(~is_complete)
     if first := doubtful.orderBy(F.isnotnull(PROBLEM), FILE).first():
         require(first.file, first.columns)
-        run_each(spark, require, [file for (file,) in doubtful.select(FILE).collect()])
+        required = [field for field in stored if standard_name(field.name) in schema.required]
+        for file in suspect_files(spark, path, required):
+            require(file)
 
 
 def _store_apart(rows: DataFrame, is_rejected: Column, draft: Folder, name: str) -> None:

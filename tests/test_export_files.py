@@ -3,6 +3,7 @@
 import csv
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from caretally.ingest.queries import standardize_raw_exports
 from caretally.quality.queries import screen_export_files
 from caretally.sources import csv_files, parquet
+from caretally.sources.absent_columns import marked_rows, suspect_files
 from caretally.sources.csv_files import READ_OPTIONS, read_csv_table
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import open_checked, read_table, stage
@@ -33,6 +35,11 @@ VISIT = contact("2025-01-01")
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "10000"}
 
 
+def as_unopened(files):
+    unopened = {"columns": F.lit(None).cast("array<string>"), "problem": F.lit("unknown scheme")}
+    return files.withColumns(unopened)
+
+
 def lacking_status(file):
     return rf"activities lacks required columns: activity_status in \S*/{file}"
 
@@ -60,8 +67,7 @@ def test_a_faulty_file_that_arrives_as_a_stream_starts_is_not_taken_in(spark, tm
 
 
 def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, monkeypatch):
-    unopened = {"columns": F.lit(None).cast("array<string>"), "problem": F.lit("no driver")}
-    monkeypatch.setattr(parquet, "read_columns", lambda files: files.withColumns(unopened))
+    monkeypatch.setattr(parquet, "read_columns", as_unopened)
     data = write_tables(tmp_path, activities=[VISIT])
     deliver(data, "activities", [VISIT])
     assert read_table(spark, data, ACTIVITIES).count() == 2
@@ -70,6 +76,35 @@ def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, monkeyp
         read_table(spark, data, ACTIVITIES)
 
 
+def test_one_scan_tells_absent_columns_of_any_type_from_empty_ones(spark, tmp_path):
+    noon, folder = datetime(2025, 1, 1, 12), tmp_path / "données 100%"
+    samples = ["a", noon.date(), noon, noon.replace(tzinfo=UTC), 1, 1.5]
+    narrow = [pa.array([1], pa.int32()), pa.array([1.5], pa.float32())]
+    whole = pa.table([*([value] for value in samples), *narrow], [f"c.{n}" for n in range(8)])
+    files = {f"without-{name}": whole.drop_columns(name) for name in whole.column_names}
+    files |= {"whole": whole, "nulls": pa.Table.from_pylist([{}], whole.schema)}
+    folder.mkdir()
+    for name, table in files.items():
+        pq.write_table(table, folder / name)
+
+    fields = spark.read.parquet(str(folder / "whole")).schema.fields
+    expected = [f"file:{folder}/without-{name}" for name in whole.column_names]
+    assert list(suspect_files(spark, str(folder), fields)) == expected
+
+    pushed_down = [field for field in fields if field.dataType.typeName() != "timestamp_ntz"]
+    marked = marked_rows(spark, str(folder / "whole"), pushed_down)
+    assert marked.collect() == []
+    scan = marked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 0
+
+
+def test_a_complete_file_that_holds_a_marker_is_accepted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "read_columns", as_unopened)
+    data = write_tables(tmp_path, activities=[VISIT])
+    deliver(data, "activities", [VISIT | {"activity_status": "\U0010ffff"}])
+    assert read_table(spark, data, ACTIVITIES).count() == 2
+
+
 def test_a_column_may_come_from_a_folder_name_or_under_another_name(spark, tmp_path):
     people = as_table("participants", [person("A"), person("B")])
     raw = people.rename_columns({"participant_date_of_birth": "Born"})
