@@ -12,6 +12,7 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -35,6 +36,8 @@ MEGABYTE = 1 << 20
 BATCH_BYTES = 8 * MEGABYTE
 BATCH_RECORDS = 4096
 READ_BUFFER_BYTES = 1 << 16
+# This file is in a folder for as long as only some of a job's archives may be.
+UNFINISHED = "_UNFINISHED"
 
 
 def _header(name: str) -> Getter:
@@ -97,8 +100,8 @@ def read_warc(
 ) -> DataFrame:
     """The records of an archive, or of all ``*.warc`` and ``*.warc.gz`` files below a folder.
 
-    A header that a record lacks is null. A damaged record fails the job and names its file, and a
-    folder without archives gives no rows.
+    A header that a record lacks is null. A damaged record fails the job and names its file, and so
+    does a folder whose writer has not put all archives in place. One without archives gives no rows.
 
     Args:
         spark: The session. Filter pushdown for Python sources is switched on in it.
@@ -279,12 +282,18 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
     def commit(self, messages: list[WrittenFiles]) -> None:
         files, _ = _locate(self._path)
-        for name in (name for message in messages for name in message.names):
+
+        def put_in_place(name: str) -> None:
             pending, final = f"{self._pending}/{name}", f"{self._folder}/{name}"
             files.move(_split_points_path(pending), _split_points_path(final))
             files.move(pending, final)
+
+        files.open_output_stream(f"{self._folder}/{UNFINISHED}").close()
+        # An object store moves a file by copying it, so many are moved at once.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(put_in_place, chain.from_iterable(done.names for done in messages)))
         files.delete_dir(self._pending)
-        files.open_output_stream(f"{self._folder}/_SUCCESS").close()
+        files.move(f"{self._folder}/{UNFINISHED}", f"{self._folder}/_SUCCESS")
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
         files, _ = _locate(self._path)
@@ -359,10 +368,17 @@ def _list_archives(path: str) -> list[tuple[str, int, bool]]:
         return [(place, found.size, points.is_file)]
     listing = files.get_file_info(fs.FileSelector(place, recursive=True))
     sizes = {entry.path: entry.size for entry in listing if entry.is_file}
+
+    def is_visible(entry: str) -> bool:
+        return not re.search("/[._]", entry[len(place) :])
+
+    for folder, _, name in (file.rpartition("/") for file in sizes):
+        if name == UNFINISHED and is_visible(folder):
+            raise WarcError(f"{folder} lacks archives, as the job that writes it has not finished")
     return [
         (file, size, _split_points_path(file) in sizes)
         for file, size in sorted(sizes.items())
-        if file.endswith((".warc", ".warc.gz")) and not re.search("/[._]", file[len(place) :])
+        if file.endswith((".warc", ".warc.gz")) and is_visible(file)
     ]
 
 

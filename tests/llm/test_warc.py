@@ -179,11 +179,16 @@ def test_a_large_file_is_split_only_between_its_own_records(spark, tmp_path, com
     assert sorted(read_all(reader)) == sorted(("resource", block) for block in blocks)
 
 
-def test_only_one_attempt_of_a_task_is_published(tmp_path, monkeypatch):
+@pytest.fixture
+def batch(monkeypatch):
+    """One record, for a writer that is called outside any task."""
     context = type("Context", (), {"partitionId": lambda: 0})
     monkeypatch.setattr(warc_source.TaskContext, "get", lambda: context)
     headers = pa.array([[("WARC-Type", "resource")]], pa.map_(pa.string(), pa.string()))
-    batch = pa.record_batch({"headers": headers, "block": [b"once"]})
+    return pa.record_batch({"headers": headers, "block": [b"once"]})
+
+
+def test_only_one_attempt_of_a_task_is_published(tmp_path, batch):
     writer = WarcWriter(str(tmp_path), compress=True, file_bytes=1 << 20, split_bytes=1 << 20)
     reader = WarcReader(str(tmp_path), TYPE_AND_PAYLOAD, 1 << 20)
     attempts = [writer.write(iter([batch])) for _ in range(2)]
@@ -192,6 +197,19 @@ def test_only_one_attempt_of_a_task_is_published(tmp_path, monkeypatch):
     assert read_all(reader) == [("resource", b"once")]
 
 
+def test_archives_that_were_only_partly_put_in_place_are_refused(tmp_path, batch):
+    crawl = tmp_path / "crawl"
+    writer = WarcWriter(str(crawl), compress=True, file_bytes=1 << 20, split_bytes=1 << 20)
+    tasks = [writer.write(iter([batch])), warc_source.WrittenFiles(["lost.warc.gz"])]
+    with pytest.raises(FileNotFoundError):
+        writer.commit(tasks)
+    writer.abort(tasks)
+    assert len(list(crawl.glob("*.warc.gz"))) == 1
+    for folder in (crawl, tmp_path):
+        with pytest.raises(WarcError, match="crawl lacks archives"):
+            read_all(WarcReader(str(folder), TYPE_AND_PAYLOAD, 1 << 20))
+
+
 def test_the_sample_pages_come_back_with_their_payloads(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     found = archived_pages(spark, sample_dir).drop("url").collect()
