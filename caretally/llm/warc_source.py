@@ -101,7 +101,7 @@ def read_warc(
     """The records of an archive, or of all ``*.warc`` and ``*.warc.gz`` files below a folder.
 
     A header that a record lacks is null. A damaged record fails the job and names its file, and so
-    does a folder whose writer has not put all archives in place. One without archives gives no rows.
+    does a folder that holds only some of a job's archives. One without archives gives no rows.
 
     Args:
         spark: The session. Filter pushdown for Python sources is switched on in it.
