@@ -113,7 +113,11 @@ class BytePairCodec:
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks in one array, and how many belong to each chunk."""
         by_chunk = [self._words(chunk) for chunk in chunks]
-        words = list(chain.from_iterable(by_chunk))
+        ids, by_word = self.encode_words(list(chain.from_iterable(by_chunk)))
+        return ids, np.diff(offsets_of(by_word)[offsets_of(list(map(len, by_chunk)))])
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for single words, normalized and spelled as the vocabulary does."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         symbols = self._symbols[0][characters]
@@ -121,7 +125,7 @@ class BytePairCodec:
         symbols[ends] = self._symbols[1][characters[ends]]
         numbers = np.arange(len(words), dtype=np.int32).repeat(lengths)
         ids, numbers = self._merges.merge(symbols, numbers)
-        return ids, np.diff(np.searchsorted(numbers, offsets_of(list(map(len, by_chunk)))))
+        return ids, np.bincount(numbers, minlength=len(words))
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. Null and unknown ids are skipped."""

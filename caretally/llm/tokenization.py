@@ -13,6 +13,7 @@ from caretally.llm.batches import derive, offsets_of, share
 from caretally.llm.bpe import BytePairCodec
 from caretally.llm.chunks import ChunkEncoder, EncodeChunks
 from caretally.llm.expressions import corpus
+from caretally.llm.plain_words import by_plain_words
 
 # The files that the jobs look for in the folder of vocabularies.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -40,7 +41,8 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
     """
     tokenizer = _load(tokenizer_path)
     codec = BytePairCodec(tokenizer)
-    shared = share(docs.sparkSession, (_chunk_encoder(tokenizer, codec.encode_chunks), codec))
+    chunked = _chunk_encoder(tokenizer, codec.encode_words, codec.encode_chunks)
+    shared = share(docs.sparkSession, (chunked, codec))
 
     def compute(texts: pa.Array) -> list:
         encoder, decoder = shared.value
@@ -68,9 +70,10 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def library_encoder(tokenizer_path: str) -> ChunkEncoder:
-    """An encoder that hands each distinct chunk to the tokenizers library."""
+    """An encoder that hands each distinct chunk, or its words, to the tokenizers library."""
     tokenizer = _load(tokenizer_path)
-    return _chunk_encoder(tokenizer, partial(_encode_with_library, tokenizer))
+    encode_words = partial(_merge_with_library, tokenizer)
+    return _chunk_encoder(tokenizer, encode_words, partial(_encode_with_library, tokenizer))
 
 
 def terminated(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +90,10 @@ def _load(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _chunk_encoder(tokenizer: Tokenizer, encode_chunks: EncodeChunks) -> ChunkEncoder:
-    encoder = ChunkEncoder(encode_chunks)
+def _chunk_encoder(
+    tokenizer: Tokenizer, encode_words: EncodeChunks, encode_chunks: EncodeChunks
+) -> ChunkEncoder:
+    encoder = ChunkEncoder(by_plain_words(tokenizer, encode_words, encode_chunks))
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
     if encoder.encode(pa.array([_PROBE]))[0].as_py() != whole:
         raise ValueError("the tokenizer must start a new token at the space before a word")
@@ -96,10 +101,18 @@ def _chunk_encoder(tokenizer: Tokenizer, encode_chunks: EncodeChunks) -> ChunkEn
 
 
 def _encode_with_library(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = [], []
+    ids, counts = [], [np.zeros(0, np.int64)]
     for start in range(0, len(chunks), _CHUNKS_PER_CALL):
         some = chunks[start : start + _CHUNKS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids += encoding.ids
         counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
     return np.array(ids, np.int32), np.concatenate(counts)
+
+
+def _merge_with_library(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids, ends = [], [0]
+    for tokens in map(tokenizer.model.tokenize, words):
+        ids += [token.id for token in tokens]
+        ends.append(len(ids))
+    return np.array(ids, np.int32), np.diff(ends)

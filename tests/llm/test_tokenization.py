@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from caretally.llm import chunks
 from caretally.llm.bpe import BytePairCodec
+from caretally.llm.plain_words import PlainWords, by_plain_words
 from caretally.llm.queries import token_digests
 from caretally.llm.tokenization import (
     BYTE_VOCABULARY,
@@ -48,6 +49,42 @@ def test_any_text_gets_the_ids_of_the_library(name, texts):
     assert chunked.encode(pa.array(texts, pa.string())).equals(ids)
 
 
+@both_vocabularies
+def test_every_character_is_split_like_the_library_beside_every_kind(name):
+    tokenizer, codec, chunked = tools(name)
+    codes = [*range(0x500), *range(0x2000, 0x2030)]
+    texts = [f"{beside}{chr(code) * 2}{beside}" for code in codes for beside in "Aé.7½ \n"]
+    expected = [by_library(name, text)[0] for text in texts]
+    merged = by_plain_words(tokenizer, codec.encode_words, codec.encode_chunks)
+    for encoder in (chunked, chunks.ChunkEncoder(merged)):
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
+@both_vocabularies
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.text(st.characters(max_codepoint=0x490) | st.sampled_from(" \n.1a’"))))
+def test_mostly_plain_texts_get_the_ids_of_the_library(name, texts):
+    found = tools(name)[2].encode(pa.array(texts, pa.string()))
+    assert found.to_pylist() == [by_library(name, text)[0] for text in texts]
+
+
+def test_a_chunk_is_not_plain_if_a_character_depends_on_its_neighbours():
+    splitter = PlainWords(tools(WORD_VOCABULARY)[0])
+    others = [" it's", " e\u0301", " <|endoftext|>", " two  ", " 中"]
+    is_plain, words, offsets = splitter.split([" Room12,", *others, "\n", "\n(A)."])
+    assert is_plain.tolist() == [True, *[False] * len(others), True, True]
+    assert words == ["room", "1", "2", ",", "(", "a", ")."]
+    assert offsets.tolist() == [0, 4, 4, 7]
+
+
+def test_a_tokenizer_with_an_unfamiliar_step_splits_all_chunks_itself(tmp_path):
+    tokenizer = Tokenizer.from_file(vocabulary_path(BYTE_VOCABULARY))
+    tokenizer.normalizer = normalizers.Replace("ph", "f")
+    tokenizer.save(path := str(tmp_path / "respelling.json"))
+    [found] = library_encoder(path).encode(pa.array(["a photo"])).to_pylist()
+    assert tokenizer.decode(found) == "a foto"
+
+
 def test_a_full_memory_changes_no_ids(monkeypatch):
     monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 12)
     monkeypatch.setattr(chunks, "CHUNKS_AT_ONCE", 2)
