@@ -119,7 +119,7 @@ class Intake:
         if not self._found.uncovers:
             return new
         files = self._ledger.where(_is(KNOWN) & F.col("contested")).select(FILE_EDITION, "intake")
-        versions = self._export.select("*", _file_edition()).join(files, FILE_EDITION)
+        versions = self._export.join(files, FILE_EDITION)
         latest = versions.withColumn("last", F.max("intake").over(Window.partitionBy(ROW_SEQ)))
         in_force = latest.where("intake = last").join(new.select(ROW_SEQ), ROW_SEQ, "left_anti")
         return new.union(in_force.select(*new.columns))
@@ -133,19 +133,20 @@ class Intake:
     @cached_property
     def _export(self) -> DataFrame:
         """Opened after the survey, so that it has every file which that found."""
-        unchecked = self._ledger.where(_is(ARRIVED))
-        return read_table(unchecked.sparkSession, self._data_dir, self._schema, spread(unchecked))
+        wanted = spread(self._ledger.where(_is(ARRIVED) | _is(KNOWN) & F.col("contested")))
+        lineage = {FILE_EDITION: _file_edition(), "modified": _modified()}
+        return read_table(wanted.sparkSession, self._data_dir, self._schema, wanted, **lineage)
 
     def _new_rows(self) -> DataFrame:
         """The span of the new files' times reaches the listing, so older files are not opened."""
-        is_recent = _modified().between(F.lit(self._found.since), F.lit(self._found.until))
-        traced = self._export.where(is_recent).select("*", _file_edition())
+        is_recent = F.col("modified").between(F.lit(self._found.since), F.lit(self._found.until))
+        traced = self._export.where(is_recent).drop("modified")
         return traced.join(self._editions(ARRIVED), FILE_EDITION, "left_semi")
 
     def _rivals(self) -> DataFrame:
         """The known and the new editions that share a ``row_seq``. Only that column is read."""
         new = self._new_rows().select(ROW_SEQ, F.col(FILE_EDITION).alias("later"))
-        keys = _within_range(self._export.select(ROW_SEQ, _file_edition()), new)
+        keys = _within_range(self._export.select(ROW_SEQ, FILE_EDITION), new)
         shared = keys.join(self._editions(KNOWN), FILE_EDITION, "left_semi").join(new, ROW_SEQ)
         both = F.explode(F.array(FILE_EDITION, "later")).alias(FILE_EDITION)
         return shared.select(both, F.lit(True).alias("rival")).distinct()

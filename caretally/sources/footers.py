@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caretally.operators.partitioning import shuffle_partitions
@@ -37,8 +37,8 @@ def list_files(spark: SparkSession, path: str, *metadata: Column) -> DataFrame:
 
 
 def read_columns(files: DataFrame) -> DataFrame:
-    """Per ``file`` the names of its ``columns`` in lower case, or else a ``problem``."""
-    return _describe_each(files, _columns, "columns array<string>")
+    """Per ``file`` the SQL types of its ``columns`` by lower-case name, or else a ``problem``."""
+    return _describe_each(files, _columns, "columns map<string, string>")
 
 
 def read_fill(files: DataFrame, dated_by: str) -> DataFrame:
@@ -76,7 +76,21 @@ def _open(file: str, describe: Callable[[pq.ParquetFile], dict]) -> dict:
 
 
 def _columns(file: pq.ParquetFile) -> dict:
-    return {"columns": [name.lower() for name in file.schema_arrow.names]}
+    # Spark reads times in the old 96-bit form as instants, to which Arrow gives no zone.
+    instants = {column.path for column in file.schema if column.physical_type == "INT96"}
+    return {
+        "columns": {
+            field.name.lower(): "timestamp" if field.name in instants else _sql_type(field.type)
+            for field in file.schema_arrow
+        }
+    }
+
+
+def _sql_type(arrow_type: pa.DataType) -> str:
+    try:
+        return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
+    except TypeError:
+        return str(arrow_type)
 
 
 def _fill(file: pq.ParquetFile, dated_by: str) -> dict:

@@ -15,6 +15,7 @@ from caretally.concurrency import run_each
 from caretally.sources.absent_columns import suspect_files
 from caretally.sources.folders import Folder
 from caretally.sources.footers import FILE, PROBLEM, list_files, read_columns
+from caretally.sources.layouts import METADATA, read_by_layout, stored_type
 from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import TableSchema
 
@@ -25,25 +26,32 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, schema: TableSchema, unchecked: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    schema: TableSchema,
+    unchecked: DataFrame | None = None,
+    **lineage: Column,
 ) -> DataFrame:
     """Read an input in its declared schema, failing if any file lacks a required column.
 
     Every declared column is asked of every file, so an optional one is null only in the files that
-    lack it. Without ``row_seq``, rows are numbered by their place in the export. A job that has
-    read some of the files before may list the ``unchecked`` ones.
+    lack it, and each file may store it in a type of its own. Without ``row_seq``, rows are numbered
+    by their place in the export. A job that has read some of the files before may list the
+    ``unchecked`` ones. ``lineage`` adds columns that are derived from ``_metadata``.
     """
     path = table_path(data_dir, schema.name)
-    found = open_checked(spark, path, schema, merge=schema.keeps_extras, unchecked=unchecked).schema
-    present = {name.lower() for name in found.names}
+    rows = open_checked(spark, path, schema, merge=schema.keeps_extras, unchecked=unchecked)
+    present = rows.columns
     absent = [f"{name} {kind}" for name, kind in schema.types.items() if name not in present]
-    rows = spark.read.schema(", ".join([found.toDDL(), *absent])).parquet(path)
+    if absent and METADATA not in present:
+        rows = spark.read.schema(", ".join([rows.schema.toDDL(), *absent])).parquet(path)
+    rows = rows.withColumns(lineage)
     if ROW_SEQ in schema.types and ROW_SEQ not in present:
         rows = with_export_position(rows)
     elif ROW_SEQ in schema.types:
         lacking = F.raise_error(f"{schema.name} has {ROW_SEQ} in only some of its rows")
         rows = rows.withColumn(ROW_SEQ, F.coalesce(ROW_SEQ, lacking))
-    return schema.conform(rows)
+    return schema.conform(rows.drop(METADATA), *lineage)
 
 
 def open_checked(
@@ -57,20 +65,27 @@ def open_checked(
 ) -> DataFrame:
     """Open Parquet files as they are, once each is known to have all required columns.
 
-    ``MissingColumnError`` names the table, the columns and the first such file. ``renamed`` gives
-    the standard names of columns that the files call otherwise. With ``merge``, the result has the
-    columns of all files rather than those of one.
+    ``MissingColumnError`` names the table, the columns and the first such file. Names match in any
+    case, and ``renamed`` gives the standard names of columns that the files call otherwise. With
+    ``merge``, the result has the columns of all files rather than those of one. Files that differ
+    in a declared column's type are read by layout.
     """
-    renamed = dict(renamed or {})
-    stored = spark.read.parquet(path, mergeSchema=merge)
-    rows = stored.withColumnsRenamed(renamed)
+    standard = {name: name for name in schema.types}
+    standard |= {raw.lower(): name for raw, name in (renamed or {}).items()}
+    rows = spark.read.parquet(path)
     # The listing stays in the JVM; only its length and its first entry are fetched.
     files = rows._jdf.inputFiles()
     if len(files) > 1:
         in_folder_names = [name for name in schema.types if f"/{name}=" in files[0]]
         in_files = replace(schema, optional=(*schema.optional, *in_folder_names))
         unchecked = list_files(spark, path) if unchecked is None else unchecked
-        _check_footers(unchecked, path, stored.schema, in_files, renamed)
+        if not _check_footers(unchecked, path, rows.schema, in_files, standard):
+            rows = read_by_layout(spark, path, _declared_types(schema, standard), merge)
+        elif merge:
+            rows = spark.read.parquet(path, mergeSchema=True)
+    rows = rows.withColumnsRenamed(
+        {raw: name for raw in rows.columns if (name := standard.get(raw.lower(), raw)) != raw}
+    )
     schema.require_columns(rows.columns, files[0])
     return rows
 
@@ -142,31 +157,51 @@ def stage(rows: DataFrame) -> DataFrame:
     return store(rows, Folder.scratch(rows.sparkSession).path, "staged")
 
 
+def _declared_types(schema: TableSchema, standard: Mapping[str, str]) -> dict[str, str]:
+    return {raw: schema.types[name] for raw, name in standard.items() if name in schema.types}
+
+
 def _check_footers(
-    files: DataFrame, path: str, stored: StructType, schema: TableSchema, renamed: Mapping[str, str]
-) -> None:
-    """Read all footers in one job. If Arrow cannot open some file, one scan by Spark follows."""
+    files: DataFrame,
+    path: str,
+    stored: StructType,
+    schema: TableSchema,
+    standard: Mapping[str, str],
+) -> bool:
+    """Require the columns of every file, and tell whether one scan can read them all.
+
+    All footers are read in one job. If Arrow cannot open some file, one scan by Spark follows.
+    """
     spark = files.sparkSession
-    standard = {raw.lower(): name for raw, name in renamed.items()}
 
     def standard_name(name: str) -> str:
         return standard.get(name.lower(), name.lower())
 
-    def require(file: str, columns: list[str] | None = None) -> None:
+    def require(file: str, columns: Collection[str] | None = None) -> None:
         names = columns or spark.read.parquet(file).columns
         schema.require_columns([standard_name(name) for name in names], file)
 
     def has(column: str) -> Column:
-        spellings = [column, *(raw for raw, name in standard.items() if name == column)]
-        return F.arrays_overlap("columns", F.lit(spellings))
-
+        spellings = [raw for raw, name in standard.items() if name == column]
+        return F.arrays_overlap(F.map_keys("columns"), F.lit(spellings))
+
+    inferred = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    agreements = (
+        F.coalesce(stored_type(raw) == inferred.get(raw, declared), F.lit(True))
+        for raw, declared in _declared_types(schema, standard).items()
+    )
     is_complete = reduce(and_, map(has, schema.required), F.isnull(PROBLEM))
-    doubtful = read_columns(files).where(~is_complete)
-    if first := doubtful.orderBy(F.isnotnull(PROBLEM), FILE).first():
-        require(first.file, first.columns)
-        required = [field for field in stored if standard_name(field.name) in schema.required]
-        for file in suspect_files(spark, path, required):
-            require(file)
+    doubtful = read_columns(files).where(~reduce(and_, agreements, is_complete))
+    first = doubtful.orderBy(is_complete, F.isnotnull(PROBLEM), FILE).first()
+    if first is None:
+        return True
+    require(first.file, first.columns)
+    if first.problem is None:
+        return False
+    required = [field for field in stored if standard_name(field.name) in schema.required]
+    for file in suspect_files(spark, path, required):
+        require(file)
+    return True
 
 
 def _store_apart(rows: DataFrame, is_rejected: Column, draft: Folder, name: str) -> None:

@@ -53,8 +53,8 @@ class TableSchema:
             place = f" in {file}" if file else ""
             raise MissingColumnError(f"{self.name} lacks required columns: {missing}{place}")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types; absent optional ones are null."""
+    def conform(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The declared columns in their declared types, null if absent, and those ``kept``."""
         present = rows.columns
         self.require_columns(present)
         return rows.selectExpr(
@@ -62,7 +62,7 @@ class TableSchema:
                 f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
                 for column, sql_type in self.types.items()
             ),
-            *map(quoted, self.extras(present)),
+            *map(quoted, dict.fromkeys([*self.extras(present), *kept])),
         )
 
 

@@ -36,8 +36,8 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "10000"}
 
 
 def as_unopened(files):
-    unopened = {"columns": F.lit(None).cast("array<string>"), "problem": F.lit("unknown scheme")}
-    return files.withColumns(unopened)
+    unknown = F.lit(None).cast("map<string, string>")
+    return files.withColumns({"columns": unknown, "problem": F.lit("unknown scheme")})
 
 
 def lacking_status(file):
