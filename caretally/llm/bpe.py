@@ -36,27 +36,34 @@ class MergeTable:
         keys = left << 32 | right
         self._ranks = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._ranks]
+        spans: dict[int, int] = {}
+        for one, other, both in merges.tolist():
+            spans[both] = spans.get(one, 1) + spans.get(other, 1)
+        self._longest_token = max(spans.values())
 
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges to a flat array of symbols, given the ascending word number of each.
 
         In each pass every word merges its lowest-ranked pair wherever that occurs, and the words
-        with nothing left to merge leave the array.
+        with nothing left to merge leave the array. A long word does so in each of its stretches.
         """
         ranks = self._ranks_at(np.arange(len(symbols)), symbols, words)
         done_symbols, done_words = [symbols[:0]], [words[:0]]
         while len(symbols):
             starts = np.flatnonzero(np.diff(words, prepend=-1))
-            lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(words)))
+            lengths = np.diff(starts, append=len(words))
+            lowest = np.minimum.reduceat(ranks, starts).repeat(lengths)
             stays = lowest != _NO_MERGE
             done = np.flatnonzero(~stays)
             done_symbols.append(symbols[done])
             done_words.append(words[done])
 
-            at = np.flatnonzero(stays & (ranks == lowest))
-            # In a run such as "aaaaa" the pairs overlap, and every other one merges.
+            if lengths.max() > 2 * self._longest_token:
+                lowest = self._lowest_nearby(ranks, words, starts)
+            at = np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE))
+            # In a run such as "aaaaa" the pairs overlap, and every other one from the first merges.
             run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-            at = at[(at - run_start) & 1 == 0]
+            at = at[((at - run_start) & 1 == 0) & (ranks[run_start - 1] != ranks[at])]
             symbols[at] = self._merged[ranks[at]]
             stays[at + 1] = False
             ranks[at] = ranks[at - 1] = -1
@@ -69,6 +76,21 @@ class MergeTable:
         in_order = np.argsort(words, kind="stable")
         return np.concatenate(done_symbols)[in_order], words[in_order]
 
+    def _lowest_nearby(
+        self, ranks: np.ndarray, words: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """For each pair, the lowest rank in its word up to at least one token's length away.
+
+        A token that takes a pair's symbol first has to begin as a lower-ranked pair that close.
+        Without one, the pair will merge whatever happens in the rest of the word.
+        """
+        cuts = np.union1d(starts, np.arange(0, len(ranks), self._longest_token))
+        own = np.minimum.reduceat(ranks, cuts)
+        lowest, goes_on = own.copy(), np.diff(words[cuts]) == 0
+        np.minimum(lowest[1:], own[:-1], out=lowest[1:], where=goes_on)
+        np.minimum(lowest[:-1], own[1:], out=lowest[:-1], where=goes_on)
+        return lowest.repeat(np.diff(cuts, append=len(ranks)))
+
     def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
         after = np.minimum(at + 1, len(symbols) - 1)
         keys = symbols[at].astype(np.int64) << 32 | symbols[after]

@@ -1,6 +1,9 @@
 from functools import cache
 from hashlib import sha256
+from random import Random
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from caretally.llm import chunks
-from caretally.llm.bpe import BytePairCodec
+from caretally.llm.bpe import BytePairCodec, MergeTable
 from caretally.llm.plain_words import PlainWords, by_plain_words
 from caretally.llm.queries import token_digests
 from caretally.llm.tokenization import (
@@ -85,6 +88,29 @@ def test_a_tokenizer_with_an_unfamiliar_step_splits_all_chunks_itself(tmp_path):
     assert tokenizer.decode(found) == "a foto"
 
 
+@both_vocabularies
+def test_very_long_words_get_the_ids_of_the_library(name):
+    random = Random(0)
+    alphabets = [ascii_lowercase, "ab", "-=.", ["a" * 301, "the", "n"], ["ation", "inter", "é"]]
+    words = ["".join(random.choices(parts, k=20_000))[:20_000] for parts in alphabets]
+    found = chunks.ChunkEncoder(tools(name)[1].encode_chunks).encode(pa.array(words))
+    assert found.to_pylist() == [by_library(name, word)[0] for word in words]
+
+
+def test_merging_by_stretches_equals_one_merge_after_another():
+    for seed in range(300):
+        random, pairs = Random(seed), {}
+        while len(pairs) < 6:
+            pairs.setdefault(tuple(random.choices(range(3 + len(pairs)), k=2)), 3 + len(pairs))
+        word = [n for _ in range(80) for n in [random.randrange(3)] * random.choice([1, 1, 2, 23])]
+        expected = bytes(word)
+        for pair, merged in pairs.items():
+            expected = expected.replace(bytes(pair), bytes([merged]))
+        table = MergeTable(np.array([[*pair, merged] for pair, merged in pairs.items()]))
+        found, _ = table.merge(np.array(word, np.int32), np.zeros(len(word), np.int32))
+        assert found.tolist() == list(expected)
+
+
 def test_a_full_memory_changes_no_ids(monkeypatch):
     monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 12)
     monkeypatch.setattr(chunks, "CHUNKS_AT_ONCE", 2)
