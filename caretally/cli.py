@@ -71,6 +71,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         flag = f"--{rule.replace('_', '-')}"
         add(flag, choices=choices, default=getattr(DEFAULTS, rule), help="default %(default)s")
     add("--debug", action="store_true", help="use only the last 10,000 spells")
+    add("--plain-csv", action="store_true", help="do not compress the count files")
     add("--quarter-ends", nargs="+", help="the quarters of a submission", **a_date)
     add("--cutoffs", nargs="+", help="the days before which deliveries end", **a_date)
     add("--layout", type=_read_layout, metavar="JSON_FILE", help="the layout of raw exports")

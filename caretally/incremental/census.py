@@ -45,8 +45,8 @@ class StoredCensus:
         else:
             months = day_sets.months_touched(spells, FIRST_DAY, LAST_DAY)
         reaching = spells.where(F.col(LAST_DAY) >= F.lit(min(months, default=None)))
-        days = expand_to_days(reaching).where(F.col(MONTH).isin(months))
-        days = days.select(*CENSUS_COLUMNS, F.col(MONTH).cast("string").alias(PART))
+        days = expand_to_days(reaching, **{PART: F.col(MONTH).cast("string")})
+        days = days.where(F.col(MONTH).isin(months)).select(*CENSUS_COLUMNS, PART)
         with next_edition(self._folder) as draft:
             draft.write("spells", spells)
             draft.write_parts("days", days, replacing=list(map(str, months)))

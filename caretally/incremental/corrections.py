@@ -94,9 +94,16 @@ def _merge_contacts(
 
 
 def _differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that came, went or differ in any column, each with its latest centre and end."""
+    """The rows that came, went or differ in any column, each with its latest centre and end.
+
+    The other columns are compared by a digest of 128 bits, so that they are not shuffled.
+    """
+    # A hash skips nulls, so it has to be told where they are.
+    content = [*after.columns, *map(F.isnull, after.columns)]
+    digest = [F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in (0, 1)]
+    logged = [column for column in (CENTRE, STATUS_END) if column in after.columns]
     old, new = (
-        rows.select(ROW_SEQ, F.struct(*after.columns).alias(side))
+        rows.select(ROW_SEQ, F.struct(*logged, *digest).alias(side))
         for side, rows in (("old", before), ("new", after))
     )
     change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")

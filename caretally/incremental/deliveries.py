@@ -127,7 +127,9 @@ class Intake:
     def retraction(self) -> Retraction:
         """What has to go for these rows. Usually files were only added, and nothing has."""
         if self._found[WITHDRAWN]:
-            return Retraction(files=self._editions(WITHDRAWN))
+            # Unless files contest a row, its earlier self goes with a withdrawn file anyway.
+            is_contested = self._found.corrects or self._found.uncovers
+            return Retraction(is_contested, self._editions(WITHDRAWN))
         return Retraction(by_row=self._found.corrects)
 
     @cached_property
@@ -180,9 +182,11 @@ def pending_deliveries(
 
     def cut(intake: Intake, days: Sequence[str], first: int) -> list[Delivery]:
         rest, retraction, deliveries = intake.rows(), intake.retraction(), []
+        # Until the last delivery withdraws a replaced file, its rows have to give way one by one.
+        meanwhile = Retraction(retraction.by_row or retraction.files is not None)
         for number, cutoff in enumerate(map(date.fromisoformat, days), first):
             rows = rest.where(entered_before(cutoff))
-            deliveries.append(Delivery(number, rows, Retraction(retraction.by_row)))
+            deliveries.append(Delivery(number, rows, meanwhile))
             rest = rest.where(~entered_before(cutoff))
         return [*deliveries, Delivery(first + len(days), rest, retraction)]
 

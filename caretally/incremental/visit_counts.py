@@ -16,6 +16,8 @@ from caretally.operators.joins import join_null_safe, union_all
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.folders import Folder
 from caretally.sources.keyed_table import KeyedTable, deletions
+from caretally.sources.parquet import stage
+from caretally.sources.partitioned import write_partitioned
 from caretally.statistics.contact_counts import (
     PREFERENCE,
     UNIT,
@@ -92,12 +94,15 @@ class StoredVisitCounts:
             withdrawals = outdated.select(ROW_SEQ, DATE, MONTH, F.col(DELIVERY).alias(BOOKED_IN))
             new = union_all([new, withdrawals.distinct()])
         with self._candidates.publishing() as draft:
-            writer = new.hint("rebalance", MONTH).write.partitionBy(MONTH)
-            writer.parquet(f"{draft.path}/{DELIVERY}={number}")
+            write_partitioned(new, f"{draft.path}/{DELIVERY}={number}", MONTH)
         return reader.parquet(self._candidates.path)
 
 
 def _not_withdrawn(stored: DataFrame) -> DataFrame:
-    """The candidates still in force. A withdrawal names a row and the delivery it was booked in."""
+    """The candidates still in force. A withdrawal names a row and the delivery it was booked in.
+
+    Withdrawals are usually few. Staging shows that to Spark, which then leaves the rest in place.
+    """
     withdrawals = stored.where(F.isnull(RULE)).select(ROW_SEQ, F.col(BOOKED_IN).alias(DELIVERY))
-    return stored.where(F.isnotnull(RULE)).join(withdrawals, [ROW_SEQ, DELIVERY], "left_anti")
+    candidates = stored.where(F.isnotnull(RULE))
+    return candidates.join(stage(withdrawals), [ROW_SEQ, DELIVERY], "left_anti")

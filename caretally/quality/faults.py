@@ -72,10 +72,22 @@ def list_faults(faulty: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """An export without its ``repeated_row`` faults. Only suspected rows are shuffled whole."""
+    content = _content(rows)
+    repeats = stage(_check(rows, _with_hash(rows, content), content).select(ROW_SEQ))
+    cleared = _by_bitmap(rows, repeats, "left_semi").join(repeats, ROW_SEQ, "left_anti")
+    return _by_bitmap(rows, repeats, "left_anti").unionByName(cleared)
+
+
+def _content(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in (ROW_SEQ, ENTERED_AT)]
+
+
 def _check_against_files_and_codes(
     rows: DataFrame, tables: ReportTables, **rules: Column
 ) -> DataFrame:
-    content = [name for name in rows.columns if name not in (ROW_SEQ, ENTERED_AT)]
+    content = _content(rows)
     hot_keys = find_hot_keys(rows, PARTICIPANT, CENTRE)
     marked = _mark_found(_with_hash(rows, content), tables.codes, hot_keys[CENTRE], "has_code")
     marked = _mark_found(marked, tables.participants, hot_keys[PARTICIPANT], "has_file")
@@ -119,12 +131,17 @@ def _mark_found(rows: DataFrame, known: DataFrame, by: HotKeys, flag: str) -> Da
 
 
 def _fetch(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Join whole rows to findings, after a bitmap of their positions has thinned the scan.
+    """Join whole rows to findings, after a bitmap of their positions has thinned the scan."""
+    return _by_bitmap(rows, findings, "left_semi").join(findings, ROW_SEQ)
+
+
+def _by_bitmap(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """The rows that may be among the findings (``left_semi``), or that are not (``left_anti``).
 
-    Positions beyond the bitmap wrap around, which only lets more rows through to the join.
+    Positions beyond the bitmap wrap around, which only makes more rows seem to be among them.
     """
     word = F.pmod(F.shiftright(ROW_SEQ, 6), F.lit(BITMAP_WORDS - 1))
     bit = F.expr(f"shiftleft(1L, int({ROW_SEQ} & 63))")
     bitmap = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(findings, ROW_SEQ)
+    return rows.join(F.broadcast(bitmap), is_set, how)

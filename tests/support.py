@@ -1,16 +1,18 @@
 """Builds small input tables and compares results. All rows built here are made up for tests."""
 
 import csv
+import gzip
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pandas.testing import assert_frame_equal
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from caretally.definitions import standalone_sql
 from caretally.sources import schemas
@@ -156,6 +158,25 @@ def physical_plan(rows: DataFrame):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Write(NamedTuple):
+    path: str
+    plan: str
+    open_files: int
+
+
+def recorded_writes(monkeypatch):
+    """A list that notes each Parquet write from now on. With no ``open_files``, a task sorts."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        open_files = writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        writes.append(Write(path, physical_plan(writer._df), int(open_files)))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return writes
+
+
 def published_records(spark, output, name):
     """All records of one file of the report that a folder holds now."""
     (folder,) = Edition(Folder(spark, output)).paths(name)
@@ -165,9 +186,10 @@ def published_records(spark, output, name):
 def read_csv_records(folder):
     """All records of a folder of CSV parts, as read by a parser other than Spark's."""
     records = []
-    for part in Path(folder).glob("*.csv"):
-        with part.open(encoding="utf-8", newline="") as file:
-            records += csv.DictReader(file)
+    for pattern, opener in {"*.csv": open, "*.csv.gz": gzip.open}.items():
+        for part in Path(folder).glob(pattern):
+            with opener(part, "rt", encoding="utf-8", newline="") as file:
+                records += csv.DictReader(file)
     return records
 
 

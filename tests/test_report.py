@@ -89,7 +89,7 @@ def test_no_file_is_published_if_one_fails(spark, data, tmp_path, monkeypatch):
     monkeypatch.setattr(report, "cumulative_counts", fail)
     with pytest.raises(RuntimeError, match="stopped"):
         plans.full_report_run(spark, data, output_dir=str(tmp_path / "out"))
-    assert not list(tmp_path.glob("out/**/*.csv"))
+    assert not list(tmp_path.glob("out/**/*.csv*"))
 
 
 def test_absent_optional_columns_count_as_null(spark, data, tmp_path):
