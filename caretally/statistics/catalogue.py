@@ -12,11 +12,7 @@ from caretally.tables.report_tables import ReportTables
 
 def served_days(tables: ReportTables, *grains: str) -> DataFrame:
     """The day sets of all individuals served. The organization's go with those by centre."""
-    parts = [individuals.served(tables, grains)]
-    if BY_CENTRE in grains:
-        parts.append(individuals.organization_served(tables))
-        grains = (*grains, BY_ORGANIZATION)
-    parts += [individuals.french_served(tables, grains), individuals.needs_served(tables, grains)]
+    parts = (_served_days(people, grains) for people in tables.by_person())
     return union_all(parts).replace(BY_ORGANIZATION, BY_CENTRE, GRAIN)
 
 
@@ -48,3 +44,12 @@ def daily_values(tables: ReportTables, grain: str) -> DataFrame:
     """Every statistic that has a value rather than person rows."""
     present = headcounts.daily_headcounts(tables, [grain])
     return cumulative_counts(tables, [grain]).unionByName(present)
+
+
+def _served_days(tables: ReportTables, grains: Grains) -> DataFrame:
+    parts = [individuals.served(tables, grains)]
+    if BY_CENTRE in grains:
+        parts.append(individuals.organization_served(tables))
+        grains = (*grains, BY_ORGANIZATION)
+    parts += [individuals.french_served(tables, grains), individuals.needs_served(tables, grains)]
+    return union_all(parts)

@@ -12,6 +12,7 @@ from caretally.functions.accounts import account, recipient_code
 from caretally.functions.cases import by_value
 from caretally.operators import day_sets
 from caretally.operators.grains import BY_SERVICE, CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
+from caretally.operators.joins import union_all
 from caretally.statistics.rules import STATISTIC_KEYS
 from caretally.tables.census import age_source, days_after_start, with_age_band
 from caretally.tables.history import ACTIVE, AWAITING_ASSESSMENT, ON_WAITLIST
@@ -42,11 +43,15 @@ def daily_headcounts(
     """The residents and the people waiting on each day, from one pass over the census."""
     status, recipient = F.col(STATUS), recipient_code()
     reported = [(status == name) & tables.centres.reporting(LISTED_AS[name]) for name in statuses]
-    days = at_grains(tables.census_days(*statuses).where(reduce(or_, reported)), grains)
     skips_first_day = (status == ON_WAITLIST) & (F.col(GRAIN) == BY_SERVICE)
     counted = F.when(skips_first_day, days_after_start()).otherwise(F.col(DAYS))
-    keys = [PARTICIPANT, age_source(days), STATUS, *SCOPE]
-    people = with_age_band(day_sets.unite(day_sets.restrict(days, counted), keys))
+
+    def present(part: ReportTables) -> DataFrame:
+        days = at_grains(part.census_days(*statuses).where(reduce(or_, reported)), grains)
+        keys = [PARTICIPANT, age_source(days), STATUS, *SCOPE]
+        return day_sets.unite(day_sets.restrict(days, counted), keys)
+
+    people = with_age_band(union_all(map(present, tables.by_person())))
     accounts = {
         ACTIVE: account("403", recipient, F.col(AGE_CODE)),
         ON_WAITLIST: account("406", recipient, "20"),
@@ -60,12 +65,16 @@ def first_service_by_enrollment(
 ) -> DataFrame:
     """506: the people whose service begins on a day when none of theirs is already running."""
     running = F.bit_or(F.col(DAYS).bitwiseAND(days_after_start()))
-    days = at_grains(tables.census_days(ACTIVE).where(tables.centres.reporting("506")), grains)
-    beginnings = (
-        days.groupBy(PARTICIPANT, age_source(days), *SCOPE, MONTH)
-        .agg(F.bit_or(DAYS).bitwiseXOR(running).alias(DAYS))
-        .where(f"{DAYS} != 0")
-    )
+
+    def begun(part: ReportTables) -> DataFrame:
+        days = at_grains(part.census_days(ACTIVE).where(tables.centres.reporting("506")), grains)
+        return (
+            days.groupBy(PARTICIPANT, age_source(days), *SCOPE, MONTH)
+            .agg(F.bit_or(DAYS).bitwiseXOR(running).alias(DAYS))
+            .where(f"{DAYS} != 0")
+        )
+
+    beginnings = union_all(map(begun, tables.by_person()))
     return _count(with_age_band(beginnings), account("506", recipient_code(), F.col(AGE_CODE)))
 
 

@@ -1,6 +1,8 @@
 """One provider's inputs and the tables derived from them, each defined when first used."""
 
 import logging
+from collections.abc import Callable
+from copy import copy
 from functools import cached_property, partial
 from operator import call
 from typing import Self
@@ -25,6 +27,7 @@ from caretally.columns import (
 from caretally.concurrency import run_each
 from caretally.operators import day_sets
 from caretally.operators.hot_keys import HotKeys, find_hot_keys
+from caretally.operators.partitioning import spread
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources import schemas
 from caretally.sources.parquet import read_table, stage
@@ -74,6 +77,7 @@ class ReportTables:
         self.options = options
         self._given = given
         self._settled = set(given)
+        self._per_person: list[str] = []
         vars(self).update(given)
 
     @cached_property
@@ -217,12 +221,12 @@ class ReportTables:
         ``history`` is shared by the cumulative statistics. ``census`` covers what headcounts
         and individuals served share: the census spells and, where they count, the visited days.
         """
+        shared = "census_sets" if {"daily_census", "census_sets"} & set(self._given) else "census"
 
         def stage_spells() -> None:
             if history:
                 self._stage("history", self.history)
             if census:
-                shared = "census_sets" if "daily_census" in self._given else "census"
                 self._stage(shared, getattr(self, shared))
 
         def stage_visit_days() -> None:
@@ -234,8 +238,31 @@ class ReportTables:
                 self._stage("visit_days", day_sets.unite(self.visit_days, keys))
 
         run_each(self.spark, call, [stage_spells, stage_visit_days])
+        if census:
+            self._per_person = [shared, *["visit_days"] * self.options.served_needs_visit]
         return self
 
+    def by_person(self) -> list[Self]:
+        """Tables that share out the people of a staged census, to be counted one after another.
+
+        A person's rows meet before they are repeated per month and grain, so one narrow shuffle
+        serves all later groupings and windows by person. Hot participants come apart from the
+        others, since their rows have to combine before any shuffle.
+        """
+        if not self._per_person:
+            return [self]
+        hot = self.hot_keys[PARTICIPANT]
+        usual = self._with_people(lambda rows: spread(rows.where(~hot.is_hot()), PARTICIPANT))
+        if not hot:
+            return [usual]
+        return [usual, self._with_people(lambda rows: rows.where(hot.is_hot()))]
+
+    def _with_people(self, pick: Callable[[DataFrame], DataFrame]) -> Self:
+        part = copy(self)
+        vars(part).pop("census_sets", None)
+        vars(part).update({name: pick(getattr(self, name)) for name in self._per_person})
+        return part
+
     def _stage(self, name: str, rows: DataFrame) -> None:
         """Serve a table from a stored copy from now on, unless it is given or staged already."""
         if name not in self._settled:
