@@ -26,6 +26,7 @@ from caretally.operators.joins import join_null_safe, union_all
 from caretally.options import DEFAULTS, ReportOptions
 from caretally.sources.editions import PART, Draft, Edition, next_edition
 from caretally.sources.folders import Folder
+from caretally.sources.parquet import stage
 from caretally.tables.history import (
     HISTORY_COLUMNS,
     end_open_spells,
@@ -73,7 +74,8 @@ def merge_statuses(draft: Draft, services: DataFrame, retraction: Retraction) ->
 
     A stored spell is its status row plus an end. The touched enrollments are therefore rebuilt from
     their stored spells and the new rows, without going back to older exports. Of the parts without
-    a touched enrollment, only the keys are read.
+    a touched enrollment, only the keys are read. The others are shuffled once: what the new edition
+    and the revision share is staged.
     """
     changes = with_lineage(status_changes(services)).drop(ENTERED_AT)
     if HISTORY not in draft:
@@ -81,22 +83,22 @@ def merge_statuses(draft: Draft, services: DataFrame, retraction: Retraction) ->
         draft.write_parts(HISTORY, spells)
         return Revision(spells.limit(0), spells)
 
-    def touched_and_others(stored: DataFrame) -> list[DataFrame]:
-        corrected = retraction.mark(stored, services).where(OUTDATED)
-        keys = corrected.select(ENROLLMENT).union(changes.select(ENROLLMENT)).distinct()
-        return [join_null_safe(stored, keys, [ENROLLMENT], how) for how in ("semi", "anti")]
-
-    found, _ = touched_and_others(draft.read(HISTORY))
+    corrected = retraction.mark(draft.read(HISTORY), services).where(OUTDATED)
+    touched = stage(corrected.select(ENROLLMENT).union(changes.select(ENROLLMENT)).distinct())
+    found = join_null_safe(draft.read(HISTORY), touched, [ENROLLMENT], "semi")
     sizes = union_all([found, changes]).groupBy(PART, ENROLLMENT).count()
     # One row per part, which the calendar bounds. The delivery's own rows have no part yet.
     largest = dict(sizes.groupBy(PART).agg(F.max("count")).collect())
 
-    before, others = touched_and_others(draft.read(HISTORY, parts=largest))
+    marks = touched.withColumn("touched", F.lit(True))
+    stored = stage(join_null_safe(draft.read(HISTORY, parts=largest), marks, [ENROLLMENT], "left"))
+    before = stored.where("touched").drop("touched")
+    others = stored.where(F.isnull("touched")).drop("touched")
     valid = retraction.mark(before, services).where(~F.col(OUTDATED))
     rows, hot = changes.union(valid.select(*changes.columns)), HotKeys(ENROLLMENT)
     if could_be_hot(2 * max(largest.values(), default=0)):
         hot = find_hot_keys(rows, ENROLLMENT)[ENROLLMENT]
-    after = _rebuild(rows, hot)
+    after = stage(_rebuild(rows, hot))
     draft.write_parts(HISTORY, after.unionByName(others), replacing=largest)
     return Revision(before, after)
 
