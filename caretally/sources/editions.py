@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from caretally.sources.csv_files import read_written_csv, write_csv
 from caretally.sources.folders import Folder
-from caretally.sources.partitioned import write_partitioned
+from caretally.sources.partitioned import COMPRESSION, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class Draft(Edition):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return the stored copy."""
         target = self._workspace / name
-        rows.write.parquet(target.path)
+        rows.write.parquet(target.path, compression=COMPRESSION)
         self._enter(name, "parquet", rows, {_WHOLE: [self._relative(target.path)]})
         return self.read(name)
 

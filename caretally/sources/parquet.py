@@ -16,7 +16,7 @@ from caretally.sources.absent_columns import suspect_files
 from caretally.sources.folders import Folder
 from caretally.sources.footers import FILE, PROBLEM, list_files, read_columns
 from caretally.sources.layouts import METADATA, read_by_layout, stored_type
-from caretally.sources.partitioned import write_partitioned
+from caretally.sources.partitioned import COMPRESSION, write_partitioned
 from caretally.sources.positions import with_export_position
 from caretally.sources.schemas import TableSchema
 
@@ -99,7 +99,7 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def store(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a new table and return the stored copy. To replace one, store it in a draft."""
     path = table_path(data_dir, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -209,7 +209,7 @@ def _store_apart(rows: DataFrame, is_rejected: Column, draft: Folder, name: str)
     """Write kept and rejected rows as two partitions, and make each a table, even if empty."""
     both = draft / f"_{name}"
     marked = rows.withColumn("rejected", is_rejected.eqNullSafe(True))
-    marked.write.partitionBy("rejected").parquet(both.path)
+    marked.write.partitionBy("rejected").parquet(both.path, compression=COMPRESSION)
     for table, mark in {name: "false", f"{name}_rejected": "true"}.items():
         part = both / f"rejected={mark}"
         if part.exists():

@@ -18,6 +18,8 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 64
 # Each open file buffers one row group.
 ROW_GROUP_BYTES = 16 * 2**20
+# The codec of stored and staged tables. Spark's default leaves them markedly larger.
+COMPRESSION = "zstd"
 
 _lock = Lock()
 _writes: Counter[SparkSession] = Counter()
@@ -27,7 +29,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, mode: str = "erro
     """Write rows to ``<path>/<column>=<value>``, for a column with few values, such as a month."""
     with _keeping_files_open(rows.sparkSession):
         writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
-        writer.partitionBy(column).parquet(path, mode=mode)
+        writer.partitionBy(column).parquet(path, mode=mode, compression=COMPRESSION)
 
 
 @contextmanager
