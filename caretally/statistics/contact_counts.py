@@ -38,6 +38,7 @@ from caretally.functions.cases import by_phrase, by_upper_limit, by_value
 from caretally.functions.fixed_width import as_numbers, as_text, of_best_row
 from caretally.operators.grains import CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
 from caretally.operators.joins import union_all
+from caretally.operators.partitioning import spread
 from caretally.options import ReportOptions
 from caretally.statistics.rules import AMOUNT, RULE, Rule, add_up, match_rules, per_rule
 from caretally.tables.contacts import (
@@ -297,12 +298,14 @@ def count_best(candidates: DataFrame, grains: Grains) -> DataFrame:
     """Add up the best candidate of each unit and day, chosen separately at each grain.
 
     An account has at most twelve bytes and travels as two numbers, so nothing has to be sorted.
+    For several grains, the candidates of a unit and day meet first and are repeated afterwards.
     """
     halves = dict(zip(("account_head", "account_tail"), as_numbers(ACCOUNT, 2), strict=True))
     preference, modes = F.col(PREFERENCE), [*MODE_RANKS.values(), OTHER_MODE]
     order = preference["mode"], modes, preference[ROW_SEQ]
+    rivals = candidates.withColumns(halves)
     best = (
-        at_grains(candidates.withColumns(halves), grains)
+        at_grains(spread(rivals, DATE, UNIT) if len(grains) > 1 else rivals, grains)
         .groupBy(DATE, UNIT, RULE, AMOUNT, *SCOPE)
         .agg(as_text(*(of_best_row(half, *order) for half in halves)).alias(ACCOUNT))
     )

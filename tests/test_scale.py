@@ -146,3 +146,9 @@ def test_best_contacts_are_found_without_a_sort_at_any_position(spark, plan_of):
     counts = count_best(candidates, ["centre"])
     assert "Sort" not in plan_of(counts) and "ObjectHash" not in plan_of(counts)
     assert dict(values(counts, ACCOUNT, "value")) == best
+
+
+def test_candidates_are_shuffled_once_for_both_grains(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["attendance_days"](spark, awkward_dir))
+    (by_unit,) = (keys for keys in shuffles(plan) if "unit#" in keys)
+    assert "grain#" not in by_unit
