@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, STATUS
 from caretally.operators import day_sets
 from caretally.operators.joins import join_null_safe, union_all
+from caretally.operators.partitioning import spread
 from caretally.sources.editions import PART, Edition, next_edition
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import stage
@@ -45,7 +46,7 @@ class StoredCensus:
         else:
             months = day_sets.months_touched(spells, FIRST_DAY, LAST_DAY)
         reaching = spells.where(F.col(LAST_DAY) >= F.lit(min(months, default=None)))
-        days = expand_to_days(reaching, **{PART: F.col(MONTH).cast("string")})
+        days = expand_to_days(spread(reaching), **{PART: F.col(MONTH).cast("string")})
         days = days.where(F.col(MONTH).isin(months)).select(*CENSUS_COLUMNS, PART)
         with next_edition(self._folder) as draft:
             draft.write("spells", spells)
