@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from caretally.operators.hot_keys import HotKeys
+from caretally.operators.hot_keys import HotKeys, Plan
 from caretally.operators.joins import join_null_safe
+from caretally.operators.partitioning import spread
 
 START = "start"
 END = "end"
@@ -42,6 +43,7 @@ def merge_overlaps(
     split_by: Sequence[str] = (),
     numbered: bool = False,
     lists: Sequence[str] = (),
+    expand: Plan | None = None,
 ) -> DataFrame:
     """One row per key and island, with the given aggregates over its ranges.
 
@@ -54,6 +56,8 @@ def merge_overlaps(
         numbered: Add ``island``, which counts each key's islands from 0.
         lists: Text columns, never null, whose values are joined by commas in the ranges' order.
             A hot key's are joined day by day in many tasks, and only those pieces meet in one.
+        expand: If given, ``ranges`` are rows with the column of ``hot_keys``, of which this makes
+            several ranges each. It is applied after the shuffle, so a row travels only once.
     """
     group = [*keys, *split_by, ISLAND]
     named = [aggregate.alias(name) for name, aggregate in measures.items()]
@@ -75,7 +79,13 @@ def merge_overlaps(
             islands = _with_lists(in_order.groupBy("group"), lists).join(islands, "group", "left")
         return islands.select(*columns)
 
-    return hot_keys.route(ranges, usual=merge_sorted, hot=merge_by_day)
+    if expand is None:
+        return hot_keys.route(ranges, usual=merge_sorted, hot=merge_by_day)
+    return hot_keys.route(
+        ranges,
+        usual=lambda rows: merge_sorted(expand(spread(rows, hot_keys.column))),
+        hot=lambda rows: merge_by_day(expand(rows)),
+    )
 
 
 def _with_lists(groups: GroupedData, lists: Sequence[str], *measures: Column) -> DataFrame:

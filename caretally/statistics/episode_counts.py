@@ -1,6 +1,8 @@
 """Statistics counted from episodes: admissions, referrals, waits, discharges and closed files."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from caretally.functions.accounts import (
 from caretally.functions.aggregates import total
 from caretally.operators.grains import CENTRE_AND_SERVICE, SCOPE, Grains, at_grains
 from caretally.operators.overlaps import END, START, TIEBREAK, of_first_range, of_last_range
-from caretally.statistics.rules import AMOUNT, RULE, Rule, add_up, match_rules, per_rule
+from caretally.statistics.rules import AMOUNT, RULE, Rule, add_up, applies, match_rules, per_rule
 from caretally.tables.episodes import (
     DECISION_TO_DISCHARGE,
     DECISION_TO_END,
@@ -128,17 +130,24 @@ def count_episodes(
 
 
 def book_episodes(tables: ReportTables, *rules: EpisodeRule, grains: Grains) -> DataFrame:
-    """One row per rule, grain and episode, with its date, account and amount."""
+    """One row per rule, grain and episode, with its date, account and amount.
+
+    A person's spells meet before they are repeated per rule and grain.
+    """
     starts, ends = zip(*(rule.span for rule in rules), strict=True)
     span = {START: per_rule(map(F.col, starts)), END: per_rule(map(F.col, ends))}
-    spells = match_rules(_with_reason_code(tables.history_by_person()), rules, tables.centres)
+    is_taken = reduce(or_, (applies(rule, tables.centres) for rule in rules))
+    spells = _with_reason_code(tables.history_by_person().where(is_taken))
     entry = {
         DATE: per_rule(rule.date for rule in rules),
         ACCOUNT: per_rule(rule.account for rule in rules),
         AMOUNT: per_rule(rule.amount for rule in rules),
     }
-    spells = at_grains(spells.withColumns(span), grains)
-    return merge_spells(tables, spells, (START, END), [RULE, *SCOPE], entry)
+
+    def repeat(rows: DataFrame) -> DataFrame:
+        return at_grains(match_rules(rows, rules, tables.centres).withColumns(span), grains)
+
+    return merge_spells(tables, spells, (START, END), [RULE, *SCOPE], entry, repeat=repeat)
 
 
 def first_service_by_visit(tables: ReportTables, grains: Grains = CENTRE_AND_SERVICE) -> DataFrame:

@@ -31,6 +31,7 @@ from caretally.columns import (
 from caretally.functions.accounts import joined, reason_code, recipient_code
 from caretally.functions.aggregates import min_unless_missing
 from caretally.operators.grains import ALL_GRAINS, BY_ORGANIZATION, Grains, at_grains
+from caretally.operators.hot_keys import Plan
 from caretally.operators.overlaps import (
     END,
     EPISODE_END,
@@ -65,23 +66,29 @@ def merge_spells(
     *,
     numbered: bool = False,
     lists: Sequence[str] = (),
+    repeat: Plan | None = None,
 ) -> DataFrame:
     """One row per person, key, episode and supplied age code, with the given aggregates.
 
     The spells of a key must share their status. Those that start together keep history order.
+    ``repeat`` makes several of each spell, such as one per grain, once a person's have met.
     """
     start, end = span
     undated = F.isnull(STATUS_START).alias("undated")
-    ranges = spells.withColumns(
-        {
-            START: F.col(start),
-            END: F.coalesce(end, F.lit(tables.options.open_end)),
-            TIEBREAK: F.struct(ENROLLMENT, undated, STATUS_START, ROW_SEQ),
-        }
-    )
-    hot_people, keys = tables.hot_keys[PARTICIPANT], [PARTICIPANT, *keys]
+    as_range = {
+        START: F.col(start),
+        END: F.coalesce(end, F.lit(tables.options.open_end)),
+        TIEBREAK: F.struct(ENROLLMENT, undated, STATUS_START, ROW_SEQ),
+    }
     return merge_overlaps(
-        ranges, keys, measures, hot_people, split_by=[AGE_CODE], numbered=numbered, lists=lists
+        spells if repeat else spells.withColumns(as_range),
+        [PARTICIPANT, *keys],
+        measures,
+        tables.hot_keys[PARTICIPANT],
+        split_by=[AGE_CODE],
+        numbered=numbered,
+        lists=lists,
+        expand=repeat and (lambda rows: repeat(rows).withColumns(as_range)),
     )
 
 
