@@ -1,18 +1,24 @@
 """The daily census, advanced from one report date to the next.
 
 The census is about a hundred times larger than its spells. So the spells of each edition are
-stored beside it. A run compares its spells with the last ones, and writes anew only the months in
-which they differ. The stored days are not read for this.
+stored beside it. A run compares its spells with the last ones, and writes anew only those months
+of each spell in which they differ. The stored days are not read for this.
+
+Late rows reach a few spells in nearly every month. Their earlier days are listed as withdrawn, by
+the spell's ``row_seq``, and left out on reading. A month is written whole again once many of its
+days are withdrawn.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, STATUS
+from caretally.columns import CENTRE, DATE, DAYS, MONTH, PARTICIPANT, ROW_SEQ, STATUS
 from caretally.operators import day_sets
 from caretally.operators.joins import join_null_safe, union_all
 from caretally.operators.partitioning import spread
-from caretally.sources.editions import PART, Edition, next_edition
+from caretally.sources.editions import PART, Draft, Edition, next_edition
 from caretally.sources.folders import Folder
 from caretally.sources.parquet import stage
 from caretally.tables.census import (
@@ -20,10 +26,21 @@ from caretally.tables.census import (
     DAYS_IN_STATUS,
     FIRST_DAY,
     LAST_DAY,
+    SEVERAL_FILES,
     expand_to_days,
+    monthly_census,
 )
 from caretally.tables.report_tables import ReportTables
 
+WITHDRAWN = "withdrawn"
+EDITION = "edition"
+CHANGED_MONTHS = "changed_months"
+
+# A month is written anew once it has more withdrawn days than this share of its valid ones.
+WITHDRAWN_SHARE = 0.25
+# Readers send the list of withdrawals to every task, so it is kept to this many rows.
+MOST_WITHDRAWALS = 1_000_000
+
 
 class StoredCensus:
     """The daily census in a folder, with a part for each month."""
@@ -37,24 +54,30 @@ class StoredCensus:
 
     def advance(self, tables: ReportTables) -> None:
         """Make the stored census that of ``tables``. If it already is, nothing is written."""
-        last, spells = Edition(self._folder), stage(tables.census_by_file)
-        if "spells" in last:
-            changed = _changed_periods(last.read("spells"), spells)
-            months = day_sets.months_touched(changed, "since", "until")
-            if not months:
-                return
-        else:
-            months = day_sets.months_touched(spells, FIRST_DAY, LAST_DAY)
-        reaching = spells.where(F.col(LAST_DAY) >= F.lit(min(months, default=None)))
-        days = expand_to_days(spread(reaching), **{PART: F.col(MONTH).cast("string")})
-        days = days.where(F.col(MONTH).isin(months)).select(*CENSUS_COLUMNS, PART)
-        with next_edition(self._folder) as draft:
-            draft.write("spells", spells)
-            draft.write_parts("days", days, replacing=list(map(str, months)))
+        last, spells = Edition(self._folder), tables.census_by_file.drop(SEVERAL_FILES)
+        if WITHDRAWN not in last.notes:
+            with next_edition(self._folder) as draft:
+                _write_whole(draft, spells)
+            return
+        spells = stage(spells)
+        changed = stage(_changed_months(last.read("spells"), spells))
+        if not changed.isEmpty():
+            with next_edition(self._folder) as draft:
+                _amend(draft, spells, changed)
 
     def read(self) -> DataFrame:
         """The census as the last run left it."""
-        return Edition(self._folder).read("days").drop(PART)
+        last = Edition(self._folder)
+        days = last.read("days")
+        if last.notes.get(WITHDRAWN):
+            withdrawn = last.read(WITHDRAWN)
+            is_withdrawn = (
+                (days[ROW_SEQ] == withdrawn[ROW_SEQ])
+                & days[DATE].between(withdrawn[MONTH], F.last_day(withdrawn[MONTH]))
+                & (days[EDITION] < withdrawn[EDITION])
+            )
+            days = days.join(F.broadcast(withdrawn), is_withdrawn, "left_anti")
+        return days.select(*CENSUS_COLUMNS)
 
 
 def control_totals(census: DataFrame) -> DataFrame:
@@ -73,6 +96,65 @@ def control_totals(census: DataFrame) -> DataFrame:
     )
 
 
+def _write_whole(draft: Draft, spells: DataFrame) -> None:
+    """Store all days, also in the place of a census whose days do not name their spell."""
+    earlier = [path.rpartition("=")[2] for path in draft.paths("days")] if "days" in draft else []
+    days = _days(draft.write("spells", spells), draft).drop(MONTH)
+    draft.write_parts("days", days, replacing=earlier)
+    draft.notes[WITHDRAWN] = 0
+
+
+def _amend(draft: Draft, spells: DataFrame, changed: DataFrame) -> None:
+    """Withdraw the stored days of the ``changed`` spells and months, and add the new ones."""
+    is_changed = F.array_contains(CHANGED_MONTHS, F.col(MONTH))
+    outdated = monthly_census(join_null_safe(draft.read("spells"), changed, [ROW_SEQ]))
+    withdrawn = _count_days(outdated.where(is_changed), ROW_SEQ, MONTH)
+    withdrawn = withdrawn.withColumn(EDITION, F.lit(draft.number))
+    if WITHDRAWN in draft:
+        withdrawn = withdrawn.unionByName(draft.read(WITHDRAWN))
+    withdrawn = stage(withdrawn)
+    worn, draft.notes[WITHDRAWN] = _worn_months(withdrawn, spells)
+    is_worn = F.col(MONTH).isin(worn)
+
+    reaches_worn = F.col(LAST_DAY) >= F.lit(min(worn, default=None))
+    marked = join_null_safe(spells, changed, [ROW_SEQ], "left")
+    days = _days(marked.where(F.isnotnull(CHANGED_MONTHS) | reaches_worn), draft, CHANGED_MONTHS)
+    days = days.where(is_changed | is_worn).drop(MONTH, CHANGED_MONTHS)
+    draft.write_parts("days", days, replacing=list(map(str, worn)))
+    draft.write(WITHDRAWN, withdrawn.where(~is_worn))
+    draft.write("spells", spells)
+
+
+def _days(spells: DataFrame, draft: Draft, *kept: str) -> DataFrame:
+    """The days of some spells as a draft stores them, with their ``month`` and ``kept`` columns."""
+    stamps = {PART: F.col(MONTH).cast("string"), EDITION: F.lit(draft.number)}
+    days = expand_to_days(spread(spells, ROW_SEQ), **stamps)
+    return days.select(*CENSUS_COLUMNS, ROW_SEQ, *stamps, MONTH, *kept)
+
+
+def _count_days(sets: DataFrame, *keys: str) -> DataFrame:
+    return sets.groupBy(*keys).agg(F.sum(F.bit_count(DAYS)).alias("day_count"))
+
+
+def _worn_months(withdrawn: DataFrame, spells: DataFrame) -> tuple[list[date], int]:
+    """The months to write anew, and how many withdrawals the others keep. A row each is fetched."""
+    valid = dict(_count_days(monthly_census(spells), MONTH).collect())
+    totals = withdrawn.groupBy(MONTH).agg(F.count("*"), F.sum("day_count")).collect()
+    worn, kept = [], 0
+    for month, withdrawals, days in sorted(totals):
+        if days > WITHDRAWN_SHARE * valid.get(month, 0) or kept + withdrawals > MOST_WITHDRAWALS:
+            worn.append(month)
+        else:
+            kept += withdrawals
+    return worn, kept
+
+
+def _changed_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For the spells that differ, the ``changed_months`` in which they do."""
+    months = day_sets.from_ranges(_changed_periods(old, new), "since", "until")
+    return months.groupBy(ROW_SEQ).agg(F.collect_set(MONTH).alias(CHANGED_MONTHS))
+
+
 def _changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
     """For the spells that differ, the days ``since`` which and ``until`` which they do.
 

@@ -74,12 +74,6 @@ def from_ranges(rows: DataFrame, first: str, last: str) -> DataFrame:
     )
 
 
-def months_touched(periods: DataFrame, first: str, last: str) -> list[date]:
-    """The months that any of some periods touches. The calendar bounds what is fetched."""
-    months = from_ranges(periods.select(first, last), first, last).select(MONTH)
-    return [month for (month,) in months.distinct().collect()]
-
-
 def restrict(sets: DataFrame, allowed: Column) -> DataFrame:
     """Keep only the ``allowed`` days of each set, and only the rows that have a day left."""
     return sets.withColumn(DAYS, F.col(DAYS).bitwiseAND(allowed)).where(f"{DAYS} != 0")
