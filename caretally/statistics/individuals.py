@@ -141,11 +141,13 @@ def _served_in_scope(
 ) -> DataFrame:
     """The served days of the people enrolled in the ``reported`` centres, at each grain.
 
-    At the organization's grain a visit in any centre confirms a day.
+    At the organization's grain a visit in any centre confirms a day. The other grains drop the
+    visits of further centres only once keyed, so that all statistics can share one shuffle of them.
     """
 
     def key_visits(visits: DataFrame) -> DataFrame:
-        return at_grains(visits if BY_ORGANIZATION in grains else visits.where(reported), grains)
+        keyed = at_grains(visits, grains)
+        return keyed if BY_ORGANIZATION in grains else keyed.where(reported)
 
     enrolled = at_grains(enrolled.where(reported), grains)
     return _served_while(tables, enrolled, PERSON_IN_SCOPE, key_visits, traits)
